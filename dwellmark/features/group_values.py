@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dwellmark.functions.text import quoted
+from dwellmark.operators.columns import local_table, stack
 from dwellmark.operators.lookups import Lookup
 from dwellmark.sources.files import Folder
 
@@ -45,13 +45,21 @@ class GroupValues:
 
     def attach(self, rows: DataFrame, keep_present: bool = False) -> DataFrame:
         """Set each column to the value of the row's group, or else the default; with `keep_present`, only in gaps."""
-        renamed = {name: F.col(quoted(f"_group_{name}")) for name in self.defaults}
-        values = self.lookup.select(self.key, *(F.col(name).alias(f"_group_{name}") for name in renamed))
+        aliases = {name: f"_group_{name}" for name in self.defaults}
+        values = self.lookup.select(self.key, *(F.col(name).alias(alias) for name, alias in aliases.items()))
         filled = {
-            name: F.coalesce(*([name] if keep_present else []), renamed[name], F.lit(default))
-            for name, default in self.defaults.items()
+            name: F.coalesce(*([name] if keep_present else []), alias, F.lit(self.defaults[name]))
+            for name, alias in aliases.items()
         }
-        return values.attach(rows, [self.key]).withColumns(filled).drop(*(f"_group_{name}" for name in renamed))
+        return values.attach(rows, [self.key]).withColumns(filled).drop(*aliases.values())
+
+    def entries(self, value: str, data_type: str) -> DataFrame:
+        """One row per `column_name` and `group_key` that has a value, and per default, whose key is empty."""
+        groups = self.lookup.table.select(F.lit(False).alias(IS_GLOBAL), F.col(self.key).alias("group_key"), *self.defaults)
+        overall = local_table(groups.sparkSession, [(True, "", *self.defaults.values())], groups.schema)
+        columns = {name: F.col(name).cast(data_type) for name in self.defaults}
+        listed = stack(groups.union(overall), columns, [IS_GLOBAL, "group_key"], value=value)
+        return listed.where(F.col(IS_GLOBAL) | F.col(value).isNotNull())
 
     def save(self, folder: Folder, name: str) -> None:
         table = self.lookup.table

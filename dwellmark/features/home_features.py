@@ -29,13 +29,10 @@ MODELLED_CATEGORIES = {
     "stories": ["2.0"],
 }
 
-# The learnt tables, by the name they are saved under, and the kind of value that each holds.
-TABLE_KINDS = {
-    "medians": "median",
-    "modes": "mode",
-    "growth_rates": "growth",
-    **{f"{column}_means": "target_mean" for column in presets.TARGET_ENCODED},
-}
+# The names under which the learnt tables are kept and saved.
+TABLE_NAMES = ("medians", "modes", "growth_rates", *(f"{column}_means" for column in presets.TARGET_ENCODED))
+
+ENTRY_SCHEMA = "kind string, column_name string, is_global boolean, group_key string, number_value double, text_value string"
 
 
 def levels_final() -> Column:
@@ -95,6 +92,7 @@ class HomeFeaturesModel(Model):
     def __init__(self, tables: dict[str, GroupValues], scaler: StandardizerModel, indicators: IndicatorModel):
         super().__init__()
         self.tables, self.scaler, self.indicators = tables, scaler, indicators
+        self._spark = tables["medians"].lookup.table.sparkSession
 
     def feature_names(self) -> list[str]:
         """The model features, in the order in which models take them."""
@@ -123,8 +121,7 @@ class HomeFeaturesModel(Model):
 
     def request_choices(self) -> dict[str, Lookup]:
         """The districts, floorings and prefixes that occur in train, which are those that a request may name."""
-        spark = self.tables["medians"].lookup.table.sparkSession
-        prefixes = local_table(spark, zip(self.indicators.categories("zip_prefix")), "zip_prefix string")
+        prefixes = local_table(self._spark, zip(self.indicators.categories("zip_prefix")), "zip_prefix string")
         encoded = {column: self.tables[f"{column}_means"].lookup for column in presets.TARGET_ENCODED}
         return {**encoded, "zip_prefix": Lookup(prefixes, is_small=True)}
 
@@ -152,31 +149,30 @@ class HomeFeaturesModel(Model):
     @classmethod
     def load(cls, folder: Folder) -> HomeFeaturesModel:
         """Read what `save` wrote. No sales are needed."""
-        tables = run_together(folder.spark, [partial(GroupValues.load, folder, name) for name in TABLE_KINDS])
+        tables = run_together(folder.spark, [partial(GroupValues.load, folder, name) for name in TABLE_NAMES])
         return cls(
-            dict(zip(TABLE_KINDS, tables)),
+            dict(zip(TABLE_NAMES, tables)),
             StandardizerModel(**folder.read_json("scaler.json")),
             IndicatorModel(**folder.read_json("indicators.json")),
         )
 
     def entries(self) -> DataFrame:
         """Every learnt value as one row, for inspection. Overall values have `is_global` and an empty `group_key`."""
-        spark = self.tables["medians"].lookup.table.sparkSession
-        overall = [("mean", name, value, None) for name, value in self.scaler.means.items()]
-        overall += [("scale", name, value, None) for name, value in self.scaler.scales.items()]
-        per_group = []
-        for name, values in self.tables.items():
-            kind = TABLE_KINDS[name]
-            source = {"growth": "close_price", "target_mean": values.key}.get(kind)
-            field, data_type = ("text_value", "string") if kind == "mode" else ("number_value", "double")
-            groups = values.lookup.table.withColumnRenamed(values.key, "group_key").withColumn("is_global", F.lit(False))
-            if kind != "growth":
-                groups = groups.union(local_table(spark, [("", *values.defaults.values(), True)], groups.schema))
-            columns = {source or column: F.col(column).cast(data_type) for column in values.defaults}
-            per_group.append(stack(groups, columns, [F.lit(kind).alias("kind"), "is_global", "group_key"], value=field))
-        scales = local_table(
-            spark,
-            [(kind, column, True, "", number, text) for kind, column, number, text in overall],
-            "kind string, column_name string, is_global boolean, group_key string, number_value double, text_value string",
-        )
-        return union_by_name([scales, *per_group])
+        scaling = [
+            (kind, column, True, "", value, None)
+            for kind, values in {"mean": self.scaler.means, "scale": self.scaler.scales}.items()
+            for column, value in values.items()
+        ]
+        growth = self.tables["growth_rates"].attach(self.request_choices()["zip_prefix"].table)
+        parts = [
+            local_table(self._spark, scaling, ENTRY_SCHEMA),
+            self.tables["medians"].entries("number_value", "double").withColumn("kind", F.lit("median")),
+            self.tables["modes"].entries("text_value", "string").withColumn("kind", F.lit("mode")),
+            growth.toDF("group_key", "number_value").withColumns(
+                {"kind": F.lit("growth"), "column_name": F.lit("close_price"), "is_global": F.lit(False)}
+            ),
+        ]
+        for column in presets.TARGET_ENCODED:
+            means = self.tables[f"{column}_means"].entries("number_value", "double")
+            parts.append(means.withColumns({"kind": F.lit("target_mean"), "column_name": F.lit(column)}))
+        return union_by_name(parts)

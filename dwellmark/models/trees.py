@@ -127,6 +127,7 @@ def training_set(
         .sortWithinPartitions("row_id")
         .select(_vector(train, features).alias("features"), F.col(presets.LABEL).alias("label"), "fold_no")
         .withMetadata("features", {"ml_attr": {"num_attrs": len(features)}})
+        .checkpoint()
         .persist()
     )
     try:

@@ -36,7 +36,7 @@ __all__ = [
 ]
 
 # The named model features that a request supplies.
-REQUEST_FEATURES = (
+ASKED_FEATURES = (
     *(f"{name}_std" for name in presets.STANDARDIZED),
     *(f"{name}_target_mean" for name in presets.TARGET_ENCODED),
     "bedrooms_total",
@@ -90,7 +90,7 @@ def request_features(spark: SparkSession, data_dir: str, state_dir: str | None =
     """Encode the valid requests exactly as training sales are encoded."""
     state = _state(spark, data_dir, state_dir)
     valid = requests.validate(_requests(spark, data_dir), state.request_choices()).where("is_valid")
-    return state.encode_requests(valid).select("request_id", *REQUEST_FEATURES, "zip_feature")
+    return state.encode_requests(valid).select("request_id", *ASKED_FEATURES, "zip_feature")
 
 
 def score_requests(
@@ -110,7 +110,7 @@ def score_requests(
 def score_requests_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price the valid requests as typical homes: what the form does not ask for takes its training median, not 0."""
     preparation = prepare(spark, data_dir)
-    unasked = {name: median(name) for name in presets.NAMED_FEATURES if name not in REQUEST_FEATURES}
+    unasked = {name: median(name) for name in presets.NAMED_FEATURES if name not in ASKED_FEATURES}
     medians = summarize(preparation.features().where(is_train()), [], **unasked).first().asDict()
     answers = Pricer(preparation.state, stored_model(spark, data_dir), medians).answer(_requests(spark, data_dir))
     return answers.where("is_valid").select("request_id", "log_estimate", "estimated_price")
