@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from dwellmark.errors import UnusableDataError
 from dwellmark.features.group_values import IS_GLOBAL, GroupValues, with_global_group
-from dwellmark.operators.columns import nan_to_null, stack_labels
+from dwellmark.functions.sql_text import quoted, text_array, text_literal
+from dwellmark.operators.columns import nan_to_null, stack_labels, with_expressions
 
 
 class TargetMeanModel(Model):
@@ -68,8 +69,8 @@ class IndicatorModel(Model):
 
     def as_array(self, column: str) -> Column:
         """All of a column's indicators in one array, which needs no names."""
-        vocabulary = list(self.vocabularies[column])
-        position = F.array_position(F.lit(vocabulary).cast("array<string>"), F.col(column)).cast("int")
+        vocabulary = self.vocabularies[column]
+        position = F.array_position(text_array(vocabulary), F.col(column)).cast("int")
         before, after = (F.array_repeat(F.lit(0), count) for count in (position - 1, len(vocabulary) - position))
         return F.when(position > 0, F.concat(before, F.array(F.lit(1)), after)).otherwise(
             F.array_repeat(F.lit(0), len(vocabulary))
@@ -78,12 +79,11 @@ class IndicatorModel(Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         indicators = {}
         for column, vocabulary in self.vocabularies.items():
-            value = F.col(column)
             for name, category in zip(self.names(column), vocabulary):
                 if name in indicators:
                     raise UnusableDataError(f"Two categories of {column} would share the indicator {name}")
-                indicators[name] = value.eqNullSafe(category).cast("int")
-        return dataset.withColumns(indicators)
+                indicators[name] = f"int({quoted(column)} <=> {text_literal(category)})"
+        return with_expressions(dataset, indicators)
 
 
 class IndicatorEncoder(Estimator):

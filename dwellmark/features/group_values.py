@@ -46,7 +46,7 @@ class GroupValues:
     def attach(self, rows: DataFrame, keep_present: bool = False) -> DataFrame:
         """Set each column to the value of the row's group, or else the default; with `keep_present`, only in gaps."""
         aliases = {name: f"_group_{name}" for name in self.defaults}
-        values = self.lookup.select(self.key, *(F.col(name).alias(alias) for name, alias in aliases.items()))
+        values = self.lookup.rename(aliases)
         filled = {
             name: F.coalesce(*([name] if keep_present else []), alias, F.lit(self.defaults[name]))
             for name, alias in aliases.items()
@@ -55,7 +55,8 @@ class GroupValues:
 
     def entries(self, value: str, data_type: str) -> DataFrame:
         """One row per `column_name` and `group_key` that has a value, and per default, whose key is empty."""
-        groups = self.lookup.table.select(F.lit(False).alias(IS_GLOBAL), F.col(self.key).alias("group_key"), *self.defaults)
+        group_key = F.col(self.key).alias("group_key")
+        groups = self.lookup.table.select(F.lit(False).alias(IS_GLOBAL), group_key, *self.defaults)
         overall = local_table(groups.sparkSession, [(True, "", *self.defaults.values())], groups.schema)
         columns = {name: F.col(name).cast(data_type) for name in self.defaults}
         listed = stack(groups.union(overall), columns, [IS_GLOBAL, "group_key"], value=value)
@@ -64,10 +65,11 @@ class GroupValues:
     def save(self, folder: Folder, name: str) -> None:
         table = self.lookup.table
         folder.write_table(name, table.coalesce(1) if self.lookup.is_small else table)
-        folder.write_json(f"{name}.json", {"key": self.key, "defaults": self.defaults, "schema": table.schema.jsonValue()})
+        notes = {"key": self.key, "defaults": self.defaults, "schema": table.schema.jsonValue()}
+        folder.write_json(f"{name}.json", notes)
 
     @classmethod
     def load(cls, folder: Folder, name: str) -> GroupValues:
         notes = folder.read_json(f"{name}.json")
         table = folder.read_table(name, StructType.fromJson(notes["schema"]))
-        return cls(notes["key"], Lookup.of(table, stored=True), notes["defaults"])
+        return cls(notes["key"], Lookup.of_stored(table), notes["defaults"])

@@ -14,9 +14,10 @@ from dwellmark.features.group_values import GroupValues
 from dwellmark.features.imputers import GroupImputerModel, GroupMedianImputer, GroupModeImputer
 from dwellmark.features.scaler import Standardizer, StandardizerModel
 from dwellmark.functions.geo import nearest_anchor
+from dwellmark.functions.sql_text import text_array
 from dwellmark.functions.text import first_contained, number_label
 from dwellmark.operators import requests
-from dwellmark.operators.columns import local_table, stack, union_by_name
+from dwellmark.operators.columns import local_table, union_by_name
 from dwellmark.operators.lookups import Lookup
 from dwellmark.operators.trends import growth_rates
 from dwellmark.session import run_together
@@ -32,7 +33,9 @@ MODELLED_CATEGORIES = {
 # The names under which the learnt tables are kept and saved.
 TABLE_NAMES = ("medians", "modes", "growth_rates", *(f"{column}_means" for column in presets.TARGET_ENCODED))
 
-ENTRY_SCHEMA = "kind string, column_name string, is_global boolean, group_key string, number_value double, text_value string"
+ENTRY_SCHEMA = (
+    "kind string, column_name string, is_global boolean, group_key string, number_value double, text_value string"
+)
 
 
 def levels_final() -> Column:
@@ -130,7 +133,7 @@ class HomeFeaturesModel(Model):
         for column in presets.TARGET_ENCODED:
             rows = TargetMeanModel(self.tables[f"{column}_means"]).transform(rows)
         prefix = F.col("zip_prefix")
-        has_indicator = prefix.isin(*self.indicators.vocabularies["zip_prefix"])
+        has_indicator = F.array_contains(text_array(self.indicators.vocabularies["zip_prefix"]), prefix)
         return self.scaler.transform(rows).withColumns(
             {
                 **{flag: F.col(flag).cast("int") for flag in flags},

@@ -32,7 +32,8 @@ class GroupMedianImputer(Estimator):
 
     def _fit(self, dataset: DataFrame) -> GroupImputerModel:
         rows = with_global_group(dataset.select(self.group, *self.columns), self.group)
-        medians = summarize(rows, [IS_GLOBAL, self.group], **{name: median(name, self.accuracy) for name in self.columns})
+        measures = {name: median(name, self.accuracy) for name in self.columns}
+        medians = summarize(rows, [IS_GLOBAL, self.group], **measures)
         return GroupImputerModel(GroupValues.of(medians, self.group, self.columns))
 
 

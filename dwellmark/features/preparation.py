@@ -32,7 +32,9 @@ MODEL_INPUTS = (
     "association_fee_frequency",
     *presets.FLAG_COLUMNS,
 )
-FITTED_COLUMNS = tuple(dict.fromkeys([*presets.LOAD_ORDER, "split", "close_date", *MODEL_INPUTS, *presets.MODE_IMPUTED]))
+
+# The columns that fitting and applying the features read.
+FITTED_COLUMNS = sorted({*presets.LOAD_ORDER, "split", "close_date", *MODEL_INPUTS, *presets.MODE_IMPUTED})
 
 
 @dataclass(frozen=True)

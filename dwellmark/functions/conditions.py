@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dwellmark.functions.sql_text import double_literal, quoted
+
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of any number of conditions."""
@@ -16,7 +18,7 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def has_number(column: str) -> Column:
     """Whether a numeric column is neither null nor NaN."""
-    return F.col(column).isNotNull() & ~F.isnan(column)
+    return Range(column).holds()
 
 
 def has_values(values: Mapping[str, object]) -> Column:
@@ -36,9 +38,12 @@ class Range:
 
     def holds(self) -> Column:
         """Whether the row's value is in range. The comparisons are on the bare column, so they reach the scan."""
-        limits = ((operator.ge, self.at_least), (operator.le, self.at_most), (operator.gt, self.above))
-        within = all_of(compare(F.col(self.column), limit) for compare, limit in limits if limit is not None)
-        return ~has_number(self.column) | within if self.allow_missing else has_number(self.column) & within
+        value = quoted(self.column)
+        limits = {">=": self.at_least, "<=": self.at_most, ">": self.above}
+        present = f"({value} IS NOT NULL AND NOT isnan({value}))"
+        comparisons = (f"{value} {sign} {double_literal(limit)}" for sign, limit in limits.items() if limit is not None)
+        within = " AND ".join([present, *comparisons])
+        return F.expr(f"{within} OR NOT {present}" if self.allow_missing else within)
 
 
 def within_ranges(ranges: Iterable[Range]) -> Column:

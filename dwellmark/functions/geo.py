@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dwellmark.functions.conditions import Range, within_ranges
+from dwellmark.functions.sql_text import double_literal
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -34,11 +35,10 @@ def nearest_anchor(
 
     Anchors count from 1 and ties go to the earlier one. The struct is null for a place that is not on the globe.
     """
-    candidates = (
-        F.struct(
-            great_circle_km(F.col(latitude), F.col(longitude), F.lit(north), F.lit(east)).alias("distance_km"),
-            F.lit(number).alias("anchor_no"),
-        )
-        for number, (north, east) in enumerate(anchors, start=1)
-    )
-    return F.when(on_globe(latitude, longitude), F.array_min(F.array(*candidates)))
+    places = ", ".join(f"array({double_literal(north)}, {double_literal(east)})" for north, east in anchors)
+
+    def candidate(place: Column, position: Column) -> Column:
+        distance = great_circle_km(F.col(latitude), F.col(longitude), place[0], place[1])
+        return F.struct(distance.alias("distance_km"), (position + 1).alias("anchor_no"))
+
+    return F.when(on_globe(latitude, longitude), F.array_min(F.transform(F.expr(f"array({places})"), candidate)))

@@ -11,11 +11,6 @@ DECIMAL_NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
 
-def quoted(name: str) -> str:
-    """A column name as SQL text, whatever characters it holds."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def zip_prefix(postal_code: str = "postal_code", length: int = 3) -> Column:
     """The leading characters of a postal code, untrimmed. Whole codes have too few sales to group by."""
     return F.substring(F.col(postal_code).cast("string"), 1, length)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dwellmark import presets
 from dwellmark.models.linear import measure_moments
 from dwellmark.operators.columns import local_table
-from dwellmark.operators.ranking import SLICE, slice_by_number, with_running_total
+from dwellmark.operators.ranking import SLICE, slice_by_number, with_running_totals
 
 FOLDS = 5
 
@@ -21,12 +21,12 @@ def with_folds(rows: DataFrame, folds: int = FOLDS, order: Sequence[str] = prese
     `order` must end in a numeric column that identifies a row. `rows` are read three times.
     """
     *periods, row_id = order
-    numbered = with_running_total(slice_by_number(rows, row_id), order, slices=[*periods, SLICE])
-    spare = F.col("group_total") % folds
-    size = ((F.col("group_total") - spare) / folds).cast("long")
+    sliced = slice_by_number(rows, row_id).withColumn("_rows", F.lit(1))
+    numbered = with_running_totals(sliced, ["_rows"], order, slices=[*periods, SLICE])
+    position, size, spare = F.col("_rows_so_far"), F.expr(f"_rows_total DIV {folds}"), F.col("_rows_total") % folds
     fold_ends = (size * fold + F.least(spare, F.lit(fold)) for fold in range(1, folds))
-    fold_no = sum(((F.col("running_total") > end).cast("int") for end in fold_ends), F.lit(1))
-    return numbered.withColumn("fold_no", fold_no).withColumnRenamed("running_total", "load_position").drop("group_total")
+    fold_no = sum(((position > end).cast("int") for end in fold_ends), F.lit(1))
+    return numbered.select(*rows.columns, position.alias("load_position"), fold_no.alias("fold_no"))
 
 
 def fold_number(rows: DataFrame, folds: int = FOLDS, order: Sequence[str] = presets.LOAD_ORDER) -> Column:
@@ -36,7 +36,9 @@ def fold_number(rows: DataFrame, folds: int = FOLDS, order: Sequence[str] = pres
     return sum(((F.struct(*order) >= first).cast("int") for first in first_rows), F.lit(0))
 
 
-def cross_validate_least_squares(train: DataFrame, features: Sequence[str], label: str, folds: int = FOLDS) -> DataFrame:
+def cross_validate_least_squares(
+    train: DataFrame, features: Sequence[str], label: str, folds: int = FOLDS
+) -> DataFrame:
     """Per fold, the R² of the linear model that is fitted to the other folds. The features are read once."""
     moments = measure_moments(train, features, label, fold_number(train, folds))
     scores = []

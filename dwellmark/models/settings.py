@@ -63,7 +63,8 @@ class Settings(ABC):
         return cls(**(given or {}))
 
     def __post_init__(self) -> None:
-        _require(self.max_depth is None or 1 <= self.max_depth <= DEEPEST_TREE, f"max_depth must be 1 to {DEEPEST_TREE}")
+        if self.max_depth is not None:
+            _require(1 <= self.max_depth <= DEEPEST_TREE, f"max_depth must be from 1 to {DEEPEST_TREE}")
         _require(self.min_leaf_rows >= 1, "min_leaf_rows must be at least 1")
 
     @abstractmethod
@@ -134,6 +135,8 @@ class ForestSettings(Settings):
             numTrees=self.trees,
             featureSubsetStrategy=str(self.split_features),
             bootstrap=self.bootstrap,
+            # Rows remember their nodes, so that deep trees need not be sent to the tasks again for every level.
+            cacheNodeIds=True,
             **self._tree_parameters(self.max_depth or DEEPEST_TREE),
         )
 

@@ -63,9 +63,9 @@ def _leaf_sum(rows: DataFrame, trees: Sequence[Row], fill: Mapping[str, float] |
     model = [(_splits_bottom_up(tree, features), np.array(tree.leaf_value)) for tree in trees]
 
     @F.arrow_udf("double")
-    def leaf_sum(*columns: pa.Array) -> pa.Array:
-        values = [column.to_numpy() for column in columns]
-        total = np.zeros(len(values[0]))
+    def leaf_sum(batch: pa.Array) -> pa.Array:
+        values = batch.flatten().to_numpy().reshape(len(batch), len(features)).T.copy()
+        total = np.zeros(len(batch))
         for splits, leaf_values in model:
             # Every split is settled for the whole batch, in the narrowest integers and without branching.
             leaf_no = np.min_scalar_type(-len(leaf_values)).type
@@ -76,4 +76,4 @@ def _leaf_sum(rows: DataFrame, trees: Sequence[Row], fill: Mapping[str, float] |
             total += leaf_values.take(reached[0])
         return pa.array(total)
 
-    return leaf_sum(*aligned_features(rows, features, fill))
+    return leaf_sum(aligned_features(rows, features, fill))

@@ -29,7 +29,7 @@ MAX_PARTITION_ROWS = 500_000
 
 
 def _vector(rows: DataFrame, features: Sequence[str], fill: Mapping[str, float] | None = None) -> Column:
-    return array_to_vector(F.array(*aligned_features(rows, features, fill)))
+    return array_to_vector(aligned_features(rows, features, fill))
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,7 @@ class TrainingSet:
         return TreeModel(settings, self.features, settings.estimator(sum(self.fold_rows.values())).fit(self.vectors))
 
     def score_fold(self, settings: Settings, fold_no: int) -> float | None:
-        """The R² on one fold of a model fitted to the others; None if there are none or the fold's label is constant."""
+        """The R² on one fold of a model fitted to the others; None without others or if its label is constant."""
         other_rows = sum(self.fold_rows.values()) - self.fold_rows[fold_no]
         if not other_rows:
             return None

@@ -1,6 +1,6 @@
 """Operators on the columns of a table."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from dwellmark.functions.text import category_label, quoted
+from dwellmark.functions.sql_text import double_literal, quoted, text_array
+from dwellmark.functions.text import category_label
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -21,12 +22,8 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column. Spark would otherwise treat NaN as the greatest number."""
-    return rows.selectExpr(
-        *(
-            f"nanvl({quoted(name)}, NULL) AS {quoted(name)}" if data_type in ("double", "float") else quoted(name)
-            for name, data_type in rows.dtypes
-        )
-    )
+    floats = [name for name, data_type in rows.dtypes if data_type in ("double", "float")]
+    return with_expressions(rows, {name: f"nanvl({quoted(name)}, NULL)" for name in floats})
 
 
 def stack(
@@ -37,8 +34,14 @@ def stack(
     value: str = "value",
 ) -> DataFrame:
     """One row per input row and entry of `values`, so that one aggregation serves any number of columns."""
-    pairs = (part for label, column in values.items() for part in (F.lit(label), column))
-    return rows.select(*keep, F.stack(F.lit(len(values)), *pairs).alias(name, value))
+    numbered = rows.select(*keep, F.posexplode(F.array(*values.values())).alias(name, value))
+    return numbered.withColumn(name, F.get(text_array(values), name))
+
+
+def stack_numbers(rows: DataFrame, columns: Sequence[str], keep: Sequence[str], number: str, value: str) -> DataFrame:
+    """`stack` for numeric columns, with NaN as null. Columns are numbered from 0: a cheaper key than a name."""
+    values = ", ".join(f"nanvl(double({quoted(name)}), NULL)" for name in columns)
+    return rows.selectExpr(*map(quoted, keep), f"posexplode(array({values})) AS ({quoted(number)}, {quoted(value)})")
 
 
 def stack_labels(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -52,15 +55,22 @@ def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def aligned_features(rows: DataFrame, names: Sequence[str], fill: Mapping[str, float] | None = None) -> list[Column]:
-    """The features that a model names, in its order, as doubles.
+def with_expressions(rows: DataFrame, expressions: Mapping[str, str], drop: Collection[str] = ()) -> DataFrame:
+    """`withColumns` for SQL text, followed by `drop`."""
+    kept = {name: quoted(name) for name in rows.columns if name not in drop}
+    added = {name: f"{expression} AS {quoted(name)}" for name, expression in expressions.items()}
+    return rows.selectExpr(*(kept | added).values())
+
+
+def aligned_features(rows: DataFrame, names: Sequence[str], fill: Mapping[str, float] | None = None) -> Column:
+    """The features that a model names, in its order, as an array of doubles.
 
     A feature that the table lacks, or holds as null or NaN, takes its value in `fill`, or else 0.
     """
     present = set(rows.columns)
 
-    def aligned(name: str) -> Column:
-        default = f"{float((fill or {}).get(name) or 0)!r}D"
-        return F.expr(f"coalesce(nanvl(double({quoted(name)}), NULL), {default})" if name in present else default)
+    def aligned(name: str) -> str:
+        default = double_literal((fill or {}).get(name) or 0)
+        return f"coalesce(nanvl(double({quoted(name)}), NULL), {default})" if name in present else default
 
-    return [aligned(name) for name in names]
+    return F.expr(f"array({', '.join(map(aligned, names))})")

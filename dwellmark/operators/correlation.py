@@ -25,7 +25,7 @@ def correlate(rows: DataFrame, pairs: Sequence[Pair]) -> dict[Pair, tuple[int, f
     measured = (
         rows.select(F.array(*(F.col(name).cast("double") for name in columns)).alias("values"))
         .select("values", F.explode(F.expr(f"array({', '.join(map(str, codes))})")).alias("code"))
-        .select("code", F.get("values", (code / width).cast("int")).alias("x"), F.get("values", code % width).alias("y"))
+        .withColumns({"x": F.get("values", (code / width).cast("int")), "y": F.get("values", code % width)})
         .where(has_number("x") & has_number("y"))
         .groupBy("code")
         .agg(F.count("*"), pearson(F.col("x"), F.col("y")))
@@ -42,7 +42,8 @@ def all_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The full matrix, one row per ordered pair of columns."""
     half = correlate(rows, list(combinations_with_replacement(columns, 2)))
     matrix = [(a, b, *(half.get((a, b)) or half[b, a])) for a in columns for b in columns]
-    return local_table(rows.sparkSession, matrix, "column_a string, column_b string, pair_count long, correlation double")
+    schema = "column_a string, column_b string, pair_count long, correlation double"
+    return local_table(rows.sparkSession, matrix, schema)
 
 
 def target_correlations(rows: DataFrame, columns: Sequence[str], target: str) -> DataFrame:

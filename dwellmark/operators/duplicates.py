@@ -40,7 +40,7 @@ class Repeats:
             (F.sum("_rows").over(so_far) - F.col("_rows")).alias("_earlier"),
             F.first("_least_id").over(so_far).alias("_first_id"),
         )
-        self._repeated = Lookup.of(materialize(counted.where(F.col("occurrences") > 1)), stored=True)
+        self._repeated = Lookup.of_stored(materialize(counted.where(F.col("occurrences") > 1)))
 
     def occurrences(self) -> DataFrame:
         """Every row of a repeated key, with the key's `occurrences` and the row's `occurrence_no` from 1."""

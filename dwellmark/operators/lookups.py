@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark import limits
-from dwellmark.functions.conditions import all_of
+from dwellmark.functions.sql_text import quoted
 from dwellmark.sources.workspace import materialize
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join in which null is a key like any other. The keys appear once, as `left` has them."""
     renamed = {key: f"_right_{key}" for key in keys}
-    same_key = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
+    same_key = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
@@ -32,20 +32,33 @@ class Lookup:
     is_small: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, stored: bool = False) -> Lookup:
-        """Compute `rows`. Pass `stored` if they are a plain scan already, so that a large table is not copied."""
+    def of(cls, rows: DataFrame) -> Lookup:
+        """Compute a table that is usually small. If it is not, it is computed a second time and written."""
+        return cls._if_small(rows) or cls(materialize(rows), is_small=False)
+
+    @classmethod
+    def of_stored(cls, rows: DataFrame) -> Lookup:
+        """Measure a table that has been written already, as one that grows with the data should be."""
+        return cls._if_small(rows) or cls(rows, is_small=False)
+
+    @classmethod
+    def _if_small(cls, rows: DataFrame) -> Lookup | None:
         spark = rows.sparkSession
         max_rows = limits.BROADCAST_ROWS.of(spark)
         probe = rows.limit(max_rows + 1).toArrow()
-        if probe.num_rows <= max_rows and probe.nbytes <= limits.BROADCAST_BYTES.of(spark):
-            return cls(spark.createDataFrame(probe, rows.schema), is_small=True)
-        return cls(rows if stored else materialize(rows), is_small=False)
+        if probe.num_rows > max_rows or probe.nbytes > limits.BROADCAST_BYTES.of(spark):
+            return None
+        return cls(spark.createDataFrame(probe, rows.schema), is_small=True)
 
-    def select(self, *columns) -> Lookup:
+    def select(self, *columns: Column | str) -> Lookup:
         """Some of the columns, which are no larger than all of them."""
         return Lookup(self.table.select(*columns), self.is_small)
 
-    def where(self, condition) -> Lookup:
+    def rename(self, names: Mapping[str, str]) -> Lookup:
+        """The same table with other column names."""
+        return Lookup(self.table.withColumnsRenamed(names), self.is_small)
+
+    def where(self, condition: Column) -> Lookup:
         """Some of the rows, which are no more than all of them."""
         return Lookup(self.table.where(condition), self.is_small)
 

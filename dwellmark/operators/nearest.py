@@ -5,9 +5,12 @@ thousand points are compared inside each task, and the rows never move. Any larg
 the points that can be nearest to something in each cell of a grid, and is then joined to the rows by cell.
 """
 
+import math
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark import limits
@@ -45,10 +48,10 @@ def _unit_vector(latitude: str, longitude: str) -> list[Column]:
     return [F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)]
 
 
-def _match(point_id: Column, latitude: Column, longitude: Column) -> Column:
-    """A candidate for a row, as a struct whose least value is the right answer."""
-    distance = great_circle_km(*map(F.col, PLACE), latitude, longitude)
-    return F.struct(distance.alias("distance_km"), point_id.alias("point_id"))
+def _match(point: Column) -> Column:
+    """A candidate point for a row, as a struct whose least value is the right answer."""
+    distance = great_circle_km(*map(F.col, PLACE), *(point[name] for name in POINT_PLACE))
+    return F.struct(distance.alias("distance_km"), point["point_id"].alias("point_id"))
 
 
 def _compare_in_tasks(rows: DataFrame, points: pa.Table) -> DataFrame:
@@ -73,46 +76,48 @@ def _compare_in_tasks(rows: DataFrame, points: pa.Table) -> DataFrame:
         return pa.ListArray.from_arrays(offsets, records.take(point_no))
 
     candidates = closest_points(*(F.when(on_globe(), F.col(name)) for name in PLACE))
-    best = F.array_min(F.transform("_candidates", lambda point: _match(point.point_id, *(point[c] for c in POINT_PLACE))))
+    best = F.array_min(F.transform("_candidates", _match))
     matched = rows.withColumn("_candidates", candidates).withColumn("_best", best)
     return matched.select(*rows.columns, "_best.point_id", "_best.distance_km")
 
 
 def _join_by_grid(rows: DataFrame, points: DataFrame) -> DataFrame:
     """Search once per distinct place, so that a place shared by many rows costs no more than any other."""
-    finest = {axis: F.floor(part / CUBE_EDGES[-1]) for axis, part in zip(AXES, _unit_vector(*PLACE))}
-    places = materialize(rows.where(on_globe()).select(*PLACE).distinct().withColumns(finest))
+    edge = CUBE_EDGES[-1]
+    last_cube = F.lit(int(1 / edge) - 1)
+    own_cube = {axis: F.least(F.floor(part / edge), last_cube) for axis, part in zip(AXES, _unit_vector(*PLACE))}
+    places = materialize(rows.where(on_globe()).select(*PLACE).distinct().withColumns(own_cube))
     candidates = _candidates_per_cube(materialize(places.select(*AXES).distinct()), points)
-    best = F.min(_match(F.col("point_id"), *map(F.col, POINT_PLACE)))
+    best = F.min(_match(F.struct(*points.columns)))
     matches = places.join(candidates, list(AXES)).groupBy(*PLACE).agg(best.alias("_best"))
-    nearest = Lookup.of(materialize(matches.select(*PLACE, "_best.point_id", "_best.distance_km")), stored=True)
+    nearest = Lookup.of_stored(materialize(matches.select(*PLACE, "_best.point_id", "_best.distance_km")))
     return nearest.attach(rows, PLACE)
 
 
 def _candidates_per_cube(occupied: DataFrame, points: DataFrame) -> DataFrame:
     """For each occupied cube of the finest grid, every point that can be nearest to a place in it.
 
-    A cube inherits its parent's candidates. By the triangle inequality it can drop those that are further from its
-    centre than the closest one by more than its diagonal.
+    Each of the eight octants starts with all points, and each smaller cube with the candidates of its parent.
     """
+    octants = points
+    for axis in AXES:
+        octants = octants.withColumn(axis, F.explode(F.lit([-1, 0])))
+    candidates = _within_reach(octants, CUBE_EDGES[0])
     parent_axes = [f"_parent{axis}" for axis in AXES]
-    candidates, parent_edge = None, None
-    for edge in CUBE_EDGES:
-        cubes = occupied.select(*(F.floor(F.col(axis) * CUBE_EDGES[-1] / edge).alias(axis) for axis in AXES)).distinct()
-        if candidates is None:
-            # Only a dozen of the largest cubes touch the globe at all.
-            octants = [F.struct(*(F.lit(cube[axis]).cast("long").alias(axis) for axis in AXES)) for cube in cubes.collect()]
-            if not octants:
-                return points.limit(0).withColumns(dict.fromkeys(AXES, F.lit(0)))
-            inherited = points.select("*", F.inline(F.array(*octants)))
-        else:
-            parents = {name: F.floor(F.col(axis) * edge / parent_edge) for name, axis in zip(parent_axes, AXES)}
-            inherited = cubes.withColumns(parents).join(
-                candidates.withColumnsRenamed(dict(zip(AXES, parent_axes))), parent_axes
-            )
-        offsets = ((F.col(axis) + 0.5) * edge - part for axis, part in zip(AXES, _unit_vector(*POINT_PLACE)))
-        measured = inherited.withColumn("_distance", F.sqrt(sum(offset * offset for offset in offsets)))
-        reach = F.min("_distance").over(Window.partitionBy(*AXES)) + edge * 3**0.5 + TIE_MARGIN
-        kept = measured.withColumn("_reach", reach).where(F.col("_distance") <= F.col("_reach"))
-        candidates, parent_edge = materialize(kept.select(*AXES, *points.columns)), edge
+    for edges in pairwise(CUBE_EDGES):
+        cubes = (F.floor(F.col(axis) * CUBE_EDGES[-1] / edge) for edge in edges for axis in AXES)
+        children = occupied.select(*cubes).toDF(*parent_axes, *AXES).distinct()
+        inherited = children.join(candidates.withColumnsRenamed(dict(zip(AXES, parent_axes))), parent_axes)
+        candidates = _within_reach(inherited.drop(*parent_axes), edges[1])
     return candidates
+
+
+def _within_reach(candidates: DataFrame, edge: float) -> DataFrame:
+    """Drop the points that are further from a cube's centre than its closest one by more than its diagonal.
+
+    By the triangle inequality, no place in the cube can have one of those as its nearest.
+    """
+    offsets = ((F.col(axis) + 0.5) * edge - part for axis, part in zip(AXES, _unit_vector(*POINT_PLACE)))
+    distance = F.sqrt(sum(offset * offset for offset in offsets))
+    reach = candidates.groupBy(*AXES).agg((F.min(distance) + edge * math.sqrt(3) + TIE_MARGIN).alias("_reach"))
+    return materialize(Lookup.of(reach).attach(candidates, AXES).where(distance <= F.col("_reach")).drop("_reach"))

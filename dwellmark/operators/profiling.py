@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmark.functions.conditions import Range
+from dwellmark.functions.sql_text import quoted, text_array
 from dwellmark.functions.statistics import commonest, percentage
-from dwellmark.functions.text import quoted
-from dwellmark.operators.columns import local_table, nan_to_null, stack, stack_labels, union_by_name
+from dwellmark.operators.columns import local_table, nan_to_null, stack, stack_labels, stack_numbers, union_by_name
 from dwellmark.operators.quantiles import Quantile, summarize
 from dwellmark.operators.splits import HOLDOUT, TRAIN, is_train
 
@@ -23,10 +23,11 @@ def profile_columns(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """The same measures for several numeric columns, one row per group and `column_name`."""
-    values = nan_to_null(stack(rows, {name: F.col(name).cast("double") for name in columns}, by))
+    values = stack_numbers(rows, columns, by, "column_name", "value")
     if not by:
-        values = _with_every_column(values, columns)
-    return summarize(values, [*by, "column_name"], **measures_of("value"))
+        values = values.union(local_table(rows.sparkSession, enumerate([None] * len(columns)), values.schema))
+    profile = summarize(values, [*by, "column_name"], **measures_of("value"))
+    return profile.withColumn("column_name", F.get(text_array(columns), "column_name"))
 
 
 def _with_every_column(stacked: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -88,7 +89,8 @@ def missing_profile(rows: DataFrame) -> DataFrame:
     return local_table(
         rows.sparkSession,
         profile,
-        "column_name string, data_type string, non_null_count long, null_count long, missing_pct double, worst_rank int",
+        "column_name string, data_type string, non_null_count long, null_count long, "
+        "missing_pct double, worst_rank int",
     )
 
 

@@ -7,14 +7,14 @@ with a map-side count, so no row is shuffled, and two or three passes are enough
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmark import limits
-from dwellmark.functions.conditions import has_number
-from dwellmark.operators.columns import stack, union_by_name
+from dwellmark.functions.sql_text import double_literal, quoted
+from dwellmark.operators.columns import stack_numbers, union_by_name
 from dwellmark.operators.lookups import Lookup
 
 # The first cells have equal width on a log scale, so that no pass is needed to learn the range of the values.
@@ -49,8 +49,9 @@ def summarize(rows: DataFrame, by: Sequence[str], /, **measures: Column | Quanti
     if not exact or _has_at_most(rows, limits.QUANTILE_VALUES.of(rows.sparkSession)):
         return _aggregate(rows, by, measures)
 
-    parts = [_search(rows, by, exact)]
-    parts.append(_aggregate(rows, by, {"_rows": F.count("*")} | {n: m for n, m in measures.items() if n not in exact}))
+    others = {name: measure for name, measure in measures.items() if name not in exact}
+    # The count keeps a group without any value in the result.
+    parts = [_search(rows, by, exact), _aggregate(rows, by, {"_rows": F.count("*"), **others})]
     return union_by_name(parts).groupBy(*by).agg(*(F.any_value(name, True).alias(name) for name in measures))
 
 
@@ -68,15 +69,13 @@ def _aggregate(rows: DataFrame, by: Sequence[str], measures: Mapping[str, Column
     quantiles = [measure for measure in measures.values() if isinstance(measure, Quantile)]
 
     def built_in(wanted: Quantile) -> Column:
-        fractions = sorted({q.fraction for q in quantiles if (q.column, q.accuracy) == (wanted.column, wanted.accuracy)})
-        values = F.when(has_number(wanted.column), F.col(wanted.column).cast("double"))
-        if wanted.accuracy is None:
-            return F.percentile(values, fractions)[fractions.index(wanted.fraction)]
-        return F.percentile_approx(values, fractions, wanted.accuracy)[fractions.index(wanted.fraction)]
-
-    return rows.groupBy(*by).agg(
-        *((built_in(measure) if isinstance(measure, Quantile) else measure).alias(n) for n, measure in measures.items())
-    )
+        fractions = sorted({other.fraction for other in quantiles if replace(wanted, fraction=other.fraction) == other})
+        arguments = f"nanvl(double({quoted(wanted.column)}), NULL), array({', '.join(map(double_literal, fractions))})"
+        call = f"percentile_approx({arguments}, {wanted.accuracy})" if wanted.accuracy else f"percentile({arguments})"
+        return F.expr(f"{call}[{fractions.index(wanted.fraction)}]")
+
+    aggregates = (built_in(measure) if isinstance(measure, Quantile) else measure for measure in measures.values())
+    return rows.groupBy(*by).agg(*aggregates).toDF(*by, *measures)
 
 
 def _search(rows: DataFrame, by: Sequence[str], quantiles: Mapping[str, Quantile]) -> DataFrame:
@@ -89,8 +88,8 @@ def _search(rows: DataFrame, by: Sequence[str], quantiles: Mapping[str, Quantile
     series = [*by, "_column"]
     value = F.col("_value")
     values = (
-        stack(rows, {no: F.col(name).cast("double") for no, name in enumerate(columns)}, by, "_column", "_value")
-        .where(has_number("_value"))
+        stack_numbers(rows, columns, by, "_column", "_value")
+        .where(value.isNotNull())
         .withColumn("_band", F.floor(F.signum(value) * F.log(1 + F.abs(value)) * CELLS_PER_LOG_UNIT))
     )
 
@@ -137,7 +136,8 @@ def _count_cells(values: DataFrame, parent: Sequence[str], cell: str) -> DataFra
 def _split_cells(values: DataFrame, cells: Lookup, series: Sequence[str], max_values: int) -> DataFrame:
     """Split each cell into single values if one task can hold those, and otherwise into narrower ranges."""
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
-    part = F.when(F.col("_size") <= max_values, value).otherwise(F.floor((value - low) / (high - low) * CELLS_PER_SPLIT))
+    narrower_range = F.floor((value - low) / (high - low) * CELLS_PER_SPLIT)
+    part = F.when(F.col("_size") <= max_values, value).otherwise(narrower_range)
     inside = cells.attach(values, [*series, "_band"], "inner").where(value.between(low, high))
     finer = _count_cells(inside.withColumn("_part", part), [*series, "_band", "_below", "_total"], "_part")
     return finer.withColumn("_below", F.col("_below") + F.col("_before"))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark.functions.conditions import has_number
-from dwellmark.operators.columns import local_table, stack_labels
+from dwellmark.functions.text import category_label
+from dwellmark.operators.columns import local_table, stack, stack_labels
 from dwellmark.operators.lookups import Lookup
 from dwellmark.operators.ranking import mid_ranks
 
@@ -23,16 +24,28 @@ def kruskal_wallis(rows: DataFrame, columns: Sequence[str], target: str, min_gro
     """
     group = ["column_name", "category"]
     columns = [name for name in columns if name in rows.columns]
-    labelled = stack_labels(rows.where(has_number(target)), columns, keep=[target]).dropna(subset=["category"])
+    rows = rows.where(has_number(target)).select(target, *columns)
+
+    labelled = stack_labels(rows, columns, keep=[target]).dropna(subset=["category"])
     large_groups = Lookup.of(labelled.groupBy(*group).count().where(F.col("count") >= min_group_rows).select(*group))
-    tested = large_groups.attach(labelled, group, "left_semi")
-    ranked = mid_ranks(tested, target, by=["column_name"]).attach(tested, ["column_name", target], "inner")
+    subsets = {f"_ranks_{number}": F.col("column_name") == name for number, name in enumerate(columns)}
+    ranks = mid_ranks(large_groups.attach(labelled, group, "left_semi"), target, subsets)
 
-    ties, size = F.col("tie_count").cast("double"), F.col("size")
-    groups = ranked.groupBy(*group).agg(
-        F.count("*").alias("size"),
-        F.sum(F.col("mid_rank") - (F.col("value_count") + 1) / 2).alias("rank_excess"),
-        F.sum(F.pow("value_count", 2) - ties * ties).alias("spread"),
+    # The rows meet their ranks before they are stacked, so that each takes part in the join once.
+    ranked_labels = {
+        name: F.struct(category_label(rows[name], rows.schema[name].dataType).alias("category"), f"{subset}.*")
+        for name, subset in zip(columns, subsets)
+    }
+    ranked = stack(ranks.attach(rows, [target], "inner"), ranked_labels).select("column_name", "value.*")
+    n, ties, size = F.col("size").cast("double"), F.col("tie_count").cast("double"), F.col("group_size")
+    groups = (
+        ranked.groupBy(*group)
+        .agg(
+            F.count("category").alias("group_size"),
+            F.sum(F.col("mid_rank") - (n + 1) / 2).alias("rank_excess"),
+            F.sum(n * n - ties * ties).alias("spread"),
+        )
+        .where(size >= min_group_rows)
     )
     # H is (n - 1) times the share of the ranks' variance that lies between groups. Twelve times their whole sum of
     # squares is the sum of n² - t² over rows with t ties, which is the usual tie correction without its cancellation.

@@ -4,13 +4,15 @@ The order is cut into slices. Rows are ranked within their slice, in parallel, a
 total of the slices before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dwellmark.functions.conditions import has_number
+from dwellmark.functions.sql_text import quoted
+from dwellmark.operators.columns import with_expressions
 from dwellmark.operators.lookups import Lookup
 from dwellmark.sources.workspace import materialize
 
@@ -33,42 +35,53 @@ def slice_by_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
-def with_running_total(
+def with_running_totals(
     rows: DataFrame,
+    weights: Sequence[str],
     order: Sequence[Column | str],
     by: Sequence[str] = (),
     slices: Sequence[str] = (SLICE,),
-    weight: Column | None = None,
 ) -> DataFrame:
-    """Add `running_total`, a group's rows or `weight` up to and including each row, and the `group_total`.
+    """Add `<weight>_so_far`, a group's sum up to and including each row, and `<weight>_total`, its whole sum.
 
     `order` must be unique within a group, and sorting by the `slices` columns must agree with it.
     """
-    weight = F.lit(1) if weight is None else weight
-    slice_total = F.sum(weight)
-    offsets = rows.groupBy(*by, *slices).agg(
-        (F.sum(slice_total).over(Window.partitionBy(*by).orderBy(*slices)) - slice_total).alias("_offset"),
-        F.sum(slice_total).over(Window.partitionBy(*by)).alias("group_total"),
-    )
-    in_slice = Window.partitionBy(*by, *slices).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = Lookup.of(offsets).attach(rows.withColumn("_in_slice", F.sum(weight).over(in_slice)), [*by, *slices])
-    return totals.withColumn("running_total", F.col("_offset") + F.col("_in_slice")).drop("_offset", "_in_slice", SLICE)
+    slice_key = [*by, *slices]
+    over_slices = Window.partitionBy(*by).orderBy(*slices)
+    earlier_slices = over_slices.rowsBetween(Window.unboundedPreceding, -1)
+    all_slices = over_slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    within_slice = Window.partitionBy(*slice_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
+    def sums(suffix: str, window: WindowSpec) -> dict[str, Column]:
+        return {f"{weight}_{suffix}": F.sum(weight).over(window) for weight in weights}
+
+    offsets = sums("offset", earlier_slices)
+    per_slice = rows.groupBy(*slice_key).sum(*weights).toDF(*slice_key, *weights)
+    known = Lookup.of(per_slice.withColumns(offsets | sums("total", all_slices)).drop(*weights))
+    summed = known.attach(rows.withColumns(sums("so_far", within_slice)), slice_key)
+    shifted = {f"{weight}_so_far": f"{weight}_so_far + coalesce({weight}_offset, 0)" for weight in weights}
+    return with_expressions(summed, shifted, drop=[*offsets, SLICE])
 
 
 def with_position(rows: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
     """Number each group's rows from 1 in a unique order."""
-    numbered = with_running_total(slice_by_order(rows, [*by, *order]), order, by)
-    return numbered.withColumnRenamed("running_total", name).drop("group_total")
+    sliced = slice_by_order(rows, [*by, *order]).withColumn("_rows", F.lit(1))
+    numbered = with_running_totals(sliced, ["_rows"], order, by)
+    return numbered.select(*rows.columns, F.col("_rows_so_far").alias(name))
 
 
-def mid_ranks(rows: DataFrame, column: str, by: Sequence[str] = ()) -> Lookup:
-    """Per group and distinct value: its `tie_count` rows, their `mid_rank` from 1, and the group's `value_count`.
+def mid_ranks(rows: DataFrame, column: str, among: Mapping[str, Column]) -> Lookup:
+    """Rank a column's values among each of several subsets of the rows, given by name and condition.
 
-    Equal values are counted before anything is sorted, so a value that most rows share is one row here.
+    The result has one row per distinct value and, per subset, a struct: the value's `tie_count` rows, their
+    `mid_rank` from 1, and the subset's `size`. Equal values are counted before anything is sorted, so a value that
+    most rows share is one row here, and one sort serves all subsets.
     """
-    ties = Lookup.of(rows.where(has_number(column)).groupBy(*by, column).agg(F.count("*").alias("tie_count"))).table
-    ranked = with_running_total(slice_by_number(ties, column), [column], by, weight=F.col("tie_count"))
-    mid_rank = F.col("running_total") - (F.col("tie_count") - 1) / 2
-    return Lookup.of(
-        ranked.select(*by, column, "tie_count", mid_rank.alias("mid_rank"), F.col("group_total").alias("value_count"))
+    counts = (F.count_if(condition).alias(name) for name, condition in among.items())
+    ties = materialize(rows.where(has_number(column)).groupBy(column).agg(*counts))
+    summed = with_running_totals(slice_by_number(ties, column), list(among), [column])
+    ranks = (
+        f"struct({name} AS tie_count, {name}_so_far - ({name} - 1) / 2 AS mid_rank, {name}_total AS size) AS {name}"
+        for name in among
     )
+    return Lookup.of(summed.selectExpr(quoted(column), *ranks))

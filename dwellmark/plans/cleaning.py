@@ -16,6 +16,7 @@ from dwellmark.session import run_together
 from dwellmark.sources.csv_files import read_csv, write_csv
 from dwellmark.sources.tables import read_sales
 from dwellmark.sources.versions import publish
+from dwellmark.sources.workspace import materialize
 
 __all__ = [
     "approx_price_trim",
@@ -181,15 +182,15 @@ def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_row_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each listing's first report in each split, without any other cleaning. Later corrections lose."""
     first = keep_first(split_sales(spark, data_dir), LISTING_IN_SPLIT, presets.LOAD_ORDER)
-    return nan_to_null(
-        first.select("row_id", *LISTING_IN_SPLIT, "batch_month", "close_date", "close_price", "postal_code", "living_area")
-    )
+    details = ("batch_month", "close_date", "close_price", "postal_code", "living_area")
+    return nan_to_null(first.select("row_id", *LISTING_IN_SPLIT, *details))
 
 
 def sparse_column_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the columns that are too empty in the deduplicated training rows, and write both splits without them."""
-    sales = Cleaning(split_sales(spark, data_dir)).deduplicated()
-    report = profiling.sparse_columns(sales.where(is_train()).drop("split", *presets.LOAD_ORDER), presets.MAX_MISSING_PCT)
+    sales = materialize(Cleaning(split_sales(spark, data_dir)).deduplicated())
+    train = sales.where(is_train()).drop("split", *presets.LOAD_ORDER)
+    report = profiling.sparse_columns(train, presets.MAX_MISSING_PCT)
     with publish(spark, output_dir, "dense") as folder:
         folder.write_table("sales", sales.drop(*profiling.dropped_names(report)), partition_by=["split"])
     return report

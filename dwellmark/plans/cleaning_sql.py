@@ -33,7 +33,9 @@ price_bounds AS (
         quantile_cont(close_price, 0.995::DOUBLE) AS upper_bound
     FROM step1 GROUP BY split
 ),
-step2 AS (SELECT step1.* FROM step1 JOIN price_bounds USING (split) WHERE close_price BETWEEN lower_bound AND upper_bound),
+step2 AS (
+    SELECT step1.* FROM step1 JOIN price_bounds USING (split) WHERE close_price BETWEEN lower_bound AND upper_bound
+),
 step3 AS (SELECT * FROM step2 WHERE living_area > 0),
 step4 AS (SELECT * FROM step3 WHERE latitude BETWEEN 32.5 AND 42 AND longitude BETWEEN -124.5 AND -114),
 step5 AS (
@@ -41,7 +43,9 @@ step5 AS (
     WHERE bedrooms_total > 0 AND bathrooms_total_integer > 0 AND lot_size_acres > 0 AND lot_size_area > 0
         AND lot_size_square_feet > 0 AND lot_size_square_feet <= 217800 AND parking_total BETWEEN 0 AND 50
 ),
-step6 AS (SELECT * FROM step5 QUALIFY row_number() OVER (PARTITION BY split, listing_id ORDER BY batch_month, row_id) = 1),
+step6 AS (
+    SELECT * FROM step5 QUALIFY row_number() OVER (PARTITION BY split, listing_id ORDER BY batch_month, row_id) = 1
+),
 step7 AS (SELECT * FROM step6 WHERE {IN_STATE} AND NOT (split = 'holdout' AND zip_prefix = '929')),
 cleaned AS (SELECT *, CASE WHEN close_price > 0 THEN ln(close_price) END AS log_close_price FROM step7),
 explored AS (SELECT * FROM step6 WHERE split = 'train')"""
@@ -64,7 +68,9 @@ SELECT row_id, split, nullif(listing_id, '') AS listing_id, close_date, close_pr
 FROM cleaned"""
 
 CLEANING_FUNNEL = f"""{WITH_CLEANED},
-survivors AS (SELECT split, 0 AS step FROM sales UNION ALL {each("SELECT split, {0} FROM step{0}", "1234567", " UNION ALL ")}),
+survivors AS (
+    SELECT split, 0 AS step FROM sales UNION ALL {each("SELECT split, {0} FROM step{0}", "1234567", " UNION ALL ")}
+),
 counts AS (
     SELECT split, step_no::INT AS step_no, count(*) FILTER (step = 0) AS raw_rows,
         count(*) FILTER (step = step_no - 1) AS rows_in, count(*) FILTER (step = step_no) AS rows_out
@@ -87,7 +93,8 @@ WHERE step_no IS NOT NULL"""
 
 PRICE_TRIM_REPORT = f"""{WITH_CLEANED}
 SELECT split, count(*) AS segment_rows, count(*) - count(close_price) AS null_prices, lower_bound, upper_bound,
-    count(*) FILTER (close_price < lower_bound) AS rows_below, count(*) FILTER (close_price > upper_bound) AS rows_above,
+    count(*) FILTER (close_price < lower_bound) AS rows_below,
+    count(*) FILTER (close_price > upper_bound) AS rows_above,
     100 * (rows_below + rows_above) / segment_rows AS removed_pct
 FROM step1 JOIN price_bounds USING (split) GROUP BY split, lower_bound, upper_bound"""
 

@@ -22,7 +22,9 @@ blended AS (
 ),
 judged AS (
     SELECT batch_month, postal_code, model, close_price AS y, p, exp(p) - 1 AS d, 100 * abs(y - d) / y AS error
-    FROM (SELECT *, unnest([{each("'{0}'", COMPARED)}]) AS model, unnest([{each("log_{0}", COMPARED)}]) AS p FROM blended)
+    FROM (
+        SELECT *, unnest([{each("'{0}'", COMPARED)}]) AS model, unnest([{each("log_{0}", COMPARED)}]) AS p FROM blended
+    )
     WHERE close_price > 0 AND p IS NOT NULL
 ),
 served AS (SELECT * FROM judged WHERE model = 'boost_leaves'),
@@ -47,7 +49,8 @@ METRICS_BY_PRICE_BAND = f"""{WITH_ESTIMATES}
 SELECT band_no, ['< $500k', '$500k–1M', '$1M–2M', '$2M–5M', '> $5M'][band_no] AS price_band, count(*) AS row_count,
     round_even({R2_DOLLARS}, 4) AS r2_dollars, round_even(avg(error), 4) AS mape, round_even(median(error), 4) AS mdape
 FROM (
-    SELECT *, CASE WHEN y <= 5e5 THEN 1 WHEN y <= 1e6 THEN 2 WHEN y <= 2e6 THEN 3 WHEN y <= 5e6 THEN 4 ELSE 5 END AS band_no
+    SELECT *,
+        CASE WHEN y <= 5e5 THEN 1 WHEN y <= 1e6 THEN 2 WHEN y <= 2e6 THEN 3 WHEN y <= 5e6 THEN 4 ELSE 5 END AS band_no
     FROM served
 )
 GROUP BY band_no"""

@@ -53,7 +53,8 @@ PRICE_DENSITY_CURVE = f"{WITH_CLEANED} SELECT * EXCLUDE series FROM ({density_cu
 CORRELATION_MATRIX = f"""{WITH_CLEANED},
 numbers AS {stacked("explored", presets.NUMERIC_COLUMNS, "DOUBLE", keep="row_id")}
 SELECT a.column_name AS column_a, b.column_name AS column_b, count(a.value + b.value) AS pair_count,
-    CASE WHEN count(DISTINCT a.value) FILTER (b.value NOTNULL) > 1 AND count(DISTINCT b.value) FILTER (a.value NOTNULL) > 1
+    CASE WHEN count(DISTINCT a.value) FILTER (b.value NOTNULL) > 1
+        AND count(DISTINCT b.value) FILTER (a.value NOTNULL) > 1
         THEN corr(a.value, b.value) END AS correlation
 FROM numbers a JOIN numbers b USING (row_id) GROUP BY ALL"""
 

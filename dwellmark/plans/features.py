@@ -144,7 +144,8 @@ def impute_categories_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame
 
 def target_encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace school district and flooring, which have hundreds of values, by their mean training price."""
-    encoded = _fit_and_apply(spark, data_dir, *(TargetMeanEncoder(name, "close_price") for name in presets.TARGET_ENCODED))
+    encoders = (TargetMeanEncoder(name, "close_price") for name in presets.TARGET_ENCODED)
+    encoded = _fit_and_apply(spark, data_dir, *encoders)
     return encoded.select(*ROW_KEY, *(f"{name}_target_mean" for name in presets.TARGET_ENCODED))
 
 
@@ -174,7 +175,8 @@ def one_hot_zip_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = split_sales(spark, data_dir).withColumn("zip_prefix", in_state)
     model = IndicatorEncoder(["zip_prefix"]).fit(sales.where(is_train()))
     seen = F.coalesce(F.col("zip_prefix").isin(model.categories("zip_prefix")), F.lit(False))
-    return sales.select(*ROW_KEY, "zip_prefix", seen.alias("seen_in_train"), model.as_array("zip_prefix").alias("indicators"))
+    indicators = model.as_array("zip_prefix")
+    return sales.select(*ROW_KEY, "zip_prefix", seen.alias("seen_in_train"), indicators.alias("indicators"))
 
 
 def coast_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,4 +188,5 @@ def coast_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_shore_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every home the nearest point of the whole shoreline, which is a finer measure than `coast_distance`."""
     homes = read_sales(spark, data_dir).select("row_id", "latitude", "longitude")
-    return with_nearest_point(homes, read_table(spark, data_dir, "shore_points")).select("row_id", "point_id", "distance_km")
+    matched = with_nearest_point(homes, read_table(spark, data_dir, "shore_points"))
+    return matched.select("row_id", "point_id", "distance_km")

@@ -25,7 +25,8 @@ COAST_DISTANCES = f"""CASE WHEN {ON_GLOBE} THEN [{distance_km("34.0100", "-118.4
 
 def with_medians(table: str) -> str:
     """`table` with its numeric gaps filled."""
-    filled = f"""coalesce({{0}}, median({{0}}) FILTER (split = 'train' AND zip_prefix NOTNULL) OVER (PARTITION BY zip_prefix),
+    filled = f"""coalesce({{0}},
+        median({{0}}) FILTER (split = 'train' AND zip_prefix NOTNULL) OVER (PARTITION BY zip_prefix),
         median({{0}}) {ON_TRAIN} OVER ()) AS {{0}}"""
     return f"SELECT * REPLACE ({each(filled, presets.MEDIAN_IMPUTED)}) FROM {table}"
 
@@ -36,14 +37,18 @@ def modes(table: str) -> str:
     SELECT grouping(zip_prefix) = 1 AS is_global, zip_prefix, column_name, value
     FROM {stacked(table, presets.MODE_IMPUTED, "VARCHAR", keep="split, zip_prefix")}
     WHERE split = 'train' AND value IS NOT NULL GROUP BY column_name, value, ROLLUP (zip_prefix)
-    QUALIFY row_number() OVER (PARTITION BY grouping(zip_prefix), zip_prefix, column_name ORDER BY count(*) DESC, value) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY grouping(zip_prefix), zip_prefix, column_name ORDER BY count(*) DESC, value
+    ) = 1"""
 
 
 def with_modes(table: str) -> str:
     """`table` with its category gaps filled."""
     filled = "coalesce({0}, cast_to_type(coalesce(own['{0}'], overall['{0}']), {0})) AS {0}"
     return f"""
-    WITH maps AS (SELECT is_global, zip_prefix, map(list(column_name), list(value)) AS own FROM ({modes(table)}) GROUP BY ALL)
+    WITH maps AS (
+        SELECT is_global, zip_prefix, map(list(column_name), list(value)) AS own FROM ({modes(table)}) GROUP BY ALL
+    )
     SELECT * EXCLUDE (own, overall) REPLACE ({each(filled, presets.MODE_IMPUTED)})
     FROM (SELECT *, (SELECT own FROM maps WHERE is_global) AS overall FROM {table})
     LEFT JOIN (SELECT zip_prefix, own FROM maps WHERE NOT is_global) USING (zip_prefix)"""
@@ -65,7 +70,8 @@ with_numbers AS ({with_medians("cleaned")}),
 filled AS ({with_modes("with_numbers")}),
 filled_train AS (SELECT * FROM filled WHERE split = 'train'),
 zip_features AS (
-    SELECT DISTINCT zip_prefix, 'zip_prefix_' || zip_prefix AS zip_feature FROM filled_train ORDER BY zip_prefix OFFSET 1
+    SELECT DISTINCT zip_prefix, 'zip_prefix_' || zip_prefix AS zip_feature
+    FROM filled_train ORDER BY zip_prefix OFFSET 1
 ),
 encoded AS (
     SELECT * REPLACE ({each("{0}::INT AS {0}", presets.FLAG_COLUMNS)}), {TARGET_MEANS}, {STANDARD_SCORES},
@@ -78,7 +84,8 @@ encoded AS (
     FROM filled
 ),
 prepared AS (
-    SELECT row_id, split, close_price, log_close_price, {each("{0}", presets.NAMED_FEATURES)}, zip_feature, zip_growth_rate
+    SELECT row_id, split, close_price, log_close_price, {each("{0}", presets.NAMED_FEATURES)},
+        zip_feature, zip_growth_rate
     FROM encoded LEFT JOIN zip_features USING (zip_prefix) LEFT JOIN growth_rates USING (zip_prefix)
 )"""
 
@@ -101,7 +108,8 @@ UNION ALL SELECT DISTINCT 'growth', 'close_price', false, zip_prefix, zip_growth
     FROM filled_train LEFT JOIN growth_rates USING (zip_prefix)"""
 
 FEATURE_HEALTH_CHECK = f"""{WITH_PREPARED}
-SELECT split, column_name, count(*) - count(value) AS null_count, if(abs(avg(value)) < 1e-9, 0, avg(value)) AS mean_value,
+SELECT split, column_name, count(*) - count(value) AS null_count,
+    if(abs(avg(value)) < 1e-9, 0, avg(value)) AS mean_value,
     stddev_samp(value) AS std_value, min(value) AS min_value, max(value) AS max_value
 FROM {stacked("prepared", ["close_price", "log_close_price", *presets.NAMED_FEATURES, "zip_growth_rate"], "DOUBLE")}
 GROUP BY ALL"""
@@ -111,7 +119,8 @@ gaps AS (
     SELECT *, zip_prefix IS NULL OR count(value) OVER (PARTITION BY zip_prefix, column_name) = 0 AS unfillable
     FROM {stacked("sales", presets.MEDIAN_IMPUTED, "DOUBLE", keep="split, zip_prefix")} WHERE split = 'train'
 )
-SELECT column_name, count(*) - count(value) AS null_count, count(*) FILTER (value ISNULL AND unfillable) AS fallback_count,
+SELECT column_name, count(*) - count(value) AS null_count,
+    count(*) FILTER (value ISNULL AND unfillable) AS fallback_count,
     if(null_count = 0, 0, 100 * fallback_count / null_count) AS fallback_pct
 FROM gaps GROUP BY column_name"""
 
@@ -128,14 +137,17 @@ STANDARDIZE_SIZES = f"{WITH_SALES} SELECT row_id, split, {STANDARD_SCORES} FROM
 
 def indicators(column: str) -> str:
     """The list of a column's indicators in the table `labelled`."""
-    seen = f"(SELECT list(DISTINCT {column} ORDER BY {column}) FROM labelled WHERE split = 'train' AND {column} NOTNULL)"
+    seen = f"(SELECT list(DISTINCT {column} ORDER BY {column}) {ON_TRAIN} FROM labelled WHERE {column} NOTNULL)"
     return f"[if(category = {column}, 1, 0) FOR category IN coalesce({seen}, [])[2:]]"
 
 
 ONE_HOT_SMALL_CATEGORIES = f"""{WITH_SALES},
-labelled AS (SELECT *, {LEVELS_FINAL} AS levels_final, coalesce(stories::VARCHAR, 'Missing') AS stories_label FROM sales)
+labelled AS (
+    SELECT *, {LEVELS_FINAL} AS levels_final, coalesce(stories::VARCHAR, 'Missing') AS stories_label FROM sales
+)
 SELECT row_id, split, levels_final, stories_label, {indicators("levels_final")} AS levels_indicators,
-    {indicators("association_fee_frequency")} AS frequency_indicators, {indicators("stories_label")} AS stories_indicators
+    {indicators("association_fee_frequency")} AS frequency_indicators,
+    {indicators("stories_label")} AS stories_indicators
 FROM labelled"""
 
 ONE_HOT_ZIP_PREFIX = f"""{WITH_SALES},

@@ -35,7 +35,9 @@ __all__ = [
 RECORD_ORDER = ("batch_month", "file_name", "line_no")
 
 
-def landed_lines(spark: SparkSession, data_dir: str, landing_dir: str | None, newer_than: int | None = None) -> DataFrame:
+def landed_lines(
+    spark: SparkSession, data_dir: str, landing_dir: str | None, newer_than: int | None = None
+) -> DataFrame:
     """The lines of the landed files. `newer_than` allows, but does not promise, to leave older files out."""
     if landing_dir:
         return read_landing_folder(spark, landing_dir, newer_than)
@@ -53,7 +55,7 @@ def extract_file_manifest(spark: SparkSession, data_dir: str, landing_dir: str |
 
 
 def extract_header_drift(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
-    """Show the columns that each extract lacks, adds or moves, so that a changed feed is noticed before it is loaded."""
+    """Show the columns that each extract lacks, adds or moves, so that a changed feed is noticed before loading."""
     return Extracts(landed_lines(spark, data_dir, landing_dir)).header_drift()
 
 
@@ -85,9 +87,9 @@ def ingest_new_months(
     """
     held = HeldSales(read_sales(spark, data_dir), Versions(output_folder(spark, output_dir, "ingests")))
     held.ingest(landed_lines(spark, data_dir, landing_dir))
-    rows = held.history.withColumn("is_new", F.lit(False)).unionByName(held.ingested().withColumn("is_new", F.lit(True)))
     return (
-        nan_to_null(rows)
+        nan_to_null(held.history.withColumn("is_new", F.lit(False)))
+        .unionByName(held.ingested().withColumn("is_new", F.lit(True)))
         .groupBy("batch_month", "is_new")
         .agg(
             F.count("*").alias("row_count"),

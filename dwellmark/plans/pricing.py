@@ -82,7 +82,10 @@ def validate_requests(spark: SparkSession, data_dir: str, vocabulary_dir: str |
 
     `vocabulary_dir` names the output of `request_vocabulary`; without it, the choices are taken from the sales.
     """
-    choices = published(spark, vocabulary_dir).read_table("choices") if vocabulary_dir else _known_choices(spark, data_dir)
+    if vocabulary_dir:
+        choices = published(spark, vocabulary_dir).read_table("choices")
+    else:
+        choices = _known_choices(spark, data_dir)
     return requests.validate(_requests(spark, data_dir), requests.choices_per_input(choices))
 
 
@@ -119,7 +122,8 @@ def score_requests_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def revalue_sold_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stored model over every prepared sale and give its error, to see whether it has gone stale."""
     sales = stored_model(spark, data_dir).predict(prepare(spark, data_dir).features(), "log_estimate")
-    priced = sales.select("row_id", "split", "close_price", "log_estimate", to_dollars("log_estimate").alias("estimated_price"))
+    price = to_dollars("log_estimate").alias("estimated_price")
+    priced = sales.select("row_id", "split", "close_price", "log_estimate", price)
     return priced.withColumn("error_pct", percentage_error(priced.close_price, priced.estimated_price))
 
 

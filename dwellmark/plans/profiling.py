@@ -102,4 +102,5 @@ def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_mid_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every priced sale within the whole table. Equal prices share their mean rank, as rank tests require."""
     priced = read_sales(spark, data_dir).where(has_number("close_price")).select("row_id", "close_price")
-    return mid_ranks(priced, "close_price").attach(priced, ["close_price"]).drop("value_count")
+    ranked = mid_ranks(priced, "close_price", {"overall": F.lit(True)}).attach(priced, ["close_price"])
+    return ranked.select("row_id", "close_price", "overall.tie_count", "overall.mid_rank")

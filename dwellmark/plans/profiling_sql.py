@@ -45,7 +45,8 @@ SELECT column_name, value AS category, count(*) AS row_count,
 FROM {stacked("dated", ["high_school_district", "flooring", "levels", "close_month"], "VARCHAR")}
 GROUP BY column_name, value"""
 
-WITH_CODES = "WITH codes AS (SELECT postal_code, count(*) AS row_count FROM sold_listings WHERE postal_code NOTNULL GROUP BY 1)"
+WITH_CODES = """
+WITH codes AS (SELECT postal_code, count(*) AS row_count FROM sold_listings WHERE postal_code NOTNULL GROUP BY 1)"""
 
 POSTAL_CODE_SIZE_SUMMARY = f"""{WITH_CODES}
 SELECT count(*) AS code_count, avg(row_count) AS mean_rows, stddev_samp(row_count) AS std_rows,

@@ -1,4 +1,4 @@
-"""The Spark session for the command line and the tests, and a way to keep it busy with several jobs at once."""
+"""The Spark session: how it is built and tuned, and how to keep it busy with several actions at once."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -11,17 +11,40 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # One postal code or listing id can hold a large share of the rows, so skewed joins are always worth splitting.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression makes wide projections several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that suit these tables. They affect speed and memory, never a result.
+TUNING = {
+    # Fused code for rows of 30 to 100 columns is one huge method, which the JVM compiles late or not at all.
+    "spark.sql.codegen.maxFields": "24",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One postal code or listing id can hold a large share of the rows, so a skewed join is always worth splitting.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Outputs have two splits or a few months, which a task can write side by side without sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A size check starts on several partitions, so that a small table needs one job and not three.
+    "spark.sql.limit.initialNumPartitions": "8",
+    # Stream state grows with the number of listings and requests, so it is kept on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("dwellmark").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return tuned((builder.master(master) if master else builder).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Apply those of the `TUNING` settings that the session's owner has not set, and return the session."""
+    for setting, value in TUNING.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]], parallelism: int = 8) -> list[Any]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dwellmark.errors import MissingOutputError
-from dwellmark.functions.text import quoted
+from dwellmark.functions.sql_text import quoted
 from dwellmark.session import run_together
 
 
@@ -28,16 +28,16 @@ class Folder:
         return Folder(self.spark, f"{str(self.path).rstrip('/')}/{name}")
 
     def exists(self) -> bool:
-        file_system, path = self._locate()
+        file_system, path = self.locate()
         return file_system.exists(path)
 
     def is_file(self) -> bool:
-        file_system, path = self._locate()
+        file_system, path = self.locate()
         return file_system.isFile(path)
 
     def names(self) -> list[str]:
         """The sorted names of what lies directly in the folder; none if it does not exist."""
-        file_system, path = self._locate()
+        file_system, path = self.locate()
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path)) if self.exists() else []
 
     def require(self, name: str) -> Folder:
@@ -65,15 +65,16 @@ class Folder:
         return reader.parquet(self.require(name).path)
 
     def write_json(self, name: str, content: Any) -> None:
-        file_system, path = (self / name)._locate()
+        file_system, path = (self / name).locate()
         with closing(file_system.create(path, False)) as stream:
             stream.write(json.dumps(content, indent=1).encode())
 
     def read_json(self, name: str) -> Any:
-        file_system, path = self.require(name)._locate()
+        file_system, path = self.require(name).locate()
         with closing(file_system.open(path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
 
-    def _locate(self):
+    def locate(self) -> tuple[Any, Any]:
+        """The Hadoop file system and path of the folder."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(str(self.path))
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -29,5 +29,12 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Fold
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute a table once for several readers. Unlike a row checkpoint, Parquet lets each read only its columns."""
-    return shared_folder(rows.sparkSession).write_table(f"scratch-{uuid.uuid4().hex}", rows)
+    """Compute a table once for several readers. Unlike a row checkpoint, Parquet lets each read only its columns.
+
+    The table gets a new folder of its own, which is removed when the application ends.
+    """
+    shared, name = shared_folder(rows.sparkSession), f"scratch-{uuid.uuid4().hex}"
+    table = shared.write_table(name, rows)
+    file_system, scratch = (shared / name).locate()
+    file_system.deleteOnExit(scratch)
+    return table

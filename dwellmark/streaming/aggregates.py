@@ -29,13 +29,14 @@ def stream_first_listings(
     files_per_batch: int | None = None,
     poll_every: str | None = None,
 ) -> DataFrame:
-    """Keep each listing's first report in load order and its number of reports. An earlier report wins, however late."""
+    """Keep each listing's number of reports and its first one in load order, however late that one arrives."""
     sales = nan_to_null(stream_table(spark, data_dir, "sold_listings", files_per_batch))
     first = F.min(F.struct(*presets.LOAD_ORDER, "close_date", "close_price"))
+    kept = ("row_id", "batch_month", "close_date", "close_price")
     listings = (
         sales.groupBy("listing_id")
         .agg(first.alias("first"), F.count("*").alias("occurrences"))
-        .select("listing_id", "first.row_id", "first.batch_month", "first.close_date", "first.close_price", "occurrences")
+        .select("listing_id", *(f"first.{name}" for name in kept), "occurrences")
     )
     return keep_up_to_date(listings, ["listing_id"], output_folder(spark, output_dir, "first_listings"), poll_every)
 

@@ -9,34 +9,20 @@ from dwellmark.sources.files import Folder
 from dwellmark.sources.keyed_table import KeyedTable
 from dwellmark.sources.versions import Versions
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def run_stream(writer: DataStreamWriter, folder: Folder, poll_every: str | None = None) -> None:
-    """Run until everything that has arrived is processed or, given an interval such as '1 minute', until stopped.
-
-    State grows with the number of keys, so it is kept on disk unless the session names a store of its own.
-    """
-    conf = folder.spark.conf
-    writer = writer.option("checkpointLocation", (folder / "checkpoint").path)
+    """Run until everything that has arrived is processed or, given an interval such as '1 minute', until stopped."""
     writer = writer.trigger(processingTime=poll_every) if poll_every else writer.trigger(availableNow=True)
-    if conf.get(STATE_STORE, None):
-        query = writer.start()
-    else:
-        # A query takes a copy of the settings when it starts.
-        conf.set(STATE_STORE, ROCKSDB_STORE)
-        try:
-            query = writer.start()
-        finally:
-            conf.unset(STATE_STORE)
+    query = writer.option("checkpointLocation", (folder / "checkpoint").path).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def keep_up_to_date(aggregated: DataFrame, keys: Sequence[str], folder: Folder, poll_every: str | None = None) -> DataFrame:
+def keep_up_to_date(
+    aggregated: DataFrame, keys: Sequence[str], folder: Folder, poll_every: str | None = None
+) -> DataFrame:
     """Run a streaming aggregation into the keyed table `table`, writing only the groups that each batch changes."""
     table = KeyedTable(Versions(folder / "table"), aggregated.schema, keys)
 

@@ -122,7 +122,9 @@ def odd_market(count: int = 1500) -> list[dict]:
 def extract(rows: Sequence[Mapping], columns: Sequence[str] = tuple(SALE_RECORD.names), **dialect) -> list[str]:
     """The lines of a CSV extract that holds `rows`."""
     text = io.StringIO()
-    csv.writer(text, lineterminator="\n", **dialect).writerows([columns, *([row.get(c) for c in columns] for row in rows)])
+    records = ([row.get(column) for column in columns] for row in rows)
+    text.write(",".join(columns) + "\n")
+    csv.writer(text, lineterminator="\n", **dialect).writerows(records)
     return text.getvalue().split("\n")[:-1]
 
 
@@ -213,7 +215,7 @@ def odd_tables() -> dict[str, list[dict]]:
         "price_requests": odd_requests(),
         "past_estimates": odd_estimates(),
         "model_trees": [
-            tree(7, [("living_area_std", 0.1, 2, 1), ("latitude", 35.0, -1, -2), ("age", 30.0, -3, -4)], [13, 14, 12, 11]),
+            tree(7, [("living_area_std", 0.1, 2, 1), ("latitude", 35, -1, -2), ("age", 30, -3, -4)], [13, 14, 12, 11]),
             tree(2, [("zip_prefix_901", 0.5, 1, -1), ("zip_prefix_999", 0.5, -2, -3)], [0.25, 0.0, 9.0]),
             tree(5, [("high_school_district_target_mean", 8e5, -2, -1)], [0.125, -0.125]),
         ],

@@ -58,7 +58,8 @@ def test_distinct_counts(spark, data_dir):
 
 def test_prefix_fill_values(spark, data_dir):
     numbers = stacked("sales", presets.MEDIAN_IMPUTED, "DOUBLE", keep="split, zip_prefix") + " WHERE split = 'train'"
-    own = sorted_values(data_dir, f"{WITH_SALES} SELECT zip_prefix, column_name, value FROM {numbers} AND zip_prefix NOTNULL")
+    by_prefix = f"{WITH_SALES} SELECT zip_prefix, column_name, value FROM {numbers} AND zip_prefix NOTNULL"
+    own = sorted_values(data_dir, by_prefix)
     overall = sorted_values(data_dir, f"{WITH_SALES} SELECT column_name, value FROM {numbers}")
     report = features.approx_prefix_fill_values(spark, data_dir).collect()
     assert len(report) == len(own)

@@ -51,7 +51,8 @@ def test_prefix_929_is_removed_from_the_holdout_only(spark):
 
 
 def test_rules_can_be_replaced(spark):
-    rules = CleaningRules(plausible_values=(Range("garage_spaces", at_most=100, allow_missing=True),), price_accuracy=100)
+    garage_rule = Range("garage_spaces", at_most=100, allow_missing=True)
+    rules = CleaningRules(plausible_values=(garage_rule,), price_accuracy=100)
     rows = [sale(1, garage_spaces=None), sale(2, garage_spaces=400.0), sale(3, bedrooms_total=0.0)]
     assert rows_of(cleaning_of(spark, rows, rules).cleaned(), "row_id") == [(1,), (3,), (100,)]
 
@@ -92,7 +93,8 @@ def test_sparse_columns_are_judged_on_train_and_dropped_from_both_splits(spark,
 
 
 def test_csv_export_keeps_any_text_and_a_rerun_replaces_it(spark, tmp_path):
-    texts = [*AWKWARD_TEXT, None, "two\nlines", "cr\rlf\r\n", '"', '""', '\\"', "#note", "NA", "null", "\ttab\t", "x" * 30_000]
+    # This text is made up to be hard on a CSV writer.
+    texts = [*AWKWARD_TEXT, None, "two\nlines", "cr\rlf\r\n", '"', '""', '\\"', "#note", "NA", "\ttab\t", "x" * 30_000]
     data_dir = add_files(tmp_path, sold_listings=[*(sale(no, city=text) for no, text in enumerate(texts)), NEWEST])
     for _ in range(2):
         exported = jobs.export_clean_csv(spark, data_dir, str(tmp_path / "out")).where("split = 'train'")

@@ -55,7 +55,8 @@ def test_indicators_refuse_clashing_names_and_huge_vocabularies(spark):
 
 
 def test_scaling_uses_the_population_deviation(spark):
-    rows = local_table(spark, [(1, 0.1, None), (2, 0.1, None), (3, 0.1, NAN)], "x double, constant double, empty double")
+    values = [(1, 0.1, None), (2, 0.1, None), (3, 0.1, NAN)]
+    rows = local_table(spark, values, "x double, constant double, empty double")
     scaled = Standardizer(rows.columns).fit(rows).transform(rows).select("x_std", "constant_std", "empty_std")
     assert_same_rows(scaled.collect(), [(-1.224745, 0, None), (0.0, 0, None), (1.224745, 0, None)], tolerance=1e-6)
 

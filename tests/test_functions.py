@@ -25,7 +25,8 @@ def evaluate(spark):
 
 
 def test_range_includes_its_limits_and_rejects_missing_values(evaluate):
-    assert evaluate(Range("x", 32.5, 42).holds(), "double", [32.5, 42, 0, None, NAN]) == [True, True, False, False, False]
+    latitudes = {32.5: True, 42: True, 0: False, None: False, NAN: False}
+    assert evaluate(Range("x", 32.5, 42).holds(), "double", list(latitudes)) == list(latitudes.values())
     assert evaluate(Range("x", above=0).holds(), "double", [0, 0.1, NAN]) == [False, True, False]
 
 
@@ -74,8 +75,9 @@ def test_nearest_anchor_breaks_ties_by_number(spark):
 
 
 def test_dollars_are_one_below_the_exact_inverse(evaluate):
-    assert evaluate(prices.to_dollars(prices.log_price("x")), "double", [100, 0, NAN]) == pytest.approx([99, None, None])
-    assert evaluate(prices.to_dollars(prices.log_price("x"), exact_inverse=True), "double", [100]) == pytest.approx([100])
+    logged = prices.log_price("x")
+    assert evaluate(prices.to_dollars(logged), "double", [100, 0, NAN]) == pytest.approx([99, None, None])
+    assert evaluate(prices.to_dollars(logged, exact_inverse=True), "double", [100]) == pytest.approx([100])
 
 
 def test_bands_include_their_upper_edge(evaluate):
@@ -102,7 +104,8 @@ def test_statistics_of_a_constant_column_are_null(spark):
 
 def test_features_are_aligned_by_name(spark):
     rows = local_table(spark, [(1, None, NAN, 9)], "a int, b double, c double, extra int")
-    assert rows.select(aligned_features(rows, ["z", "c", "b", "a", "y"], {"y": 5, "b": 2})).first() == (0, 0, 2, 1, 5)
+    aligned = aligned_features(rows, ["z", "c", "b", "a", "y"], fill={"y": 5, "b": 2})
+    assert rows.select(aligned).first()[0] == [0, 0, 2, 1, 5]
 
 
 def test_tables_are_appended_by_column_name(spark):

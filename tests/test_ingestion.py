@@ -23,7 +23,10 @@ def lines_of(spark, files):
 def test_columns_are_matched_by_each_files_own_header(spark):
     files = {"HomesSold202601.csv": ["city,flooring", "a,b"], "HomesSold202602.csv": ["﻿flooring,city,levels", "b,a,c"]}
     records = Extracts(lines_of(spark, files)).records()
-    assert rows_of(records, "batch_month", "city", "flooring", "levels") == [(202601, "a", "b", None), (202602, "a", "b", "c")]
+    assert rows_of(records, "batch_month", "city", "flooring", "levels") == [
+        (202601, "a", "b", None),
+        (202602, "a", "b", "c"),
+    ]
 
 
 def test_quoted_text_comes_back_whole(spark):
@@ -49,12 +52,14 @@ def test_files_on_disk_are_numbered_across_their_blocks(spark, tmp_path):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 0}):
         found = rows_of(read_landing_folder(spark, str(tmp_path)))
         newer = rows_of(read_landing_folder(spark, str(tmp_path), newer_than=202506))
-    assert found == rows_of(lines_of(spark, {**files, "packed.csv.gz": ["a", "b"]}), "file_name", "line_no", "line_text")
+    expected = lines_of(spark, {**files, "packed.csv.gz": ["a", "b"]})
+    assert found == rows_of(expected, "file_name", "line_no", "line_text")
     assert newer == [row for row in found if row[0].startswith("HomesSold202508")]
 
 
 def test_only_months_after_the_newest_held_are_ingested(spark, tmp_path):
-    held = HeldSales(table(spark, "sold_listings", [sale(7, batch_month=202601)]), Versions(Folder(spark, str(tmp_path))))
+    history = table(spark, "sold_listings", [sale(7, batch_month=202601)])
+    held = HeldSales(history, Versions(Folder(spark, str(tmp_path))))
     files = {
         f"HomesSold{name}.csv": ["listing_id,city", f"{name}:1,", "damaged", f"{name}:2,"]
         for name in ("202603", "202602_b", "202602_a", "202601", "202512")
@@ -64,7 +69,8 @@ def test_only_months_after_the_newest_held_are_ingested(spark, tmp_path):
     assert dict(report.read_table("files").groupBy("status").count().collect()) == {"new": 3, "not_newer": 2}
     assert report.read_table("malformed_lines").count() == 3
 
-    held.ingest(lines_of(spark, {**files, "HomesSold202603_late.csv": ["city", "x"], "HomesSold202604.csv": ["listing_id", "z"]}))
+    later_files = {"HomesSold202603_late.csv": ["city", "x"], "HomesSold202604.csv": ["listing_id", "z"]}
+    held.ingest(lines_of(spark, files | later_files))
     ids, listings = zip(*rows_of(held.read(), "row_id", "listing_id"))
     assert listings == ("L7", "202602_a:1", "202602_a:2", "202602_b:1", "202602_b:2", "202603:1", "202603:2", "z")
     assert len(set(ids)) == len(ids)
@@ -79,7 +85,7 @@ def test_an_empty_table_takes_the_months_after_2025(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name, last_commit", list(zip(STORING_JOBS, (1, 2, 2))))
-def test_a_stop_before_the_commit_and_a_rerun_end_with_the_same_table(spark, odd_tables, tmp_path, monkeypatch, name, last_commit):
+def test_a_stop_and_reruns_end_with_the_same_table(spark, odd_tables, tmp_path, monkeypatch, name, last_commit):
     job, sql = getattr(ingestion, name), getattr(ingestion_sql, name.upper())
     monkeypatch.setattr(Folder, "write_json", failing_on({last_commit}, Folder.write_json))
     with pytest.raises(OSError, match="staged"):

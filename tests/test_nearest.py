@@ -16,7 +16,8 @@ def by_brute_force(place: tuple, points: list[tuple]) -> tuple:
     row_id, *degrees = place
     north, east = np.radians(degrees)
     point_north, point_east = np.radians([point[1:] for point in points]).T
-    squared = np.sin((point_north - north) / 2) ** 2 + np.cos(north) * np.cos(point_north) * np.sin((point_east - east) / 2) ** 2
+    across, along = np.sin((point_north - north) / 2), np.sin((point_east - east) / 2)
+    squared = across**2 + np.cos(north) * np.cos(point_north) * along**2
     distance, point_id = min(zip((2 * 6371 * np.arcsin(np.sqrt(squared))).tolist(), (point[0] for point in points)))
     return row_id, point_id, distance
 
@@ -25,13 +26,15 @@ def test_matches_brute_force_all_over_the_globe(spark, either_plan):
     draw = np.random.default_rng(0)
 
     def scattered(count: int) -> list[list[float]]:
-        return [*draw.uniform([-90, -180], [90, 180], (count, 2)).tolist(), *draw.normal([34, -118], 0.05, (count, 2)).tolist()]
+        worldwide, in_town = draw.uniform([-90, -180], [90, 180], (count, 2)), draw.normal([34, -118], 0.05, (count, 2))
+        return [*worldwide.tolist(), *in_town.tolist()]
 
     points = [(500 - no, *place) for no, place in enumerate([*scattered(60), [10, 179.9], [10, 179.9], [10, -179.0]])]
     special = [[10, -179.9], [90, 0], [-90, 33], [0, 0], [0, 180], points[0][1:]]
     places = [(no, *place) for no, place in enumerate([*scattered(200), *special])]
     found = with_nearest_point(local_table(spark, places, PLACES), local_table(spark, points, POINTS))
-    assert_same_rows(rows_of(found, "row_id", "point_id", "distance_km"), [by_brute_force(place, points) for place in places])
+    expected = [by_brute_force(place, points) for place in places]
+    assert_same_rows(rows_of(found, "row_id", "point_id", "distance_km"), expected)
 
 
 def test_ties_go_to_the_smaller_id_and_bad_places_get_nothing(spark, either_plan):

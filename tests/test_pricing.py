@@ -60,8 +60,10 @@ def test_saved_state_and_vocabulary_replace_the_sales(spark, odd_tables, tmp_pat
     tables = builders.odd_tables()
     no_sales = builders.add_files(tmp_path, **{name: tables[name] for name in ("price_requests", "model_trees")})
 
-    assert_matches_sql(pricing.validate_requests(spark, no_sales, vocabulary_dir), odd_tables, pricing_sql.VALIDATE_REQUESTS)
-    assert_matches_sql(pricing.score_requests(spark, no_sales, output_dir, state_dir), odd_tables, pricing_sql.SCORE_REQUESTS)
+    validated = pricing.validate_requests(spark, no_sales, vocabulary_dir)
+    assert_matches_sql(validated, odd_tables, pricing_sql.VALIDATE_REQUESTS)
+    scored = pricing.score_requests(spark, no_sales, output_dir, state_dir)
+    assert_matches_sql(scored, odd_tables, pricing_sql.SCORE_REQUESTS)
     rejected = published(spark, output_dir).read_table("answers/outcome=rejected").collect()
     assert rejected and all(row.failed_fields and row.estimated_price is None for row in rejected)
     assert all(("age" in row.failed_fields.split(",")) == (row.inputs.age < 0) for row in rejected)

@@ -34,20 +34,21 @@ def test_repeats_are_numbered_and_point_to_the_first_row(reports, either_plan):
 
 
 def test_positions_follow_code_points_within_each_group(spark):
-    rows = local_table(spark, [(group, text) for group in ("x", None) for text in AWKWARD_TEXT], "g string, text string")
+    pairs = [(group, text) for group in ("x", None) for text in AWKWARD_TEXT]
+    rows = local_table(spark, pairs, "g string, text string")
     expected = [(group, text, no) for group in (None, "x") for no, text in enumerate(sorted(AWKWARD_TEXT), start=1)]
     assert rows_of(with_position(rows, "position", ["text"], by=["g"])) == expected
 
 
 def test_ties_share_their_mean_rank(spark, either_plan):
     rows = local_table(spark, zip([5, 0.0, -0.0, 9, 5, 5, None, NAN, -3]), "x double")
-    ranks = rows_of(mid_ranks(rows, "x").table, "x", "tie_count", "mid_rank")
+    ranks = rows_of(mid_ranks(rows, "x", {"every": F.lit(True)}).table, "x", "every.tie_count", "every.mid_rank")
     assert sorted(ranks) == [(-3, 1, 1), (0, 2, 2.5), (5, 3, 5), (9, 1, 7)]
 
 
 @pytest.mark.parametrize("count, sizes", [(12, [3, 3, 2, 2, 2]), (3, [1, 1, 1]), (0, [])])
 def test_spare_rows_go_to_the_first_folds(spark, count, sizes):
-    rows = spark.range(count).select((202501 + F.col("id") % 2).cast("int").alias("batch_month"), F.col("id").alias("row_id"))
+    rows = spark.range(count).selectExpr("int(202501 + id % 2) AS batch_month", "id AS row_id")
     folded = with_folds(rows).withColumn("compared", fold_number(rows)).orderBy(*ORDER).collect()
     assert [row.load_position for row in folded] == list(range(1, count + 1))
     assert [row.fold_no for row in folded] == [fold for fold, size in enumerate(sizes, start=1) for _ in range(size)]

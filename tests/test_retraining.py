@@ -37,7 +37,8 @@ def test_the_leaderboard_measures_the_written_predictions(spark, sample_tables,
         actual, log_predicted = holdout.close_price.to_numpy(), holdout[f"log_{row.model}"].to_numpy()
         errors = 100 * np.abs(actual - np.expm1(log_predicted)) / actual
         fits = r_squared(actual, np.expm1(log_predicted)), r_squared(np.log1p(actual), log_predicted)
-        assert row[1:] == pytest.approx((sizes["train"], sizes["holdout"], *fits, errors.mean(), np.median(errors)), abs=6e-5)
+        assert (row.train_rows, row.holdout_rows) == (sizes["train"], sizes["holdout"])
+        assert row[3:] == pytest.approx((*fits, errors.mean(), np.median(errors)), abs=6e-5)
         assert row.r2_log > 0.6
 
     assert output.read_table("price_bands").agg(F.sum("row_count")).first()[0] == sizes["holdout"]

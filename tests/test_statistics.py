@@ -23,7 +23,11 @@ def test_kruskal_wallis_with_and_without_ties(spark):
         zip("aaabbb", "aaaaaa", [1, 2, 3, 4, 5, 6], [1, 1, 2, 2, 3, 3], [5] * 6),
         "two string, one string, untied double, tied double, equal double",
     )
-    expected = {"untied": (3.857143, 0.049535, "significant"), "tied": (3.333333, 0.067889, "marginal"), "equal": (None,) * 3}
+    expected = {
+        "untied": (3.857143, 0.049535, "significant"),
+        "tied": (3.333333, 0.067889, "marginal"),
+        "equal": (None, None, None),
+    }
     for target, outcome in expected.items():
         result = kruskal_wallis(rows, ["two", "one", "absent"], target, min_group_rows=3)
         assert_same_rows(result.collect(), [("two", 2, 6, *outcome)], tolerance=1e-5)
@@ -38,7 +42,8 @@ def test_chi_square_tail_matches_printed_tables(statistic, freedom, tail):
 
 
 def test_each_pair_uses_its_own_complete_rows(spark):
-    rows = local_table(spark, [(1, 2, 7), (2, 4, 7), (3, 6, None), (None, 1, 8), (50, NAN, None)], "a double, b double, c double")
+    values = [(1, 2, 7), (2, 4, 7), (3, 6, None), (None, 1, 8), (50, NAN, None)]
+    rows = local_table(spark, values, "a double, b double, c double")
     result = correlate(rows, [("a", "b"), ("a", "c"), ("c", "c")])
     assert result == {("a", "b"): (3, pytest.approx(1)), ("a", "c"): (2, None), ("c", "c"): (3, 1)}
 

@@ -13,7 +13,6 @@ from dwellmark.streaming.answers import stream_score_requests
 from dwellmark.streaming.answers_sql import STREAM_SCORE_REQUESTS
 from dwellmark.streaming.extracts import stream_new_extracts
 from dwellmark.streaming.extracts_sql import STREAM_NEW_EXTRACTS
-from dwellmark.streaming.running import STATE_STORE
 from tests import builders
 from tests.builders import add_files
 from tests.support import assert_matches_sql, failing_on, is_near_quantile, sorted_values
@@ -51,7 +50,7 @@ def stream_in_three_parts(spark, job, table: str, folder: Path):
 )
 def test_exact_streams(spark, tmp_path, job, table, sql):
     assert_matches_sql(stream_in_three_parts(spark, job, table, tmp_path), str(tmp_path), sql)
-    assert spark.conf.get(STATE_STORE, None) is None and not spark.streams.active
+    assert not spark.streams.active
 
 
 def test_monthly_medians(spark, tmp_path):
