@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Sequence
+from typing import get_args
 
 from dwellmark.catalog import jobs
 from dwellmark.session import build_session
@@ -22,7 +23,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in parameters:
             command.add_argument(
                 "--" + parameter.name.replace("_", "-"),
-                type=str if parameter.annotation in (str, str | None) else json.loads,
+                type=str if str in (parameter.annotation, *get_args(parameter.annotation)) else json.loads,
                 required=parameter.default is parameter.empty,
                 default=argparse.SUPPRESS,
             )

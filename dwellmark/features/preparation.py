@@ -46,10 +46,17 @@ class Preparation:
     sparse: list[str]
 
     @classmethod
-    def fit(cls, sales: DataFrame, rules: CleaningRules | None = None, keep_other_columns: bool = False) -> Preparation:
+    def fit(
+        cls,
+        sales: DataFrame,
+        rules: CleaningRules | None = None,
+        accuracy: int | None = None,
+        keep_other_columns: bool = False,
+    ) -> Preparation:
         """Clean sales that have a `split` and fit the features on train. Fails if a model input is too sparse.
 
         The deduplicated rows are written once to the shared folder, and every statistic then scans only its columns.
+        Medians are exact unless an `accuracy` is given.
         """
         cleaning = Cleaning(sales, rules)
         rows = cleaning.deduplicated().drop(*presets.IDENTITY_COLUMNS)
@@ -58,7 +65,7 @@ class Preparation:
         state, sparse = run_together(
             sales.sparkSession,
             [
-                lambda: HomeFeatures().fit(cleaned.where(is_train())),
+                lambda: HomeFeatures(accuracy).fit(cleaned.where(is_train())),
                 lambda: dropped_names(sparse_columns(rows.where(is_train()), presets.MAX_MISSING_PCT)),
             ],
         )

@@ -21,6 +21,12 @@ def prefix_between(prefix: Column, lowest: int, highest: int) -> Column:
     return prefix.isNotNull() & prefix.rlike(r"\A\d+\z") & prefix.try_cast("double").between(lowest, highest)
 
 
+def snake_case(names: Column) -> Column:
+    """Names such as 'MLSAreaMajor' in the form 'mls_area_major'."""
+    word_start = r"(?<=[a-z\d])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])"
+    return F.lower(F.regexp_replace(names, word_start, "_"))
+
+
 def first_contained(text: Column, tokens: Sequence[str], other: str) -> Column:
     """The first of `tokens` that the text contains, or `other` if there is none. Null stays null."""
     return F.coalesce(*(F.when(text.contains(token), token) for token in tokens), F.when(text.isNotNull(), other))

@@ -21,15 +21,20 @@ from dwellmark.models.folds import fold_number
 from dwellmark.models.settings import KINDS, Settings
 from dwellmark.operators.columns import aligned_features
 from dwellmark.sources.files import Folder
-from dwellmark.sources.workspace import shared_folder
+from dwellmark.sources.workspace import checkpoint
 
 # Every level of every tree is a job over all partitions, so partitions must be worth a task and still fit in memory.
 MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 500_000
 
 
+def _values(rows: DataFrame, features: Sequence[str], fill: Mapping[str, float] | None = None) -> Column:
+    """The features in single precision, so that last-bit noise in a fitted statistic cannot move a split."""
+    return aligned_features(rows, features, fill).cast("array<float>")
+
+
 def _vector(rows: DataFrame, features: Sequence[str], fill: Mapping[str, float] | None = None) -> Column:
-    return array_to_vector(aligned_features(rows, features, fill))
+    return array_to_vector(_values(rows, features, fill))
 
 
 @dataclass(frozen=True)
@@ -107,36 +112,32 @@ def training_set(
 ) -> Iterator[TrainingSet]:
     """Cache the labelled rows of `train` as vectors, with their folds if asked, until the block ends.
 
-    MLlib draws its samples by partition and position. The rows are therefore laid out by `row_id` alone, so that a
-    partition that is lost comes back the same, and a model does not depend on how its input was stored.
+    MLlib draws its samples by partition and position. The rows are therefore laid out by `row_id` alone and
+    checkpointed: a partition that is lost comes back the same, and a model does not depend on how its input was stored.
     """
     spark = train.sparkSession
-    # Boosting cuts its growing lineage with checkpoints, but only once the session has a folder for them.
-    shared_folder(spark)
     in_folds = train.withColumn("fold_no", fold_number(train, folds) if folds else F.lit(1))
-    labelled = in_folds.where(has_number(presets.LABEL))
+    labelled = in_folds.where(has_number(presets.LABEL)).select(
+        "row_id", "fold_no", F.col(presets.LABEL).alias("label"), _values(train, features).alias("values")
+    )
     fold_rows = dict(sorted(labelled.groupBy("fold_no").count().collect()))
     if not fold_rows:
         raise UnusableDataError("There are no labelled training rows")
 
-    row_count = sum(fold_rows.values())
     cores_per_fit = spark.sparkContext.defaultParallelism // concurrent_fits
-    partitions = max(math.ceil(row_count / MAX_PARTITION_ROWS), min(cores_per_fit, row_count // MIN_PARTITION_ROWS))
-    vectors = (
-        labelled.repartition(partitions, "row_id")
-        .sortWithinPartitions("row_id")
-        .select(_vector(train, features).alias("features"), F.col(presets.LABEL).alias("label"), "fold_no")
-        .withMetadata("features", {"ml_attr": {"num_attrs": len(features)}})
-        .checkpoint()
-        .persist()
-    )
+    laid_out = labelled.repartition(_partition_count(sum(fold_rows.values()), cores_per_fit), "row_id")
+    vector = array_to_vector(F.col("values")).alias("features")
+    vectors = checkpoint(laid_out.sortWithinPartitions("row_id")).select("fold_no", "label", vector).persist()
     try:
-        vectors.count()
         yield TrainingSet(vectors, features, fold_rows)
     finally:
         vectors.unpersist()
 
 
+def _partition_count(row_count: int, cores: int) -> int:
+    return max(math.ceil(row_count / MAX_PARTITION_ROWS), min(cores, row_count // MIN_PARTITION_ROWS))
+
+
 def fit_trees(train: DataFrame, features: Sequence[str], settings: Settings) -> TreeModel:
     """Fit one model to all labelled rows of `train`."""
     with training_set(train, features) as rows:

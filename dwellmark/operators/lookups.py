@@ -38,8 +38,9 @@ class Lookup:
 
     @classmethod
     def of_stored(cls, rows: DataFrame) -> Lookup:
-        """Measure a table that has been written already, as one that grows with the data should be."""
-        return cls._if_small(rows) or cls(rows, is_small=False)
+        """Measure a table that is already written, as one that grows with the data should be. Counting it is cheap."""
+        has_few_rows = rows.count() <= limits.BROADCAST_ROWS.of(rows.sparkSession)
+        return (cls._if_small(rows) if has_few_rows else None) or cls(rows, is_small=False)
 
     @classmethod
     def _if_small(cls, rows: DataFrame) -> Lookup | None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dwellmark.functions.conditions import Range
 from dwellmark.functions.sql_text import quoted, text_array
-from dwellmark.functions.statistics import commonest, percentage
+from dwellmark.functions.statistics import commonest, percentage, varies
 from dwellmark.operators.columns import local_table, nan_to_null, stack, stack_labels, stack_numbers, union_by_name
 from dwellmark.operators.quantiles import Quantile, summarize
 from dwellmark.operators.splits import HOLDOUT, TRAIN, is_train
@@ -39,7 +39,7 @@ def moments(column: str) -> dict[str, Column]:
     """Measures: the mean, the sample standard deviation and the extremes."""
     return {
         "mean_value": F.avg(column),
-        "std_value": F.stddev_samp(column),
+        "std_value": F.when(varies(F.col(column)), F.stddev_samp(column)).when(F.count(column) > 1, 0.0),
         "min_value": F.min(column),
         "max_value": F.max(column),
     }

@@ -18,12 +18,16 @@ from dwellmark.sources.workspace import materialize
 
 SLICE = "_slice"
 
+# Slices are hashed to partitions, which is even only if there are several for each.
+SLICES_PER_PARTITION = 8
+
 
 def slice_by_number(rows: DataFrame, column: str) -> DataFrame:
-    """Add `SLICE`, which rises with a numeric column without gaps and cuts it into parts of about equal size."""
+    """Add `SLICE`, which cuts a numeric column that has no missing values into rising parts of about equal size."""
     spark = rows.sparkSession
-    slices = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    cuts = rows.approxQuantile(column, [number / slices for number in range(1, slices)], 0.25 / slices)
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    slices = SLICES_PER_PARTITION * partitions
+    cuts = rows.approxQuantile(column, [number / slices for number in range(1, slices)], 0.5 / slices)
     # The cut at zero is there because a bucketizer needs at least one, even for an empty table.
     splits = sorted({float("-inf"), 0.0, *cuts, float("inf")})
     sliced = Bucketizer(splits=splits, inputCol=column, outputCol=SLICE).transform(rows)
@@ -84,4 +88,4 @@ def mid_ranks(rows: DataFrame, column: str, among: Mapping[str, Column]) -> Look
         f"struct({name} AS tie_count, {name}_so_far - ({name} - 1) / 2 AS mid_rank, {name}_total AS size) AS {name}"
         for name in among
     )
-    return Lookup.of(summed.selectExpr(quoted(column), *ranks))
+    return Lookup.of_stored(materialize(summed.selectExpr(quoted(column), *ranks)))

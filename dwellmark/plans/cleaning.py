@@ -11,7 +11,8 @@ from dwellmark.operators.cleaning import LISTING_IN_SPLIT, Cleaning
 from dwellmark.operators.columns import nan_to_null
 from dwellmark.operators.duplicates import Repeats, keep_first
 from dwellmark.operators.outliers import QuantileBounds
-from dwellmark.operators.splits import is_train, split_for_training, with_split
+from dwellmark.operators.splits import is_train, split_for_training
+from dwellmark.plans.inputs import split_sales
 from dwellmark.session import run_together
 from dwellmark.sources.csv_files import read_csv, write_csv
 from dwellmark.sources.tables import read_sales
@@ -49,11 +50,6 @@ CLEANED_COLUMNS = (
 )
 
 
-def split_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uncleaned closings with their `split`."""
-    return with_split(read_sales(spark, data_dir))
-
-
 def split_train_holdout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout_month: int | None = None
 ) -> DataFrame:

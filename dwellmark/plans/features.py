@@ -17,10 +17,11 @@ from dwellmark.features.scaler import Standardizer
 from dwellmark.functions.geo import nearest_anchor
 from dwellmark.functions.text import prefix_between, zip_prefix
 from dwellmark.operators import profiling
+from dwellmark.operators.cleaning import CleaningRules
 from dwellmark.operators.columns import nan_to_null, stack
 from dwellmark.operators.nearest import with_nearest_point
 from dwellmark.operators.splits import is_train, split_for_training
-from dwellmark.plans.cleaning import split_sales
+from dwellmark.plans.inputs import prepare, split_sales
 from dwellmark.session import run_together
 from dwellmark.sources.files import Folder
 from dwellmark.sources.tables import read_sales, read_table
@@ -49,14 +50,12 @@ PREPARED_NUMBERS = ("close_price", presets.LABEL, *presets.NAMED_FEATURES)
 ZERO_MEAN = 1e-9
 
 
-def prepare(spark: SparkSession, data_dir: str) -> Preparation:
-    """Clean the closings and fit the features, for a job that goes on to use them itself."""
-    return Preparation.fit(split_for_training(read_sales(spark, data_dir)))
-
-
-def write_prepared(sales: DataFrame, folder: Folder, holdout_month: int | None = None) -> DataFrame:
+def write_prepared(
+    sales: DataFrame, folder: Folder, holdout_month: int | None = None, accuracy: int | None = None
+) -> DataFrame:
     """Write `features` per split, the fitted `state` and the report `feature_nulls`; return the features."""
-    preparation = Preparation.fit(split_for_training(sales, holdout_month), keep_other_columns=True)
+    split = split_for_training(sales, holdout_month)
+    preparation = Preparation.fit(split, CleaningRules(price_accuracy=accuracy), accuracy, keep_other_columns=True)
     writes = [
         lambda: folder.write_table("features", preparation.features(), partition_by=["split"]),
         lambda: preparation.state.save(folder / "state"),
@@ -68,15 +67,20 @@ def write_prepared(sales: DataFrame, folder: Folder, holdout_month: int | None =
 
 
 def prepare_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout_month: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    holdout_month: int | None = None,
+    accuracy: int | None = None,
 ) -> DataFrame:
     """Split, clean, impute, encode and scale the closings, add trend and distance, and write the model tables.
 
     Both splits are written with the same columns, one per prefix indicator, and without the leakage, identity and
     sparse columns. In the returned table, `zip_feature` stands for the prefix indicators by naming the one that is set.
+    With `accuracy`, quantiles and medians come from sketches, which saves a pass or two over a very large table.
     """
     with publish(spark, output_dir, "prepared") as folder:
-        features = write_prepared(read_sales(spark, data_dir), folder, holdout_month)
+        features = write_prepared(read_sales(spark, data_dir), folder, holdout_month, accuracy)
     return features.select(*ROW_KEY, *PREPARED_NUMBERS, "zip_feature", "zip_growth_rate")
 
 

@@ -1,6 +1,6 @@
 """Jobs that inspect landed extracts and bring their records into stored tables.
 
-The extracts come from the table `extract_lines` or, given `landing_dir`, from the CSV files in that folder.
+The extracts come from the table `extract_lines` or, given `landing`, from that folder of CSV files or that `Landing`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +12,12 @@ from dwellmark.operators.duplicates import keep_first
 from dwellmark.operators.lookups import Lookup, join_on_keys
 from dwellmark.operators.quantiles import median, summarize
 from dwellmark.operators.trends import PANEL_CELL, market_sales, monthly_medians
-from dwellmark.sources.csv_files import read_landing_folder
-from dwellmark.sources.extracts import Extracts, file_manifest
+from dwellmark.sources.extracts import Extracts
 from dwellmark.sources.held_sales import HeldSales, newest_month
 from dwellmark.sources.keyed_table import KeyedTable
+from dwellmark.sources.landing import Landing, file_status, landing_at
 from dwellmark.sources.schemas import SALE_RECORD
-from dwellmark.sources.tables import read_sales, read_table
+from dwellmark.sources.tables import read_sales
 from dwellmark.sources.versions import Versions
 from dwellmark.sources.workspace import materialize, output_folder
 
@@ -35,50 +35,49 @@ __all__ = [
 RECORD_ORDER = ("batch_month", "file_name", "line_no")
 
 
-def landed_lines(
-    spark: SparkSession, data_dir: str, landing_dir: str | None, newer_than: int | None = None
-) -> DataFrame:
-    """The lines of the landed files. `newer_than` allows, but does not promise, to leave older files out."""
-    if landing_dir:
-        return read_landing_folder(spark, landing_dir, newer_than)
-    return read_table(spark, data_dir, "extract_lines")
+def _all_extracts(spark: SparkSession, data_dir: str, landing: Landing | str | None) -> Extracts:
+    return Extracts(landing_at(spark, data_dir, landing).lines())
 
 
-def _new_records(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:
+def _new_records(spark: SparkSession, data_dir: str, landing: Landing | str | None) -> DataFrame:
     mark = newest_month(read_sales(spark, data_dir))
-    return Extracts(landed_lines(spark, data_dir, landing_dir, mark), newer_than=mark).records()
+    return Extracts(landing_at(spark, data_dir, landing).lines(newer_than=mark)).records()
 
 
-def extract_file_manifest(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
+def extract_file_manifest(spark: SparkSession, data_dir: str, landing: Landing | str | None = None) -> DataFrame:
     """List the landed files with their month and size, and whether the next ingest would take them."""
-    return file_manifest(landed_lines(spark, data_dir, landing_dir), newest_month(read_sales(spark, data_dir)))
+    lines = landing_at(spark, data_dir, landing).lines()
+    data_lines = F.count_if((F.col("line_no") > 1) & (F.col("line_text") != ""))
+    files = lines.groupBy("file_name", "batch_month").agg(data_lines.alias("data_lines"))
+    status = file_status(newest_month(read_sales(spark, data_dir)))
+    return files.select("file_name", "batch_month", status.alias("status"), "data_lines")
 
 
-def extract_header_drift(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
+def extract_header_drift(spark: SparkSession, data_dir: str, landing: Landing | str | None = None) -> DataFrame:
     """Show the columns that each extract lacks, adds or moves, so that a changed feed is noticed before loading."""
-    return Extracts(landed_lines(spark, data_dir, landing_dir)).header_drift()
+    return _all_extracts(spark, data_dir, landing).header_drift()
 
 
-def infer_extract_schema(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
+def infer_extract_schema(spark: SparkSession, data_dir: str, landing: Landing | str | None = None) -> DataFrame:
     """Infer each extract's column types from all of its values, as a start for declaring a new feed."""
-    return Extracts(landed_lines(spark, data_dir, landing_dir)).inferred_types()
+    return _all_extracts(spark, data_dir, landing).inferred_types()
 
 
-def extract_parse_audit(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
+def extract_parse_audit(spark: SparkSession, data_dir: str, landing: Landing | str | None = None) -> DataFrame:
     """Account for every line of every extract, and count the values that typing turns into null."""
-    return Extracts(landed_lines(spark, data_dir, landing_dir)).parse_audit()
+    return _all_extracts(spark, data_dir, landing).parse_audit()
 
 
-def load_monthly_extracts(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
+def load_monthly_extracts(spark: SparkSession, data_dir: str, landing: Landing | str | None = None) -> DataFrame:
     """Read all validly named extracts into one typed table, matching columns by name.
 
     Every record keeps its file name, line number and batch month. Empty and malformed lines are left out.
     """
-    return Extracts(landed_lines(spark, data_dir, landing_dir)).records()
+    return _all_extracts(spark, data_dir, landing).records()
 
 
 def ingest_new_months(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing: Landing | str | None = None
 ) -> DataFrame:
     """Add the months after the newest one held to the held sales, and summarise the result per batch month.
 
@@ -86,7 +85,7 @@ def ingest_new_months(
     adds nothing, and neither does a second run. `is_new` marks the months beyond `sold_listings`.
     """
     held = HeldSales(read_sales(spark, data_dir), Versions(output_folder(spark, output_dir, "ingests")))
-    held.ingest(landed_lines(spark, data_dir, landing_dir))
+    held.ingest(landing_at(spark, data_dir, landing))
     return (
         nan_to_null(held.history.withColumn("is_new", F.lit(False)))
         .unionByName(held.ingested().withColumn("is_new", F.lit(True)))
@@ -100,7 +99,7 @@ def ingest_new_months(
 
 
 def merge_new_listings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing: Landing | str | None = None
 ) -> DataFrame:
     """Keep a stored table with the first report of every listing, and merge the new months into it.
 
@@ -117,7 +116,7 @@ def merge_new_listings(
         with store.new() as version:
             version.write_table("listings", history)
     known = store.read_appended("listings", history.schema).select("listing_id")
-    arrived = first_reports(_new_records(spark, data_dir, landing_dir), RECORD_ORDER, inserted=True)
+    arrived = first_reports(_new_records(spark, data_dir, landing), RECORD_ORDER, inserted=True)
     with store.new() as version:
         version.write_table("listings", join_on_keys(arrived, known, ["listing_id"], "left_anti"))
     return store.read_appended("listings", history.schema).select(
@@ -126,7 +125,7 @@ def merge_new_listings(
 
 
 def refresh_monthly_medians(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing: Landing | str | None = None
 ) -> DataFrame:
     """Keep a stored table of exact median prices per ZIP prefix and closing month current with the new extracts.
 
@@ -134,7 +133,7 @@ def refresh_monthly_medians(
     whether a cell was 'kept', 'updated' or 'inserted'.
     """
     held = market_sales(read_sales(spark, data_dir))
-    arrived = materialize(market_sales(_new_records(spark, data_dir, landing_dir)))
+    arrived = materialize(market_sales(_new_records(spark, data_dir, landing)))
     touched = Lookup.of(arrived.select(*PANEL_CELL).distinct()).attach(held, PANEL_CELL, "left_semi")
     revised = summarize(
         touched.withColumn("is_held", F.lit(True)).unionByName(arrived.withColumn("is_held", F.lit(False))),

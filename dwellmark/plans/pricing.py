@@ -12,14 +12,11 @@ from dwellmark.features.home_features import HomeFeaturesModel
 from dwellmark.functions.prices import percentage_error, to_dollars
 from dwellmark.models.pricing import ANSWER_COLUMNS, Pricer, load_bundle, save_bundle
 from dwellmark.models.settings import LeafBoostingSettings
-from dwellmark.models.stored_trees import StoredTrees
 from dwellmark.models.trees import fit_trees
 from dwellmark.operators import requests
-from dwellmark.operators.cleaning import Cleaning
 from dwellmark.operators.quantiles import median, summarize
 from dwellmark.operators.splits import is_train
-from dwellmark.plans.cleaning import split_sales
-from dwellmark.plans.features import prepare
+from dwellmark.plans.inputs import prepare, stored_model, train_cleaning
 from dwellmark.sources.files import Folder
 from dwellmark.sources.tables import read_table
 from dwellmark.sources.versions import publish, published
@@ -47,11 +44,6 @@ ASKED_FEATURES = (
 )
 
 
-def stored_model(spark: SparkSession, data_dir: str) -> StoredTrees:
-    """The model that is now in service."""
-    return StoredTrees(read_table(spark, data_dir, "model_trees"))
-
-
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "price_requests")
 
@@ -63,7 +55,7 @@ def _state(spark: SparkSession, data_dir: str, state_dir: str | None) -> HomeFea
 
 
 def _known_choices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.known_choices(Cleaning(split_sales(spark, data_dir).where(is_train())).cleaned())
+    return requests.known_choices(train_cleaning(spark, data_dir).cleaned())
 
 
 def _write_answers(pricer: Pricer, asked: DataFrame, folder: Folder) -> DataFrame:

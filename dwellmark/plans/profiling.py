@@ -9,7 +9,7 @@ from dwellmark.functions.text import prefix_between, zip_prefix
 from dwellmark.operators import profiling
 from dwellmark.operators.quantiles import summarize
 from dwellmark.operators.ranking import mid_ranks, with_position
-from dwellmark.plans.cleaning import split_sales
+from dwellmark.plans.inputs import split_sales
 from dwellmark.sources.tables import read_sales
 
 __all__ = [

@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmark.operators import trends
-from dwellmark.operators.cleaning import Cleaning
-from dwellmark.operators.splits import is_train
-from dwellmark.plans.cleaning import split_sales
+from dwellmark.plans.inputs import train_cleaning
 from dwellmark.sources.tables import read_sales
 from dwellmark.sources.workspace import materialize
 
@@ -14,7 +12,7 @@ __all__ = ["approx_monthly_growth", "monthly_price_growth", "prefix_growth_rate"
 
 
 def _training_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = Cleaning(split_sales(spark, data_dir).where(is_train())).cleaned()
+    cleaned = train_cleaning(spark, data_dir).cleaned()
     return materialize(cleaned.select("zip_prefix", "close_date", "close_price"))
 
 

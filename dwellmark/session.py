@@ -13,6 +13,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression makes wide projections several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One preparation generates more classes than the default cache holds, so every repeat would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Settings that suit these tables. They affect speed and memory, never a result.

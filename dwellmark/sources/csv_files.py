@@ -1,14 +1,10 @@
-"""CSV files on disk: a landing folder of extracts, and tables that are handed to other teams."""
+"""Tables as CSV files, for handing them to other teams and reading such files back."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from dwellmark.operators.lookups import Lookup
-from dwellmark.sources.extracts import extract_month
-
 # RFC 4180 quoting, with text kept exactly as it is. Empty text and null are both written as nothing.
 CSV_DIALECT = {
     "header": True,
@@ -30,33 +26,3 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     """Read headed CSV files of one layout. A header that contradicts `schema` is an error; without one, infer types."""
     reader = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return (reader.schema(schema) if schema else reader.option("inferSchema", True)).csv(path)
-
-
-def read_landing_folder(spark: SparkSession, paths: str | list[str], newer_than: int | None = None) -> DataFrame:
-    """The lines of the files in folders or glob patterns, in the form that `Extracts` takes.
-
-    With `newer_than`, only validly named files of later months are opened at all.
-    """
-    text = with_file_block(spark.read.text(paths))
-    return number_lines(text if newer_than is None else text.where(extract_month() > newer_than))
-
-
-def with_file_block(text: DataFrame) -> DataFrame:
-    """A scan or stream of text files as `line_text`, its `file_name`, and the `block` of the file that holds it."""
-    return text.select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line_text"),
-    )
-
-
-def number_lines(text: DataFrame) -> DataFrame:
-    """Give each line from `with_file_block` its `line_no`, without bringing a file together in one task.
-
-    A task reads a block's lines in order, so consecutive ids number them; the sizes of the earlier blocks do the rest.
-    """
-    lines = text.withColumn("_id", F.monotonically_increasing_id())
-    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("block"))
-    blocks = Lookup.of(lines.groupBy("file_name", "block").agg((lines_so_far - F.max("_id")).alias("_shift")))
-    numbered = blocks.attach(lines, ["file_name", "block"])
-    return numbered.select("file_name", (F.col("_id") + F.col("_shift")).alias("line_no"), "line_text")

@@ -10,12 +10,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dwellmark.errors import MissingOutputError
+from dwellmark.operators.columns import local_table, union_by_name
 from dwellmark.sources.files import Folder
 from dwellmark.sources.workspace import output_folder
 
@@ -56,7 +56,7 @@ class Versions:
     def read_appended(self, name: str, schema: StructType) -> DataFrame:
         """The rows that all committed versions together hold in their table `name`."""
         parts = [version.read_table(name, schema) for _, version in self.newest_first()]
-        return reduce(DataFrame.unionByName, parts, self.folder.spark.read.schema(schema).parquet())
+        return union_by_name([local_table(self.folder.spark, [], schema), *parts])
 
 
 def publish(spark: SparkSession, output_dir: str | None, job: str) -> AbstractContextManager[Folder]:

@@ -11,7 +11,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The folder that the cluster names for checkpoints. Only a local session may fall back on a temporary one."""
+    """The folder that the cluster names for checkpoints. Only a local session may fall back on a temporary one.
+
+    The folder is also handed to Spark for its own checkpoints, such as those of boosting, if it has none yet.
+    """
     context = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not path:
@@ -28,6 +31,12 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Fold
     return Folder(spark, output_dir) if output_dir else shared_folder(spark) / f"{job}-{uuid.uuid4().hex}"
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut a table's lineage in the shared folder, keeping its partitions and their order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a table once for several readers. Unlike a row checkpoint, Parquet lets each read only its columns.
 

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellmark.features.home_features import HomeFeaturesModel
-from dwellmark.models.pricing import ANSWER_COLUMNS, Pricer
-from dwellmark.plans.features import prepare
-from dwellmark.plans.pricing import stored_model
+from dwellmark.models.pricing import ANSWER_COLUMNS, Pricer, load_bundle
+from dwellmark.plans.inputs import prepare, stored_model
 from dwellmark.sources.files import Folder
 from dwellmark.sources.tables import stream_table
-from dwellmark.sources.versions import Versions
+from dwellmark.sources.versions import Versions, published
 from dwellmark.sources.workspace import output_folder
 from dwellmark.streaming.running import run_stream
 
@@ -19,23 +18,31 @@ def stream_score_requests(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    state_dir: str | None = None,
+    bundle_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_every: str | None = None,
 ) -> DataFrame:
-    """Answer each request exactly once with the stored model, however much later a copy of it is delivered.
+    """Answer each request exactly once, however much later a copy of it is delivered.
 
-    An invalid request is answered with its reasons. Without `state_dir`, the state is fitted on the first run and
-    saved beside the answers, so that a restart prices as the first run did.
+    An invalid request is answered with its reasons. Prices come from the bundle that was last published in
+    `bundle_dir`, or else from the stored model.
     """
     folder = output_folder(spark, output_dir, "streamed_answers")
-    saved = Versions(Folder(spark, state_dir) if state_dir else folder / "fitted_state")
-    if not state_dir and not saved.latest_number():
-        with saved.new() as version:
-            prepare(spark, data_dir).state.save(version / "state")
-    pricer = Pricer(HomeFeaturesModel.load(saved.latest().require("state")), stored_model(spark, data_dir))
+    if bundle_dir:
+        pricer = load_bundle(published(spark, bundle_dir))
+    else:
+        pricer = Pricer(_lasting_state(spark, data_dir, folder), stored_model(spark, data_dir))
 
     answers = pricer.answer(stream_table(spark, data_dir, "price_requests", files_per_batch))
     writer = answers.writeStream.format("parquet").partitionBy("outcome").option("path", (folder / "answers").path)
     run_stream(writer, folder, poll_every)
     return folder.read_table("answers", answers.schema).select(*ANSWER_COLUMNS)
+
+
+def _lasting_state(spark: SparkSession, data_dir: str, folder: Folder) -> HomeFeaturesModel:
+    """Fit the state on the stream's first run and keep it, so that a restart prices as that run did."""
+    saved = Versions(folder / "fitted_state")
+    if not saved.latest_number():
+        with saved.new() as version:
+            prepare(spark, data_dir).state.save(version / "state")
+    return HomeFeaturesModel.load(saved.latest().require("state"))

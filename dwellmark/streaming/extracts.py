@@ -1,74 +1,60 @@
 """Loading extracts as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dwellmark.errors import UnusableDataError
 from dwellmark.session import run_together
-from dwellmark.sources.csv_files import number_lines, with_file_block
-from dwellmark.sources.extracts import LINE_KEY, Extracts, extract_month
+from dwellmark.sources.extracts import LINE_KEY, Extracts
+from dwellmark.sources.landing import Landing, landing_at
 from dwellmark.sources.schemas import EXTRACT_RECORD
-from dwellmark.sources.tables import file_stream, stream_table
 from dwellmark.sources.versions import Versions
 from dwellmark.sources.workspace import output_folder
 from dwellmark.streaming.running import run_stream
 
 __all__ = ["stream_new_extracts"]
 
+MAIN_COLUMNS = (
+    "listing_id",
+    "close_price",
+    "close_date",
+    "living_area",
+    "latitude",
+    "longitude",
+    "main_level_bedrooms",
+    "postal_code",
+    "flooring",
+    "view_yn",
+)
+
 
 def stream_new_extracts(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    landing_dir: str | None = None,
+    landing: Landing | str | None = None,
     files_per_batch: int | None = None,
     poll_every: str | None = None,
 ) -> DataFrame:
     """Load every validly named extract exactly once, and return the main columns of all records so far.
 
     Unlike `ingest_new_months`, this also takes late files and old months. Each batch adds a version to `table`, with
-    its `records` by batch month and its `malformed_lines`. Extracts must arrive whole, either as CSV files in
-    `landing_dir` or in the table `extract_lines`.
+    its `records` by batch month and its `malformed_lines`. Extracts must arrive whole.
     """
+    landing = landing_at(spark, data_dir, landing)
     folder = output_folder(spark, output_dir, "streamed_extracts")
     table = Versions(folder / "table")
 
     def append(arrived: DataFrame, batch_id: int) -> None:
-        if batch_id < table.latest_number():
+        number = batch_id + 1
+        if number <= table.latest_number():
             return
-        extracts = Extracts(number_lines(arrived) if landing_dir else _with_headers(arrived))
+        extracts = Extracts(landing.lines_of(arrived))
         records, malformed = extracts.records(), extracts.malformed_lines()
-        with table.new(batch_id + 1) as version:
+        with table.new(number) as version:
             writes = [
                 lambda: version.write_table("records", records, partition_by=["batch_month"]),
                 lambda: version.write_table("malformed_lines", malformed),
             ]
             run_together(arrived.sparkSession, writes)
 
-    if landing_dir:
-        arrivals = with_file_block(file_stream(spark, files_per_batch).text(landing_dir))
-    else:
-        arrivals = stream_table(spark, data_dir, "extract_lines", files_per_batch)
-    run_stream(arrivals.writeStream.foreachBatch(append), folder, poll_every)
-    return table.read_appended("records", EXTRACT_RECORD).select(
-        *LINE_KEY,
-        "listing_id",
-        "close_price",
-        "close_date",
-        "living_area",
-        "latitude",
-        "longitude",
-        "main_level_bedrooms",
-        "postal_code",
-        "flooring",
-        "view_yn",
-    )
-
-
-def _with_headers(lines: DataFrame) -> DataFrame:
-    """Stop the stream rather than lose the lines of an extract that came without its header."""
-    first_lines = lines.groupBy("file_name").agg(F.min("line_no").alias("first_line"))
-    headless = first_lines.where((F.col("first_line") > 1) & extract_month().isNotNull()).first()
-    if headless:
-        raise UnusableDataError(f"{headless.file_name} did not arrive whole: its header is not in the same batch")
-    return lines
+    run_stream(landing.arrivals(files_per_batch).writeStream.foreachBatch(append), folder, poll_every)
+    return table.read_appended("records", EXTRACT_RECORD).select(*LINE_KEY, *MAIN_COLUMNS)

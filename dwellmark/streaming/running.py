@@ -27,11 +27,12 @@ def keep_up_to_date(
     table = KeyedTable(Versions(folder / "table"), aggregated.schema, keys)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        if batch_id < table.versions.latest_number():
+        number = batch_id + 1
+        if number <= table.versions.latest_number():
             # The table has this batch already, but the state moves on only if the batch is computed.
             changed.write.format("noop").mode("append").save()
         else:
-            table.upsert(changed, batch_id + 1)
+            table.upsert(changed, number)
 
     run_stream(aggregated.writeStream.outputMode("update").foreachBatch(upsert), folder, poll_every)
     return table.read()

@@ -20,7 +20,8 @@ NAN = float("nan")
 NOON = dt.datetime(2026, 2, 1, 12)
 
 # Categories that differ only in case, spacing or Unicode form, or that need quoting.
-AWKWARD_TEXT = ["", " ", "Oak", "oak", "Oak ", "Caña", "Caña", 'a,"b"', "\\", "～", "\U0001f3e0"]
+AWKWARD_TEXT = ["", " ", "Oak", "oak", "Oak ", "Ca\u00f1a", "Can\u0303a", 'a,"b"', "\\", "\uff5e", "\U0001f3e0"]
+AWKWARD_TEXT += ["O'Neil", "${spark.app.name}"]
 
 
 def sale(row_id: int, **changes) -> dict:
@@ -137,6 +138,14 @@ def extract_lines(files: Mapping[str, Sequence[str]]) -> list[dict]:
     ]
 
 
+def write_extracts(folder: Path, files: Mapping[str, Sequence[str]], line_end: str = "\n") -> str:
+    """Write extracts given by name as files in `folder`, and return that folder."""
+    folder.mkdir(exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_text(line_end.join([*lines, ""]), encoding="utf-8", newline="")
+    return str(folder)
+
+
 def odd_extracts() -> dict[str, list[str]]:
     """Extracts with every kind of name, header and line that a landing folder may hold."""
     rows = odd_market(90)

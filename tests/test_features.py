@@ -9,7 +9,8 @@ from dwellmark.features.home_features import HomeFeaturesModel
 from dwellmark.features.imputers import GroupMedianImputer, GroupModeImputer
 from dwellmark.features.scaler import Standardizer
 from dwellmark.operators.columns import local_table
-from dwellmark.plans.features import prepare, prepare_features
+from dwellmark.plans.features import prepare_features
+from dwellmark.plans.inputs import prepare
 from dwellmark.sources.files import Folder
 from dwellmark.sources.versions import published
 from tests.builders import NAN, add_files, market, odd_market
@@ -80,8 +81,9 @@ def test_the_holdout_does_not_change_what_is_learnt(spark, preparation, tmp_path
     assert_same_rows(other.state.entries().collect(), preparation.state.entries().collect())
 
 
-def test_written_splits_have_equal_complete_features(spark, preparation, odd_tables, tmp_path):
-    prepare_features(spark, odd_tables, str(tmp_path))
+@pytest.mark.parametrize("accuracy", [None, 1000])
+def test_written_splits_have_equal_complete_features(spark, preparation, odd_tables, tmp_path, accuracy):
+    prepare_features(spark, odd_tables, str(tmp_path), accuracy=accuracy)
     output = published(spark, str(tmp_path))
     train, holdout = (output.read_table(f"features/split={split}") for split in ("train", "holdout"))
     features = preparation.state.feature_names()

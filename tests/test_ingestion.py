@@ -1,78 +1,92 @@
 """Reading extracts, and the jobs that add them to stored tables across reruns and stops."""
 
-import gzip
-
 import pytest
 
 from dwellmark.plans import ingestion, ingestion_sql
-from dwellmark.sources.csv_files import read_landing_folder
 from dwellmark.sources.extracts import Extracts
 from dwellmark.sources.files import Folder
 from dwellmark.sources.held_sales import HeldSales
-from dwellmark.sources.versions import Versions, published
-from tests.builders import AWKWARD_TEXT, add_files, extract, extract_lines, odd_extracts, odd_market, sale, table
+from dwellmark.sources.landing import LandingFolder, LandingTable
+from dwellmark.sources.versions import Versions
+from tests.builders import (
+    AWKWARD_TEXT,
+    add_files,
+    extract,
+    extract_lines,
+    odd_extracts,
+    odd_market,
+    sale,
+    table,
+    write_extracts,
+)
 from tests.support import assert_matches_sql, failing_on, rows_of, settings
 
 STORING_JOBS = ["ingest_new_months", "merge_new_listings", "refresh_monthly_medians"]
 
 
-def lines_of(spark, files):
-    return table(spark, "extract_lines", extract_lines(files))
+def landed(spark, folder, files) -> LandingTable:
+    return LandingTable(spark, add_files(folder, extract_lines=extract_lines(files)))
 
 
-def test_columns_are_matched_by_each_files_own_header(spark):
-    files = {"HomesSold202601.csv": ["city,flooring", "a,b"], "HomesSold202602.csv": ["﻿flooring,city,levels", "b,a,c"]}
-    records = Extracts(lines_of(spark, files)).records()
+def test_columns_are_matched_by_each_files_own_header(spark, tmp_path):
+    files = {"HomesSold202601.csv": ["city,flooring", "a,b"], "HomesSold202602.csv": ["flooring,city,levels", "b,a,c"]}
+    records = Extracts(landed(spark, tmp_path, files).lines()).records()
     assert rows_of(records, "batch_month", "city", "flooring", "levels") == [
         (202601, "a", "b", None),
         (202602, "a", "b", "c"),
     ]
 
 
-def test_quoted_text_comes_back_whole(spark):
+def test_quoted_text_comes_back_whole(spark, tmp_path):
     texts = [*AWKWARD_TEXT, '"', '""', ",", '","', '"NA"', 'a"' * 15_000, "long, " * 10_000]
     files = {"HomesSold202601.csv": extract([{"city": text, "levels": "One"} for text in texts], ["city", "levels"])}
-    records = Extracts(lines_of(spark, files)).records()
+    records = Extracts(landed(spark, tmp_path, files).lines()).records()
     assert rows_of(records, "line_no", "city") == [(no, text or None) for no, text in enumerate(texts, start=2)]
 
 
-def test_malformed_lines_are_set_aside(spark):
+def test_malformed_lines_are_set_aside(spark, tmp_path):
     # These damaged lines are made up for the test.
     damaged = ["one", "a,b,c", 'a,"open', '"a"b,c', 'a,b,"open']
-    extracts = Extracts(lines_of(spark, {"HomesSold202601.csv": ["city,levels", "", ",", *damaged]}))
+    extracts = Extracts(landed(spark, tmp_path, {"HomesSold202601.csv": ["city,levels", "", ",", *damaged]}).lines())
     assert rows_of(extracts.malformed_lines(), "line_no", "line_text") == list(enumerate(damaged, start=4))
     assert rows_of(extracts.parse_audit(), "records", "empty_lines", "malformed_lines") == [(1, 1, 5)]
 
 
-def test_files_on_disk_are_numbered_across_their_blocks(spark, tmp_path):
+def test_files_read_in_many_blocks_give_the_same_lines_as_the_table(spark, tmp_path):
     files = {**odd_extracts(), "HomesSold202508 copy+1 100%.csv": ["city", "Elm"]}
-    for name, lines in files.items():
-        (tmp_path / name).write_text("\r\n".join(lines) + "\r\n", encoding="utf-8", newline="")
-    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"a\nb\n"))
+    in_table = landed(spark, tmp_path, files)
+    on_disk = LandingFolder(spark, write_extracts(tmp_path / "landing", files, line_end="\r\n"))
+    columns = in_table.lines().columns
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 0}):
-        found = rows_of(read_landing_folder(spark, str(tmp_path)))
-        newer = rows_of(read_landing_folder(spark, str(tmp_path), newer_than=202506))
-    expected = lines_of(spark, {**files, "packed.csv.gz": ["a", "b"]})
-    assert found == rows_of(expected, "file_name", "line_no", "line_text")
-    assert newer == [row for row in found if row[0].startswith("HomesSold202508")]
+        assert rows_of(on_disk.files()) == rows_of(in_table.files())
+        assert rows_of(on_disk.lines(), *columns) == rows_of(in_table.lines())
+        assert rows_of(on_disk.lines(202505), *columns) == rows_of(in_table.lines().where("batch_month > 202505"))
+
+
+def test_a_feed_with_its_own_file_names_and_header_style(spark, tmp_path):
+    header = "\N{BYTE ORDER MARK}ListingId,MLSAreaMajor,BuyerAgentMlsId,ViewYN,ListAgentAOR"
+    folder = write_extracts(tmp_path, {"County.Sold202601.csv": [header, "L1,NorthEast,A7,True,West"]})
+    records = ingestion.load_monthly_extracts(spark, folder, LandingFolder(spark, folder, file_stem="County.Sold"))
+    columns = ("batch_month", "listing_id", "mls_area_major", "buyer_agent_mls_id", "view_yn", "list_agent_aor")
+    assert rows_of(records, *columns) == [(202601, "L1", "NorthEast", "A7", True, "West")]
 
 
 def test_only_months_after_the_newest_held_are_ingested(spark, tmp_path):
-    history = table(spark, "sold_listings", [sale(7, batch_month=202601)])
-    held = HeldSales(history, Versions(Folder(spark, str(tmp_path))))
+    ingests = Versions(Folder(spark, str(tmp_path / "ingests")))
+    held = HeldSales(table(spark, "sold_listings", [sale(7, batch_month=202601)]), ingests)
     files = {
         f"HomesSold{name}.csv": ["listing_id,city", f"{name}:1,", "damaged", f"{name}:2,"]
-        for name in ("202603", "202602_b", "202602_a", "202601", "202512")
+        for name in ("202603", "202602_b", "202602", "202601", "202512")
     }
-    held.ingest(lines_of(spark, files))
-    report = published(spark, str(tmp_path))
+    held.ingest(landed(spark, tmp_path, files))
+    report = ingests.latest()
     assert dict(report.read_table("files").groupBy("status").count().collect()) == {"new": 3, "not_newer": 2}
     assert report.read_table("malformed_lines").count() == 3
 
     later_files = {"HomesSold202603_late.csv": ["city", "x"], "HomesSold202604.csv": ["listing_id", "z"]}
-    held.ingest(lines_of(spark, files | later_files))
+    held.ingest(landed(spark, tmp_path, later_files))
     ids, listings = zip(*rows_of(held.read(), "row_id", "listing_id"))
-    assert listings == ("L7", "202602_a:1", "202602_a:2", "202602_b:1", "202602_b:2", "202603:1", "202603:2", "z")
+    assert listings == ("L7", "202602:1", "202602:2", "202602_b:1", "202602_b:2", "202603:1", "202603:2", "z")
     assert len(set(ids)) == len(ids)
 
 
@@ -80,7 +94,7 @@ def test_an_empty_table_takes_the_months_after_2025(spark, tmp_path):
     for month in (202512, 202601):
         (tmp_path / f"HomesSold{month}.csv").write_text("close_price\n5\n")
     data_dir = add_files(tmp_path / "tables", sold_listings=[])
-    summary = ingestion.ingest_new_months(spark, data_dir, landing_dir=str(tmp_path / "*.csv"))
+    summary = ingestion.ingest_new_months(spark, data_dir, landing=str(tmp_path / "*.csv"))
     assert rows_of(summary) == [(202601, True, 1, 0, 5)]
 
 

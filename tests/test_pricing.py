@@ -15,9 +15,11 @@ from dwellmark.models.stored_trees import StoredTrees
 from dwellmark.models.trees import fit_trees
 from dwellmark.operators.columns import local_table
 from dwellmark.plans import pricing, pricing_sql
-from dwellmark.plans.features import prepare, store_fitted_state
+from dwellmark.plans.features import store_fitted_state
+from dwellmark.plans.inputs import prepare
 from dwellmark.sources.files import Folder
 from dwellmark.sources.versions import published
+from dwellmark.streaming.answers import stream_score_requests
 from tests import builders
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, settings
 
@@ -83,6 +85,7 @@ def test_the_loaded_bundle_prices_as_the_model_did_before_saving(spark, odd_tabl
     only_requests = builders.add_files(tmp_path, price_requests=builders.odd_requests())
     served_later = pricing.serve_requests(spark, only_requests, bundle_dir)
     assert rows_of(served) == rows_of(unsaved, *served.columns) == rows_of(served_later, *served.columns)
+    assert rows_of(stream_score_requests(spark, only_requests, bundle_dir=bundle_dir)) == rows_of(served_later)
 
     by_size = unsaved.groupBy(unsaved.inputs.living_area > 2000).avg("estimated_price")
     (_, small_homes), (_, large_homes) = sorted(by_size.collect())

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from dwellmark import presets
 from dwellmark.errors import UnusableDataError
+from dwellmark.features.home_features import HomeFeaturesModel
 from dwellmark.models.tuning import SearchBudget
 from dwellmark.plans import retraining
 from dwellmark.plans.features import prepare_features
@@ -49,7 +50,7 @@ def test_the_leaderboard_measures_the_written_predictions(spark, sample_tables,
 def test_splits_whose_features_differ_are_refused(spark, sample_tables, prepared_dir, tmp_path):
     good = published(spark, prepared_dir)
     with publish(spark, str(tmp_path), "prepared") as folder:
-        retraining.HomeFeaturesModel.load(good / "state").save(folder / "state")
+        HomeFeaturesModel.load(good / "state").save(folder / "state")
         folder.write_table("features/split=train", good.read_table("features/split=train").drop("age"))
         folder.write_table("features/split=holdout", good.read_table("features/split=holdout"))
     with pytest.raises(UnusableDataError, match="age"):

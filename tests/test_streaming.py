@@ -68,13 +68,10 @@ def test_monthly_medians(spark, tmp_path):
 
 
 def test_extracts_are_loaded_once_across_failures(spark, odd_tables, tmp_path, monkeypatch):
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    for name, lines in builders.odd_extracts().items():
-        (landing / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    landing = builders.write_extracts(tmp_path / "landing", builders.odd_extracts())
 
     def run():
-        return stream_new_extracts(spark, odd_tables, str(tmp_path / "out"), str(landing), files_per_batch=3)
+        return stream_new_extracts(spark, odd_tables, str(tmp_path / "out"), landing, files_per_batch=3)
 
     monkeypatch.setattr(Folder, "write_json", failing_on({2}, Folder.write_json))
     with pytest.raises(StreamingQueryException, match="staged"):

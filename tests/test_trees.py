@@ -9,6 +9,7 @@ from dwellmark.errors import UnsupportedSettingError
 from dwellmark.models.settings import DepthBoostingSettings, ForestSettings, LeafBoostingSettings, TreeSettings
 from dwellmark.models.trees import TreeModel, fit_trees
 from dwellmark.plans import training
+from dwellmark.plans.inputs import prepare
 from dwellmark.sources.versions import published
 from tests.builders import add_files, market
 from tests.support import r_squared, rows_of
@@ -94,7 +95,7 @@ def test_living_area_is_the_top_feature(spark, market_tables):
 
 def test_the_error_curve_starts_at_the_mean_and_never_rises(spark, market_tables):
     curve = training.boosting_round_curve(spark, market_tables, trees=12).toPandas()
-    labels = training.prepare(spark, market_tables).cleaned.where("split = 'train'")
+    labels = prepare(spark, market_tables).cleaned.where("split = 'train'")
     assert curve.round_no.tolist() == list(range(13))
     assert curve.train_rmse[0] == pytest.approx(labels.agg(F.stddev_pop(presets.LABEL)).first()[0])
     assert curve.train_rmse.is_monotonic_decreasing and curve.holdout_rmse[12] < curve.holdout_rmse[0] / 3
