@@ -25,7 +25,7 @@ AXES = ("_x", "_y", "_z")
 # The edges of the grid's cubes, in Earth radii, from an octant of the globe down to 1.6 km.
 CUBE_EDGES = tuple(8.0**-level for level in range(5))
 
-# Points whose squared distances differ by less than this are told apart by the great-circle formula.
+# Points that are this close to a tie as unit vectors are told apart by the great-circle formula.
 TIE_MARGIN = 1e-13
 
 
@@ -55,6 +55,10 @@ def _match(point: Column) -> Column:
 
 
 def _compare_in_tasks(rows: DataFrame, points: pa.Table) -> DataFrame:
+    """Shortlist each row's closest points by a matrix product, in blocks that fit a processor cache.
+
+    The list has one point except in a near tie, and none for a row without a place.
+    """
     records = points.select(["point_id", *POINT_PLACE]).to_struct_array().combine_chunks()
     point_places = [points[name].to_numpy() for name in POINT_PLACE]
     margin, block_rows = TIE_MARGIN, max(1, 2**17 // points.num_rows)

@@ -1,25 +1,20 @@
 """Aggregation with exact quantiles, for groups of any size.
 
 Spark's `percentile` holds all of a group's distinct values in one task, so it is used only on a table that is known
-to be small. A larger table is searched by counting: split each group's value range into cells, count the rows per
-cell, keep the cells that hold a wanted rank, and split those again until each is a single value. Every pass is a scan
-with a map-side count, so no row is shuffled, and two or three passes are enough for a trillion rows.
+to be small. A larger one goes to `quantile_search`, which returns the same numbers.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark import limits
 from dwellmark.functions.sql_text import double_literal, quoted
-from dwellmark.operators.columns import stack_numbers, union_by_name
-from dwellmark.operators.lookups import Lookup
-
-# The first cells have equal width on a log scale, so that no pass is needed to learn the range of the values.
-CELLS_PER_LOG_UNIT = 128
-CELLS_PER_SPLIT = 4096
+from dwellmark.operators.columns import union_by_name
+from dwellmark.operators.quantile_search import search_quantiles
 
 
 @dataclass(frozen=True)
@@ -45,18 +40,21 @@ def summarize(rows: DataFrame, by: Sequence[str], /, **measures: Column | Quanti
 
     Exact quantiles read `rows` more than once, so they must be the same rows each time.
     """
-    exact = {name: measure for name, measure in measures.items() if _is_exact_quantile(measure)}
-    if not exact or _has_at_most(rows, limits.QUANTILE_VALUES.of(rows.sparkSession)):
+    exact = {
+        name: (measure.column, measure.fraction)
+        for name, measure in measures.items()
+        if isinstance(measure, Quantile) and measure.accuracy is None
+    }
+    max_values = limits.QUANTILE_VALUES.of(rows.sparkSession)
+    if not exact or _has_at_most(rows, max_values):
         return _aggregate(rows, by, measures)
 
+    found = search_quantiles(rows, by, exact, max_values)
     others = {name: measure for name, measure in measures.items() if name not in exact}
-    # The count keeps a group without any value in the result.
-    parts = [_search(rows, by, exact), _aggregate(rows, by, {"_rows": F.count("*"), **others})]
-    return union_by_name(parts).groupBy(*by).agg(*(F.any_value(name, True).alias(name) for name in measures))
-
-
-def _is_exact_quantile(measure: Column | Quantile) -> bool:
-    return isinstance(measure, Quantile) and measure.accuracy is None
+    if not others:
+        return found
+    both = union_by_name([found, _aggregate(rows, by, others)])
+    return both.groupBy(*by).agg(*(F.any_value(name, ignoreNulls=True).alias(name) for name in measures))
 
 
 def _has_at_most(rows: DataFrame, count: int) -> bool:
@@ -66,78 +64,16 @@ def _has_at_most(rows: DataFrame, count: int) -> bool:
 
 def _aggregate(rows: DataFrame, by: Sequence[str], measures: Mapping[str, Column | Quantile]) -> DataFrame:
     """Compute all measures with built-in aggregates. Quantiles of the same column share one buffer."""
-    quantiles = [measure for measure in measures.values() if isinstance(measure, Quantile)]
+    fractions_of = defaultdict(list)
+    for measure in measures.values():
+        if isinstance(measure, Quantile):
+            fractions_of[measure.column, measure.accuracy].append(measure.fraction)
 
     def built_in(wanted: Quantile) -> Column:
-        fractions = sorted({other.fraction for other in quantiles if replace(wanted, fraction=other.fraction) == other})
+        fractions = fractions_of[wanted.column, wanted.accuracy]
         arguments = f"nanvl(double({quoted(wanted.column)}), NULL), array({', '.join(map(double_literal, fractions))})"
         call = f"percentile_approx({arguments}, {wanted.accuracy})" if wanted.accuracy else f"percentile({arguments})"
         return F.expr(f"{call}[{fractions.index(wanted.fraction)}]")
 
     aggregates = (built_in(measure) if isinstance(measure, Quantile) else measure for measure in measures.values())
     return rows.groupBy(*by).agg(*aggregates).toDF(*by, *measures)
-
-
-def _search(rows: DataFrame, by: Sequence[str], quantiles: Mapping[str, Quantile]) -> DataFrame:
-    """Find exact quantiles by narrowing down cells.
-
-    A cell is a range of one column's values in one group: `_size` values from `_low` to `_high`, which come after
-    `_below` others, of `_total` in all.
-    """
-    columns = sorted({quantile.column for quantile in quantiles.values()})
-    series = [*by, "_column"]
-    value = F.col("_value")
-    values = (
-        stack_numbers(rows, columns, by, "_column", "_value")
-        .where(value.isNotNull())
-        .withColumn("_band", F.floor(F.signum(value) * F.log(1 + F.abs(value)) * CELLS_PER_LOG_UNIT))
-    )
-
-    def holds(quantile: Quantile, to_rank) -> Column:
-        offset = to_rank(_position(quantile, F.col("_total"))) - F.col("_below")
-        return (F.col("_column") == columns.index(quantile.column)) & (offset >= 0) & (offset < F.col("_size"))
-
-    def interpolate(quantile: Quantile) -> Column:
-        lower, upper = (F.max(F.when(holds(quantile, to_rank), F.col("_low"))) for to_rank in (F.floor, F.ceil))
-        position = F.max(F.when(holds(quantile, F.floor), _position(quantile, F.col("_total"))))
-        between = (F.ceil(position) - position) * lower + (position - F.floor(position)) * upper
-        return F.when(lower == upper, lower).otherwise(between)
-
-    wanted = F.greatest(*(holds(quantile, to_rank) for quantile in quantiles.values() for to_rank in (F.floor, F.ceil)))
-    first_cells = _count_cells(values, series, "_band").withColumns(
-        {"_below": F.col("_before"), "_total": F.sum("_size").over(Window.partitionBy(*series))}
-    )
-    cell_columns = [*series, "_band", "_low", "_high", "_size", "_below", "_total"]
-    cells = first_cells.where(wanted).select(cell_columns)
-    is_range = F.col("_low") < F.col("_high")
-    max_values = limits.QUANTILE_VALUES.of(rows.sparkSession)
-    while True:
-        known = Lookup.of(cells)
-        cells = known.table.where(~is_range)
-        ranges = known.where(is_range)
-        if not ranges.table.isEmpty():
-            cells = cells.union(_split_cells(values, ranges, series, max_values).where(wanted).select(cell_columns))
-        if ranges.table.where(F.col("_size") > max_values).isEmpty():
-            return cells.groupBy(*by).agg(*(interpolate(quantile).alias(n) for n, quantile in quantiles.items()))
-
-
-def _position(quantile: Quantile, total: Column) -> Column:
-    return (total - 1) * float(quantile.fraction)
-
-
-def _count_cells(values: DataFrame, parent: Sequence[str], cell: str) -> DataFrame:
-    """Count the values per cell, with `_before`: how many lie in the same parent's earlier cells."""
-    cells = values.groupBy(*parent, cell).agg(
-        F.count("*").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
-    )
-    return cells.withColumn("_before", F.sum("_size").over(Window.partitionBy(*parent).orderBy(cell)) - F.col("_size"))
-
-
-def _split_cells(values: DataFrame, cells: Lookup, series: Sequence[str], max_values: int) -> DataFrame:
-    """Split each cell into single values if one task can hold those, and otherwise into narrower ranges."""
-    value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
-    narrower_range = F.floor((value - low) / (high - low) * CELLS_PER_SPLIT)
-    part = F.when(F.col("_size") <= max_values, value).otherwise(narrower_range)
-    inside = cells.attach(values, [*series, "_band"], "inner").where(value.between(low, high))
-    finer = _count_cells(inside.withColumn("_part", part), [*series, "_band", "_below", "_total"], "_part")
-    return finer.withColumn("_below", F.col("_below") + F.col("_before"))

@@ -16,47 +16,53 @@ from dwellmark.operators.ranking import mid_ranks
 VERDICTS = {"significant": 0.05, "marginal": 0.10}
 SMALLEST_P_VALUE = 1e-300
 
+GROUP = ("column_name", "category")
+
 
 def kruskal_wallis(rows: DataFrame, columns: Sequence[str], target: str, min_group_rows: int = 10) -> DataFrame:
     """Test all `columns` together, giving one row for each that exists and has two large enough groups.
 
     Small groups and rows without a category are left out before ranking. `rows` are read three times.
     """
-    group = ["column_name", "category"]
     columns = [name for name in columns if name in rows.columns]
-    rows = rows.where(has_number(target)).select(target, *columns)
+    ranked = _ranked_categories(rows.where(has_number(target)), columns, target, min_group_rows)
+
+    # H is (n - 1) times the share of the ranks' variance that lies between groups. Twelve times their whole sum of
+    # squares is the sum of n² - t² over rows with t ties, which is the usual tie correction without its cancellation.
+    n, ties, group_rows = F.col("size").cast("double"), F.col("tie_count").cast("double"), F.col("group_rows")
+    groups = ranked.groupBy(*GROUP).agg(
+        F.count("category").alias("group_rows"),
+        F.sum(F.col("mid_rank") - (n + 1) / 2).alias("rank_excess"),
+        F.sum(n * n - ties * ties).alias("spread"),
+    )
+    share_between_groups = F.try_divide(12 * F.sum(F.pow("rank_excess", 2) / group_rows), F.sum("spread"))
+    tests = (
+        groups.where(group_rows >= min_group_rows)
+        .groupBy("column_name")
+        .agg(
+            F.count("*").alias("group_count"),
+            F.sum(group_rows).alias("row_count"),
+            ((F.sum(group_rows) - 1) * share_between_groups).alias("h_statistic"),
+        )
+        .where("group_count > 1")
+    )
+    judged = [(*test, *_judge(test.h_statistic, test.group_count - 1)) for test in sorted(tests.collect())]
+    return local_table(rows.sparkSession, judged, f"{tests.schema.toDDL()}, p_value double, verdict string")
 
+
+def _ranked_categories(rows: DataFrame, columns: Sequence[str], target: str, min_group_rows: int) -> DataFrame:
+    """Per row and column: its `category`, and its target's `mid_ranks` among that column's large groups."""
     labelled = stack_labels(rows, columns, keep=[target]).dropna(subset=["category"])
-    large_groups = Lookup.of(labelled.groupBy(*group).count().where(F.col("count") >= min_group_rows).select(*group))
+    large_groups = Lookup.of(labelled.groupBy(*GROUP).count().where(F.col("count") >= min_group_rows).select(*GROUP))
     subsets = {f"_ranks_{number}": F.col("column_name") == name for number, name in enumerate(columns)}
-    ranks = mid_ranks(large_groups.attach(labelled, group, "left_semi"), target, subsets)
+    ranks = mid_ranks(large_groups.attach(labelled, GROUP, "left_semi"), target, subsets)
 
     # The rows meet their ranks before they are stacked, so that each takes part in the join once.
     ranked_labels = {
-        name: F.struct(category_label(rows[name], rows.schema[name].dataType).alias("category"), f"{subset}.*")
+        name: F.struct(category_label(F.col(name), rows.schema[name].dataType).alias("category"), f"{subset}.*")
         for name, subset in zip(columns, subsets)
     }
-    ranked = stack(ranks.attach(rows, [target], "inner"), ranked_labels).select("column_name", "value.*")
-    n, ties, size = F.col("size").cast("double"), F.col("tie_count").cast("double"), F.col("group_size")
-    groups = (
-        ranked.groupBy(*group)
-        .agg(
-            F.count("category").alias("group_size"),
-            F.sum(F.col("mid_rank") - (n + 1) / 2).alias("rank_excess"),
-            F.sum(n * n - ties * ties).alias("spread"),
-        )
-        .where(size >= min_group_rows)
-    )
-    # H is (n - 1) times the share of the ranks' variance that lies between groups. Twelve times their whole sum of
-    # squares is the sum of n² - t² over rows with t ties, which is the usual tie correction without its cancellation.
-    between_groups = F.sum(F.pow("rank_excess", 2) / size)
-    h_statistic = (F.sum(size) - 1) * F.try_divide(12 * between_groups, F.sum("spread"))
-    tests = groups.groupBy("column_name").agg(F.count("*").alias("group_count"), F.sum(size), h_statistic)
-    return local_table(
-        rows.sparkSession,
-        [(*test, *_judge(test[-1], test.group_count - 1)) for test in sorted(tests.where("group_count > 1").collect())],
-        "column_name string, group_count long, row_count long, h_statistic double, p_value double, verdict string",
-    )
+    return stack(ranks.attach(rows, [target], "inner"), ranked_labels).select("column_name", "value.*")
 
 
 def _judge(h_statistic: float | None, freedom: int) -> tuple[float | None, str | None]:

@@ -1,7 +1,9 @@
 """Pricing requests: the form's defaults, bounds and allowed values. Everything here works on a stream too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +61,7 @@ def validate(requests: DataFrame, choices: Mapping[str, Lookup]) -> DataFrame:
 
     `choices` gives each choice input a table whose like-named column holds the allowed values, once each.
     """
-    checked = requests.select("request_id", *DEFAULTS).dropDuplicates(["request_id"]).fillna(DEFAULTS)
+    checked = _once_each(requests.select("request_id", *DEFAULTS)).fillna(DEFAULTS)
     passes = {bounds.column: bounds.holds() for bounds in NUMBER_INPUTS}
     for name in CHOICE_INPUTS:
         checked = choices[name].select(name, F.lit(True).alias(f"_known_{name}")).attach(checked, [name])
@@ -68,3 +70,20 @@ def validate(requests: DataFrame, choices: Mapping[str, Lookup]) -> DataFrame:
     return checked.withColumn("failed_fields", failed).select(
         "request_id", (F.col("failed_fields") == "").alias("is_valid"), "failed_fields", *DEFAULTS
     )
+
+
+def _once_each(requests: DataFrame) -> DataFrame:
+    """Drop redelivered copies.
+
+    In a stream, Spark would send all copies of a request to the one task that remembers it. A client that is stuck
+    in a retry loop could swamp that task, so copies are first dropped where they are read.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch["request_id"].to_numpy(), return_index=True)
+            yield batch.take(first_rows)
+
+    if requests.isStreaming:
+        requests = requests.mapInArrow(drop_nearby_copies, requests.schema)
+    return requests.dropDuplicates(["request_id"])
