@@ -26,6 +26,7 @@ DEEPEST_TREE = 30
 # The most split points that are tried per feature.
 SPLIT_BINS = 32
 
+# The values that searches draw from. Each kind of model adds its own in `search_space`.
 TREE_COUNTS = (100, 200, 300, 400, 500, 600, 800, 1000)
 SHARES = (0.5, 0.6, 0.7, 0.8, 0.9, 1.0)
 BOOSTING_SPACE = {

@@ -10,7 +10,7 @@ from dataclasses import asdict, dataclass
 import numpy as np
 from pyspark.ml import PredictionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmark import presets
@@ -115,7 +115,6 @@ def training_set(
     MLlib draws its samples by partition and position. The rows are therefore laid out by `row_id` alone and
     checkpointed: a partition that is lost comes back the same, and a model does not depend on how its input was stored.
     """
-    spark = train.sparkSession
     in_folds = train.withColumn("fold_no", fold_number(train, folds) if folds else F.lit(1))
     labelled = in_folds.where(has_number(presets.LABEL)).select(
         "row_id", "fold_no", F.col(presets.LABEL).alias("label"), _values(train, features).alias("values")
@@ -124,18 +123,20 @@ def training_set(
     if not fold_rows:
         raise UnusableDataError("There are no labelled training rows")
 
-    cores_per_fit = spark.sparkContext.defaultParallelism // concurrent_fits
-    laid_out = labelled.repartition(_partition_count(sum(fold_rows.values()), cores_per_fit), "row_id")
+    partitions = _partition_count(sum(fold_rows.values()), train.sparkSession, concurrent_fits)
+    laid_out = labelled.repartition(partitions, "row_id").sortWithinPartitions("row_id")
     vector = array_to_vector(F.col("values")).alias("features")
-    vectors = checkpoint(laid_out.sortWithinPartitions("row_id")).select("fold_no", "label", vector).persist()
+    vectors = checkpoint(laid_out).select("fold_no", "label", vector).persist()
     try:
         yield TrainingSet(vectors, features, fold_rows)
     finally:
         vectors.unpersist()
 
 
-def _partition_count(row_count: int, cores: int) -> int:
-    return max(math.ceil(row_count / MAX_PARTITION_ROWS), min(cores, row_count // MIN_PARTITION_ROWS))
+def _partition_count(row_count: int, spark: SparkSession, concurrent_fits: int) -> int:
+    """As many partitions as memory needs or, if that is more, as can keep the cores busy."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, row_count // (MIN_PARTITION_ROWS * concurrent_fits))
+    return max(math.ceil(row_count / MAX_PARTITION_ROWS), worthwhile)
 
 
 def fit_trees(train: DataFrame, features: Sequence[str], settings: Settings) -> TreeModel:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ from dwellmark import limits
 from dwellmark.functions.sql_text import quoted
 from dwellmark.sources.workspace import materialize
 
+# With this many keys broadcast, no other key can have more than a thousandth of the rows.
+BUSIEST_KEYS = 1_000
+
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join in which null is a key like any other. The keys appear once, as `left` has them."""
@@ -20,16 +23,34 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def _broadcast_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """`join_on_keys` for a right side that is known to be small.
+
+    A broadcast table is probed several times faster by one long than by text or by several columns. So the join key
+    is a hash, and the keys themselves are compared as a range, which Spark does not add to the join key.
+    """
+    renamed = {key: f"_right_{key}" for key in keys}
+    types = dict(left.dtypes)
+    left_key = f"struct({', '.join(map(quoted, keys))})"
+    right_key = f"struct({', '.join(f'{quoted(renamed[key])} AS {quoted(key)}' for key in keys)})"
+    # Equal numbers hash alike only if they have the same type.
+    as_left_types = ", ".join(f"try_cast({quoted(renamed[key])} AS {types[key]})" for key in keys)
+    same_key = f"xxhash64({left_key}) = xxhash64({as_left_types}) AND {left_key} BETWEEN {right_key} AND {right_key}"
+    return left.join(F.broadcast(right.withColumnsRenamed(renamed)), F.expr(same_key), how).drop(*renamed.values())
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table that has been computed once and measured.
 
     A small one is broadcast, so the rows that are joined to it never move and hot keys cost nothing. A large one
-    lies in the shared folder and is joined by a shuffle, in which adaptive execution splits the hot keys.
+    lies in the shared folder and is joined by a shuffle. Its `busiest` keys, where they are known, are still
+    broadcast, and adaptive execution splits any other hot key.
     """
 
     table: DataFrame
     is_small: bool
+    busiest: Lookup | None = None
 
     @classmethod
     def of(cls, rows: DataFrame) -> Lookup:
@@ -51,6 +72,13 @@ class Lookup:
             return None
         return cls(spark.createDataFrame(probe, rows.schema), is_small=True)
 
+    def with_busiest(self, matches: str) -> Lookup:
+        """The same table, knowing from its column `matches` how many rows each key will be joined to."""
+        if self.is_small:
+            return self
+        count = min(BUSIEST_KEYS, limits.BROADCAST_ROWS.of(self.table.sparkSession))
+        return replace(self, busiest=self._if_small(self.table.orderBy(F.desc(matches)).limit(count)))
+
     def select(self, *columns: Column | str) -> Lookup:
         """Some of the columns, which are no larger than all of them."""
         return Lookup(self.table.select(*columns), self.is_small)
@@ -65,4 +93,9 @@ class Lookup:
 
     def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
         """Join this table's other columns to `rows`, which may be a stream."""
-        return join_on_keys(rows, F.broadcast(self.table) if self.is_small else self.table, keys, how)
+        if self.is_small:
+            return _broadcast_join(rows, self.table, keys, how)
+        if self.busiest and how in ("left", "inner"):
+            others = self.busiest.attach(rows, keys, "left_anti")
+            return self.busiest.attach(rows, keys, "inner").union(join_on_keys(others, self.table, keys, how))
+        return join_on_keys(rows, self.table, keys, how)

@@ -82,10 +82,10 @@ def mid_ranks(rows: DataFrame, column: str, among: Mapping[str, Column]) -> Look
     most rows share is one row here, and one sort serves all subsets.
     """
     counts = (F.count_if(condition).alias(name) for name, condition in among.items())
-    ties = materialize(rows.where(has_number(column)).groupBy(column).agg(*counts))
+    ties = materialize(rows.where(has_number(column)).groupBy(column).agg(F.count("*").alias("_rows"), *counts))
     summed = with_running_totals(slice_by_number(ties, column), list(among), [column])
     ranks = (
         f"struct({name} AS tie_count, {name}_so_far - ({name} - 1) / 2 AS mid_rank, {name}_total AS size) AS {name}"
         for name in among
     )
-    return Lookup.of_stored(materialize(summed.selectExpr(quoted(column), *ranks)))
+    return Lookup.of_stored(materialize(summed.selectExpr(quoted(column), "_rows", *ranks))).with_busiest("_rows")

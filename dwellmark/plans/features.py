@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dwellmark import presets
 from dwellmark.features.encoders import IndicatorEncoder, TargetMeanEncoder
-from dwellmark.features.home_features import levels_final, stories_label
+from dwellmark.features.home_features import HomeFeaturesModel, levels_final, stories_label
 from dwellmark.features.imputers import GroupMedianImputer, GroupModeImputer
 from dwellmark.features.preparation import Preparation
 from dwellmark.features.scaler import Standardizer
@@ -24,6 +24,7 @@ from dwellmark.operators.splits import is_train, split_for_training
 from dwellmark.plans.inputs import prepare, split_sales
 from dwellmark.session import run_together
 from dwellmark.sources.files import Folder
+from dwellmark.sources.held_sales import HeldSales
 from dwellmark.sources.tables import read_sales, read_table
 from dwellmark.sources.versions import publish
 
@@ -71,16 +72,22 @@ def prepare_features(
     data_dir: str,
     output_dir: str | None = None,
     holdout_month: int | None = None,
+    ingest_dir: str | None = None,
     accuracy: int | None = None,
 ) -> DataFrame:
     """Split, clean, impute, encode and scale the closings, add trend and distance, and write the model tables.
 
     Both splits are written with the same columns, one per prefix indicator, and without the leakage, identity and
     sparse columns. In the returned table, `zip_feature` stands for the prefix indicators by naming the one that is set.
-    With `accuracy`, quantiles and medians come from sketches, which saves a pass or two over a very large table.
+
+    `ingest_dir` names the output of `ingest_new_months`, whose months are then included. With `accuracy`, quantiles and
+    medians come from sketches, which saves a pass or two over a very large table.
     """
+    sales = read_sales(spark, data_dir)
+    if ingest_dir:
+        sales = HeldSales.open(sales, ingest_dir).read()
     with publish(spark, output_dir, "prepared") as folder:
-        features = write_prepared(read_sales(spark, data_dir), folder, holdout_month, accuracy)
+        features = write_prepared(sales, folder, holdout_month, accuracy)
     return features.select(*ROW_KEY, *PREPARED_NUMBERS, "zip_feature", "zip_growth_rate")
 
 
@@ -89,7 +96,7 @@ def store_fitted_state(spark: SparkSession, data_dir: str, output_dir: str | Non
     state = prepare(spark, data_dir).state
     with publish(spark, output_dir, "fitted_state") as folder:
         state.save(folder / "state")
-    return state.load(folder / "state").entries()
+    return HomeFeaturesModel.load(folder / "state").entries()
 
 
 def feature_health_check(spark: SparkSession, data_dir: str) -> DataFrame:

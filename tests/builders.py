@@ -150,6 +150,7 @@ def odd_extracts() -> dict[str, list[str]]:
     """Extracts with every kind of name, header and line that a landing folder may hold."""
     rows = odd_market(90)
     shuffled = [*reversed(SALE_RECORD.names[:30]), "solar_panels"]
+    # The damaged lines are made up for the tests.
     return {
         "HomesSold202504_a.csv": [*extract(rows[:40]), "", "too,few", '"never closed,1'],
         "HomesSold202504_b.csv": extract(rows[30:60], shuffled, quoting=csv.QUOTE_ALL),
@@ -249,5 +250,7 @@ def add_files(data_dir: Path, **tables: Sequence[Mapping]) -> str:
     for name, rows in tables.items():
         folder = data_dir / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+        # The file gets its visible name only when it is complete, since a stream may be watching.
+        pq.write_table(arrow_table(name, rows), folder / "_arriving")
+        (folder / "_arriving").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
     return str(data_dir)

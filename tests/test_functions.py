@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from dwellmark import presets
 from dwellmark.functions import geo, prices, statistics, text
 from dwellmark.functions.conditions import Range
+from dwellmark.functions.sql_text import text_array
 from dwellmark.operators.columns import aligned_features, local_table, union_by_name
 from dwellmark.sources.schemas import DATE, FLAG, NUMBER
-from tests.builders import NAN
+from tests.builders import AWKWARD_TEXT, NAN
 from tests.support import rows_of
 
 
@@ -63,6 +64,11 @@ def test_parsing_is_strict(evaluate, data_type, cases):
     assert evaluate(text.parse_as(F.col("x"), data_type), "string", list(cases)) == list(cases.values())
 
 
+def test_any_text_survives_as_a_literal(evaluate):
+    texts = [*AWKWARD_TEXT, "line\nbreak", "\\u0041", "--", "`"]
+    assert evaluate(text_array(texts), "int", [1]) == [texts]
+
+
 def test_one_degree_and_antipodes(evaluate):
     distance = geo.great_circle_km(F.lit(0.0), F.lit(0.0), F.lit(0.0), F.col("x"))
     assert evaluate(distance, "double", [1, 180, None]) == pytest.approx([111.194927, math.pi * 6371, None])

@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from dwellmark import presets
-from dwellmark.errors import UnusableDataError
+from dwellmark.errors import MissingOutputError, UnusableDataError
 from dwellmark.features.home_features import HomeFeaturesModel
 from dwellmark.models.tuning import SearchBudget
 from dwellmark.plans import retraining
 from dwellmark.plans.features import prepare_features
+from dwellmark.plans.ingestion import ingest_new_months
 from dwellmark.plans.pricing import serve_requests
 from dwellmark.sources.versions import publish, published
 from tests.builders import add_files, extract, extract_lines, market
@@ -57,11 +58,24 @@ def test_splits_whose_features_differ_are_refused(spark, sample_tables, prepared
         retraining.train_and_evaluate(spark, sample_tables, prepared_dir=str(tmp_path), budget=BUDGET)
 
 
-def test_retraining_retries_a_stage_once_and_resumes_after_a_stop(spark, tmp_path, monkeypatch):
+@pytest.fixture
+def data_dir(tmp_path) -> str:
+    """Three months held, and a landing with a new month and one that is sent again."""
     april = [row | {"listing_id": f"April {row['row_id']}"} for row in market(150, months=[202504], seed=5)]
     files = {"HomesSold202504.csv": extract(april), "HomesSold202503.csv": extract(april)}
-    data_dir = add_files(tmp_path, sold_listings=market(600), extract_lines=extract_lines(files))
+    return add_files(tmp_path, sold_listings=market(600), extract_lines=extract_lines(files))
 
+
+def test_preparing_alone_takes_the_ingested_month_as_the_holdout(spark, data_dir, tmp_path):
+    ingest_dir = str(tmp_path / "ingests")
+    with pytest.raises(MissingOutputError):
+        prepare_features(spark, data_dir, ingest_dir=ingest_dir)
+    ingest_new_months(spark, data_dir, ingest_dir)
+    prepared = prepare_features(spark, data_dir, ingest_dir=ingest_dir)
+    assert rows_of(prepared.select("split", F.col("row_id") >= 600).distinct()) == [("holdout", True), ("train", False)]
+
+
+def test_retraining_retries_a_stage_once_and_resumes_after_a_stop(spark, data_dir, tmp_path, monkeypatch):
     def retrain():
         return retraining.monthly_retrain(spark, data_dir, str(tmp_path / "out"), budget=BUDGET, retry_seconds=0)
 

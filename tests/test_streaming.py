@@ -1,6 +1,8 @@
 """The streams end with the same tables however they are cut into batches, stopped and restarted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -15,7 +17,7 @@ from dwellmark.streaming.extracts import stream_new_extracts
 from dwellmark.streaming.extracts_sql import STREAM_NEW_EXTRACTS
 from tests import builders
 from tests.builders import add_files
-from tests.support import assert_matches_sql, failing_on, is_near_quantile, sorted_values
+from tests.support import assert_matches_sql, failing_on, is_near_quantile, rows_of, sorted_values
 
 
 def forget_last_batch(output_dir: Path) -> None:
@@ -85,3 +87,19 @@ def test_lines_without_their_header_stop_the_stream(spark, tmp_path):
     lines = builders.extract_lines({"HomesSold202601.csv": ["city", "Elm"]})
     with pytest.raises(StreamingQueryException, match="header"):
         stream_new_extracts(spark, add_files(tmp_path, extract_lines=lines[1:]))
+
+
+def test_a_polling_stream_takes_later_arrivals_until_it_is_stopped(spark, tmp_path):
+    data_dir = add_files(tmp_path, sold_listings=[builders.sale(5, listing_id="A")])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(aggregates.stream_first_listings, spark, data_dir, poll_every="1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_files(tmp_path, sold_listings=[builders.sale(2, listing_id="A")])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert rows_of(running.result(), "listing_id", "row_id", "occurrences") == [("A", 2, 2)]
