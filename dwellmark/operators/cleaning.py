@@ -17,7 +17,7 @@ from dwellmark.operators.splits import is_train
 
 STEPS = ("segment", "price", "living_area", "location", "rules", "duplicate", "zip_prefix")
 STEP_NO = {step: number for number, step in enumerate(STEPS, start=1)}
-LISTING_IN_SPLIT = ("split", "listing_id")
+LISTING_IN_SPLIT = ("listing_id", "split")
 
 
 @dataclass(frozen=True)

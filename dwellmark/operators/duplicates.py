@@ -14,9 +14,9 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     """The first row per key.
 
     Spark applies a limit on `row_number` in each map task too, so a hot key sends one row per task to the shuffle.
-    The hash in front of the keys lets the sort settle most comparisons without looking at the rows.
+    Rows are sorted by the keys, which is fastest if the most varied one comes first.
     """
-    position = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
 
 

@@ -179,7 +179,7 @@ def first_row_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each listing's first report in each split, without any other cleaning. Later corrections lose."""
     first = keep_first(split_sales(spark, data_dir), LISTING_IN_SPLIT, presets.LOAD_ORDER)
     details = ("batch_month", "close_date", "close_price", "postal_code", "living_area")
-    return nan_to_null(first.select("row_id", *LISTING_IN_SPLIT, *details))
+    return nan_to_null(first.select("row_id", "split", "listing_id", *details))
 
 
 def sparse_column_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

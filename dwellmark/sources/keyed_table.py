@@ -33,14 +33,15 @@ class KeyedTable:
         return self._merge(self._layers())
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
-        """Insert `rows`, replacing any with the same key, as version `number` or else the next one."""
+        """Insert `rows`, replacing any with the same key, as version `number` or else the next one.
+
+        `rows` are computed exactly once, as a batch of a stateful stream must be.
+        """
         layers = self._layers()
-        rows = rows.select(self.schema.names)
         with self.versions.new(number) as version:
-            if 0 < len(layers) <= self.max_changes:
-                version.write_table(CHANGES, rows)
-            else:
-                version.write_table(SNAPSHOT, self._merge([rows, *layers]))
+            written = version.write_table(CHANGES if layers else SNAPSHOT, rows.select(self.schema.names))
+            if len(layers) > self.max_changes:
+                version.write_table(SNAPSHOT, self._merge([written, *layers]))
 
     def _layers(self) -> list[DataFrame]:
         """The changes since the last snapshot, newest first, and then that snapshot."""

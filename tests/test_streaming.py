@@ -17,7 +17,7 @@ from dwellmark.streaming.extracts import stream_new_extracts
 from dwellmark.streaming.extracts_sql import STREAM_NEW_EXTRACTS
 from tests import builders
 from tests.builders import add_files
-from tests.support import assert_matches_sql, failing_on, is_near_quantile, rows_of, sorted_values
+from tests.support import assert_matches_sql, failing_on, is_near_quantile, rows_of, settings, sorted_values
 
 
 def forget_last_batch(output_dir: Path) -> None:
@@ -55,6 +55,15 @@ def test_exact_streams(spark, tmp_path, job, table, sql):
     assert not spark.streams.active
 
 
+def test_a_long_stream_stays_exact_across_a_new_snapshot(spark, tmp_path):
+    for number in range(19):
+        add_files(tmp_path, sold_listings=[builders.sale(-number, listing_id=f"L{number % 7}")])
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        result = aggregates.stream_first_listings(spark, str(tmp_path), str(tmp_path / "out"), files_per_batch=1)
+    assert len(list(tmp_path.glob("out/table/*/snapshot"))) == 2
+    assert_matches_sql(result, str(tmp_path), aggregates_sql.STREAM_FIRST_LISTINGS)
+
+
 def test_monthly_medians(spark, tmp_path):
     result = stream_in_three_parts(spark, aggregates.stream_monthly_medians, "sold_listings", tmp_path).collect()
     cells = sorted_values(
