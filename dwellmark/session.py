@@ -1,7 +1,8 @@
 """The Spark session: how it is built and tuned, and how to keep it busy with several actions at once."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -49,6 +50,22 @@ def tuned(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block, and put back what was there."""
+    before = {setting: spark.conf.get(setting, None) for setting in settings}
+    for setting, value in settings.items():
+        spark.conf.set(setting, str(value))
+    try:
+        yield
+    finally:
+        for setting, value in before.items():
+            if value is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, value)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]], parallelism: int = 8) -> list[Any]:
     """Run independent Spark actions side by side, within the caller's job group, and return their results in order."""
     pool = ThreadPoolExecutor(parallelism)

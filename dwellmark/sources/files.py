@@ -35,6 +35,11 @@ class Folder:
         file_system, path = self.locate()
         return file_system.isFile(path)
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        file_system, path = self.locate()
+        return file_system.getContentSummary(path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of what lies directly in the folder; none if it does not exist."""
         file_system, path = self.locate()

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,13 +38,31 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute a table once for several readers. Unlike a row checkpoint, Parquet lets each read only its columns.
+class Scratch:
+    """Intermediate tables in a new folder of their own within the shared folder.
 
-    The table gets a new folder of its own, which is removed when the application ends.
+    The folder is removed at the end of a `with` block, or else when the application ends.
     """
-    shared, name = shared_folder(rows.sparkSession), f"scratch-{uuid.uuid4().hex}"
-    table = shared.write_table(name, rows)
-    file_system, scratch = (shared / name).locate()
-    file_system.deleteOnExit(scratch)
-    return table
+
+    def __init__(self, spark: SparkSession):
+        self._folder = shared_folder(spark) / f"scratch-{uuid.uuid4().hex}"
+        file_system, path = self._folder.locate()
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute a table once for several readers. Unlike a row checkpoint, Parquet lets each read only its columns."""
+        return self._folder.write_table(uuid.uuid4().hex, rows)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error) -> None:
+        file_system, path = self._folder.locate()
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute a table once and keep it until the application ends, as a result that is read lazily needs."""
+    return Scratch(rows.sparkSession).table(rows)
