@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark.errors import UnusableDataError
-from dwellmark.features.group_values import IS_GLOBAL, GroupValues, with_global_group
+from dwellmark.features.group_values import GROUP_ROWS, IS_GLOBAL, GroupValues, with_global_group
 from dwellmark.functions.sql_text import quoted, text_array, text_literal
 from dwellmark.operators.columns import nan_to_null, stack_labels, with_expressions
 
@@ -38,7 +38,8 @@ class TargetMeanEncoder(Estimator):
     def _fit(self, dataset: DataFrame) -> TargetMeanModel:
         encoded = f"{self.column}_target_mean"
         rows = with_global_group(nan_to_null(dataset.select(self.column, self.target)), self.column)
-        means = rows.groupBy(IS_GLOBAL, self.column).agg(F.avg(self.target).alias(encoded))
+        measures = F.avg(self.target).alias(encoded), F.count("*").alias(GROUP_ROWS)
+        means = rows.groupBy(IS_GLOBAL, self.column).agg(*measures)
         return TargetMeanModel(GroupValues.of(means, self.column, [encoded]))
 
 

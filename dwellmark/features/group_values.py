@@ -16,6 +16,9 @@ from dwellmark.sources.files import Folder
 
 IS_GLOBAL = "is_global"
 
+# An aggregate that also counts its groups' rows under this name has its busiest groups broadcast, however large it is.
+GROUP_ROWS = "group_rows"
+
 
 def with_global_group(rows: DataFrame, key: str) -> DataFrame:
     """Each row in its own group, unless its key is null, and again in one group of all rows.
@@ -41,17 +44,19 @@ class GroupValues:
         computed = Lookup.of(aggregated)
         overall = computed.table.where(IS_GLOBAL).first()
         defaults = {name: overall[name] if overall else None for name in columns}
-        return cls(key, computed.where(~F.col(IS_GLOBAL)).select(key, *columns), defaults)
+        counts = [GROUP_ROWS] if GROUP_ROWS in aggregated.columns else []
+        return cls(key, _with_busiest(computed.where(~F.col(IS_GLOBAL)).select(key, *columns, *counts)), defaults)
 
     def attach(self, rows: DataFrame, keep_present: bool = False) -> DataFrame:
         """Set each column to the value of the row's group, or else the default; with `keep_present`, only in gaps."""
         aliases = {name: f"_group_{name}" for name in self.defaults}
-        values = self.lookup.rename(aliases)
+        values = self.lookup.select(self.key, *(F.col(name).alias(alias) for name, alias in aliases.items()))
         filled = {
             name: F.coalesce(*([name] if keep_present else []), alias, F.lit(self.defaults[name]))
             for name, alias in aliases.items()
         }
-        return values.attach(rows, [self.key]).withColumns(filled).drop(*aliases.values())
+        attached = values.attach(rows, [self.key], absent=F.col(self.key).isNull())
+        return attached.withColumns(filled).drop(*aliases.values())
 
     def entries(self, value: str, data_type: str) -> DataFrame:
         """One row per `column_name` and `group_key` that has a value, and per default, whose key is empty."""
@@ -72,4 +77,8 @@ class GroupValues:
     def load(cls, folder: Folder, name: str) -> GroupValues:
         notes = folder.read_json(f"{name}.json")
         table = folder.read_table(name, StructType.fromJson(notes["schema"]))
-        return cls(notes["key"], Lookup.of_stored(table), notes["defaults"])
+        return cls(notes["key"], _with_busiest(Lookup.of_stored(table)), notes["defaults"])
+
+
+def _with_busiest(lookup: Lookup) -> Lookup:
+    return lookup.with_busiest(GROUP_ROWS) if GROUP_ROWS in lookup.table.columns else lookup

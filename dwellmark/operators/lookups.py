@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from dwellmark import limits
 from dwellmark.functions.sql_text import quoted
+from dwellmark.operators.columns import with_expressions
 from dwellmark.sources.workspace import materialize
 
 # With this many keys broadcast, no other key can have more than a thousandth of the rows.
 BUSIEST_KEYS = 1_000
 
+# A first look at a table fetches no row above this size, and only as many as the broadcast limit has room for.
+PROBED_ROW_BYTES = 4_096
+
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join in which null is a key like any other. The keys appear once, as `left` has them."""
@@ -23,11 +27,10 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def _broadcast_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """`join_on_keys` for a right side that is known to be small.
+def _hashed_keys(left: DataFrame, keys: Sequence[str]) -> tuple[dict[str, str], str, str, str]:
+    """New names for the right side's keys, and SQL for each side's hash of the keys and for their being equal.
 
-    A broadcast table is probed several times faster by one long than by text or by several columns. So the join key
-    is a hash, and the keys themselves are compared as a range, which Spark does not add to the join key.
+    The keys are compared as a range, which Spark does not add to the join key.
     """
     renamed = {key: f"_right_{key}" for key in keys}
     types = dict(left.dtypes)
@@ -35,8 +38,26 @@ def _broadcast_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     right_key = f"struct({', '.join(f'{quoted(renamed[key])} AS {quoted(key)}' for key in keys)})"
     # Equal numbers hash alike only if they have the same type.
     as_left_types = ", ".join(f"try_cast({quoted(renamed[key])} AS {types[key]})" for key in keys)
-    same_key = f"xxhash64({left_key}) = xxhash64({as_left_types}) AND {left_key} BETWEEN {right_key} AND {right_key}"
-    return left.join(F.broadcast(right.withColumnsRenamed(renamed)), F.expr(same_key), how).drop(*renamed.values())
+    same_key = f"{left_key} BETWEEN {right_key} AND {right_key}"
+    return renamed, f"xxhash64({left_key})", f"xxhash64({as_left_types})", same_key
+
+
+def _broadcast_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """`join_on_keys` for a small right side, which is probed several times faster by one long than by the keys."""
+    renamed, own_hash, other_hash, same_key = _hashed_keys(left, keys)
+    condition = F.expr(f"{own_hash} = {other_hash} AND {same_key}")
+    return left.join(F.broadcast(right.withColumnsRenamed(renamed)), condition, how).drop(*renamed.values())
+
+
+def _unbounded_columns(rows: DataFrame) -> dict[str, str]:
+    """The columns whose values can have any size, with their types."""
+    return {name: kind for name, kind in rows.dtypes if kind in ("string", "binary") or "<" in kind}
+
+
+def _row_bytes(rows: DataFrame) -> str:
+    """SQL for about the size of a row: 8 bytes a column, and the length as text of those that can be longer."""
+    lengths = (f"coalesce(octet_length(string({quoted(name)})), 0)" for name in _unbounded_columns(rows))
+    return " + ".join([f"{8 * len(rows.columns)}L", *lengths])
 
 
 @dataclass(frozen=True)
@@ -54,48 +75,80 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame) -> Lookup:
-        """Compute a table that is usually small. If it is not, it is computed a second time and written."""
-        return cls._if_small(rows) or cls(materialize(rows), is_small=False)
+        """Compute a table that is usually small. If a bounded first look does not get all of it, it is written."""
+        spark = rows.sparkSession
+        max_rows = min(limits.BROADCAST_ROWS.of(spark), limits.BROADCAST_BYTES.of(spark) // PROBED_ROW_BYTES)
+        sized = rows.selectExpr("*", f"{_row_bytes(rows)} <= {PROBED_ROW_BYTES} AS _fits")
+        unbounded = _unbounded_columns(rows).items()
+        blanked = {name: f"CAST(if(_fits, {quoted(name)}, NULL) AS {kind})" for name, kind in unbounded}
+        probe = with_expressions(sized, blanked).limit(max_rows + 1).toArrow()
+        if len(probe) > max_rows or not all(probe["_fits"].to_numpy()):
+            return cls.of_stored(materialize(rows))
+        return cls(spark.createDataFrame(probe.drop_columns("_fits"), rows.schema), is_small=True)
 
     @classmethod
     def of_stored(cls, rows: DataFrame) -> Lookup:
-        """Measure a table that is already written, as one that grows with the data should be. Counting it is cheap."""
-        has_few_rows = rows.count() <= limits.BROADCAST_ROWS.of(rows.sparkSession)
-        return (cls._if_small(rows) if has_few_rows else None) or cls(rows, is_small=False)
-
-    @classmethod
-    def _if_small(cls, rows: DataFrame) -> Lookup | None:
+        """Measure a table that is already written, as one that grows with the data should be, before fetching it."""
         spark = rows.sparkSession
-        max_rows = limits.BROADCAST_ROWS.of(spark)
-        probe = rows.limit(max_rows + 1).toArrow()
-        if probe.num_rows > max_rows or probe.nbytes > limits.BROADCAST_BYTES.of(spark):
-            return None
-        return cls(spark.createDataFrame(probe, rows.schema), is_small=True)
+        count, size = rows.selectExpr("count(*)", f"coalesce(sum({_row_bytes(rows)}), 0)").first()
+        if count > limits.BROADCAST_ROWS.of(spark) or size > limits.BROADCAST_BYTES.of(spark):
+            return cls(rows, is_small=False)
+        return cls(spark.createDataFrame(rows.toArrow(), rows.schema), is_small=True)
 
     def with_busiest(self, matches: str) -> Lookup:
         """The same table, knowing from its column `matches` how many rows each key will be joined to."""
         if self.is_small:
             return self
         count = min(BUSIEST_KEYS, limits.BROADCAST_ROWS.of(self.table.sparkSession))
-        return replace(self, busiest=self._if_small(self.table.orderBy(F.desc(matches)).limit(count)))
+        busiest = Lookup.of(self.table.orderBy(F.desc(matches)).limit(count))
+        return replace(self, busiest=busiest if busiest.is_small else None)
 
     def select(self, *columns: Column | str) -> Lookup:
         """Some of the columns, which are no larger than all of them."""
-        return Lookup(self.table.select(*columns), self.is_small)
+        return self._changed(lambda table: table.select(*columns))
 
     def rename(self, names: Mapping[str, str]) -> Lookup:
         """The same table with other column names."""
-        return Lookup(self.table.withColumnsRenamed(names), self.is_small)
+        return self._changed(lambda table: table.withColumnsRenamed(names))
 
     def where(self, condition: Column) -> Lookup:
         """Some of the rows, which are no more than all of them."""
-        return Lookup(self.table.where(condition), self.is_small)
+        return self._changed(lambda table: table.where(condition))
 
-    def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-        """Join this table's other columns to `rows`, which may be a stream."""
+    def _changed(self, change: Callable[[DataFrame], DataFrame]) -> Lookup:
+        return Lookup(change(self.table), self.is_small, self.busiest and self.busiest._changed(change))
+
+    def attach(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "left", absent: Column | None = None
+    ) -> DataFrame:
+        """Join this table's other columns to `rows`, which may be a stream.
+
+        In a left join, `absent` marks rows whose key is known not to be in the table, such as a placeholder that a
+        large share of them hold.
+        """
         if self.is_small:
             return _broadcast_join(rows, self.table, keys, how)
+        if how == "left" and absent is not None:
+            return self._spread_join(rows, keys, absent)
         if self.busiest and how in ("left", "inner"):
             others = self.busiest.attach(rows, keys, "left_anti")
             return self.busiest.attach(rows, keys, "inner").union(join_on_keys(others, self.table, keys, how))
         return join_on_keys(rows, self.table, keys, how)
+
+    def _spread_join(self, rows: DataFrame, keys: Sequence[str], absent: Column) -> DataFrame:
+        """A left join by a shuffle. Rows that are settled without it are dealt out evenly, whatever their key."""
+        values = [name for name in self.table.columns if name not in keys]
+        packed = self.select(*keys, F.struct(*map(quoted, values)).alias("_values"))
+        if packed.busiest:
+            known = packed.busiest.rename({"_values": "_known"}).attach(rows, keys)
+        else:
+            known = rows.withColumn("_known", F.lit(None))
+        renamed, own_hash, other_hash, same_key = _hashed_keys(rows, keys)
+        is_settled = F.col("_known").isNotNull() | absent
+        hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
+        scattered = F.xxhash64(F.spark_partition_id(), *hashable)
+        routed = known.withColumn("_route", F.when(is_settled, scattered).otherwise(F.expr(own_hash)))
+        condition = F.expr(f"_route = {other_hash} AND {same_key}")
+        joined = routed.join(packed.table.withColumnsRenamed(renamed), condition, "left")
+        found = F.coalesce("_known", "_values")
+        return joined.select(*map(quoted, rows.columns), *(found[name].alias(name) for name in values))

@@ -90,12 +90,12 @@ def _join_by_grid(rows: DataFrame, points: DataFrame) -> DataFrame:
     edge = CUBE_EDGES[-1]
     last_cube = F.lit(int(1 / edge) - 1)
     own_cube = {axis: F.least(F.floor(part / edge), last_cube) for axis, part in zip(AXES, _unit_vector(*PLACE))}
-    places = materialize(rows.where(on_globe()).select(*PLACE).distinct().withColumns(own_cube))
+    places = materialize(rows.where(on_globe()).groupBy(*PLACE).count().withColumns(own_cube))
     candidates = _candidates_per_cube(materialize(places.select(*AXES).distinct()), points)
     best = F.min(_match(F.struct(*points.columns)))
-    matches = places.join(candidates, list(AXES)).groupBy(*PLACE).agg(best.alias("_best"))
-    nearest = Lookup.of_stored(materialize(matches.select(*PLACE, "_best.point_id", "_best.distance_km")))
-    return nearest.attach(rows, PLACE)
+    matches = places.join(candidates, list(AXES)).groupBy(*PLACE, "count").agg(best.alias("_best"))
+    nearest = Lookup.of_stored(materialize(matches)).with_busiest("count")
+    return nearest.select(*PLACE, "_best.point_id", "_best.distance_km").attach(rows, PLACE, absent=~on_globe())
 
 
 def _candidates_per_cube(occupied: DataFrame, points: DataFrame) -> DataFrame:

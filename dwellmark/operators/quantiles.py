@@ -58,8 +58,8 @@ def summarize(rows: DataFrame, by: Sequence[str], /, **measures: Column | Quanti
 
 
 def _has_at_most(rows: DataFrame, count: int) -> bool:
-    """A size check that stops reading as soon as it fails."""
-    return rows.select().offset(count).isEmpty()
+    """A size check that shuffles nothing and starts no more tasks once it has failed."""
+    return not rows.select().offset(count).limit(1).collect()
 
 
 def _aggregate(rows: DataFrame, by: Sequence[str], measures: Mapping[str, Column | Quantile]) -> DataFrame:

@@ -64,8 +64,10 @@ def validate(requests: DataFrame, choices: Mapping[str, Lookup]) -> DataFrame:
     checked = _once_each(requests.select("request_id", *DEFAULTS)).fillna(DEFAULTS)
     passes = {bounds.column: bounds.holds() for bounds in NUMBER_INPUTS}
     for name in CHOICE_INPUTS:
-        checked = choices[name].select(name, F.lit(True).alias(f"_known_{name}")).attach(checked, [name])
-        passes[name] = (F.col(name) == NOT_SPECIFIED) | F.col(f"_known_{name}").isNotNull()
+        is_default = F.col(name) == NOT_SPECIFIED
+        known = choices[name].select(name, F.lit(True).alias(f"_known_{name}"))
+        checked = known.attach(checked, [name], absent=is_default)
+        passes[name] = is_default | F.col(f"_known_{name}").isNotNull()
     failed = F.concat_ws(",", *(F.when(~passes[name], name) for name in sorted(passes)))
     return checked.withColumn("failed_fields", failed).select(
         "request_id", (F.col("failed_fields") == "").alias("is_valid"), "failed_fields", *DEFAULTS

@@ -2,40 +2,23 @@
 
 import itertools
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
-
-from dwellmark.sources.schemas import TABLES
-
-
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+from pyspark.sql import DataFrame
+
+from dwellmark.session import overridden
+
+settings = overridden
 
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the tables in `data_dir`."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            table = Path(data_dir, f"{name}.parquet")
-            if table.exists():
-                connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 

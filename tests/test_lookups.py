@@ -26,3 +26,11 @@ def test_numbers_of_different_types_match_by_value(spark, either_plan):
     known = Lookup.of(local_table(spark, [(1.0, "one"), (2.5, "half"), (1e30, "huge")], "key double, name string"))
     joined = known.attach(local_table(spark, zip([1, 2, None]), "key int"), ["key"])
     assert rows_of(joined) == [(None, None), (1, "one"), (2, None)]
+
+
+def test_a_few_huge_rows_are_measured_without_being_fetched(spark, monkeypatch):
+    table = spark.range(20).selectExpr("id", "repeat('x', 1000000) AS text")
+    fetched, fetch = [], type(table).toArrow
+    monkeypatch.setattr(type(table), "toArrow", lambda rows: fetched.append(fetch(rows)) or fetched[-1])
+    assert not Lookup.of(table).is_small
+    assert sum(rows.nbytes for rows in fetched) < 10_000
