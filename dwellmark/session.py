@@ -29,10 +29,6 @@ TUNING = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A size check starts on several partitions, so that a small table needs one job and not three.
     "spark.sql.limit.initialNumPartitions": "8",
-    # Stream state grows with the number of listings and requests, so it is kept on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

@@ -1,19 +1,15 @@
-"""The input tables. Each is `<data_dir>/<name>.parquet`, either one Parquet file or a folder of them.
-
-Every job starts here, so this is also where a session that was built elsewhere is `tuned`.
-"""
+"""The input tables. Each is `<data_dir>/<name>.parquet`, either one Parquet file or a folder of them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from dwellmark.session import tuned
 from dwellmark.sources.files import Folder
 from dwellmark.sources.schemas import TABLES
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return tuned(spark).read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +19,7 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader of arriving files that takes all new ones at once, or else `files_per_batch` at a time."""
-    reader = tuned(spark).readStream
+    reader = spark.readStream
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

@@ -5,15 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from dwellmark.session import overridden
 from dwellmark.sources.files import Folder
 from dwellmark.sources.keyed_table import KeyedTable
 from dwellmark.sources.versions import Versions
 
+# Stream state grows with the number of listings and requests, so it is kept on disk unless the session says otherwise.
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def run_stream(writer: DataStreamWriter, folder: Folder, poll_every: str | None = None) -> None:
     """Run until everything that has arrived is processed or, given an interval such as '1 minute', until stopped."""
     writer = writer.trigger(processingTime=poll_every) if poll_every else writer.trigger(availableNow=True)
-    query = writer.option("checkpointLocation", (folder / "checkpoint").path).start()
+    with overridden(folder.spark, {STATE_STORE_SETTING: folder.spark.conf.get(STATE_STORE_SETTING, STATE_ON_DISK)}):
+        query = writer.option("checkpointLocation", (folder / "checkpoint").path).start()
     try:
         query.awaitTermination()
     finally:

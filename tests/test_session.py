@@ -2,7 +2,9 @@
 
 import pytest
 
+from dwellmark.plans.profiling import zip_prefix_counts
 from dwellmark.session import run_together, tuned
+from dwellmark.streaming.aggregates import stream_first_listings
 from tests.support import settings
 
 
@@ -11,6 +13,13 @@ def test_tuning_leaves_the_owners_settings_alone(spark):
         assert tuned(spark).conf.get("spark.sql.codegen.maxFields") == "77"
 
 
+def test_jobs_leave_a_session_that_was_built_elsewhere_as_it_is(spark, small_tables):
+    own = spark.newSession()
+    before = own.conf.getAll
+    assert not stream_first_listings(own, small_tables).isEmpty() and not zip_prefix_counts(own, small_tables).isEmpty()
+    assert own.conf.getAll == before
+
+
 def test_concurrent_actions_keep_their_order_and_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("team", "pricing")
