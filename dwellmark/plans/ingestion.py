@@ -3,23 +3,28 @@
 The extracts come from the table `extract_lines` or, given `landing`, from that folder of CSV files or that `Landing`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dwellmark import presets
+from dwellmark.functions.sql_text import text_array
 from dwellmark.operators.columns import nan_to_null
 from dwellmark.operators.duplicates import keep_first
 from dwellmark.operators.lookups import Lookup, join_on_keys
 from dwellmark.operators.quantiles import median, summarize
 from dwellmark.operators.trends import PANEL_CELL, market_sales, monthly_medians
 from dwellmark.sources.extracts import Extracts
+from dwellmark.sources.files import Folder
 from dwellmark.sources.held_sales import HeldSales, newest_month
 from dwellmark.sources.keyed_table import KeyedTable
 from dwellmark.sources.landing import Landing, file_status, landing_at
 from dwellmark.sources.schemas import SALE_RECORD
 from dwellmark.sources.tables import read_sales
-from dwellmark.sources.versions import Versions
-from dwellmark.sources.workspace import materialize, output_folder
+from dwellmark.sources.versions import Versions, publish
+from dwellmark.sources.workspace import Scratch, output_folder
 
 __all__ = [
     "extract_file_manifest",
@@ -28,20 +33,28 @@ __all__ = [
     "infer_extract_schema",
     "ingest_new_months",
     "load_monthly_extracts",
+    "load_undeclared_columns",
     "merge_new_listings",
     "refresh_monthly_medians",
 ]
 
 RECORD_ORDER = ("batch_month", "file_name", "line_no")
+MEDIANS_SCHEMA = "zip_prefix string, close_month date, sale_count long, median_price double, outcome string"
+
+# The note in each version of a stored table that names the newest batch month it covers.
+MERGED_MONTH = "newest_month.json"
 
 
 def _all_extracts(spark: SparkSession, data_dir: str, landing: Landing | str | None) -> Extracts:
     return Extracts(landing_at(spark, data_dir, landing).lines())
 
 
-def _new_records(spark: SparkSession, data_dir: str, landing: Landing | str | None) -> DataFrame:
-    mark = newest_month(read_sales(spark, data_dir))
-    return Extracts(landing_at(spark, data_dir, landing).lines(newer_than=mark)).records()
+def _merged_month(versions: Versions) -> int:
+    return versions.latest().read_json(MERGED_MONTH)
+
+
+def _records_after(month: int, landing: Landing) -> DataFrame:
+    return Extracts(landing.lines(newer_than=month)).records()
 
 
 def extract_file_manifest(spark: SparkSession, data_dir: str, landing: Landing | str | None = None) -> DataFrame:
@@ -76,20 +89,46 @@ def load_monthly_extracts(spark: SparkSession, data_dir: str, landing: Landing |
     return _all_extracts(spark, data_dir, landing).records()
 
 
-def ingest_new_months(
+def load_undeclared_columns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, landing: Landing | str | None = None
+) -> DataFrame:
+    """Store all records as one table that also keeps, as text, the columns that extracts add to the declared ones.
+
+    The result lists every record's value of each such column as read back, and whether its own file has the column.
+    """
+    extracts = _all_extracts(spark, data_dir, landing)
+    names = extracts.undeclared_names()
+    with publish(spark, output_dir, "records") as folder:
+        stored = folder.write_table("records", extracts.records(with_undeclared=True), partition_by=["batch_month"])
+        folder.write_json("undeclared_columns.json", names)
+    return stored.withColumn("column_name", F.explode(text_array(names))).selectExpr(
+        "file_name",
+        "line_no",
+        "column_name",
+        "batch_month",
+        "map_contains_key(undeclared, column_name) AS in_header",
+        "undeclared[column_name] AS text_value",
+    )
+
+
+def ingest_new_months(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing: Landing | str | None = None,
+    floor: int = presets.EMPTY_TABLE_MONTH,
 ) -> DataFrame:
     """Add the months after the newest one held to the held sales, and summarise the result per batch month.
 
-    Files of a month that is already held are ignored, even if they are new or corrected. A run that stops midway
-    adds nothing, and neither does a second run. `is_new` marks the months beyond `sold_listings`.
+    If nothing is held, the months after `floor` are taken. Files of a month that is already held are ignored, even if
+    they are new or corrected. A run that stops midway adds nothing, and neither does a second run. `is_new` marks the
+    months that this run added.
     """
     held = HeldSales(read_sales(spark, data_dir), Versions(output_folder(spark, output_dir, "ingests")))
-    held.ingest(landing_at(spark, data_dir, landing))
+    mark = held.ingest(landing_at(spark, data_dir, landing), floor)
     return (
-        nan_to_null(held.history.withColumn("is_new", F.lit(False)))
-        .unionByName(held.ingested().withColumn("is_new", F.lit(True)))
-        .groupBy("batch_month", "is_new")
+        nan_to_null(held.read())
+        .groupBy("batch_month", (F.col("batch_month") > mark).alias("is_new"))
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("listing_id").alias("listing_count"),
@@ -103,7 +142,8 @@ def merge_new_listings(
 ) -> DataFrame:
     """Keep a stored table with the first report of every listing, and merge the new months into it.
 
-    A listing that is already there never changes, so a merge only appends, and repeating it appends nothing.
+    A listing that is already there never changes, so a merge only appends. The table records the newest month that it
+    has seen, and only later extracts are read.
     """
     store = Versions(output_folder(spark, output_dir, "listings"))
 
@@ -111,14 +151,18 @@ def merge_new_listings(
         first = keep_first(rows, ["listing_id"], order)
         return nan_to_null(first.select("batch_month", *SALE_RECORD.names, F.lit(inserted).alias("inserted")))
 
-    history = first_reports(read_sales(spark, data_dir), presets.LOAD_ORDER, inserted=False)
+    sales = read_sales(spark, data_dir)
+    history = first_reports(sales, presets.LOAD_ORDER, inserted=False)
     if not store.latest_number():
         with store.new() as version:
             version.write_table("listings", history)
-    known = store.read_appended("listings", history.schema).select("listing_id")
-    arrived = first_reports(_new_records(spark, data_dir, landing), RECORD_ORDER, inserted=True)
-    with store.new() as version:
+            version.write_json(MERGED_MONTH, newest_month(sales))
+    known, month = store.read_appended("listings", history.schema).select("listing_id"), _merged_month(store)
+    with Scratch(spark) as scratch, store.new() as version:
+        records = scratch.table(_records_after(month, landing_at(spark, data_dir, landing)))
+        arrived = first_reports(records, RECORD_ORDER, inserted=True)
         version.write_table("listings", join_on_keys(arrived, known, ["listing_id"], "left_anti"))
+        version.write_json(MERGED_MONTH, newest_month(records, month))
     return store.read_appended("listings", history.schema).select(
         "listing_id", "batch_month", "close_date", "close_price", "postal_code", "inserted"
     )
@@ -129,21 +173,36 @@ def refresh_monthly_medians(
 ) -> DataFrame:
     """Keep a stored table of exact median prices per ZIP prefix and closing month current with the new extracts.
 
-    Only the cells that new sales touch are computed again and written. Late sales revise old months. `outcome` says
-    whether a cell was 'kept', 'updated' or 'inserted'.
+    Only the cells that new sales touch are computed again and written. Late sales revise old months. Each refresh keeps
+    the prices that it brought, so no extract is read twice. `outcome` says whether a cell is 'kept' from
+    `sold_listings`, 'updated' by extracts or 'inserted' from them alone.
     """
-    held = market_sales(read_sales(spark, data_dir))
-    arrived = materialize(market_sales(_new_records(spark, data_dir, landing)))
-    touched = Lookup.of(arrived.select(*PANEL_CELL).distinct()).attach(held, PANEL_CELL, "left_semi")
-    revised = summarize(
-        touched.withColumn("is_held", F.lit(True)).unionByName(arrived.withColumn("is_held", F.lit(False))),
-        PANEL_CELL,
-        sale_count=F.count("*"),
-        median_price=median("close_price"),
-        outcome=F.when(F.bool_or("is_held"), "updated").otherwise("inserted"),
-    )
-    table = KeyedTable(Versions(output_folder(spark, output_dir, "monthly_medians")), revised.schema, PANEL_CELL)
-    if not table.versions.latest_number():
-        table.upsert(monthly_medians(held).withColumn("outcome", F.lit("kept")))
-    table.upsert(revised)
+    sales = read_sales(spark, data_dir)
+    held = market_sales(sales)
+    versions = Versions(output_folder(spark, output_dir, "monthly_medians"))
+    table = KeyedTable(versions, StructType.fromDDL(MEDIANS_SCHEMA), PANEL_CELL)
+
+    def record(arrived: DataFrame, month: int, version: Folder) -> None:
+        version.write_table("arrived", arrived)
+        version.write_json(MERGED_MONTH, month)
+
+    if not versions.latest_number():
+        start = monthly_medians(held).withColumn("outcome", F.lit("kept"))
+        table.upsert(start, also=partial(record, held.limit(0), newest_month(sales)))
+    month = _merged_month(versions)
+    with Scratch(spark) as scratch:
+        needed = ("batch_month", *presets.SEGMENT, "postal_code", "close_date", "close_price")
+        records = scratch.table(_records_after(month, landing_at(spark, data_dir, landing)).select(*needed))
+        arrived = market_sales(records)
+        earlier = versions.read_appended("arrived", held.schema).withColumn("is_held", F.lit(False))
+        known = held.withColumn("is_held", F.lit(True)).unionByName(earlier)
+        touched = Lookup.of(arrived.select(*PANEL_CELL).distinct()).attach(known, PANEL_CELL, "left_semi")
+        revised = summarize(
+            touched.unionByName(arrived.withColumn("is_held", F.lit(False))),
+            PANEL_CELL,
+            sale_count=F.count("*"),
+            median_price=median("close_price"),
+            outcome=F.when(F.bool_or("is_held"), "updated").otherwise("inserted"),
+        )
+        table.upsert(revised, also=partial(record, arrived, newest_month(records, month)))
     return table.read()

@@ -96,6 +96,12 @@ FROM files LEFT JOIN findings USING (file_name) WHERE batch_month IS NOT NULL GR
 
 LOAD_MONTHLY_EXTRACTS = f"{WITH_EXTRACTS} SELECT * FROM records"
 
+LOAD_UNDECLARED_COLUMNS = f"""{WITH_EXTRACTS},
+undeclared AS (SELECT list(DISTINCT column_name) FROM file_columns ANTI JOIN declared USING (column_name)),
+wanted AS (SELECT file_name, line_no, batch_month, unnest((FROM undeclared)) AS column_name FROM records)
+SELECT file_name, line_no, column_name, batch_month, field IS NOT NULL AS in_header, text AS text_value
+FROM wanted LEFT JOIN cells USING (file_name, line_no, batch_month, column_name)"""
+
 INGEST_NEW_MONTHS = f"""{WITH_EXTRACTS}
 SELECT batch_month, is_new, count(*) AS row_count, count(DISTINCT listing_id) AS listing_count,
     sum(close_price) AS price_sum

@@ -1,6 +1,6 @@
 """A stored table that is kept up to date by key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from dwellmark.operators.columns import local_table, union_by_name
 from dwellmark.operators.duplicates import keep_first
 from dwellmark.operators.lookups import join_on_keys
+from dwellmark.sources.files import Folder
 from dwellmark.sources.versions import Versions
 
 SNAPSHOT, CHANGES = "snapshot", "changes"
@@ -32,16 +33,19 @@ class KeyedTable:
         """The current rows."""
         return self._merge(self._layers())
 
-    def upsert(self, rows: DataFrame, number: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, number: int | None = None, also: Callable[[Folder], None] | None = None) -> None:
         """Insert `rows`, replacing any with the same key, as version `number` or else the next one.
 
-        `rows` are computed exactly once, as a batch of a stateful stream must be.
+        `rows` are computed exactly once, as a batch of a stateful stream must be. Whatever `also` writes into the
+        version is committed with them.
         """
         layers = self._layers()
         with self.versions.new(number) as version:
             written = version.write_table(CHANGES if layers else SNAPSHOT, rows.select(self.schema.names))
             if len(layers) > self.max_changes:
                 version.write_table(SNAPSHOT, self._merge([written, *layers]))
+            if also:
+                also(version)
 
     def _layers(self) -> list[DataFrame]:
         """The changes since the last snapshot, newest first, and then that snapshot."""

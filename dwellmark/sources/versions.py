@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dwellmark.errors import MissingOutputError
-from dwellmark.operators.columns import local_table, union_by_name
+from dwellmark.functions.sql_text import quoted
+from dwellmark.operators.columns import local_table
 from dwellmark.sources.files import Folder
 from dwellmark.sources.workspace import output_folder
 
@@ -54,9 +55,13 @@ class Versions:
         version.write_json(COMMIT_MARK, {})
 
     def read_appended(self, name: str, schema: StructType) -> DataFrame:
-        """The rows that all committed versions together hold in their table `name`."""
-        parts = [version.read_table(name, schema) for _, version in self.newest_first()]
-        return union_by_name([local_table(self.folder.spark, [], schema), *parts])
+        """The rows that all committed versions together hold in their table `name`, in one scan."""
+        spark, paths = self.folder.spark, [version.require(name).path for _, version in self.newest_first()]
+        if not paths:
+            return local_table(spark, [], schema)
+        # Each version has partition folders of its own, which Spark would otherwise take for a mistake.
+        reader = spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*paths).selectExpr(*map(quoted, schema.names))
 
 
 def publish(spark: SparkSession, output_dir: str | None, job: str) -> AbstractContextManager[Folder]:

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dwellmark.operators.lookups import Lookup
 from dwellmark.session import run_together
 from dwellmark.sources.extracts import LINE_KEY, Extracts
 from dwellmark.sources.landing import Landing, landing_at
 from dwellmark.sources.schemas import EXTRACT_RECORD
 from dwellmark.sources.versions import Versions
-from dwellmark.sources.workspace import output_folder
+from dwellmark.sources.workspace import Scratch, output_folder
 from dwellmark.streaming.running import run_stream
 
 __all__ = ["stream_new_extracts"]
@@ -37,7 +38,8 @@ def stream_new_extracts(
     """Load every validly named extract exactly once, and return the main columns of all records so far.
 
     Unlike `ingest_new_months`, this also takes late files and old months. Each batch adds a version to `table`, with
-    its `records` by batch month and its `malformed_lines`. Extracts must arrive whole.
+    its `records` by batch month and its `malformed_lines`. Where an extract can be cut across batches, the version also
+    carries forward the headers seen so far and the lines that still wait for theirs.
     """
     landing = landing_at(spark, data_dir, landing)
     folder = output_folder(spark, output_dir, "streamed_extracts")
@@ -47,14 +49,24 @@ def stream_new_extracts(
         number = batch_id + 1
         if number <= table.latest_number():
             return
-        extracts = Extracts(landing.lines_of(arrived))
-        records, malformed = extracts.records(), extracts.malformed_lines()
-        with table.new(number) as version:
-            writes = [
-                lambda: version.write_table("records", records, partition_by=["batch_month"]),
-                lambda: version.write_table("malformed_lines", malformed),
-            ]
+        with Scratch(spark) as scratch, table.new(number) as version:
+            lines, writes = landing.lines_of(arrived, scratch.table), []
+            if not landing.arrive_whole:
+                if table.latest_number():
+                    lines = lines.unionByName(table.latest().read_table("carried", lines.schema))
+                writes.append(lambda: version.write_table("carried", _still_needed(lines)))
+            extracts = Extracts(lines)
+            records, malformed = extracts.records(), extracts.malformed_lines()
+            writes.append(lambda: version.write_table("records", records, partition_by=["batch_month"]))
+            writes.append(lambda: version.write_table("malformed_lines", malformed))
             run_together(arrived.sparkSession, writes)
 
     run_stream(landing.arrivals(files_per_batch).writeStream.foreachBatch(append), folder, poll_every)
     return table.read_appended("records", EXTRACT_RECORD).select(*LINE_KEY, *MAIN_COLUMNS)
+
+
+def _still_needed(lines: DataFrame) -> DataFrame:
+    """The headers of validly named files, and their lines that have no header yet."""
+    counted = lines.where("batch_month IS NOT NULL")
+    headers = counted.where("line_no = 1")
+    return headers.unionByName(Lookup.of(headers.select("file_name")).attach(counted, ["file_name"], "left_anti"))

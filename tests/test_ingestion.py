@@ -28,6 +28,11 @@ def landed(spark, folder, files) -> LandingTable:
     return LandingTable(spark, add_files(folder, extract_lines=extract_lines(files)))
 
 
+def new_only_if(sql: str, condition: str) -> str:
+    """The SQL for a later run, in which an ingest counts only the months that it adds itself as new."""
+    return f"SELECT * REPLACE ({condition} AS is_new) FROM ({sql})" if sql == ingestion_sql.INGEST_NEW_MONTHS else sql
+
+
 def test_columns_are_matched_by_each_files_own_header(spark, tmp_path):
     files = {"HomesSold202601.csv": ["city,flooring", "a,b"], "HomesSold202602.csv": ["flooring,city,levels", "b,a,c"]}
     records = Extracts(landed(spark, tmp_path, files).lines()).records()
@@ -63,6 +68,35 @@ def test_files_read_in_many_blocks_give_the_same_lines_as_the_table(spark, tmp_p
         assert rows_of(on_disk.lines(202505), *columns) == rows_of(in_table.lines().where("batch_month > 202505"))
 
 
+def test_line_numbers_survive_a_change_in_the_number_of_executors(spark, tmp_path):
+    expected = Extracts(landed(spark, tmp_path, odd_extracts()).lines()).records()
+    on_disk = LandingFolder(spark, write_extracts(tmp_path / "landing", odd_extracts()))
+
+    def parallelism(tasks: int):
+        return settings(spark, {"spark.sql.leafNodeDefaultParallelism": tasks, "spark.sql.files.openCostInBytes": 100})
+
+    with parallelism(1):
+        lines = on_disk.lines()
+    with parallelism(3):
+        records = Extracts(lines).records()
+    with parallelism(16):
+        assert rows_of(records) == rows_of(expected)
+
+
+def test_undeclared_columns_keep_their_exact_names_and_text(spark, tmp_path):
+    files = {
+        "HomesSold202601.csv": ["batch_month,city,Code,code", '7,Elm," 08",N/A'],
+        "HomesSold202602.csv": ["city, code"],
+    }
+    stored = ingestion.load_undeclared_columns(spark, add_files(tmp_path, extract_lines=extract_lines(files)))
+    assert rows_of(stored, "column_name", "batch_month", "in_header", "text_value") == [
+        (" code", 202601, False, None),
+        ("Code", 202601, True, " 08"),
+        ("batch_month", 202601, True, "7"),
+        ("code", 202601, True, None),
+    ]
+
+
 def test_a_feed_with_its_own_file_names_and_header_style(spark, tmp_path):
     header = "\N{BYTE ORDER MARK}ListingId,MLSAreaMajor,BuyerAgentMlsId,ViewYN,ListAgentAOR"
     folder = write_extracts(tmp_path, {"County.Sold202601.csv": [header, "L1,NorthEast,A7,True,West"]})
@@ -98,21 +132,30 @@ def test_an_empty_table_takes_the_months_after_2025(spark, tmp_path):
     assert rows_of(summary) == [(202601, True, 1, 0, 5)]
 
 
-@pytest.mark.parametrize("name, last_commit", list(zip(STORING_JOBS, (1, 2, 2))))
+@pytest.mark.parametrize("name, last_commit", list(zip(STORING_JOBS, (1, 4, 4))))
 def test_a_stop_and_reruns_end_with_the_same_table(spark, odd_tables, tmp_path, monkeypatch, name, last_commit):
     job, sql = getattr(ingestion, name), getattr(ingestion_sql, name.upper())
     monkeypatch.setattr(Folder, "write_json", failing_on({last_commit}, Folder.write_json))
     with pytest.raises(OSError, match="staged"):
         job(spark, odd_tables, str(tmp_path))
-    for _ in range(2):
-        assert_matches_sql(job(spark, odd_tables, str(tmp_path)), odd_tables, sql)
+    assert_matches_sql(job(spark, odd_tables, str(tmp_path)), odd_tables, sql)
+    assert_matches_sql(job(spark, odd_tables, str(tmp_path)), odd_tables, new_only_if(sql, "false"))
 
 
 @pytest.mark.parametrize("name", STORING_JOBS)
-def test_month_by_month_equals_all_at_once(spark, tmp_path, name):
+def test_month_by_month_equals_all_at_once_and_reads_each_extract_once(spark, tmp_path, monkeypatch, name):
+    marks, read_lines = [], LandingTable.lines
+
+    def recorded(landing: LandingTable, newer_than: int):
+        marks.append(newer_than)
+        return read_lines(landing, newer_than)
+
+    monkeypatch.setattr(LandingTable, "lines", recorded)
     job, sql = getattr(ingestion, name), getattr(ingestion_sql, name.upper())
     data_dir = add_files(tmp_path, sold_listings=odd_market(200))
     for month in (202504, 202505):
         late_sales = [sale(no, close_price=float(month + no)) for no in range(month - 202400, 300)]
         add_files(tmp_path, extract_lines=extract_lines({f"HomesSold{month}.csv": extract(late_sales)}))
-        assert_matches_sql(job(spark, data_dir, str(tmp_path / "out")), data_dir, sql)
+        result = job(spark, data_dir, str(tmp_path / "out"))
+        assert_matches_sql(result, data_dir, new_only_if(sql, f"batch_month = {month}"))
+    assert marks == [202503, 202504]

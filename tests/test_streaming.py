@@ -92,10 +92,21 @@ def test_extracts_are_loaded_once_across_failures(spark, odd_tables, tmp_path, m
     assert_matches_sql(run(), odd_tables, STREAM_NEW_EXTRACTS)
 
 
-def test_lines_without_their_header_stop_the_stream(spark, tmp_path):
-    lines = builders.extract_lines({"HomesSold202601.csv": ["city", "Elm"]})
-    with pytest.raises(StreamingQueryException, match="header"):
-        stream_new_extracts(spark, add_files(tmp_path, extract_lines=lines[1:]))
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)], ids=["headers first", "headers last"])
+def test_extracts_that_are_cut_across_batches_lose_nothing(spark, tmp_path, order):
+    def run():
+        return stream_new_extracts(spark, str(tmp_path), str(tmp_path / "out"), files_per_batch=1)
+
+    add_files(tmp_path, sold_listings=[])
+    lines = builders.extract_lines(builders.odd_extracts())
+    for part in order:
+        add_files(tmp_path, extract_lines=[line for line in lines if (line["line_no"] - 1) % 3 == part])
+        if part == 1:
+            run()
+            forget_last_batch(tmp_path / "out")
+    result = run()
+    assert result._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    assert_matches_sql(result, str(tmp_path), STREAM_NEW_EXTRACTS)
 
 
 def test_a_polling_stream_takes_later_arrivals_until_it_is_stopped(spark, tmp_path):
