@@ -1,58 +1,79 @@
 """Pearson correlations in which each pair of columns uses every row where both are present."""
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import product
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellmark.functions.conditions import has_number
-from dwellmark.functions.statistics import pearson
+from dwellmark.functions.sql_text import quoted
 from dwellmark.operators.columns import local_table
 
-Pair = tuple[str, str]
+# Per ordered pair of columns: the number of complete rows, and the coefficient unless a side is constant in them.
+Correlations = Mapping[tuple[str, str], tuple[int, float | None]]
 
 
-def correlate(rows: DataFrame, pairs: Sequence[Pair]) -> dict[Pair, tuple[int, float | None]]:
-    """The number of complete rows and the coefficient of each pair of columns, from one aggregation.
+def correlate(rows: DataFrame, columns: Sequence[str]) -> Correlations:
+    """All pairs of the columns, from one pass.
 
-    The pair is a grouping key. A separate set of aggregates per pair would be too wide for code generation.
+    Products with the matrix that marks the values present give every pair's centred sums within a batch of rows. Only
+    those sums are shuffled, and pooled with the spread between the batches' means.
     """
-    columns = sorted({name for pair in pairs for name in pair})
-    width = len(columns)
-    codes = {columns.index(a) * width + columns.index(b): (a, b) for a, b in pairs}
-    code = F.col("code")
-    measured = (
-        rows.select(F.array(*(F.col(name).cast("double") for name in columns)).alias("values"))
-        .select("values", F.explode(F.expr(f"array({', '.join(map(str, codes))})")).alias("code"))
-        .withColumns({"x": F.get("values", (code / width).cast("int")), "y": F.get("values", code % width)})
-        .where(has_number("x") & has_number("y"))
-        .groupBy("code")
-        .agg(F.count("*"), pearson(F.col("x"), F.col("y")))
-        .collect()
-    )
+    names = ["pair", "n", "mean_x", "mean_y", "squares", "products", "least", "greatest"]
+
+    def batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            present = ~np.isnan(values)
+            # Sums are taken relative to one of a column's values, so that a large mean costs no precision.
+            origins = np.nan_to_num(values[np.arange(len(values)), present.argmax(axis=1)])[:, None]
+            shifted, marks = np.where(present, values - origins, 0), present.astype(float)
+            counts, sums = marks @ marks.T, shifted @ marks.T
+            means = sums / np.maximum(counts, 1)
+            squares, products = shifted**2 @ marks.T - sums * means, shifted @ shifted.T - sums * means.T
+            least, greatest = (
+                np.column_stack([fold.reduce(values, axis=1, where=others, initial=np.nan) for others in present])
+                for fold in (np.fmin, np.fmax)
+            )
+            pairs = np.flatnonzero(counts)
+            cells = counts, origins + means, (origins + means).T, squares, products, least, greatest
+            yield pa.record_batch([pairs, *(matrix.flat[pairs] for matrix in cells)], names=names)
+
+    numbers = rows.selectExpr(*(f"double({quoted(name)}) AS value_{number}" for number, name in enumerate(columns)))
+    moments = numbers.mapInArrow(batch_moments, ", ".join(["pair long", *(f"{name} double" for name in names[1:])]))
+    gap = "mean_{0} - sum(n * mean_{0}) OVER (PARTITION BY pair) / sum(n) OVER (PARTITION BY pair) AS gap_{0}"
+    totals = ("bigint(sum(n))", "sum(squares + n * gap_x * gap_x)", "sum(products + n * gap_x * gap_y)")
+    by_pair = moments.selectExpr("*", gap.format("x"), gap.format("y")).groupBy("pair")
+    pooled = by_pair.agg(*map(F.expr, totals), F.min("least") < F.max("greatest"))
+    pairs = list(product(columns, repeat=2))
+    found = {pairs[row[0]]: row[1:] for row in pooled.collect()}
+
     results = dict.fromkeys(pairs, (0, None))
-    for pair_code, count, coefficient in measured:
-        a, b = codes[pair_code]
-        results[a, b] = (count, 1.0 if a == b and coefficient is not None else coefficient)
+    for (a, b), (count, squares_a, _, a_varies) in found.items():
+        _, squares_b, _, b_varies = found[b, a]
+        coefficient = None
+        if a_varies and b_varies and min(squares_a, squares_b) > 0:
+            ratio = found[min(a, b), max(a, b)][2] / (math.sqrt(squares_a) * math.sqrt(squares_b))
+            coefficient = 1.0 if a == b else max(-1.0, min(1.0, ratio))
+        results[a, b] = count, coefficient
     return results
 
 
-def all_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def all_correlations(spark: SparkSession, measured: Correlations) -> DataFrame:
     """The full matrix, one row per ordered pair of columns."""
-    half = correlate(rows, list(combinations_with_replacement(columns, 2)))
-    matrix = [(a, b, *(half.get((a, b)) or half[b, a])) for a in columns for b in columns]
     schema = "column_a string, column_b string, pair_count long, correlation double"
-    return local_table(rows.sparkSession, matrix, schema)
+    return local_table(spark, [(*pair, *result) for pair, result in measured.items()], schema)
 
 
-def target_correlations(rows: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
+def target_correlations(spark: SparkSession, measured: Correlations, target: str) -> DataFrame:
     """Each other column's correlation with `target`, ranked from the most positive; undefined ones come last."""
-    measured = correlate(rows, [(name, target) for name in columns if name != target])
-    coefficients = {name: coefficient for (name, _), (_, coefficient) in measured.items()}
+    coefficients = {name: result[1] for (name, other), result in measured.items() if other == target != name}
     ranked = sorted(coefficients, key=lambda name: (coefficients[name] is None, -(coefficients[name] or 0), name))
     return local_table(
-        rows.sparkSession,
+        spark,
         [(name, coefficients[name], rank) for rank, name in enumerate(ranked, start=1)],
         "column_name string, correlation double, correlation_rank int",
     )

@@ -3,8 +3,10 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 
+from dwellmark import presets
 from dwellmark.catalog import jobs
 from dwellmark.operators.accuracy import accuracy_by, judged
 from dwellmark.operators.columns import local_table
@@ -12,9 +14,12 @@ from dwellmark.operators.correlation import correlate
 from dwellmark.operators.distributions import density_curves, histograms
 from dwellmark.operators.rank_tests import chi_square_tail, kruskal_wallis
 from dwellmark.operators.trends import growth_rates
+from dwellmark.plans.exploration_sql import CATEGORY_PRICE_TESTS
+from dwellmark.plans.inputs import train_cleaning
 from dwellmark.sources.schemas import TABLES
+from dwellmark.sources.versions import published
 from tests.builders import NAN, add_files
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 
 def test_kruskal_wallis_with_and_without_ties(spark):
@@ -44,8 +49,33 @@ def test_chi_square_tail_matches_printed_tables(statistic, freedom, tail):
 def test_each_pair_uses_its_own_complete_rows(spark):
     values = [(1, 2, 7), (2, 4, 7), (3, 6, None), (None, 1, 8), (50, NAN, None)]
     rows = local_table(spark, values, "a double, b double, c double")
-    result = correlate(rows, [("a", "b"), ("a", "c"), ("c", "c")])
-    assert result == {("a", "b"): (3, pytest.approx(1)), ("a", "c"): (2, None), ("c", "c"): (3, 1)}
+    result = correlate(rows, ["a", "b", "c"])
+    assert [result["a", "b"], result["a", "c"], result["c", "c"]] == [(3, pytest.approx(1)), (2, None), (3, 1)]
+
+
+def test_the_written_exploration_matches_pandas_and_numpy(spark, sample_tables, tmp_path):
+    jobs()["explore_training_set"](spark, sample_tables, str(tmp_path))
+    written = published(spark, str(tmp_path))
+    train = train_cleaning(spark, sample_tables).deduplicated().toPandas()
+    prices, matrix = train.close_price.to_numpy(), train[list(presets.NUMERIC_COLUMNS)].corr()
+
+    found = written.read_table("correlation_matrix").toPandas().pivot(index="column_a", columns="column_b").correlation
+    assert found.loc[matrix.index, matrix.columns].to_numpy() == pytest.approx(matrix.to_numpy())
+    ranked = dict(rows_of(written.read_table("price_correlations"), "column_name", "correlation"))
+    assert ranked == pytest.approx(matrix.close_price.drop("close_price").to_dict(), abs=5e-4)
+    counts = [count for _, count in rows_of(written.read_table("price_histogram"), "bin_no", "row_count")]
+    assert counts == np.histogram(prices, 60)[0].tolist()
+
+    bandwidth = prices.std(ddof=1) * len(prices) ** -0.2
+    distances = (np.linspace(prices.min(), prices.max(), 200)[:, None] - prices) / bandwidth
+    expected = np.exp(-(distances**2) / 2).mean(axis=1) / (bandwidth * math.sqrt(2 * math.pi))
+    densities = [density for _, density in rows_of(written.read_table("price_density"), "point_no", "density")]
+    assert densities == pytest.approx(expected.tolist(), rel=1e-6, abs=1e-20)
+
+    assert rows_of(written.read_table("price_summary"), "value_count", "p50") == [(len(prices), np.median(prices))]
+    gaps = dict(rows_of(written.read_table("sparse_columns"), "column_name", "missing_pct"))
+    assert gaps == pytest.approx((100 * train[list(gaps)].isna().mean()).to_dict(), abs=5e-3)
+    assert_matches_sql(written.read_table("category_tests"), sample_tables, CATEGORY_PRICE_TESTS)
 
 
 def test_histogram_edges_go_to_the_upper_bin(spark):
@@ -92,6 +122,7 @@ def empty_tables(tmp_path_factory) -> str:
         "imputation_fallback_audit": 5,
         "impute_categories_by_prefix": 0,
         "ingest_new_months": 0,
+        "load_undeclared_columns": 0,
         "missing_value_profile": 62,
         "model_leaderboard": 7,
         "nearest_shore_point": 0,
