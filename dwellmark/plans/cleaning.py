@@ -11,13 +11,13 @@ from dwellmark.operators.cleaning import LISTING_IN_SPLIT, Cleaning
 from dwellmark.operators.columns import nan_to_null
 from dwellmark.operators.duplicates import Repeats, keep_first
 from dwellmark.operators.outliers import QuantileBounds
-from dwellmark.operators.splits import is_train, split_for_training
+from dwellmark.operators.splits import HOLDOUT, TRAIN, is_train, split_for_training
 from dwellmark.plans.inputs import split_sales
 from dwellmark.session import run_together
-from dwellmark.sources.csv_files import read_csv, write_csv
+from dwellmark.sources.csv_files import export_csv, read_csv
 from dwellmark.sources.tables import read_sales
 from dwellmark.sources.versions import publish
-from dwellmark.sources.workspace import materialize
+from dwellmark.sources.workspace import materialize, output_folder
 
 __all__ = [
     "approx_price_trim",
@@ -88,12 +88,11 @@ def clean_listings(
 def export_clean_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hand the cleaned sales over as CSV, a folder per split, and return the main columns as read back.
 
-    Leakage and identity columns are left out. A rerun publishes a version that replaces the earlier files.
+    Leakage and identity columns are left out. The latest run's files are always those in `<output_dir>/current`.
     """
     cleaned = Cleaning(split_for_training(read_sales(spark, data_dir))).cleaned().drop(*presets.IDENTITY_COLUMNS)
-    with publish(spark, output_dir, "cleaned_csv") as folder:
-        write_csv(cleaned, (folder / "sales").path, partition_by=["split"])
-    return read_csv(spark, (folder / "sales").path, cleaned.schema).select(
+    exported = export_csv(cleaned, output_folder(spark, output_dir, "cleaned_csv"), "split", (TRAIN, HOLDOUT))
+    return read_csv(spark, exported.path, cleaned.schema).select(
         "row_id",
         "split",
         "listing_id",

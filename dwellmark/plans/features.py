@@ -7,30 +7,35 @@ learnt from the training months and applied to both splits.
 from pyspark.ml import Estimator, Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dwellmark import presets
 from dwellmark.features.encoders import IndicatorEncoder, TargetMeanEncoder
-from dwellmark.features.home_features import HomeFeaturesModel, levels_final, stories_label
+from dwellmark.features.home_features import MODELLED_CATEGORIES, HomeFeaturesModel, levels_final, stories_label
 from dwellmark.features.imputers import GroupMedianImputer, GroupModeImputer
 from dwellmark.features.preparation import Preparation
 from dwellmark.features.scaler import Standardizer
 from dwellmark.functions.geo import nearest_anchor
+from dwellmark.functions.sql_text import quoted, text_array
 from dwellmark.functions.text import prefix_between, zip_prefix
 from dwellmark.operators import profiling
 from dwellmark.operators.cleaning import CleaningRules
 from dwellmark.operators.columns import nan_to_null, stack
 from dwellmark.operators.nearest import with_nearest_point
-from dwellmark.operators.splits import is_train, split_for_training
+from dwellmark.operators.splits import HOLDOUT, TRAIN, is_train, split_for_training
 from dwellmark.plans.inputs import prepare, split_sales
 from dwellmark.session import run_together
+from dwellmark.sources.csv_files import csv_columns, export_csv, read_csv
 from dwellmark.sources.files import Folder
 from dwellmark.sources.held_sales import HeldSales
 from dwellmark.sources.tables import read_sales, read_table
 from dwellmark.sources.versions import publish
+from dwellmark.sources.workspace import output_folder
 
 __all__ = [
     "approx_prefix_fill_values",
     "coast_distance",
+    "export_prepared_csv",
     "feature_health_check",
     "imputation_fallback_audit",
     "impute_categories_by_prefix",
@@ -46,6 +51,7 @@ __all__ = [
 
 ROW_KEY = ("row_id", "split")
 PREPARED_NUMBERS = ("close_price", presets.LABEL, *presets.NAMED_FEATURES)
+PREFIX_INDICATOR = "zip_prefix_"
 
 # A mean smaller than this is floating-point noise on a column that was centred.
 ZERO_MEAN = 1e-9
@@ -91,6 +97,45 @@ def prepare_features(
     return features.select(*ROW_KEY, *PREPARED_NUMBERS, "zip_feature", "zip_growth_rate")
 
 
+def export_prepared_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Hand the model tables over as CSV, a folder per split and a column per prefix, and return them as read back.
+
+    The latest run's files are always those in `<output_dir>/current`. Beside them, `_sizes.json` gives each split's
+    rows, columns and null cells as read back.
+    """
+    preparation = prepare(spark, data_dir)
+    indicators = preparation.state.indicators.names("zip_prefix")
+    prepared = preparation.features().select(*ROW_KEY, *PREPARED_NUMBERS, *indicators, "zip_growth_rate")
+    exported = export_csv(prepared, output_folder(spark, output_dir, "prepared_csv"), "split", (TRAIN, HOLDOUT))
+
+    rows = read_prepared_csv(spark, exported.path)
+    cells = [name for name in rows.columns if name != "split"]
+    nulls = F.expr(f"sum({len(cells)} - size(array_compact(array({', '.join(map(quoted, cells))}))))")
+    sizes = rows.groupBy("split").agg(F.count("*").alias("rows"), nulls.alias("null_cells"))
+    exported.write_json("_sizes.json", [row.asDict() | {"columns": len(cells)} for row in sorted(sizes.collect())])
+
+    named = [name for name in cells if name.startswith(PREFIX_INDICATOR)]
+    position = F.expr(f"int(array_position(array({', '.join([*map(quoted, named), '1'])}), 1))")
+    return rows.select(
+        *ROW_KEY,
+        *PREPARED_NUMBERS,
+        F.try_element_at(text_array(named), position).alias("zip_feature"),
+        "zip_growth_rate",
+        F.lit(len(named)).alias("zip_column_count"),
+    )
+
+
+def read_prepared_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read what `export_prepared_csv` wrote as typed model input. The header says which prefix indicators there are."""
+
+    def data_type(name: str) -> str:
+        is_indicator = name in presets.FLAG_COLUMNS or name.startswith((PREFIX_INDICATOR, *MODELLED_CATEGORIES))
+        return {"row_id": "long", "split": "string"}.get(name, "int" if is_indicator else "double")
+
+    columns = ", ".join(f"{quoted(name)} {data_type(name)}" for name in csv_columns(spark, path))
+    return read_csv(spark, path, StructType.fromDDL(columns))
+
+
 def store_fitted_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save everything that preprocessing learns, so that pricing needs no sales, and list it as loaded again."""
     state = prepare(spark, data_dir).state

@@ -91,6 +91,9 @@ prepared AS (
 
 PREPARE_FEATURES = f"{WITH_PREPARED} SELECT * FROM prepared"
 
+EXPORT_PREPARED_CSV = f"""{WITH_PREPARED}
+SELECT *, (SELECT count(*)::INT FROM zip_features) AS zip_column_count FROM prepared"""
+
 STORE_FITTED_STATE = f"""{WITH_PREPARED},
 scaled AS {stacked("filled_train", presets.STANDARDIZED, "DOUBLE")}
 SELECT 'median' AS kind, column_name, zip_prefix IS NULL AS is_global, coalesce(zip_prefix, '') AS group_key,

@@ -1,10 +1,13 @@
 """Tables as CSV files, for handing them to other teams and reading such files back."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from dwellmark.sources.files import Folder
+
 # RFC 4180 quoting, with text kept exactly as it is. Empty text and null are both written as nothing.
 CSV_DIALECT = {
     "header": True,
@@ -16,12 +19,41 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The note by which an export is known as one of ours. CSV readers pass over names that begin with an underscore.
+EXPORT_MARK = "_EXPORTED"
+
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a table as headed CSV files in a new folder."""
     rows.write.options(**CSV_DIALECT).partitionBy(*partition_by).csv(path)
 
 
+def export_csv(rows: DataFrame, folder: Folder, by: str, values: Sequence[str]) -> Folder:
+    """Put a table at the lasting path `<folder>/current`, with a CSV folder for each of the `values` of column `by`.
+
+    The files are written elsewhere and moved into place when they are complete. An earlier export is not deleted: it
+    stays whole under a name that begins with `superseded`. A `current` that is not an export is refused.
+    """
+    run, current = uuid.uuid4().hex[:8], folder / "current"
+    if current.exists() and not (current / EXPORT_MARK).exists():
+        raise FileExistsError(f"{current.path} is not an earlier export, so it is left as it is")
+    staged = folder / f"unfinished-{run}"
+    write_csv(rows, staged.path, partition_by=[by])
+    for value in values:
+        if not (part := staged / f"{by}={value}").exists():
+            write_csv(rows.drop(by).limit(0), part.path)
+    staged.write_json(EXPORT_MARK, rows.schema.jsonValue())
+    if current.exists():
+        current.move_to(folder / f"superseded-by-{run}")
+    staged.move_to(current)
+    return current
+
+
+def csv_columns(spark: SparkSession, path: str) -> list[str]:
+    """The names in the header of CSV files of one layout, followed by those of their partition folders."""
+    return spark.read.options(**CSV_DIALECT).csv(path).columns
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read headed CSV files of one layout. A header that contradicts `schema` is an error; without one, infer types."""
     reader = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")

@@ -51,6 +51,12 @@ class Folder:
             raise MissingOutputError(f"'{name}' is missing from {self.path}")
         return self / name
 
+    def move_to(self, target: Folder) -> None:
+        """Give the folder a new path, at which nothing may lie yet."""
+        file_system, path = self.locate()
+        if target.exists() or not file_system.rename(path, target.locate()[1]):
+            raise OSError(f"{self.path} could not be moved to {target.path}")
+
     def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as read back, which cuts its lineage."""
         path = (self / name).path

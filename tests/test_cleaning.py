@@ -1,5 +1,6 @@
 """Splitting and cleaning, and the tables that their jobs write."""
 
+import pandas as pd
 import pytest
 
 from dwellmark import presets
@@ -8,10 +9,10 @@ from dwellmark.functions.conditions import Range
 from dwellmark.operators.cleaning import Cleaning, CleaningRules
 from dwellmark.operators.splits import with_split
 from dwellmark.plans import cleaning as jobs
-from dwellmark.plans.features import prepare_features
+from dwellmark.plans.features import export_prepared_csv, prepare_features
 from dwellmark.sources.csv_files import read_csv
 from dwellmark.sources.versions import published
-from tests.builders import AWKWARD_TEXT, NAN, add_files, sale, table
+from tests.builders import AWKWARD_TEXT, NAN, add_files, market, sale, table
 from tests.support import rows_of
 
 NEWEST = sale(100, batch_month=202503)
@@ -99,7 +100,28 @@ def test_csv_export_keeps_any_text_and_a_rerun_replaces_it(spark, tmp_path):
     for _ in range(2):
         exported = jobs.export_clean_csv(spark, data_dir, str(tmp_path / "out")).where("split = 'train'")
         assert rows_of(exported, "row_id", "city") == [(no, text or None) for no, text in enumerate(texts)]
-    inferred = read_csv(spark, (published(spark, str(tmp_path / "out")) / "sales").path)
+    inferred = read_csv(spark, str(tmp_path / "out" / "current"))
     assert inferred.count() == len(texts) + 1
     assert {("close_price", "double"), ("view_yn", "boolean")} <= set(inferred.dtypes)
     assert not set(inferred.columns) & {*presets.LEAKAGE_COLUMNS, *presets.IDENTITY_COLUMNS}
+
+
+@pytest.mark.parametrize("job", [jobs.export_clean_csv, export_prepared_csv])
+def test_a_plain_reader_finds_only_the_latest_export_at_the_same_paths(spark, tmp_path, job):
+    def exported_ids(export: str) -> list[int]:
+        files = tmp_path.glob(f"out/{export}/split=*/*.csv")
+        return sorted(row_id for file in files for row_id in pd.read_csv(file).row_id)
+
+    runs = []
+    for count in (200, 90):
+        result = job(spark, add_files(tmp_path / str(count), sold_listings=market(count)), str(tmp_path / "out"))
+        runs.append(sorted(row.row_id for row in result.collect()))
+        assert exported_ids("current") == runs[-1] != []
+    assert exported_ids("superseded*") == runs[0] != runs[1]
+
+
+def test_an_export_leaves_a_folder_alone_that_it_did_not_make(spark, small_tables, tmp_path):
+    (tmp_path / "current").mkdir()
+    with pytest.raises(FileExistsError):
+        jobs.export_clean_csv(spark, small_tables, str(tmp_path))
+    assert [entry.name for entry in tmp_path.iterdir()] == ["current"]
