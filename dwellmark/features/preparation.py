@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -52,15 +53,16 @@ class Preparation:
         rules: CleaningRules | None = None,
         accuracy: int | None = None,
         keep_other_columns: bool = False,
+        store: Callable[[DataFrame], DataFrame] = materialize,
     ) -> Preparation:
         """Clean sales that have a `split` and fit the features on train. Fails if a model input is too sparse.
 
-        The deduplicated rows are written once to the shared folder, and every statistic then scans only its columns.
+        The deduplicated rows are written once by `store`, and every statistic then scans only its columns.
         Medians are exact unless an `accuracy` is given.
         """
         cleaning = Cleaning(sales, rules)
         rows = cleaning.deduplicated().drop(*presets.IDENTITY_COLUMNS)
-        rows = materialize(rows if keep_other_columns else rows.select(*FITTED_COLUMNS))
+        rows = store(rows if keep_other_columns else rows.select(*FITTED_COLUMNS))
         cleaned = cleaning.finish(rows)
         state, sparse = run_together(
             sales.sparkSession,

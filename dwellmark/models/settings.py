@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, field, fields
 from typing import Any, ClassVar, Self
 
 from pyspark.ml import Estimator
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
     DecisionTreeRegressor,
-    GBTRegressionModel,
-    GBTRegressor,
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
@@ -23,8 +21,8 @@ from dwellmark.errors import UnsupportedSettingError
 # MLlib grows no tree deeper than this, which therefore stands for an unlimited depth.
 DEEPEST_TREE = 30
 
-# The most split points that are tried per feature.
-SPLIT_BINS = 32
+# The default for `split_bins`, the most ranges that a feature is cut into when splits are sought.
+SPLIT_BINS = 128
 
 # The values that searches draw from. Each kind of model adds its own in `search_space`.
 TREE_COUNTS = (100, 200, 300, 400, 500, 600, 800, 1000)
@@ -53,13 +51,14 @@ class Settings(ABC):
 
     max_depth: int | None
     min_leaf_rows: int
+    split_bins: int
 
     @classmethod
     def of(cls, given: Self | Mapping[str, Any] | None) -> Self:
         """Settings from saved or typed-in values; those left out take their defaults."""
         if isinstance(given, cls):
             return given
-        unknown = sorted(set(given or {}) - {field.name for field in fields(cls)})
+        unknown = sorted(set(given or {}) - {setting.name for setting in fields(cls)})
         _require(not unknown, f"The model '{cls.name}' has no setting {', '.join(unknown)}")
         return cls(**(given or {}))
 
@@ -67,16 +66,13 @@ class Settings(ABC):
         if self.max_depth is not None:
             _require(1 <= self.max_depth <= DEEPEST_TREE, f"max_depth must be from 1 to {DEEPEST_TREE}")
         _require(self.min_leaf_rows >= 1, "min_leaf_rows must be at least 1")
-
-    @abstractmethod
-    def estimator(self, train_rows: int) -> Estimator:
-        """The MLlib estimator for a training set of this size."""
+        _require(self.split_bins >= 2, "split_bins must be at least 2")
 
     def _tree_parameters(self, max_depth: int) -> dict[str, Any]:
         return {
             "maxDepth": max_depth,
             "minInstancesPerNode": self.min_leaf_rows,
-            "maxBins": SPLIT_BINS,
+            "maxBins": self.split_bins,
             "seed": presets.SEED,
         }
 
@@ -90,8 +86,9 @@ class TreeSettings(Settings):
 
     max_depth: int | None = 10
     min_leaf_rows: int = 10
+    split_bins: int = field(default=SPLIT_BINS, kw_only=True)
 
-    def estimator(self, train_rows: int) -> Estimator:
+    def estimator(self) -> Estimator:
         return DecisionTreeRegressor(**self._tree_parameters(self.max_depth or DEEPEST_TREE))
 
 
@@ -119,6 +116,7 @@ class ForestSettings(Settings):
     min_leaf_rows: int = 5
     split_features: str = "0.5"
     bootstrap: bool = True
+    split_bins: int = field(default=SPLIT_BINS, kw_only=True)
 
     def __post_init__(self) -> None:
         super().__post_init__()
@@ -131,7 +129,7 @@ class ForestSettings(Settings):
         is_share = text.count(".") == 1 and text.replace(".", "").isdigit() and 0 < float(text) <= 1
         _require(text in ("sqrt", "log2", "all") or is_share, "split_features must be sqrt, log2, all or a share")
 
-    def estimator(self, train_rows: int) -> Estimator:
+    def estimator(self) -> Estimator:
         return RandomForestRegressor(
             numTrees=self.trees,
             featureSubsetStrategy=str(self.split_features),
@@ -146,18 +144,17 @@ class ForestSettings(Settings):
 class BoostingSettings(Settings, ABC):
     """Gradient boosting on squared error.
 
-    The first tree is fitted to the labels and counts in full; each later one corrects `learning_rate` of what is
-    left. `row_share` is drawn per tree and `feature_share` per split. MLlib has no leaf penalties, so `l1` and `l2`
-    must be absent or 0, and they are not searched.
+    The model starts from the mean label, and every tree corrects `learning_rate` of what is left. `row_share` and
+    `feature_share` are drawn per tree. MLlib's trees have no leaf penalties, so `l1` and `l2` must be absent or 0, and
+    they are not searched.
     """
 
-    fitted_class = GBTRegressionModel
-
     trees: int = 20
     max_depth: int | None = None
     learning_rate: float = 0.3
     row_share: float = 1.0
     feature_share: float = 1.0
+    split_bins: int = field(default=SPLIT_BINS, kw_only=True)
 
     def __post_init__(self) -> None:
         super().__post_init__()
@@ -166,24 +163,22 @@ class BoostingSettings(Settings, ABC):
             _require(0 < getattr(self, share) <= 1, f"{share} must be above 0 and at most 1")
         _require(not (self.l1 or self.l2), "The leaf penalties l1 and l2 are not supported")
 
-    def _booster(self, max_depth: int, min_variance_gain: float = 0.0) -> Estimator:
-        # MLlib fits later trees to twice the residual, so its step is half the rate and its gains are four times ours.
-        return GBTRegressor(
-            maxIter=self.trees,
-            stepSize=self.learning_rate / 2,
-            minInfoGain=4 * min_variance_gain,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            **self._tree_parameters(max_depth),
-        )
+    @abstractmethod
+    def depth_limit(self) -> int:
+        """The greatest depth of a tree."""
+
+    @abstractmethod
+    def leaf_limit(self) -> int:
+        """The most leaves of a tree."""
+
+    def estimator(self, depth: int) -> Estimator:
+        """The MLlib estimator that grows one round's tree to a depth."""
+        return DecisionTreeRegressor(**self._tree_parameters(depth))
 
 
 @dataclass(frozen=True)
 class DepthBoostingSettings(BoostingSettings):
-    """Boosted trees of limited depth; 6 if none is given.
-
-    `min_gain` is the fall in squared error that a split of all rows must bring. A smaller node owes its share of it.
-    """
+    """Boosted trees of limited depth; 6 if none is given. A split must lower the squared error by over `min_gain`."""
 
     name = "boost_depth"
     search_draws = 30
@@ -198,13 +193,16 @@ class DepthBoostingSettings(BoostingSettings):
         super().__post_init__()
         _require(self.min_gain >= 0, "min_gain must not be negative")
 
-    def estimator(self, train_rows: int) -> Estimator:
-        return self._booster(self.max_depth or 6, self.min_gain / (train_rows * self.row_share))
+    def depth_limit(self) -> int:
+        return self.max_depth or 6
+
+    def leaf_limit(self) -> int:
+        return 2 ** self.depth_limit()
 
 
 @dataclass(frozen=True)
 class LeafBoostingSettings(BoostingSettings):
-    """Boosted trees with at most `max_leaves` leaves: they grow only to the depth at which that is certain."""
+    """Boosted trees that keep their best splits up to `max_leaves` leaves. A `max_depth` of None is unlimited."""
 
     name = "boost_leaves"
     search_draws = 30
@@ -213,8 +211,10 @@ class LeafBoostingSettings(BoostingSettings):
         "max_leaves": (10, 20, 31, 40, 50, 60, 70, 80, 90, 100),
         "min_leaf_rows": (10, 20, 30, 40, 50),
     }
+    min_gain = 0.0
 
-    max_leaves: int = 32
+    max_depth: int | None = 6
+    max_leaves: int = 31
     min_leaf_rows: int = 20
     l2: float | None = None
     l1: float | None = None
@@ -223,9 +223,15 @@ class LeafBoostingSettings(BoostingSettings):
         super().__post_init__()
         _require(self.max_leaves >= 2, "max_leaves must be at least 2")
 
-    def estimator(self, train_rows: int) -> Estimator:
-        return self._booster(min(self.max_depth or DEEPEST_TREE, self.max_leaves.bit_length() - 1))
+    def depth_limit(self) -> int:
+        return min(self.max_depth or DEEPEST_TREE, self.max_leaves - 1)
+
+    def leaf_limit(self) -> int:
+        return self.max_leaves
 
 
 TUNED_KINDS = (ForestSettings, DepthBoostingSettings, LeafBoostingSettings)
 KINDS = {kind.name: kind for kind in (TreeSettings, *TUNED_KINDS)}
+
+# Many small steps: the settings of the error curve and of a released model.
+GRADUAL_BOOSTING = LeafBoostingSettings(trees=100, max_leaves=31, learning_rate=0.1)

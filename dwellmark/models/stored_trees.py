@@ -1,4 +1,4 @@
-"""Scoring with a model that is stored as a table of regression trees.
+"""Scoring with a model that is a sum of regression trees, in memory or stored as a table.
 
 A tree is one row. Its arrays `split_feature`, `threshold`, `left_child` and `right_child` have an entry per split,
 and split 0 is the root. A child c >= 0 is split c, and any other is entry -c - 1 of `leaf_value`. A row goes left
@@ -8,12 +8,13 @@ As SQL, even a hundred trees are too large for whole-stage code generation, so t
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark import limits
@@ -22,14 +23,26 @@ from dwellmark.operators.columns import aligned_features
 from dwellmark.sources.workspace import materialize
 
 
+class Tree(NamedTuple):
+    """One tree in the stored form."""
+
+    split_feature: list[str]
+    threshold: list[float]
+    left_child: list[int]
+    right_child: list[int]
+    leaf_value: list[float]
+
+
 @dataclass(frozen=True)
 class StoredTrees:
     """The model in a table of trees."""
 
     table: DataFrame
 
-    def predict(self, rows: DataFrame, name: str, fill: Mapping[str, float] | None = None) -> DataFrame:
-        """Add the estimate as column `name`. A feature that the rows lack takes its value in `fill`, or 0.
+    def predict(
+        self, rows: DataFrame, name: str, fill: Mapping[str, float] | None = None, only: Column | None = None
+    ) -> DataFrame:
+        """Add the estimate as column `name`; see `leaf_sum`.
 
         A model too large to send to the tasks at once is applied in parts, one pass over the rows for each.
         """
@@ -39,33 +52,47 @@ class StoredTrees:
         parts = math.ceil(splits / limits.MODEL_SPLITS.of(rows.sparkSession))
         scored = rows.withColumn(name, F.lit(0.0))
         for part in range(parts):
-            trees = sorted(self.table.where(F.pmod(F.xxhash64("tree_id"), parts) == part).collect())
+            in_part = self.table.where(F.pmod(F.xxhash64("tree_id"), parts) == part)
+            trees = [Tree(*row[1:]) for row in sorted(in_part.select("tree_id", *Tree._fields).collect())]
             if part and not rows.isStreaming:
                 scored = materialize(scored)
             if trees:
-                scored = scored.withColumn(name, F.col(name) + _leaf_sum(rows, trees, fill))
+                scored = scored.withColumn(name, F.col(name) + leaf_sum(rows, trees, fill, only))
         return scored
 
 
-def _splits_bottom_up(tree: Row, features: Sequence[str]) -> list[tuple[int, int, float, int, int]]:
-    """A tree's (split, feature number, threshold, left, right), each after the splits below it."""
-    top_down = [0]
-    for split in top_down:
-        top_down.extend(child for child in (tree.left_child[split], tree.right_child[split]) if child >= 0)
-    return [
-        (at, features.index(tree.split_feature[at]), tree.threshold[at], tree.left_child[at], tree.right_child[at])
-        for at in reversed(top_down)
-    ]
+def leaf_sum(
+    rows: DataFrame, trees: Sequence[Tree], fill: Mapping[str, float] | None = None, only: Column | None = None
+) -> Column:
+    """The sum of the leaves that each row reaches. A feature that the rows lack takes its value in `fill`, or 0.
+
+    Rows that fail the condition `only` are not sent through the trees, and get null.
+    """
+    features = features_of(trees)
+    leaves_reached = leaf_finder(trees)
+
+    @F.arrow_udf("double")
+    def summed(batch: pa.Array) -> pa.Array:
+        wanted, total = batch.is_valid().to_numpy(zero_copy_only=False), np.zeros(len(batch))
+        total[wanted] = sum(leaves_reached(batch.drop_null()))
+        return pa.array(total, mask=~wanted)
 
+    values = aligned_features(rows, features, fill).cast("array<double>")
+    return summed(values if only is None else F.when(only, values))
 
-def _leaf_sum(rows: DataFrame, trees: Sequence[Row], fill: Mapping[str, float] | None) -> Column:
-    features = sorted({feature for tree in trees for feature in tree.split_feature})
+
+def features_of(trees: Sequence[Tree]) -> list[str]:
+    """The features that the trees split on, in the order in which `leaf_finder` takes them."""
+    return sorted({feature for tree in trees for feature in tree.split_feature})
+
+
+def leaf_finder(trees: Sequence[Tree]) -> Callable[[pa.Array], Iterator[np.ndarray]]:
+    """A function for tasks that yields, tree by tree, the leaf value that each of a batch of feature arrays reaches."""
+    features = features_of(trees)
     model = [(_splits_bottom_up(tree, features), np.array(tree.leaf_value)) for tree in trees]
 
-    @F.arrow_udf("double")
-    def leaf_sum(batch: pa.Array) -> pa.Array:
+    def leaves_reached(batch: pa.Array) -> Iterator[np.ndarray]:
         values = batch.flatten().to_numpy().reshape(len(batch), len(features)).T.copy()
-        total = np.zeros(len(batch))
         for splits, leaf_values in model:
             # Every split is settled for the whole batch, in the narrowest integers and without branching.
             leaf_no = np.min_scalar_type(-len(leaf_values)).type
@@ -73,7 +100,17 @@ def _leaf_sum(rows: DataFrame, trees: Sequence[Row], fill: Mapping[str, float] |
             for split, feature, threshold, left, right in splits:
                 if_left, if_right = reached.pop(left), reached.pop(right)
                 reached[split] = if_right + (values[feature] <= threshold).view(np.int8) * (if_left - if_right)
-            total += leaf_values.take(reached[0])
-        return pa.array(total)
+            yield leaf_values.take(reached[0])
 
-    return leaf_sum(aligned_features(rows, features, fill))
+    return leaves_reached
+
+
+def _splits_bottom_up(tree: Tree, features: Sequence[str]) -> list[tuple[int, int, float, int, int]]:
+    """A tree's (split, feature number, threshold, left, right), each after the splits below it."""
+    top_down = [0]
+    for split in top_down:
+        top_down.extend(child for child in (tree.left_child[split], tree.right_child[split]) if child >= 0)
+    return [
+        (at, features.index(tree.split_feature[at]), tree.threshold[at], tree.left_child[at], tree.right_child[at])
+        for at in reversed(top_down)
+    ]

@@ -7,25 +7,28 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
-import numpy as np
 from pyspark.ml import PredictionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark import presets
 from dwellmark.errors import UnusableDataError
 from dwellmark.functions.conditions import has_number
+from dwellmark.functions.sql_text import quoted
 from dwellmark.functions.statistics import r_squared
+from dwellmark.models.boosting import BoostedModel, boost
 from dwellmark.models.folds import fold_number
-from dwellmark.models.settings import KINDS, Settings
+from dwellmark.models.settings import KINDS, BoostingSettings, Settings
 from dwellmark.operators.columns import aligned_features
 from dwellmark.sources.files import Folder
-from dwellmark.sources.workspace import checkpoint
+from dwellmark.sources.workspace import checkpointed
 
-# Every level of every tree is a job over all partitions, so partitions must be worth a task and still fit in memory.
-MIN_PARTITION_ROWS = 10_000
+# Every level of every tree is a job over all partitions. Up to `ENOUGH_PARTITIONS` of them are as small as is worth a
+# task; beyond that they grow, as far as fits in memory.
+MIN_PARTITION_ROWS = 15_000
 MAX_PARTITION_ROWS = 500_000
+ENOUGH_PARTITIONS = 256
 
 
 def _values(rows: DataFrame, features: Sequence[str], fill: Mapping[str, float] | None = None) -> Column:
@@ -33,13 +36,9 @@ def _values(rows: DataFrame, features: Sequence[str], fill: Mapping[str, float]
     return aligned_features(rows, features, fill).cast("array<float>")
 
 
-def _vector(rows: DataFrame, features: Sequence[str], fill: Mapping[str, float] | None = None) -> Column:
-    return array_to_vector(_values(rows, features, fill))
-
-
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted MLlib model with its settings and the names of its features."""
+    """A fitted MLlib tree or forest with its settings and the names of its features."""
 
     settings: Settings
     features: Sequence[str]
@@ -47,73 +46,58 @@ class TreeModel:
 
     def predict(self, rows: DataFrame, name: str, fill: Mapping[str, float] | None = None) -> DataFrame:
         """Add the prediction as column `name`. A feature that the rows lack takes its value in `fill`, or 0."""
-        predicted = self.fitted.transform(rows.withColumn("features", _vector(rows, self.features, fill)))
-        return predicted.withColumnRenamed("prediction", name).drop("features")
-
-    def errors_by_tree_count(self, rows: DataFrame, baseline: float) -> list[float | None]:
-        """A boosted model's mean squared error with its first 0, 1, 2, ... trees; with none it predicts `baseline`."""
-        labelled = rows.where(has_number(presets.LABEL))
-        start = labelled.agg(F.avg(F.pow(F.col(presets.LABEL) - baseline, 2))).first()[0]
-        if start is None:
-            return [None] * (self.fitted.getNumTrees + 1)
-        vectors = labelled.select(_vector(rows, self.features).alias("features"), F.col(presets.LABEL).alias("label"))
-        return [start, *self.fitted.evaluateEachIteration(vectors, "squared")]
-
-    def gain_shares(self, train: DataFrame) -> dict[str, float]:
-        """Each feature's share of the fall in a boosted model's squared error on its training rows."""
-        errors = self.errors_by_tree_count(train, mean_label(train))
-        shares_in_trees = np.array([tree.featureImportances.toArray() for tree in self.fitted.trees])
-        gains = np.maximum(-np.diff(errors), 0) @ shares_in_trees
-        return dict(zip(self.features, (gains / (gains.sum() or 1)).tolist()))
+        vectors = rows.withColumn("features", array_to_vector(_values(rows, self.features, fill)))
+        return self.fitted.transform(vectors).withColumnRenamed("prediction", name).drop("features")
 
     def save(self, folder: Folder) -> None:
         self.fitted.save((folder / "trees").path)
         notes = {"kind": self.settings.name, "settings": asdict(self.settings), "features": list(self.features)}
         folder.write_json("model.json", notes)
 
-    @classmethod
-    def load(cls, folder: Folder) -> TreeModel:
-        notes = folder.read_json("model.json")
-        kind = KINDS[notes["kind"]]
-        return cls(kind.of(notes["settings"]), notes["features"], kind.fitted_class.load(folder.require("trees").path))
 
-
-def mean_label(rows: DataFrame) -> float:
-    """The best prediction that uses no feature."""
-    return rows.agg(F.avg(presets.LABEL)).first()[0]
+def load_model(folder: Folder) -> TreeModel | BoostedModel:
+    """Load a saved model of any kind."""
+    notes = folder.read_json("model.json")
+    kind = KINDS[notes["kind"]]
+    if issubclass(kind, BoostingSettings):
+        return BoostedModel.load(folder)
+    fitted = kind.fitted_class.load(folder.require("trees").path)
+    return TreeModel(kind.of(notes["settings"]), notes["features"], fitted)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached feature vectors that any number of models can be fitted to; see `training_set`."""
+    """Stored feature values that any number of models can be fitted to; see `training_set`."""
 
-    vectors: DataFrame
+    rows: DataFrame
     features: Sequence[str]
     fold_rows: Mapping[int, int]
 
-    def fit(self, settings: Settings) -> TreeModel:
-        """Fit a model to all rows."""
-        return TreeModel(settings, self.features, settings.estimator(sum(self.fold_rows.values())).fit(self.vectors))
+    def fit(self, settings: Settings, without_fold: int | None = None) -> TreeModel | BoostedModel:
+        """Fit a model to all rows, or to all but one fold."""
+        rows = self.rows if without_fold is None else self.rows.where(F.col("fold_no") != without_fold)
+        if isinstance(settings, BoostingSettings):
+            return boost(rows, self.features, settings)
+        vectors = rows.select("label", array_to_vector("values").alias("features"))
+        return TreeModel(settings, self.features, settings.estimator().fit(vectors))
 
     def score_fold(self, settings: Settings, fold_no: int) -> float | None:
         """The R² on one fold of a model fitted to the others; None without others or if its label is constant."""
-        other_rows = sum(self.fold_rows.values()) - self.fold_rows[fold_no]
-        if not other_rows:
+        if len(self.fold_rows) < 2:
             return None
-        in_fold = F.col("fold_no") == fold_no
-        fitted = settings.estimator(other_rows).fit(self.vectors.where(~in_fold))
-        predicted = fitted.transform(self.vectors.where(in_fold))
-        return predicted.agg(r_squared(F.col("label"), F.col("prediction"))).first()[0]
+        named = (f"values[{number}] AS {quoted(name)}" for number, name in enumerate(self.features))
+        fold = self.rows.where(F.col("fold_no") == fold_no).selectExpr("label", *named)
+        predicted = self.fit(settings, fold_no).predict(fold, "predicted")
+        return predicted.agg(r_squared(F.col("label"), F.col("predicted"))).first()[0]
 
 
 @contextmanager
-def training_set(
-    train: DataFrame, features: Sequence[str], folds: int | None = None, concurrent_fits: int = 1
-) -> Iterator[TrainingSet]:
-    """Cache the labelled rows of `train` as vectors, with their folds if asked, until the block ends.
+def training_set(train: DataFrame, features: Sequence[str], folds: int | None = None) -> Iterator[TrainingSet]:
+    """Store the labelled rows of `train`, with their folds if asked, until the block ends.
 
-    MLlib draws its samples by partition and position. The rows are therefore laid out by `row_id` alone and
-    checkpointed: a partition that is lost comes back the same, and a model does not depend on how its input was stored.
+    MLlib draws its samples by partition and position. The rows are therefore laid out by their number and `row_id`
+    alone and checkpointed: a partition that is lost comes back the same, and a model depends neither on how its input
+    was stored nor on the size of the cluster.
     """
     in_folds = train.withColumn("fold_no", fold_number(train, folds) if folds else F.lit(1))
     labelled = in_folds.where(has_number(presets.LABEL)).select(
@@ -122,24 +106,17 @@ def training_set(
     fold_rows = dict(sorted(labelled.groupBy("fold_no").count().collect()))
     if not fold_rows:
         raise UnusableDataError("There are no labelled training rows")
-
-    partitions = _partition_count(sum(fold_rows.values()), train.sparkSession, concurrent_fits)
-    laid_out = labelled.repartition(partitions, "row_id").sortWithinPartitions("row_id")
-    vector = array_to_vector(F.col("values")).alias("features")
-    vectors = checkpoint(laid_out).select("fold_no", "label", vector).persist()
-    try:
-        yield TrainingSet(vectors, features, fold_rows)
-    finally:
-        vectors.unpersist()
+    laid_out = labelled.repartition(_partition_count(sum(fold_rows.values())), "row_id").sortWithinPartitions("row_id")
+    with checkpointed(laid_out) as rows:
+        yield TrainingSet(rows, features, fold_rows)
 
 
-def _partition_count(row_count: int, spark: SparkSession, concurrent_fits: int) -> int:
-    """As many partitions as memory needs or, if that is more, as can keep the cores busy."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, row_count // (MIN_PARTITION_ROWS * concurrent_fits))
+def _partition_count(row_count: int) -> int:
+    worthwhile = min(math.ceil(row_count / MIN_PARTITION_ROWS), ENOUGH_PARTITIONS)
     return max(math.ceil(row_count / MAX_PARTITION_ROWS), worthwhile)
 
 
-def fit_trees(train: DataFrame, features: Sequence[str], settings: Settings) -> TreeModel:
+def fit_trees(train: DataFrame, features: Sequence[str], settings: Settings) -> TreeModel | BoostedModel:
     """Fit one model to all labelled rows of `train`."""
     with training_set(train, features) as rows:
         return rows.fit(settings)

@@ -11,7 +11,7 @@ from dwellmark import presets
 from dwellmark.features.home_features import HomeFeaturesModel
 from dwellmark.functions.prices import percentage_error, to_dollars
 from dwellmark.models.pricing import ANSWER_COLUMNS, Pricer, load_bundle, save_bundle
-from dwellmark.models.settings import LeafBoostingSettings
+from dwellmark.models.settings import GRADUAL_BOOSTING, LeafBoostingSettings
 from dwellmark.models.trees import fit_trees
 from dwellmark.operators import requests
 from dwellmark.operators.quantiles import median, summarize
@@ -23,6 +23,7 @@ from dwellmark.sources.versions import publish, published
 
 __all__ = [
     "publish_and_serve_model",
+    "release_model_trees",
     "request_features",
     "request_vocabulary",
     "revalue_sold_homes",
@@ -89,17 +90,24 @@ def request_features(spark: SparkSession, data_dir: str, state_dir: str | None =
 
 
 def score_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, state_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    release_dir: str | None = None,
 ) -> DataFrame:
     """Price every request once with the stored model, and write the estimates and the rejections with their reasons.
 
-    A state that had to be fitted is saved with the answers and used as loaded, so that they can be reproduced.
+    `release_dir` names the output of `release_model_trees`, whose trees and state are then used. A state that had to be
+    fitted is saved with the answers and used as loaded, so that they can be reproduced.
     """
+    saved = published(spark, release_dir or state_dir) if release_dir or state_dir else None
+    model = stored_model(spark, saved.path if release_dir else data_dir)
     with publish(spark, output_dir, "answers") as folder:
-        if not state_dir:
+        if not saved:
             prepare(spark, data_dir).state.save(folder / "state")
-        state = HomeFeaturesModel.load((published(spark, state_dir) if state_dir else folder).require("state"))
-        return _write_answers(Pricer(state, stored_model(spark, data_dir)), _requests(spark, data_dir), folder)
+        state = HomeFeaturesModel.load((saved or folder).require("state"))
+        return _write_answers(Pricer(state, model), _requests(spark, data_dir), folder)
 
 
 def score_requests_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +146,24 @@ def publish_and_serve_model(
     return answers.select("request_id", "is_valid", "estimated_price")
 
 
+def release_model_trees(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: LeafBoostingSettings | Mapping = GRADUAL_BOOSTING,
+) -> DataFrame:
+    """Train the served model and release it as a table of trees, with the fitted state that its features need.
+
+    `score_requests` takes the release, as `release_dir`, in place of the table `model_trees`.
+    """
+    preparation = prepare(spark, data_dir)
+    train = preparation.features().where(is_train())
+    trees = fit_trees(train, preparation.state.feature_names(), LeafBoostingSettings.of(settings)).as_table(spark)
+    with publish(spark, output_dir, "release") as folder:
+        preparation.state.save(folder / "state")
+        return folder.write_table("model_trees.parquet", trees.coalesce(1))
+
+
 def serve_requests(spark: SparkSession, data_dir: str, bundle_dir: str, output_dir: str | None = None) -> DataFrame:
     """Price every request with the bundle that `publish_and_serve_model` or `train_and_evaluate` last published."""
     pricer = load_bundle(published(spark, bundle_dir))

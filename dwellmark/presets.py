@@ -13,6 +13,9 @@ LOAD_ORDER = ("batch_month", "row_id")
 # An empty sales table counts as holding everything up to this month.
 EMPTY_TABLE_MONTH = 202512
 
+# A start from extracts alone takes the months after this one.
+MONTH_BEFORE_HISTORY = 202412
+
 # The homes that are modelled.
 SEGMENT = {"property_type": "Residential", "property_sub_type": "SingleFamilyResidence"}
 

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that the cluster names for checkpoints. Only a local session may fall back on a temporary one.
 
-    The folder is also handed to Spark for its own checkpoints, such as those of boosting, if it has none yet.
+    The folder is also handed to Spark for its own checkpoints, such as those of forests, if it has none yet.
     """
     context = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -32,10 +34,17 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Fold
     return Folder(spark, output_dir) if output_dir else shared_folder(spark) / f"{job}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut a table's lineage in the shared folder, keeping its partitions and their order."""
+@contextmanager
+def checkpointed(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cut a table's lineage in the shared folder, keeping its partitions and their order, until the block ends."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    try:
+        yield stored
+    finally:
+        written = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+        file_system, path = Folder(rows.sparkSession, written).locate()
+        file_system.delete(path, True)
 
 
 class Scratch:
@@ -51,7 +60,7 @@ class Scratch:
         file_system.deleteOnExit(path)
 
     def table(self, rows: DataFrame) -> DataFrame:
-        """Compute a table once for several readers. Unlike a row checkpoint, Parquet lets each read only its columns."""
+        """Compute a table once for several readers, each of which then reads only the columns it needs."""
         return self._folder.write_table(uuid.uuid4().hex, rows)
 
     def __enter__(self) -> Self:

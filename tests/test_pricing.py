@@ -5,6 +5,7 @@ import random
 import shutil
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from dwellmark import limits
@@ -71,6 +72,25 @@ def test_saved_state_and_vocabulary_replace_the_sales(spark, odd_tables, tmp_pat
     assert all(("age" in row.failed_fields.split(",")) == (row.inputs.age < 0) for row in rejected)
 
 
+def test_released_leaves_are_shrunk_mean_residuals_and_price_requests(spark, odd_tables, bundle, tmp_path):
+    released = pricing.release_model_trees(spark, odd_tables, str(tmp_path), SETTINGS)
+    trees = [row.asDict() for row in sorted(released.collect())]
+    labelled = prepare(spark, odd_tables).features().where("split = 'train' AND log_close_price IS NOT NULL")
+    train = [row.asDict() for row in labelled.collect()]
+    residuals = np.array([row["log_close_price"] for row in train])
+    start = residuals.mean()
+    assert [tree["tree_id"] for tree in trees] == [1, 2, 3]
+    for tree in trees:
+        reached = np.array([walk(tree, row) for row in train])
+        means = [residuals[reached == value].mean() - start for value in tree["leaf_value"]]
+        assert tree["leaf_value"] == pytest.approx(start + SETTINGS.learning_rate * np.array(means), abs=1e-9)
+        residuals, start = residuals - reached, 0
+
+    only_requests = builders.add_files(tmp_path / "tables", price_requests=builders.odd_requests())
+    scored = pricing.score_requests(spark, only_requests, release_dir=str(tmp_path))
+    assert rows_of(scored, *bundle[1].columns) == rows_of(bundle[1])
+
+
 @pytest.fixture(scope="module")
 def bundle(spark, odd_tables, tmp_path_factory):
     bundle_dir = str(tmp_path_factory.mktemp("bundle"))

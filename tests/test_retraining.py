@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 from dwellmark import presets
 from dwellmark.errors import MissingOutputError, UnusableDataError
 from dwellmark.features.home_features import HomeFeaturesModel
+from dwellmark.models.trees import load_model
 from dwellmark.models.tuning import SearchBudget
 from dwellmark.plans import retraining
 from dwellmark.plans.features import prepare_features
 from dwellmark.plans.ingestion import ingest_new_months
 from dwellmark.plans.pricing import serve_requests
-from dwellmark.sources.versions import publish, published
-from tests.builders import add_files, extract, extract_lines, market
+from dwellmark.sources.files import Folder
+from dwellmark.sources.versions import Versions, publish, published
+from tests.builders import add_files, extract, extract_lines, market, write_extracts
 from tests.support import failing_on, r_squared, rows_of
 
-BUDGET = SearchBudget(settings=1, search_trees=1, final_trees=3)
+BUDGET = SearchBudget(settings=1, search_trees=1, final_trees=12)
+ONE_TREE = SearchBudget(settings=1, search_trees=1, final_trees=1)
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +48,7 @@ def test_the_leaderboard_measures_the_written_predictions(spark, sample_tables,
 
     assert output.read_table("price_bands").agg(F.sum("row_count")).first()[0] == sizes["holdout"]
     assert (output.read_table("calibration").count(), output.read_table("top_features").count()) == (1, 15)
+    assert output.read_table("price_histograms").agg(F.sum("row_count")).first()[0] == 2 * sizes["holdout"]
     assert not serve_requests(spark, sample_tables, str(tmp_path)).where("estimated_price > 0").isEmpty()
 
 
@@ -75,16 +79,36 @@ def test_preparing_alone_takes_the_ingested_month_as_the_holdout(spark, data_dir
     assert rows_of(prepared.select("split", F.col("row_id") >= 600).distinct()) == [("holdout", True), ("train", False)]
 
 
-def test_retraining_retries_a_stage_once_and_resumes_after_a_stop(spark, data_dir, tmp_path, monkeypatch):
-    def retrain():
-        return retraining.monthly_retrain(spark, data_dir, str(tmp_path / "out"), budget=BUDGET, retry_seconds=0)
+def test_a_stopped_retraining_resumes_and_a_finished_one_trains_again(spark, data_dir, tmp_path, monkeypatch):
+    def retrain(budget=BUDGET):
+        return retraining.monthly_retrain(spark, data_dir, str(tmp_path / "out"), budget=budget, retry_seconds=0)
 
-    # Preparing fails at first and is retried. Training fails twice, which stops the run. Neither may run again later.
-    monkeypatch.setattr(retraining, "write_prepared", failing_on({1, 3, 4}, retraining.write_prepared))
-    monkeypatch.setattr(retraining, "write_models", failing_on({1, 2, 4, 5}, retraining.write_models))
+    prepared, models = (Versions(Folder(spark, str(tmp_path / "out" / name))) for name in ("prepared", "models"))
+    # Preparing fails at first and is retried. Training fails twice, which stops the run.
+    monkeypatch.setattr(retraining, "write_prepared", failing_on({1}, retraining.write_prepared))
+    monkeypatch.setattr(retraining, "write_models", failing_on({1, 2}, retraining.write_models))
     with pytest.raises(OSError, match="staged"):
         retrain()
     resumed = retrain()
+    assert (prepared.latest_number(), models.latest_number()) == (1, 1)
     assert rows_of(resumed.select("holdout_month", "rows_ingested").distinct()) == [(202504, 150)]
     assert [row.train_rows > 590 and row.r2_log > 0.6 for row in resumed.collect()] == [True] * 7
-    assert rows_of(retrain()) == rows_of(resumed)
+
+    counts = ("model", "holdout_month", "rows_ingested", "train_rows", "holdout_rows")
+    assert rows_of(retrain(ONE_TREE), *counts) == rows_of(resumed, *counts)
+    assert (prepared.latest_number(), models.latest_number()) == (2, 2)
+    assert len(load_model(models.latest() / "model").trees) == 1
+
+
+def test_training_starts_from_csv_files_alone(spark, tmp_path):
+    def sales(month: int) -> list[str]:
+        return extract([row | {"listing_id": f"{month}/{row['row_id']}"} for row in market(120, [month])])
+
+    def train(*months: int):
+        landing = write_extracts(tmp_path / "landing", {f"HomesSold{month}.csv": sales(month) for month in months})
+        return retraining.train_from_csv_folder(spark, "no tables", str(tmp_path / "out"), landing, ONE_TREE)
+
+    with pytest.raises(UnusableDataError, match="Two months"):
+        train(202412, 202501)
+    leaderboard = train(202412, 202501, 202502, 202503)
+    assert rows_of(leaderboard, "first_month", "holdout_month", "rows_ingested") == [(202501, 202503, 360)] * 7

@@ -5,14 +5,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from dwellmark import presets
-from dwellmark.errors import UnsupportedSettingError
+from dwellmark.errors import UnsupportedSettingError, UnusableDataError
 from dwellmark.models.settings import DepthBoostingSettings, ForestSettings, LeafBoostingSettings, TreeSettings
-from dwellmark.models.trees import TreeModel, fit_trees
+from dwellmark.models.trees import fit_trees, load_model
 from dwellmark.plans import training
 from dwellmark.plans.inputs import prepare
+from dwellmark.sources.files import Folder
 from dwellmark.sources.versions import published
 from tests.builders import add_files, market
 from tests.support import r_squared, rows_of
+from tests.support import settings as session_settings
 
 
 def score(predictions, split: str = "holdout", column: str = "log_prediction") -> float:
@@ -58,31 +60,85 @@ def test_odd_rows_all_get_a_prediction(spark, odd_tables, job):
 
 
 def test_the_served_model_is_saved_with_its_features_and_keeps_its_leaf_limit(spark, market_tables, tmp_path):
-    settings = LeafBoostingSettings(trees=4, max_leaves=10)
+    settings = LeafBoostingSettings(trees=4, max_leaves=10, learning_rate=0.6)
     assert score(training.fit_leaf_limited_boosting(spark, market_tables, str(tmp_path), settings).toPandas()) > 0.9
-    saved = TreeModel.load(published(spark, str(tmp_path)) / "model")
+    saved = load_model(published(spark, str(tmp_path)) / "model")
     assert saved.settings == settings and saved.features[:26] == list(presets.NAMED_FEATURES)
-    assert [(tree.numNodes + 1) // 2 <= 10 for tree in saved.fitted.trees] == [True] * 4
+    assert [len(tree.leaf_value) for tree in saved.trees] == [10] * 4
 
 
-def test_later_trees_correct_the_learning_rate_of_what_is_left(steps):
-    model = fit_trees(steps, ["a", "b", "flat"], DepthBoostingSettings(trees=3, max_depth=1, learning_rate=0.5))
-    assert model.errors_by_tree_count(steps, baseline=2.5) == pytest.approx([4.25, 1 / 4, 1 / 16, 1 / 64])
-    fall = 4.25 - 1 / 64
-    assert model.gain_shares(steps) == pytest.approx({"a": 4 / fall, "b": (1 / 4 - 1 / 64) / fall, "flat": 0})
+def test_every_tree_corrects_the_learning_rate_of_what_is_left(steps):
+    # The step of a falls from 4 to 1.6 and 0.64. Then that of b is the larger one, and falls from 1 to 0.4.
+    model = fit_trees(steps, ["a", "b", "flat"], DepthBoostingSettings(trees=3, max_depth=1, learning_rate=0.6))
+    assert model.start == 2.5
+    assert model.errors_by_tree_count(steps) == pytest.approx([4.25, 0.64 + 0.25, 0.1024 + 0.25, 0.1024 + 0.04])
+    assert model.gain_shares() == pytest.approx({"a": 4.64 / 4.89, "b": 0.25 / 4.89, "flat": 0})
 
 
-@pytest.mark.parametrize("min_gain, error", [(99, 0), (101, 1 / 4)])
-def test_a_split_must_bring_the_least_gain(steps, min_gain, error):
-    settings = DepthBoostingSettings(trees=2, max_depth=1, learning_rate=1, min_gain=min_gain)
-    assert fit_trees(steps, ["a", "b"], settings).errors_by_tree_count(steps, 2.5)[-1] == pytest.approx(error)
+@pytest.mark.parametrize("min_gain, error", [(49, 0), (51, 1 / 4), (1601, 4.25)])
+def test_every_split_must_bring_the_least_gain(steps, min_gain, error):
+    # Splitting on a gains 1,600, and splitting either half on b gains 50.
+    settings = DepthBoostingSettings(trees=1, max_depth=2, learning_rate=1, min_gain=min_gain)
+    assert fit_trees(steps, ["a", "b"], settings).errors_by_tree_count(steps)[-1] == pytest.approx(error)
 
 
-def test_a_model_does_not_depend_on_how_its_rows_are_stored(steps):
-    noisy = steps.withColumn(presets.LABEL, F.col(presets.LABEL) + F.sin("row_id"))
-    layouts = [noisy, noisy.repartition(7).sortWithinPartitions(F.desc("row_id"))]
-    first, second = (fit_trees(rows, ["a", "b"], ForestSettings(trees=3)).predict(steps, "p") for rows in layouts)
-    assert rows_of(first) == rows_of(second)
+def test_without_a_split_the_mean_is_predicted_and_nothing_can_be_released(spark, steps):
+    model = fit_trees(steps, ["flat"], LeafBoostingSettings())
+    assert rows_of(model.predict(steps, "p").select("p").distinct()) == [(2.5,)]
+    with pytest.raises(UnusableDataError, match="no split"):
+        model.as_table(spark)
+
+
+def test_leaves_go_where_they_gain_most_however_deep_that_is(spark):
+    rows = spark.range(40).selectExpr("id AS row_id", "id AS x", f"pow(4, id) AS {presets.LABEL}")
+    settings = LeafBoostingSettings(trees=1, max_depth=None, max_leaves=15, min_leaf_rows=1)
+    (tree,) = fit_trees(rows, ["x"], settings).trees
+    assert tree.threshold == pytest.approx([38.5 - split for split in range(14)])
+
+
+@pytest.mark.parametrize("split_bins, leaves", [(128, 31), (4, 4)])
+def test_a_tree_uses_all_the_leaves_that_its_bins_allow(spark, split_bins, leaves):
+    rows = spark.range(2000).selectExpr("id AS row_id", "id AS x", f"sin(id / 40) AS {presets.LABEL}")
+    (tree,) = fit_trees(rows, ["x"], LeafBoostingSettings(trees=1, max_depth=None, split_bins=split_bins)).trees
+    assert len(tree.leaf_value) == leaves
+
+
+@pytest.mark.parametrize("settings", [ForestSettings(trees=3, max_depth=3), DepthBoostingSettings(2, 2, row_share=0.5)])
+def test_a_model_depends_neither_on_how_its_rows_are_stored_nor_on_the_cores(spark, monkeypatch, settings):
+    rows = spark.range(40_000).selectExpr("id AS row_id", "cos(id) AS x", f"cos(id) + sin(7 * id) AS {presets.LABEL}")
+    predictions = []
+    for cores in (2, 8):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": cores}):
+            model = fit_trees(rows.repartition(cores + 1), ["x"], settings)
+        predictions.append([row.p for row in model.predict(rows.where("row_id < 300"), "p").collect()])
+    assert predictions[0] == pytest.approx(predictions[1], abs=1e-12)
+
+
+def test_a_forest_stays_within_the_training_labels(steps):
+    forest = fit_trees(steps, ["a", "b"], ForestSettings(trees=5))
+    predicted = forest.predict(steps.withColumn("a", 100 * F.col("a")), "p")
+    assert predicted.where("p IS NULL OR p NOT BETWEEN 0 AND 5").isEmpty()
+
+
+def test_fitting_leaves_no_checkpoint_behind(spark, steps):
+    assert len(fit_trees(steps, ["a", "b"], DepthBoostingSettings(trees=12, max_depth=1)).trees) == 12
+    assert Folder(spark, spark.sparkContext.getCheckpointDir()).names() == []
+
+
+def test_holdout_distributions_match_numpy(spark, market_tables, tmp_path):
+    settings = LeafBoostingSettings(trees=3)
+    bins = training.holdout_price_distributions(spark, market_tables, str(tmp_path), settings)
+    bins = bins.orderBy("bin_no").toPandas()
+    holdout = training.fit_leaf_limited_boosting(spark, market_tables, settings=settings).where("split = 'holdout'")
+    for series, values in zip(("actual", "predicted"), np.array(rows_of(holdout, "close_price", "predicted_price")).T):
+        counts, edges = np.histogram(values, 50)
+        bandwidth = values.std(ddof=1) * len(values) ** -0.2
+        kernels = np.exp(-((((edges[:-1] + edges[1:])[:, None] / 2 - values) / bandwidth) ** 2) / 2)
+        smooth = kernels.sum(axis=1) * np.diff(edges) / (bandwidth * np.sqrt(2 * np.pi))
+        found = bins[[f"{series}_{name}" for name in ("start", "end", "count", "smooth")]].to_numpy()
+        assert found == pytest.approx(np.column_stack([edges[:-1], edges[1:], counts, smooth]))
+    assert published(spark, str(tmp_path)).read_table("price_density_curves").count() == 400
 
 
 def test_living_area_is_the_top_feature(spark, market_tables):
@@ -94,11 +150,12 @@ def test_living_area_is_the_top_feature(spark, market_tables):
 
 
 def test_the_error_curve_starts_at_the_mean_and_never_rises(spark, market_tables):
-    curve = training.boosting_round_curve(spark, market_tables, trees=12).toPandas()
+    curve = training.boosting_round_curve(spark, market_tables, trees=14).toPandas()
     labels = prepare(spark, market_tables).cleaned.where("split = 'train'")
-    assert curve.round_no.tolist() == list(range(13))
+    assert curve.round_no.tolist() == list(range(15))
     assert curve.train_rmse[0] == pytest.approx(labels.agg(F.stddev_pop(presets.LABEL)).first()[0])
-    assert curve.train_rmse.is_monotonic_decreasing and curve.holdout_rmse[12] < curve.holdout_rmse[0] / 3
+    assert 0.9 <= curve.train_rmse[1] / curve.train_rmse[0] < 0.91
+    assert curve.train_rmse.is_monotonic_decreasing and curve.holdout_rmse[14] < curve.holdout_rmse[0] / 3
 
 
 @pytest.mark.parametrize(

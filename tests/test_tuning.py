@@ -1,13 +1,18 @@
 """The random search."""
 
+from collections import Counter
+from dataclasses import replace
+from itertools import product
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from dwellmark import presets
-from dwellmark.models.settings import TUNED_KINDS, ForestSettings, TreeSettings
-from dwellmark.models.trees import TreeModel, training_set
-from dwellmark.models.tuning import Search, SearchBudget, draw_settings
+from dwellmark.models.settings import TUNED_KINDS, ForestSettings, LeafBoostingSettings, TreeSettings
+from dwellmark.models.trees import TrainingSet, load_model, training_set
+from dwellmark.models.tuning import Search, SearchBudget, draw_settings, run_searches
 from dwellmark.plans import tuning
 from dwellmark.sources.versions import published
 from tests.support import r_squared
@@ -49,5 +54,29 @@ def test_the_best_setting_is_saved_and_refitted(spark, odd_tables, tmp_path, job
 
     output = published(spark, str(tmp_path))
     saved = output.read_json("best_settings.json")
-    assert kind.of(saved) == draw_settings(kind)[best.setting_no - 1]
-    assert TreeModel.load(output / "model").settings == kind.of(saved | {"trees": 3})
+    assert kind.of(saved) == replace(draw_settings(kind)[best.setting_no - 1], trees=3)
+    assert load_model(output / "model").settings == kind.of(saved)
+
+
+@pytest.mark.parametrize("job, kind", list(zip(JOBS, TUNED_KINDS)))
+def test_without_a_budget_every_setting_gets_its_own_trees(spark, odd_tables, monkeypatch, job, kind):
+    # Fitting is replaced by a record of what was asked for, since the full search takes hours.
+    tried, refitted = [], []
+    monkeypatch.setattr(TrainingSet, "score_fold", lambda _, given, fold: tried.append((given, fold)) or given.trees)
+    monkeypatch.setattr(TrainingSet, "fit", lambda _, given: refitted.append(given) or Mock())
+    report = job(spark, odd_tables).collect()
+    assert Counter(tried) == Counter(product(draw_settings(kind), range(1, 6)))
+    assert [row.trees_grown for row in report] == [given.trees for given in draw_settings(kind)]
+    assert refitted == [max(draw_settings(kind), key=lambda given: given.trees)]
+
+
+def test_the_tuned_served_model_beats_the_untuned_one(spark):
+    label = f"x0 + x1 + (hash(id) % 1000) / 500 AS {presets.LABEL}"
+    columns = [f"(hash(id, {number}) % 1000) / 1000 AS x{number}" for number in range(4)]
+    rows = spark.range(3000).selectExpr("id AS row_id", "1 AS batch_month", *columns, label)
+    budget = SearchBudget(settings=3, search_trees=10)
+    with training_set(rows.where("row_id < 1000"), ["x0", "x1", "x2", "x3"], folds=2) as train:
+        (search,) = run_searches([LeafBoostingSettings], train, budget)
+        models = [train.fit(given) for given in (replace(search.best(), trees=20), LeafBoostingSettings())]
+    tuned, untuned = (model.errors_by_tree_count(rows.where("row_id >= 1000"))[-1] for model in models)
+    assert tuned < untuned
