@@ -36,14 +36,20 @@ def map_texts(
     """
     added = StructType.fromDDL(results)
     kept = [name for name in keep if name.lower() not in added.names]
+    sent = plainly_named(docs.select(*map(quoted, dict.fromkeys([*kept, "text"]))))
+    schema = StructType([*sent.schema.fields[: len(kept)], *added])
+    names = schema.names
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            columns = [*(part[name] for name in kept), *kernel(part["text"].fill_null(""))]
-            yield pa.record_batch(columns, names=[*kept, *added.names])
+            yield pa.record_batch([*part.columns[: len(kept)], *kernel(part["text"].fill_null(""))], names=names)
 
-    sent = docs.select(*map(quoted, dict.fromkeys([*kept, "text"])))
-    return sent.mapInArrow(run, StructType([*(sent.schema[name] for name in kept), *added]))
+    return sent.mapInArrow(run, schema).toDF(*kept, *added.names)
+
+
+def plainly_named(docs: DataFrame) -> DataFrame:
+    """The table with every column but `text` named by its number, as `mapInArrow` cannot take all names."""
+    return docs.toDF(*(name if name == "text" else f"column_{number}" for number, name in enumerate(docs.columns)))
 
 
 def bounds_of(sizes: np.ndarray | Sequence[int]) -> np.ndarray:

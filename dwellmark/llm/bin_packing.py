@@ -1,4 +1,4 @@
-"""Best-fit-decreasing bin packing over a histogram of sizes, so that the work does not grow with the number of items."""
+"""Best-fit-decreasing bin packing over a histogram of sizes, so that many equal items cost no more than one."""
 
 from __future__ import annotations
 

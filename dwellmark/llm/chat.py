@@ -68,7 +68,8 @@ def read_windows(windows: DataFrame) -> DataFrame:
 
     def turn(piece: Column) -> Column:
         role, text = (F.split_part(piece, F.lit(AFTER_ROLE), F.lit(part)) for part in (1, 2))
-        return F.struct(_unescaped(F.substr(role, F.lit(len(OPENING) + 1))).alias("role"), _unescaped(text).alias("text"))
+        role = F.substr(role, F.lit(len(OPENING) + 1))
+        return F.struct(_unescaped(role).alias("role"), _unescaped(text).alias("text"))
 
     pieces = F.filter(F.split("text", CLOSING), lambda piece, at: (at >= F.col("n_repeated")) & (piece != ""))
     masked = F.transform("loss_spans", lambda span: _unescaped(F.substr("text", span["start"] + 1, span["length"])))

@@ -29,9 +29,9 @@ ft yard mile mg g kg gram kilogram ton tonne ounce oz pound lb ml l liter litre
 day week month year cent dollar euro yen rupee percent degree mph kph watt volt joule newton acre hectare"""
 
 # Words that often open an English sentence, where their capital does not make them names.
-SENTENCE_OPENERS = """a an the this that these those there it its he she they we you his her their if when what which who
-how why where in on at of for to from with by as and but or so then after before each every is are was were do does
-find given let suppose calculate compute solve"""
+SENTENCE_OPENERS = """a an the this that these those there it its he she they we you his her their if when what which
+who how why where in on at of for to from with by as and but or so then after before each every is are was were do
+does find given let suppose calculate compute solve"""
 
 # Long texts are handled in overlapping blocks of this many windows, which bounds the size of a row.
 WINDOWS_PER_BLOCK = 512

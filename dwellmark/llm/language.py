@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark.errors import UnusableDataError
-from dwellmark.llm.batches import distinct_values, map_texts, slices
+from dwellmark.llm.batches import distinct_values, map_texts, plainly_named, slices
 from dwellmark.llm.inputs import tokenizer_path
 from dwellmark.llm.segmentations import Pieces, log_sum
 from dwellmark.llm.words import Words
@@ -118,7 +118,8 @@ def keep_languages(
             predicted, scores = model.predict(part["text"].fill_null(""))
             yield part.filter(pc.and_(pc.is_in(predicted, accepted), pa.array(scores >= min_score)))
 
-    return docs.mapInArrow(filtered, docs.schema)
+    sent = plainly_named(docs)
+    return sent.mapInArrow(filtered, sent.schema).toDF(*docs.columns)
 
 
 def _letter_runs(spellings: pa.Array) -> tuple[pa.Array, np.ndarray]:

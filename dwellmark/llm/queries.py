@@ -39,7 +39,8 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
     `law` says what is balanced. `grown_shard` is null, since packing promises nothing about a run with one more shard.
     """
     placed = sharding.assign_shards(read_corpus_table(spark, data_dir, "documents"), shards=shards)
-    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

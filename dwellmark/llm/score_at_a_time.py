@@ -7,10 +7,8 @@ from dwellmark.llm.batches import bounds_of, owners
 
 # A segment lists the rows that have one value, its impact, in one dimension. Segments are stored by descending size of
 # impact, and `postings` holds their rows end to end. `vectors` is the forward index, for rescoring.
-SHARD_SCHEMA = (
-    "shard int, ids array<long>, vectors array<long>, "
-    "impacts array<long>, dimensions array<long>, segment_sizes array<long>, postings array<int>"
-)
+SHARD_ARRAYS = ("ids", "vectors", "impacts", "dimensions", "segment_sizes", "postings")
+SHARD_SCHEMA = ", ".join(["shard int", *(f"{name} array<long>" for name in SHARD_ARRAYS[:-1]), "postings array<int>"])
 RESULT_SCHEMA = "query_id long, vec_id long, score long"
 
 QUERIES_PER_PASS = 64
@@ -58,7 +56,7 @@ class Shard:
     """
 
     def __init__(self, stored: pa.Table):
-        arrays = {name: stored[name][0].values.to_numpy() for name in stored.column_names if name not in ("shard", "block")}
+        arrays = {name: stored[name][0].values.to_numpy() for name in SHARD_ARRAYS}
         self.ids = arrays["ids"]
         self.vectors = arrays["vectors"].reshape(len(self.ids), len(arrays["vectors"]) // len(self.ids))
         segments = owners(bounds_of(arrays["segment_sizes"]))

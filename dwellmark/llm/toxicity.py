@@ -33,7 +33,7 @@ Z = 1.96
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The model learns from at most `max_training_docs` labelled documents and keeps the `max_terms` strongest terms."""
+    """The model learns from at most `max_training_docs` documents and keeps the `max_terms` strongest terms."""
 
     max_training_docs: int = 20_000
     max_terms: int = 50_000
@@ -77,7 +77,8 @@ def fit_toxicity_model(
             maxIter=settings.trees, maxDepth=settings.depth, stepSize=settings.learning_rate, maxBins=256, seed=0
         )
         trees = booster.setMinInstancesPerNode(3).fit(growing)
-        return ToxicityModel(lexicon, base_rate, trees, _calibration(_with_raw_score(examples.where("fold = 0"), trees)))
+        calibration = _calibration(_with_raw_score(examples.where("fold = 0"), trees))
+        return ToxicityModel(lexicon, base_rate, trees, calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -103,7 +104,7 @@ def _with_raw_score(examples: DataFrame, trees: GBTClassificationModel) -> DataF
 
 
 def _calibration(scored: DataFrame) -> IsotonicRegressionModel:
-    """The rising curve from raw scores to probabilities. Its ends are pinned, so it exists however few rows there are."""
+    """The rising curve from raw scores to probabilities. Its ends are pinned, so it exists even without rows."""
     ends = scored.sparkSession.range(0, 2, numPartitions=1).selectExpr("double(id) AS raw_score", "int(id) AS label")
     points = scored.select("raw_score", "label").union(ends)
     return IsotonicRegression(featuresCol="raw_score", predictionCol="score").fit(points)

@@ -78,7 +78,8 @@ def term_evidence(texts: pa.Array, groups: np.ndarray) -> pa.Table:
         }
     )
     uses = uses.append_column("group", pa.array(groups[uses["doc"].to_numpy()]))
-    found = uses.group_by(["term", "group"], use_threads=False).aggregate([("doc", "count_distinct"), ("before", "distinct")])
+    grouped = uses.group_by(["term", "group"], use_threads=False)
+    found = grouped.aggregate([("doc", "count_distinct"), ("before", "distinct")])
     contexts = found["before_distinct"].combine_chunks()
     sets = np.diff(bounds_of(contexts.flatten().to_numpy())[contexts.offsets.to_numpy()])
     columns = [terms.take(found["term"]), found["group"], found["doc_count_distinct"], sets]
