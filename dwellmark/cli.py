@@ -3,20 +3,25 @@
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args
 
+from pyspark.sql import DataFrame
+
 from dwellmark.catalog import jobs
 from dwellmark.session import build_session
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(available: Jobs | None = None) -> argparse.ArgumentParser:
     """One sub-command per job. Folders are given as they are; numbers, settings and budgets as JSON."""
-    parser = argparse.ArgumentParser(prog="dwellmark", description="Run a home-sales job on Spark.")
+    parser = argparse.ArgumentParser(prog="dwellmark", description="Run a job on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit has set one")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
+    parser.add_argument("--write", metavar="FOLDER", help="a new folder for the whole result, as Parquet")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (available or jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _, *parameters = inspect.signature(job).parameters.values()
@@ -30,8 +35,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print the first rows of its result."""
-    options = vars(build_parser().parse_args(arguments))
-    job, master, rows = jobs()[options.pop("job")], options.pop("master"), options.pop("show")
-    job(build_session(master), **options).show(rows, truncate=False)
+def main(arguments: Sequence[str] | None = None, available: Jobs | None = None) -> None:
+    """Run one of the `available` jobs, by default those on home sales, and print the first rows of its result."""
+    options = vars(build_parser(available).parse_args(arguments))
+    name, master, rows, path = (options.pop(option) for option in ("job", "master", "show", "write"))
+    spark = build_session(master)
+    result = (available or jobs())[name](spark, **options)
+    if path:
+        result.write.parquet(path)
+        result = spark.read.parquet(path)
+    result.show(rows, truncate=False)

@@ -26,3 +26,8 @@ def test_a_job_prints_its_result(spark, small_tables, capsys):
     main(["postal_code_extremes", "--data-dir", small_tables, "--top", "2", "--bottom", "1"])
     printed = capsys.readouterr().out
     assert (printed.count("|top"), printed.count("|bottom")) == (2, 1)
+
+
+def test_the_whole_result_can_be_written(spark, small_tables, tmp_path):
+    main(["--show", "1", "--write", str(tmp_path / "result"), "postal_code_extremes", "--data-dir", small_tables])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 30
