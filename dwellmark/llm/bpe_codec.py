@@ -17,8 +17,7 @@ from dwellmark.llm.bpe_merges import Merges, byte_alphabet
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Latin letters, dashes, quotation marks and the euro sign are the same in every Unicode version and need no composing.
-# The capital I with a dot is left out, because its lower case has a combining mark.
-LATIN_RANGES = ((0, 0x12F), (0x131, 0x24F), (0x2010, 0x2027), (0x20AC, 0x20AC))
+LATIN_RANGES = ((0, 0x24F), (0x2010, 0x2027), (0x20AC, 0x20AC))
 BEYOND_LATIN = "[^" + "".join(rf"\x{{{first:X}}}-\x{{{last:X}}}" for first, last in LATIN_RANGES) + "]"
 
 COLLAPSE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
@@ -130,6 +129,8 @@ class WordSplitter:
 def _for_latin_text(pattern: str) -> re.Pattern:
     """The pattern with each character class spelled out as its Latin members, which `re` matches by table."""
     latin = "".join(chr(point) for first, last in LATIN_RANGES for point in range(first, last + 1))
+    # The lower case of a few capitals lies outside the ranges.
+    latin += latin.lower()
 
     def spelled_out(character_class: re.Match) -> str:
         members = "".join(regex.findall(character_class[0], latin))
