@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dwellmark import limits
 from dwellmark.functions.sql_text import quoted
+from dwellmark.llm.shuffles import SALT, salted
 from dwellmark.sources.workspace import materialize
 
 # A number, or a run of letters. Punctuation and symbols only separate tokens.
@@ -36,6 +37,9 @@ does find given let suppose calculate compute solve"""
 # Long texts are handled in overlapping blocks of this many windows, which bounds the size of a row.
 WINDOWS_PER_BLOCK = 512
 
+# The Bloom filter of a large benchmark is a table of at most 2^20 words of 64 bits.
+FILTER_ADDRESS_BITS = 20
+
 
 @dataclass(frozen=True)
 class MatchRules:
@@ -114,18 +118,31 @@ def _code(written: Column, folded: Column) -> Column:
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The benchmark's windows, to be broadcast if they are measured to be few enough."""
-    # Each item is also indexed without its names, to match a copy in which a change of case has hidden them.
+    """The benchmark's windows. Each item is also indexed without its names, which a change of case would hide."""
     forms = benchmark.select("item_id", F.explode(F.array("text", F.upper("text"))).alias("text"))
     names = {"place": "item_place", "tokens": "item_tokens", "codes": "item_codes", "n_tokens": "item_length"}
-    windows = materialize(template_windows(forms, window).withColumnsRenamed(names).distinct())
-    size = F.sum(F.octet_length(F.array_join("item_tokens", "")) + 24 * window + 80)
-    fits = (windows.agg(size).first()[0] or 0) <= limits.BROADCAST_BYTES.of(benchmark.sparkSession)
-    return windows.hint("broadcast" if fits else "shuffle_hash")
+    return materialize(template_windows(forms, window).withColumnsRenamed(names).distinct())
+
+
+def _joined_by_key(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """Join the documents' windows with the items', which are broadcast if they are measured to be few enough.
+
+    Otherwise a Bloom filter of bounded size is broadcast, and only the windows that pass it are shuffled. Those are
+    salted, since a passage that many documents share passes with all of them.
+    """
+    size = F.sum(F.octet_length(F.array_join("item_tokens", "")) + 24 * F.size("item_tokens") + 80)
+    if (items.agg(size).first()[0] or 0) <= limits.BROADCAST_BYTES.of(items.sparkSession):
+        return windows.join(F.broadcast(items), "key")
+    word = F.shiftrightunsigned("key", 64 - FILTER_ADDRESS_BITS).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in (0, 6, 12)))
+    bloom_filter = F.broadcast(items.groupBy(word).agg(F.bit_or(bits).alias("set_bits")))
+    passed = windows.select("*", word).join(bloom_filter, "word").where(bits.bitwiseAND(F.col("set_bits")) == bits)
+    likely = materialize(salted(passed.select(windows.columns), "doc_id"))
+    return likely.join(likely.select("key", SALT).distinct().join(items, "key"), ["key", SALT])
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    hits = template_windows(docs, rules.window).join(_item_windows(benchmark, rules.window), "key")
+    hits = _joined_by_key(template_windows(docs, rules.window), _item_windows(benchmark, rules.window))
     pairs = """transform(item_tokens, (was, step) -> struct(item_place + step AS place, item_codes[step] AS type, was,
         tokens[step] AS now, tokens = item_tokens AS is_verbatim))"""
     # The windows of one stretch lie at one distance from their places in the item, which bounds their number.
