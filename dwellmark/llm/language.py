@@ -77,8 +77,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the rows that have both `text` and `lang`. Without any, the model knows no language.
 
-    The priors count all rows. Piece probabilities are learned from a sample of about `docs_per_language` texts of each
-    language, chosen by a hash of the text, so that it does not depend on how the table is laid out.
+    The priors count all rows. Piece probabilities are learned from a sample of up to about `docs_per_language` distinct
+    texts of each language, chosen by their hash, so that it does not depend on how the table is laid out.
     """
     pieces = Pieces.from_rank_file(tokenizer_path(pieces_file))
     rows = labelled.select("text", "lang").dropna()
@@ -90,7 +90,8 @@ def fit_language_model(
         number = F.array_position(F.lit(list(sizes)), F.col("lang")).cast("int") - 1
         is_sampled = F.pmod(F.xxhash64("text"), F.get(F.lit(list(sizes.values())), number)) < docs_per_language
         with Scratch(labelled.sparkSession) as scratch:
-            words = scratch.table(_word_counts(rows.where(is_sampled).select("text", number.alias("language"))))
+            sample = rows.where(is_sampled).select("text", number.alias("language")).distinct()
+            words = scratch.table(_word_counts(sample))
             for _ in range(iterations):
                 counts = _expected_piece_counts(words, pieces, _log_shares(counts + SMOOTHING))
     priors = _log_shares(np.array(list(sizes.values()), float))
