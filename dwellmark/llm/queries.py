@@ -3,10 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellmark.llm import bpe, decontamination, impact_search, language, passages, sharding, simhash, toxicity
+from dwellmark.llm import bpe, chat, decontamination, impact_search, language, passages, sharding, simhash, toxicity
 from dwellmark.llm.inputs import is_held_out, read_corpus_table, read_documents
 from dwellmark.llm.token_counts import length_histogram
 
+__all__ = [
+    "balanced_shards",
+    "benchmark_leaks",
+    "bpe_round_trip",
+    "chat_windows",
+    "predicted_languages",
+    "repeated_passages",
+    "simhash_components",
+    "token_length_histogram",
+    "top_inner_products",
+    "toxicity_scores",
+]
+
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -26,6 +39,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
 
+def chat_windows(spark: SparkSession, data_dir: str, tokens: int = chat.WindowBudget.tokens) -> DataFrame:
+    """Format all conversations into training windows of at most `tokens` tokens, with their loss masks."""
+    return chat.format_conversations(read_corpus_table(spark, data_dir, "conversations"), chat.WindowBudget(tokens))
+
+
 def top_inner_products(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:
     """Find the k best matches among all other embeddings for each one whose id is divisible by `query_every`."""
     vectors = impact_search.quantise(read_corpus_table(spark, data_dir, "embeddings"))
