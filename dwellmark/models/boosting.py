@@ -8,16 +8,16 @@ its leaves are shrunk by the learning rate.
 from __future__ import annotations
 
 import heapq
+import json
 import math
-import random
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +33,7 @@ from dwellmark.sources.schemas import TABLES
 from dwellmark.sources.workspace import checkpointed
 
 # Residuals are an expression over the latest trees. After this many they are written out, which keeps it short.
-TREES_PER_CHECKPOINT = 5
+TREES_PER_CHECKPOINT = 7
 
 # A tree with few leaves is first grown this much deeper than a balanced one, and again as much whenever it needs more.
 EXTRA_DEPTH = 3
@@ -98,24 +98,31 @@ class BoostedModel:
         return cls(KINDS[notes["kind"]].of(notes["settings"]), notes["features"], notes["start"], trees, notes["gains"])
 
 
+@contextmanager
+def stored_vectors(rows: DataFrame) -> Iterator[DataFrame]:
+    """Checkpoint rows that have feature `values`, and cache them with those as the vector `features`, for a block."""
+    with checkpointed(rows.drop("features")) as stored:
+        vectors = stored.withColumn("features", array_to_vector("values")).persist()
+        try:
+            yield vectors
+        finally:
+            vectors.unpersist()
+
+
 def boost(rows: DataFrame, features: Sequence[str], settings: BoostingSettings) -> BoostedModel:
-    """Fit a model to rows of `row_id`, `label` and the single-precision `values` of the features.
+    """Fit a model to `stored_vectors` that have a `label` and single-precision values.
 
     A round that finds no split adds no tree. If it saw every row and feature, it ends the fit, as all later ones would.
     """
-    start, first_row = rows.agg(F.avg("label"), F.min("row_id")).first()
-    residuals = rows.select("row_id", "values", (F.col("label") - start).alias("label"))
-    trees, gains, draw = [], dict.fromkeys(features, 0.0), random.Random(presets.SEED)
+    start = rows.agg(F.avg("label")).first()[0]
+    residuals = rows.withColumn("label", F.col("label") - start)
+    trees, gains = [], dict.fromkeys(features, 0.0)
     depth = min(settings.depth_limit(), settings.leaf_limit().bit_length() + EXTRA_DEPTH)
     with ExitStack() as held:
         for round_no in range(settings.trees):
-            chosen = sorted(draw.sample(range(len(features)), math.ceil(settings.feature_share * len(features))))
-            # One row is always drawn, so that no sample is empty.
-            is_drawn = (_chance(round_no) < settings.row_share) | (F.col("row_id") == first_row)
-            values = F.expr(f"array({', '.join(f'values[{number}]' for number in chosen)})")
-            sample = residuals.where(is_drawn).select("label", array_to_vector(values).alias("features"))
-            while (grown := _BestFirst(settings.estimator(depth).fit(sample), settings)).deepest_open_leaf == depth:
-                if depth == settings.depth_limit():
+            while True:
+                grown = _BestFirst(_root_node(settings.estimator(round_no, depth).fit(residuals)), settings)
+                if not grown.deepest_open_leaf == depth < settings.depth_limit():
                     break
                 depth = min(depth + EXTRA_DEPTH, settings.depth_limit())
             if not grown.splits:
@@ -123,31 +130,36 @@ def boost(rows: DataFrame, features: Sequence[str], settings: BoostingSettings)
                     break
                 continue
 
-            trees.append(grown.tree([features[number] for number in chosen], settings.learning_rate))
+            trees.append(grown.tree(features, settings.learning_rate))
             for name, gain in zip(trees[-1].split_feature, grown.gains):
                 gains[name] += gain
-            residuals = residuals.withColumn("label", F.expr(f"label - {_as_sql(trees[-1], features)}"))
+            residuals = residuals.withColumn("label", F.col("label") - _leaf_reached(trees[-1], features, depth))
             if len(trees) % TREES_PER_CHECKPOINT == 0 and round_no + 1 < settings.trees:
                 with held.pop_all():
-                    residuals = held.enter_context(checkpointed(residuals))
+                    residuals = held.enter_context(stored_vectors(residuals))
     return BoostedModel(settings, features, start, trees, gains)
 
 
+def _root_node(fitted: RandomForestRegressionModel) -> dict:
+    """The first tree as nested dictionaries. PySpark has no interface to nodes, so the JVM renders them as JSON."""
+    jackson = SparkSession.active()._jvm.com.fasterxml.jackson
+    mapper = jackson.databind.ObjectMapper().registerModule(jackson.module.scala.DefaultScalaModule())
+    return json.loads(mapper.writeValueAsString(fitted._java_obj.trees()[0].rootNode()))
+
+
 class _BestFirst:
-    """The part of an MLlib tree that results from splitting, again and again, the leaf with the greatest gain.
+    """The part of a tree that results from splitting, again and again, the leaf with the greatest gain.
 
     `deepest_open_leaf` is the depth of the deepest leaf that could have been chosen if the tree had a split for it.
     """
 
-    def __init__(self, fitted: Any, settings: BoostingSettings):
-        self.splits, self.gains, self.children, self.deepest_open_leaf = [], [], [], 0
-        self.leaves = [fitted._call_java("rootNode")]
+    def __init__(self, root: dict, settings: BoostingSettings):
+        self.leaves, self.splits, self.gains, self.children, self.deepest_open_leaf = [root], [], [], [], 0
         waiting, opened = [], [(0, 0, None)]
         while len(self.leaves) < settings.leaf_limit():
             for leaf, depth, parent in opened:
-                node = self.leaves[leaf]
                 self.deepest_open_leaf = max(self.deepest_open_leaf, depth)
-                gain = node.gain() * node.impurityStats().count() if node.numDescendants() else 0
+                gain = self.leaves[leaf].get("gain", 0) * self.leaves[leaf]["impurityStats"]["rawCount"]
                 if gain > settings.min_gain:
                     heapq.heappush(waiting, (-gain, leaf, depth, parent))
             if not waiting:
@@ -156,28 +168,23 @@ class _BestFirst:
             node, split, new_leaf = self.leaves[leaf], len(self.splits), len(self.leaves)
             if parent:
                 self.children[parent[0]][parent[1]] = split
-            self.splits.append(node.split())
+            self.splits.append(node["split"])
             self.gains.append(-loss)
             self.children.append([-leaf - 1, -new_leaf - 1])
-            self.leaves[leaf] = node.leftChild()
-            self.leaves.append(node.rightChild())
+            self.leaves[leaf] = node["leftChild"]
+            self.leaves.append(node["rightChild"])
             opened = [(leaf, depth + 1, (split, 0)), (new_leaf, depth + 1, (split, 1))]
 
     def tree(self, features: Sequence[str], learning_rate: float) -> Tree:
         """The stored form, with each leaf's mean residual shrunk."""
         return Tree(
-            [features[split.featureIndex()] for split in self.splits],
-            [_for_doubles(split.threshold()) for split in self.splits],
+            [features[split["featureIndex"]] for split in self.splits],
+            [_for_doubles(split["threshold"]) for split in self.splits],
             *map(list, zip(*self.children)),
-            [learning_rate * leaf.prediction() for leaf in self.leaves],
+            [learning_rate * leaf["prediction"] for leaf in self.leaves],
         )
 
 
-def _chance(round_no: int) -> Column:
-    """A number from 0 up to 1 that depends on the row and the round alone."""
-    return F.expr(f"pmod(xxhash64(row_id, {round_no}, {presets.SEED}), {2**32}) / {2**32}")
-
-
 def _for_doubles(threshold: float) -> float:
     """The threshold that sends each double where `threshold` sends its single-precision value."""
     below = np.float32(threshold)
@@ -187,9 +194,10 @@ def _for_doubles(threshold: float) -> float:
     return halfway if np.float32(halfway) == below else math.nextafter(halfway, -math.inf)
 
 
-def _as_sql(tree: Tree, features: Sequence[str], node: int = 0) -> str:
-    if node < 0:
-        return f"({double_literal(tree.leaf_value[-node - 1])})"
-    goes_left = f"values[{features.index(tree.split_feature[node])}] <= {double_literal(tree.threshold[node])}"
-    left, right = (_as_sql(tree, features, children[node]) for children in (tree.left_child, tree.right_child))
-    return f"if({goes_left}, {left}, {right})"
+def _leaf_reached(tree: Tree, features: Sequence[str], depth: int) -> Column:
+    """A walk through the tree as constant arrays. As nested conditions, every tree would have to be compiled."""
+    numbers = map(features.index, tree.split_feature), tree.left_child, tree.right_child
+    feature, left, right = (f"array({', '.join(map(str, values))})[node]" for values in numbers)
+    threshold, leaves = (", ".join(map(double_literal, values)) for values in (tree.threshold, tree.leaf_value))
+    child = f"if(node < 0, node, if(values[{feature}] <= array({threshold})[node], {left}, {right}))"
+    return F.expr(f"aggregate(sequence(1, {depth}), 0, (node, level) -> {child}, node -> array({leaves})[-node - 1])")

@@ -144,9 +144,9 @@ class ForestSettings(Settings):
 class BoostingSettings(Settings, ABC):
     """Gradient boosting on squared error.
 
-    The model starts from the mean label, and every tree corrects `learning_rate` of what is left. `row_share` and
-    `feature_share` are drawn per tree. MLlib's trees have no leaf penalties, so `l1` and `l2` must be absent or 0, and
-    they are not searched.
+    The model starts from the mean label, and every tree corrects `learning_rate` of what is left. `row_share` is drawn
+    per tree and `feature_share` per split. MLlib's trees have no leaf penalties, so `l1` and `l2` must be absent or 0,
+    and they are not searched.
     """
 
     trees: int = 20
@@ -171,9 +171,15 @@ class BoostingSettings(Settings, ABC):
     def leaf_limit(self) -> int:
         """The most leaves of a tree."""
 
-    def estimator(self, depth: int) -> Estimator:
-        """The MLlib estimator that grows one round's tree to a depth."""
-        return DecisionTreeRegressor(**self._tree_parameters(depth))
+    def estimator(self, round_no: int, depth: int) -> Estimator:
+        """The estimator that grows one round's tree to a depth: a forest of one, which can draw rows and features."""
+        return RandomForestRegressor(
+            numTrees=1,
+            bootstrap=False,
+            subsamplingRate=self.row_share,
+            featureSubsetStrategy=str(float(self.feature_share)),
+            **self._tree_parameters(depth) | {"seed": presets.SEED + round_no},
+        )
 
 
 @dataclass(frozen=True)

@@ -17,12 +17,11 @@ from dwellmark.errors import UnusableDataError
 from dwellmark.functions.conditions import has_number
 from dwellmark.functions.sql_text import quoted
 from dwellmark.functions.statistics import r_squared
-from dwellmark.models.boosting import BoostedModel, boost
+from dwellmark.models.boosting import BoostedModel, boost, stored_vectors
 from dwellmark.models.folds import fold_number
 from dwellmark.models.settings import KINDS, BoostingSettings, Settings
 from dwellmark.operators.columns import aligned_features
 from dwellmark.sources.files import Folder
-from dwellmark.sources.workspace import checkpointed
 
 # Every level of every tree is a job over all partitions. Up to `ENOUGH_PARTITIONS` of them are as small as is worth a
 # task; beyond that they grow, as far as fits in memory.
@@ -78,8 +77,7 @@ class TrainingSet:
         rows = self.rows if without_fold is None else self.rows.where(F.col("fold_no") != without_fold)
         if isinstance(settings, BoostingSettings):
             return boost(rows, self.features, settings)
-        vectors = rows.select("label", array_to_vector("values").alias("features"))
-        return TreeModel(settings, self.features, settings.estimator().fit(vectors))
+        return TreeModel(settings, self.features, settings.estimator().fit(rows))
 
     def score_fold(self, settings: Settings, fold_no: int) -> float | None:
         """The R² on one fold of a model fitted to the others; None without others or if its label is constant."""
@@ -107,7 +105,7 @@ def training_set(train: DataFrame, features: Sequence[str], folds: int | None =
     if not fold_rows:
         raise UnusableDataError("There are no labelled training rows")
     laid_out = labelled.repartition(_partition_count(sum(fold_rows.values())), "row_id").sortWithinPartitions("row_id")
-    with checkpointed(laid_out) as rows:
+    with stored_vectors(laid_out) as rows:
         yield TrainingSet(rows, features, fold_rows)
 
 
