@@ -1,13 +1,16 @@
 """Verifying candidate passages: which stretches of one text nearly repeat stretches of another."""
 
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, pairwise
+from itertools import accumulate, groupby, pairwise
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 
-from dwellmark.llm.words import Words, run_hashes
+from dwellmark.llm.batches import bounds_of
+from dwellmark.llm.words import Words, run_hashes, scrambled
 
 PASSAGE_SCHEMA = (
     "doc_id long, text_hash long, source_doc_id long, start_byte long, end_byte long, "
@@ -30,25 +33,53 @@ class Match(NamedTuple):
         return self.shared / (self.stop - self.start + self.source_stop - self.source_start - self.shared)
 
 
-def equal_runs(own: list[int], source: list[int]) -> list[Match]:
-    """Cover the items of `own` that `source` holds with runs that are equal in both, staying in step where possible."""
-    if own == source:
-        return [Match(0, len(own), 0, len(own), len(own))] if own else []
-    places = {}
-    for place, item in enumerate(source):
-        places.setdefault(item, []).append(place)
-    runs, start, shift = [], 0, 0
-    while start < len(own):
-        stop = start + 1
-        if options := places.get(own[start]):
-            after = bisect_left(options, start + shift)
-            shift = min((abs(at - start - shift), at - start) for at in options[max(after - 1, 0) : after + 1])[1]
-            limit = min(len(own), len(source) - shift)
-            while stop < limit and own[stop] == source[stop + shift]:
-                stop += 1
-            runs.append(Match(start, stop, start + shift, stop + shift, stop - start))
-        start = stop
-    return runs
+class Regions:
+    """One side of a slice of candidates: the words of its regions, numbered through, and where those lie."""
+
+    def __init__(self, texts: pa.Array, offsets: pa.Array):
+        self.words, self.offsets = Words(texts), offsets.to_numpy()
+        self.hashes = self.words.hashes()
+
+    def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where each shingle begins, and per word a key that is equal for equal shingles of the same candidate."""
+        starts, keys = self.words.run_starts(size), np.zeros(len(self.hashes), np.uint64)
+        candidates = scrambled(np.arange(len(self.offsets), dtype=np.uint64), seed=0)
+        keys[starts] = run_hashes(self.hashes, size)[starts] + candidates[self.words.docs[starts]]
+        return starts, keys
+
+    def spans(self, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of ranges of words within their documents."""
+        offsets = self.offsets[self.words.docs[starts]]
+        return offsets + self.words.starts[starts], offsets + self.words.ends[stops - 1]
+
+
+def equal_runs(own: Regions, source: Regions, size: int) -> np.ndarray:
+    """Cover the shingles that a region shares with its source by runs that are equal in both, as rows like `Match`.
+
+    A shingle that the source holds several times stays in step with the nearest unambiguous one before or after it, if
+    it can. Otherwise its occurrences are paired in turn.
+    """
+    (starts, keys), (source_starts, source_keys) = own.shingles(size), source.shingles(size)
+    codes, distinct = pd.factorize(np.concatenate([source_keys[source_starts], keys[starts]]))
+    source_codes, codes = np.split(codes, [len(source_starts)])
+    counts = np.bincount(source_codes, minlength=len(distinct))
+    starts, codes = starts[counts[codes] > 0], codes[counts[codes] > 0]
+
+    unclear, clear = np.flatnonzero(counts[codes] > 1), np.flatnonzero(counts[codes] == 1)
+    choices = bounds_of(counts)[codes]
+    choices[unclear] += pd.Series(unclear).groupby(codes[unclear]).cumcount().to_numpy() % counts[codes[unclear]]
+    shifts = source_starts[np.argsort(source_codes, kind="stable")[choices]] - starts
+    for side in (0, -1) if len(clear) else ():
+        nearby = shifts[clear.take(np.searchsorted(clear, unclear) + side, mode="clip")]
+        places = starts[unclear] + nearby
+        fits = (places >= 0) & (places < len(source_keys))
+        fits &= source_keys.take(places, mode="clip") == keys[starts[unclear]]
+        shifts[unclear[fits]] = nearby[fits]
+
+    goes_on = (np.diff(starts) == 1) & (np.diff(shifts) == 0) & (np.diff(own.words.docs[starts]) == 0)
+    firsts = np.flatnonzero(np.concatenate([[True], ~goes_on])[: len(starts)])
+    here, there, lengths = starts[firsts], starts[firsts] + shifts[firsts], np.diff(firsts, append=len(starts))
+    return np.column_stack([here, here + lengths, there, there + lengths, lengths])
 
 
 def similar_stretches(runs: Sequence[Match], length: int, similarity: float) -> Iterator[Match]:
@@ -56,61 +87,51 @@ def similar_stretches(runs: Sequence[Match], length: int, similarity: float) ->
 
     No stretch bridges a gap of over half of `length`, so a long repeat cannot take unrelated text with it.
     """
+    worth = 1 + 1 / similarity
     gaps = [(later.start - run.stop, later.source_start - run.source_stop) for run, later in pairwise(runs)]
     breaks = [number for number, gap in enumerate(gaps, 1) if min(gap) < 0 or 2 * max(gap) > length]
     for first, end in pairwise([0, *breaks, len(runs)]):
         chain = runs[first:end]
+        if chain[-1].stop - chain[0].start < length:
+            continue
         shared = [0, *accumulate(run.shared for run in chain)]
         # A stretch reaches the similarity exactly if this balance is at least as high at its end as at its start.
-        opening = [(1 + similarity) * n - similarity * (run.start + run.source_start) for run, n in zip(chain, shared)]
-        closing = [(1 + similarity) * n - similarity * (run.stop + run.source_stop) for run, n in zip(chain, shared[1:])]
+        opening = [worth * before - run.start - run.source_start for run, before in zip(chain, shared)]
+        closing = [worth * so_far - run.stop - run.source_stop for run, so_far in zip(chain, shared[1:])]
         shortfalls = [-balance for balance in accumulate(reversed(closing), max)][::-1]
         left = 0
         while left < len(chain):
             right = max(bisect_right(shortfalls, 1e-6 - opening[left]) - 1, left)
-            head, tail = chain[left], chain[right]
+            head, tail, paired = chain[left], chain[right], shared[right + 1] - shared[left]
             if tail.stop - head.start >= length:
-                yield Match(head.start, tail.stop, head.source_start, tail.source_stop, shared[right + 1] - shared[left])
+                yield Match(head.start, tail.stop, head.source_start, tail.source_stop, paired)
                 left = right
             left += 1
 
 
-def verified_passages(
-    candidates: pa.RecordBatch, min_words: int, shingle_words: int, similarity: float
-) -> Iterator[pa.RecordBatch]:
+def verified_passages(candidates: pa.RecordBatch, min_words: int, shingle_words: int, similarity: float) -> pa.Table:
     """The passages of each candidate's `text` that nearly or exactly repeat one in its `source_text`."""
-    own = _Side(candidates["text"], candidates["start"], (shingle_words, min_words))
-    source = _Side(candidates["source_text"], candidates["source_start"], (shingle_words, min_words))
-    found = []
-    for row in range(len(candidates)):
-        runs = equal_runs(own.shingles(row, shingle_words), source.shingles(row, shingle_words))
-        near = similar_stretches(runs, min_words - shingle_words + 1, similarity)
-        # Short shingles can lead the runs astray in repetitive text, so exact repeats are looked for on their own.
-        exact = equal_runs(own.shingles(row, min_words), source.shingles(row, min_words))
-        for matches, size in ((near, shingle_words), (exact, min_words)):
-            for match in matches:
-                here = own.span(row, match.start, match.stop + size - 1)
-                there = source.span(row, match.source_start, match.source_stop + size - 1)
-                found.append((row, *here, *there, match.stop - match.start + size - 1, match.similarity))
-    if found:
-        rows, *measures = map(pa.array, zip(*found))
-        keys = candidates.select(["doc_id", "text_hash", "source_id"]).take(rows).columns
-        yield pa.record_batch([*keys, *measures], names=[field.split()[0] for field in PASSAGE_SCHEMA.split(",")])
-
-
-class _Side:
-    """The regions on one side of a slice of candidates."""
-
-    def __init__(self, texts: pa.Array, offsets: pa.Array, sizes: Sequence[int]):
-        self.words, self.offsets = Words(texts), offsets.to_numpy()
-        hashes = self.words.hashes()
-        self.hashes = {size: run_hashes(hashes, size) for size in sizes}
-
-    def shingles(self, row: int, size: int) -> list[int]:
-        first, end = self.words.bounds[row : row + 2]
-        return self.hashes[size][first : max(end - size + 1, first)].tolist()
-
-    def span(self, row: int, start: int, stop: int) -> tuple[int, int]:
-        """The bytes of a range of a region's words within its document."""
-        first, offset = self.words.bounds[row], self.offsets[row]
-        return int(offset + self.words.starts[first + start]), int(offset + self.words.ends[first + stop - 1])
+    own = Regions(candidates["text"], candidates["start"])
+    source = Regions(candidates["source_text"], candidates["source_start"])
+    rows, length = own.words.docs, min_words - shingle_words + 1
+
+    runs = map(Match._make, equal_runs(own, source, shingle_words).tolist())
+    by_row = groupby(runs, key=lambda run: rows[run.start])
+    near = [match for _, in_row in by_row for match in similar_stretches(list(in_row), length, similarity)]
+
+    # Short shingles can lead the runs astray in repetitive text, so exact repeats are looked for on their own. Of those
+    # that begin within one passage length, the first and the last hold all the words of the others.
+    exact = equal_runs(own, source, min_words)
+    cells = exact[:, 0] - (exact[:, 0] - own.words.bounds[rows[exact[:, 0]]]) % min_words
+    exact = exact[(np.diff(cells, prepend=-1) != 0) | (np.diff(cells, append=-1) != 0)]
+
+    def passages(matches: np.ndarray, size: int) -> pa.Table:
+        match = Match(*matches.T)
+        keys = candidates.select(["doc_id", "text_hash", "source_id"]).take(rows[match.start]).columns
+        here = own.spans(match.start, match.stop + size - 1)
+        there = source.spans(match.source_start, match.source_stop + size - 1)
+        columns = [*keys, *here, *there, match.stop - match.start + size - 1, match.similarity]
+        return pa.table(columns, names=[field.split()[0] for field in PASSAGE_SCHEMA.split(",")])
+
+    near = np.array(near, np.int64).reshape(-1, len(Match._fields))
+    return pa.concat_tables([passages(near, shingle_words), passages(exact, min_words)])

@@ -8,18 +8,14 @@ narrow for a passage are not grown, which leaves about two windows per passage l
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
+from dwellmark.llm.window_join import WINDOW
 from dwellmark.llm.words import Words, run_hashes, scrambled
 
-# A window stands for the shortest passages that begin from byte `start` up to `until`; the last ends at byte `stop`.
-# `copies` and `relay` tell how its signature repeats within the slice of texts that it came from; see `_with_relays`.
-WINDOW_SCHEMA = "signature long, doc_id long, start int, until int, stop int, copies int, relay int"
-
 LOW_HALF = 0xFFFFFFFF
 
-# Multiplying by this odd number shuffles positions reversibly. Breaking ties so keeps the tree of a repetitive text flat.
+# Multiplying by this odd number shuffles positions reversibly. Ties broken so keep a repetitive text's tree flat.
 TIE_BREAKER = 0x9E3779B1
 
 
@@ -28,7 +24,7 @@ def cartesian_nodes(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Level by level, the (left, centre, right) of every node whose subtree spans at least `width` hashes.
 
-    One tree is grown over each range from `lefts` to `rights` inclusive. `places` numbers the hashes within their range.
+    One tree is grown over each range from `lefts` to `rights` inclusive. `places` numbers the hashes of a range.
     """
     keys = np.append(hashes >> 32 << 32 | places.astype(np.uint64) * TIE_BREAKER & LOW_HALF, np.uint64(0))
     while (wide := rights - lefts + 1 >= width).any():
@@ -39,48 +35,36 @@ def cartesian_nodes(
         lefts, rights = np.column_stack([lefts, centres + 1]).ravel(), np.column_stack([centres - 1, rights]).ravel()
 
 
-def min_hash_windows(docs: pa.RecordBatch, min_words: int, shingle_words: int, hashes: int) -> Iterator[pa.RecordBatch]:
+def min_hash_windows(docs: pa.RecordBatch, min_words: int, shingle_words: int, hashes: int) -> np.ndarray:
     """The compact windows of a slice of documents under each of several hash functions."""
     words, width = Words(docs["text"]), min_words - shingle_words + 1
     shingles = run_hashes(words.hashes(), shingle_words)
     places = np.arange(len(shingles)) - words.bounds[words.docs]
+    found = [np.empty(0, WINDOW)]
     for seed in range(hashes):
         values = scrambled(shingles, seed)
         if nodes := list(cartesian_nodes(values, places, words.bounds[:-1], words.bounds[1:] - shingle_words, width)):
             lefts, centres, rights = map(np.concatenate, zip(*nodes))
             firsts, lasts = np.maximum(lefts, centres - width + 1), np.minimum(centres, rights - width + 1)
-            yield _windows(docs, words, values[centres], firsts, lasts, min_words)
+            found.append(_windows(docs, words, values[centres], firsts, lasts, min_words))
+    return np.concatenate(found)
 
 
-def verbatim_windows(regions: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordBatch]:
+def verbatim_windows(regions: pa.RecordBatch, min_words: int) -> np.ndarray:
     """One window for every shortest passage in a slice of regions, with a hash of all its words as the signature."""
     words = Words(regions["text"])
-    firsts = np.flatnonzero(np.arange(len(words.docs)) + min_words <= words.bounds[1:][words.docs])
-    if len(firsts):
-        yield _windows(regions, words, run_hashes(words.hashes(), min_words)[firsts], firsts, firsts, min_words)
+    firsts = words.run_starts(min_words)
+    signatures = scrambled(run_hashes(words.hashes(), min_words)[firsts], seed=0)
+    return _windows(regions, words, signatures, firsts, firsts, min_words)
 
 
 def _windows(
     texts: pa.RecordBatch, words: Words, signatures: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, min_words: int
-) -> pa.RecordBatch:
-    rows = words.docs[firsts]
+) -> np.ndarray:
+    """The windows whose shortest passages begin at the words from `firsts` to `lasts`. A text lies at its `start`."""
+    windows, rows = np.empty(len(firsts), WINDOW), words.docs[firsts]
     offsets = texts["start"].to_numpy()[rows]
-    spans = {"start": words.starts[firsts], "until": words.starts[lasts + 1], "stop": words.ends[lasts + min_words - 1]}
-    columns = {"signature": signatures.view(np.int64), "doc_id": texts["doc_id"].to_numpy()[rows]}
-    columns |= {name: (offsets + place).astype(np.int32) for name, place in spans.items()}
-    order = np.lexsort([columns["start"], columns["doc_id"]])
-    return _with_relays(pa.record_batch(columns).take(order))
-
-
-def _with_relays(windows: pa.RecordBatch) -> pa.RecordBatch:
-    """Let the first window of each signature speak for all its `copies` in the slice; the others get 0.
-
-    Windows whose signature repeats get a `relay` number of the slice, by which the others find their first again.
-    """
-    signatures = windows["signature"].to_numpy()
-    codes, _ = pd.factorize(signatures)
-    counts = np.bincount(codes)[codes]
-    is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-    relay = hash((int(signatures.sum()), windows["doc_id"][0].as_py())) % (2**31 - 1) + 1
-    with_copies = windows.append_column("copies", pa.array(np.where(is_first, counts, 0), pa.int32()))
-    return with_copies.append_column("relay", pa.array(np.where(counts > 1, relay, 0), pa.int32()))
+    windows["signature"], windows["doc_id"] = signatures, texts["doc_id"].to_numpy()[rows]
+    windows["start"], windows["until"] = offsets + words.starts[firsts], offsets + words.starts[lasts + 1]
+    windows["stop"] = offsets + words.ends[lasts + min_words - 1]
+    return windows

@@ -2,7 +2,8 @@
 
 1. Under each hash function, a Cartesian tree groups a text's passages by their min-hash (`compact_windows`).
 2. Each window is linked to the first window in the corpus with its signature, so nothing is paired within a group.
-3. An interval join finds the passages whose windows link to one earlier document under enough hash functions.
+3. An interval join finds the passages whose windows link to one earlier document under enough hash functions
+   (`window_join`).
 4. Both sides are cut from their texts and aligned (`alignment`), and only what is long and similar enough is reported.
 
 A signature that more than two windows hold is crowded: its first holder may lack a passage that two later ones share.
@@ -10,7 +11,7 @@ Passages with too many crowded signatures for step 3 to be sure are also matched
 verbatim repeat is found. A near repeat is found if enough of its min-hashes are first held by its source.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,14 +22,16 @@ from pyspark.sql import functions as F
 from dwellmark.functions.sql_text import quoted
 from dwellmark.llm.alignment import PASSAGE_SCHEMA, verified_passages
 from dwellmark.llm.batches import slices
-from dwellmark.llm.compact_windows import WINDOW_SCHEMA, min_hash_windows, verbatim_windows
+from dwellmark.llm.compact_windows import min_hash_windows, verbatim_windows
 from dwellmark.llm.shuffles import Steps, with_group_value
+from dwellmark.llm.window_join import shared_regions
 from dwellmark.sources.workspace import materialize
 
 # A document that many others repeat is copied once for this many candidates, so that they spread over the tasks.
 CANDIDATES_PER_COPY = 64
 
-SOURCE_COLUMNS = {"source_id": "doc_id", "source_start": "start", "source_stop": "stop"}
+# A low estimate, from which buckets are sized. It changes no result.
+BYTES_PER_WORD = 5
 
 
 @dataclass(frozen=True)
@@ -64,27 +67,34 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).dropna()
     sizes = {"min_words": rules.min_words, "shingle_words": rules.shingle_words}
-    with Steps(docs.sparkSession) as steps:
-        whole = texts.withColumn("start", F.lit(0))
-        windows = _flat_map(whole, partial(min_hash_windows, **sizes, hashes=rules.hashes), WINDOW_SCHEMA, "text")
-        # A crowded window votes for its own document as well, which marks the passages that need the exact match.
-        voted_for = "explode(array_compact(array(nullif(source_id, doc_id), if(holders > 2, doc_id, NULL))))"
-        votes = _link_to_first_holders(windows, steps).withColumn("source_id", F.expr(voted_for))
-        needed = F.when(F.expr("source_id = doc_id"), rules.hashes - rules.votes + 1).otherwise(rules.votes)
-        regions = steps.table(_interval_join(votes, needed))
 
+    def verified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text", "source_text"):
+            yield from verified_passages(part, **sizes, similarity=rules.similarity).to_batches()
+
+    with Steps(docs.sparkSession) as steps:
+        words = _about_how_many_words(texts, F.length("text"))
+        regions = shared_regions(
+            texts.withColumn("start", F.lit(0)),
+            partial(min_hash_windows, **sizes, hashes=rules.hashes),
+            expected_windows=2 * rules.hashes * words / (rules.min_words - rules.shingle_words + 2),
+            votes=rules.votes,
+            crowded_votes=rules.hashes - rules.votes + 1,
+        )
+        regions = steps.table(regions)
         ids = regions.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
         involved = steps.table(texts.join(ids.hint("shuffle_hash"), "doc_id", "left_semi"))
 
-        crowded = _with_own_text(regions.where("source_id = doc_id"), involved).select("doc_id", "start", "text")
-        verbatim = _flat_map(crowded, partial(verbatim_windows, min_words=rules.min_words), WINDOW_SCHEMA, "text")
-        exact = _interval_join(_link_to_first_holders(verbatim, steps).where("source_id != doc_id"), F.lit(1))
-        candidates = steps.table(regions.where("source_id != doc_id").unionByName(exact).distinct())
-
+        crowded = regions.where("source_id = doc_id")
+        exact = shared_regions(
+            _with_own_text(crowded, involved).select("doc_id", "start", "text"),
+            partial(verbatim_windows, min_words=rules.min_words),
+            expected_windows=_about_how_many_words(crowded, F.col("stop") - F.col("start")),
+            votes=1,
+        )
+        candidates = steps.table(regions.where("source_id != doc_id").union(exact).distinct())
         paired = _with_own_text(_with_source_text(candidates, involved), involved)
-        verify = partial(verified_passages, **sizes, similarity=rules.similarity)
-        passages = steps.table(_flat_map(paired, verify, PASSAGE_SCHEMA, "text", "source_text"))
-        return materialize(_outermost(passages))
+        return materialize(_outermost(paired.mapInArrow(verified, PASSAGE_SCHEMA)))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame, length_column: str | None = None) -> DataFrame:
@@ -107,44 +117,8 @@ def remove_passages(docs: DataFrame, passages: DataFrame, length_column: str | N
     return kept.select(F.when(F.col("starts").isNull(), F.col("row")).otherwise(changed).alias("row")).select("row.*")
 
 
-def _flat_map(
-    rows: DataFrame, kernel: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str, *texts: str
-) -> DataFrame:
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, *texts):
-            yield from kernel(part)
-
-    return rows.mapInArrow(run, schema)
-
-
-def _link_to_first_holders(windows: DataFrame, steps: Steps) -> DataFrame:
-    """The windows whose signature has several `holders`, each with the first of those as its source.
-
-    Only one window per signature and slice of texts goes to the signature's task. The others wait in a task of their
-    slice and get their source from that one, so a passage that most documents hold is never gathered in one place.
-    """
-    routed = windows.withColumn("relay", F.expr("if(copies = 0, -relay, relay)"))
-    group = Window.partitionBy("signature", F.least("relay", F.lit(0))).orderBy("doc_id", "start", "stop")
-    group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    found = {name: F.first(column).over(group) for name, column in SOURCE_COLUMNS.items()}
-    found["holders"] = F.sum("copies").over(group)
-    shared = steps.table(routed.withColumns(found).where("holders != 1"))
-    relays = shared.where("relay > 0").select("signature", (-F.col("relay")).alias("relay"), *found).distinct()
-    waiting = shared.where("copies = 0").drop(*found).join(relays, ["signature", "relay"])
-    return shared.where("copies > 0").unionByName(waiting)
-
-
-def _interval_join(links: DataFrame, needed: Column) -> DataFrame:
-    """Merge a document's overlapping windows with one source into regions, if `needed` of them hold one passage."""
-    events = links.selectExpr("*", "inline(array(struct(start AS at, 1 AS step), struct(until AS at, -1 AS step)))")
-    sweep = Window.partitionBy("doc_id", "source_id").orderBy("at", "step", "stop")
-    so_far, before = (sweep.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
-    swept = events.withColumns({"votes": F.sum("step").over(so_far), "reach": F.max("stop").over(before)})
-    numbered = swept.withColumn("region", F.count_if(F.col("at") > F.col("reach")).over(so_far))
-    extents = [F.min(name).alias(name) for name in ("start", "source_start")]
-    extents += [F.max(name).alias(name) for name in ("stop", "source_stop", "votes")]
-    regions = numbered.groupBy("doc_id", "source_id", "region").agg(*extents)
-    return regions.where(F.col("votes") >= needed).drop("region", "votes")
+def _about_how_many_words(rows: DataFrame, text_bytes: Column) -> float:
+    return (rows.agg(F.sum(text_bytes)).first()[0] or 0) / BYTES_PER_WORD
 
 
 def _with_own_text(regions: DataFrame, texts: DataFrame) -> DataFrame:
@@ -158,7 +132,8 @@ def _with_source_text(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = dealt.select("source_id", "copy").distinct()
     copies = texts.toDF("source_id", "source_text").join(wanted.hint("shuffle_hash"), "source_id")
     joined = copies.join(dealt.hint("shuffle_hash"), ["source_id", "copy"]).drop("copy")
-    return joined.withColumn("source_text", F.expr("substring(source_text, source_start + 1, source_stop - source_start)"))
+    region = F.expr("substring(source_text, source_start + 1, source_stop - source_start)")
+    return joined.withColumn("source_text", region)
 
 
 def _outermost(passages: DataFrame) -> DataFrame:

@@ -34,6 +34,10 @@ class Words:
         folded = (spelling.decode(errors="replace").casefold().encode() for spelling in spellings)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, folded), np.uint64, len(spellings))[self.codes]
 
+    def run_starts(self, length: int) -> np.ndarray:
+        """The words at which a run of `length` words of one text begins."""
+        return np.flatnonzero(np.arange(len(self.docs)) + length <= self.bounds[1:][self.docs])
+
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Each text's sum of a value per word."""
         return np.bincount(self.docs, values, len(self.bounds) - 1).astype(np.float64)
