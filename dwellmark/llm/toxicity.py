@@ -5,6 +5,7 @@ rates of capitals, punctuation and obfuscated words. Part of the lexicon is lear
 see it as they will on new texts, each training text is described by a lexicon learned without its fold.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -24,6 +25,9 @@ from dwellmark.sources.workspace import Scratch
 # Texts are dealt into folds by their hash, so copies share one. The first fold calibrates, and the others grow trees.
 FOLDS = 5
 
+# Every level of every tree is a job, so the sample's feature vectors are kept in few partitions.
+EXAMPLES_PER_PARTITION = 100_000
+
 # A term is learned only if at least this share of the evidence for it comes from toxic texts.
 LEAST_PRECISION = 0.7
 
@@ -67,7 +71,10 @@ def fit_toxicity_model(
     with Scratch(docs.sparkSession) as scratch:
         sample = scratch.table(texts.distinct().select("text", "label", fold.alias("fold")))
         lexicon = _learn_lexicon(sample, settings.max_terms)
-        examples = scratch.table(_cross_fitted_features(sample, lexicon).hint("rebalance"))
+        # Sorted, the examples give the same trees however the documents were laid out.
+        partitions = math.ceil(settings.max_training_docs / EXAMPLES_PER_PARTITION)
+        examples = _cross_fitted_features(sample, lexicon).repartition(partitions)
+        examples = scratch.table(examples.sortWithinPartitions(examples.columns))
         examples = examples.withColumn("features", array_to_vector("features"))
         growing = examples.where("fold != 0")
         base_rate = growing.agg(F.avg("label")).first()[0] or 0.0
