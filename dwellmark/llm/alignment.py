@@ -64,19 +64,20 @@ def equal_runs(own: Regions, source: Regions, size: int) -> np.ndarray:
     source_codes, codes = np.split(codes, [len(source_starts)])
     counts = np.bincount(source_codes, minlength=len(distinct))
     starts, codes = starts[counts[codes] > 0], codes[counts[codes] > 0]
+    rows = own.words.docs[starts]
 
     unclear, clear = np.flatnonzero(counts[codes] > 1), np.flatnonzero(counts[codes] == 1)
     choices = bounds_of(counts)[codes]
     choices[unclear] += pd.Series(unclear).groupby(codes[unclear]).cumcount().to_numpy() % counts[codes[unclear]]
     shifts = source_starts[np.argsort(source_codes, kind="stable")[choices]] - starts
     for side in (0, -1) if len(clear) else ():
-        nearby = shifts[clear.take(np.searchsorted(clear, unclear) + side, mode="clip")]
-        places = starts[unclear] + nearby
-        fits = (places >= 0) & (places < len(source_keys))
+        nearby = clear.take(np.searchsorted(clear, unclear) + side, mode="clip")
+        places = starts[unclear] + shifts[nearby]
+        fits = (rows[nearby] == rows[unclear]) & (places >= 0) & (places < len(source_keys))
         fits &= source_keys.take(places, mode="clip") == keys[starts[unclear]]
-        shifts[unclear[fits]] = nearby[fits]
+        shifts[unclear[fits]] = shifts[nearby[fits]]
 
-    goes_on = (np.diff(starts) == 1) & (np.diff(shifts) == 0) & (np.diff(own.words.docs[starts]) == 0)
+    goes_on = (np.diff(starts) == 1) & (np.diff(shifts) == 0) & (np.diff(rows) == 0)
     firsts = np.flatnonzero(np.concatenate([[True], ~goes_on])[: len(starts)])
     here, there, lengths = starts[firsts], starts[firsts] + shifts[firsts], np.diff(firsts, append=len(starts))
     return np.column_stack([here, here + lengths, there, there + lengths, lengths])

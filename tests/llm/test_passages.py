@@ -6,10 +6,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from dwellmark.llm.alignment import verified_passages
 from dwellmark.llm.compact_windows import cartesian_nodes, min_hash_windows
 from dwellmark.llm.inputs import read_documents
 from dwellmark.llm.passages import PassageRules, find_repeated_passages, remove_passages
@@ -63,6 +64,16 @@ def test_a_slice_sends_one_window_per_signature_however_many_copies_it_holds():
     assert len(windows) == 500 * len(speaking) and set(speaking["doc_id"]) == {0}
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(*[st.text("abc", max_size=25).map(" ".join)] * 2), min_size=1, max_size=6))
+def test_a_candidate_is_verified_alike_whatever_shares_its_slice(pairs):
+    numbers = dict.fromkeys(["doc_id", "text_hash", "source_id", "start", "source_start"], range(len(pairs)))
+    candidates = pa.record_batch(numbers | dict(zip(["text", "source_text"], zip(*pairs))))
+    alone = [verified_passages(candidates[row : row + 1], 5, 2, 0.6) for row in range(len(pairs))]
+    together = verified_passages(candidates, 5, 2, 0.6)
+    assert together.sort_by("doc_id") == pa.concat_tables(alone)
+
+
 def test_the_sample(spark, sample_tables):
     rows = rows_of(read_documents(spark, sample_tables), "doc_id", "text")
     assert_sound_and_complete(rows, repeated_passages(spark, sample_tables).collect(), PassageRules())
