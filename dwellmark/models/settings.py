@@ -21,8 +21,10 @@ from dwellmark.errors import UnsupportedSettingError
 # MLlib grows no tree deeper than this, which therefore stands for an unlimited depth.
 DEEPEST_TREE = 30
 
-# The default for `split_bins`, the most ranges that a feature is cut into when splits are sought.
+# The default for `split_bins`, the most ranges that a feature is cut into when splits are sought. Each node
+# shuffles sums for every range, and a forest's deep trees have thousands of nodes, so forests take fewer.
 SPLIT_BINS = 128
+FOREST_SPLIT_BINS = 64
 
 # The values that searches draw from. Each kind of model adds its own in `search_space`.
 TREE_COUNTS = (100, 200, 300, 400, 500, 600, 800, 1000)
@@ -73,6 +75,8 @@ class Settings(ABC):
             "maxDepth": max_depth,
             "minInstancesPerNode": self.min_leaf_rows,
             "maxBins": self.split_bins,
+            # Each task holds this much of node sums, and several fits run at once.
+            "maxMemoryInMB": 96,
             "seed": presets.SEED,
         }
 
@@ -116,7 +120,7 @@ class ForestSettings(Settings):
     min_leaf_rows: int = 5
     split_features: str = "0.5"
     bootstrap: bool = True
-    split_bins: int = field(default=SPLIT_BINS, kw_only=True)
+    split_bins: int = field(default=FOREST_SPLIT_BINS, kw_only=True)
 
     def __post_init__(self) -> None:
         super().__post_init__()

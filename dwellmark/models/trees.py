@@ -104,13 +104,15 @@ def training_set(train: DataFrame, features: Sequence[str], folds: int | None =
     fold_rows = dict(sorted(labelled.groupBy("fold_no").count().collect()))
     if not fold_rows:
         raise UnusableDataError("There are no labelled training rows")
-    laid_out = labelled.repartition(_partition_count(sum(fold_rows.values())), "row_id").sortWithinPartitions("row_id")
+    partitions = _partition_count(sum(fold_rows.values()), len(fold_rows))
+    laid_out = labelled.repartition(partitions, "row_id").sortWithinPartitions("row_id")
     with stored_vectors(laid_out) as rows:
         yield TrainingSet(rows, features, fold_rows)
 
 
-def _partition_count(row_count: int) -> int:
-    worthwhile = min(math.ceil(row_count / MIN_PARTITION_ROWS), ENOUGH_PARTITIONS)
+def _partition_count(row_count: int, folds: int) -> int:
+    """Folds are fitted side by side, so they keep as many tasks busy with fewer partitions."""
+    worthwhile = min(math.ceil(row_count / (folds * MIN_PARTITION_ROWS)), ENOUGH_PARTITIONS)
     return max(math.ceil(row_count / MAX_PARTITION_ROWS), worthwhile)
 
 
