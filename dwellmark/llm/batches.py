@@ -20,11 +20,11 @@ def cuts(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(sizes)])
 
 
-def slices(batches: Iterable[pa.RecordBatch], *texts: str) -> Iterator[pa.RecordBatch]:
-    """The batches' rows in non-empty slices that hold about `SLICE_BYTES` in the given columns."""
+def slices(batches: Iterable[pa.RecordBatch], *texts: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches' rows in non-empty slices that hold about `limit` bytes in the given columns."""
     for batch in batches:
         sizes = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy().astype(np.int64) for name in texts)
-        yield from (batch[rows] for rows in cuts(sizes, SLICE_BYTES))
+        yield from (batch[rows] for rows in cuts(sizes, limit))
 
 
 def map_texts(

@@ -73,11 +73,11 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
             yield from verified_passages(part, **sizes, similarity=rules.similarity).to_batches()
 
     with Steps(docs.sparkSession) as steps:
-        words = _about_how_many_words(texts, F.length("text"))
         regions = shared_regions(
             texts.withColumn("start", F.lit(0)),
             partial(min_hash_windows, **sizes, hashes=rules.hashes),
-            expected_windows=2 * rules.hashes * words / (rules.min_words - rules.shingle_words + 2),
+            text_bytes=_total(texts, F.length("text")),
+            windows_per_byte=2 * rules.hashes / (rules.min_words - rules.shingle_words + 2) / BYTES_PER_WORD,
             votes=rules.votes,
             crowded_votes=rules.hashes - rules.votes + 1,
         )
@@ -89,7 +89,8 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
         exact = shared_regions(
             _with_own_text(crowded, involved).select("doc_id", "start", "text"),
             partial(verbatim_windows, min_words=rules.min_words),
-            expected_windows=_about_how_many_words(crowded, F.col("stop") - F.col("start")),
+            text_bytes=_total(crowded, F.col("stop") - F.col("start")),
+            windows_per_byte=1 / BYTES_PER_WORD,
             votes=1,
         )
         candidates = steps.table(regions.where("source_id != doc_id").union(exact).distinct())
@@ -117,8 +118,8 @@ def remove_passages(docs: DataFrame, passages: DataFrame, length_column: str | N
     return kept.select(F.when(F.col("starts").isNull(), F.col("row")).otherwise(changed).alias("row")).select("row.*")
 
 
-def _about_how_many_words(rows: DataFrame, text_bytes: Column) -> float:
-    return (rows.agg(F.sum(text_bytes)).first()[0] or 0) / BYTES_PER_WORD
+def _total(rows: DataFrame, size: Column) -> int:
+    return rows.agg(F.sum(size)).first()[0] or 0
 
 
 def _with_own_text(regions: DataFrame, texts: DataFrame) -> DataFrame:

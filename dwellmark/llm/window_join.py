@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from dwellmark.llm.batches import from_bytes, slices, to_bytes
+from dwellmark.llm.batches import SLICE_BYTES, from_bytes, slices, to_bytes
 
 # A window stands for the shortest passages that begin from byte `start` up to `until`; the last ends at byte `stop`.
 WINDOW = np.dtype([("signature", "u8"), ("doc_id", "i8"), ("start", "i4"), ("until", "i4"), ("stop", "i4")])
@@ -32,26 +32,29 @@ REGION_SCHEMA = "doc_id long, source_id long, start int, stop int, source_start
 # A signature with this many holders is crowded: linking each to the first no longer links each to every other.
 CROWD = 3
 
-WINDOWS_PER_BUCKET = 500_000
+# Buckets and slices are sized to hold about this many windows, which a task then has in memory at once.
+WINDOWS_PER_GROUP = 200_000
 
 
 def shared_regions(
     texts: DataFrame,
     windows_of: Callable[[pa.RecordBatch], np.ndarray],
-    expected_windows: float,
+    text_bytes: int,
+    windows_per_byte: float,
     votes: int,
     crowded_votes: int | None = None,
 ) -> DataFrame:
     """The regions in which `votes` windows over one passage have their source in the same earlier document.
 
     With `crowded_votes`, the regions where that many are crowded are returned too, with their own document as source.
-    `windows_of` makes the `WINDOW` records of a slice of `texts`, and `expected_windows` sizes the buckets.
+    `windows_of` makes the `WINDOW` records of a slice of `texts`, which are `text_bytes` long in all.
     """
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(math.ceil(expected_windows / WINDOWS_PER_BUCKET), 2 * partitions)
+    buckets = max(math.ceil(text_bytes * windows_per_byte / WINDOWS_PER_GROUP), 4 * partitions)
+    slice_bytes = min(math.ceil(WINDOWS_PER_GROUP / windows_per_byte), SLICE_BYTES)
 
     def sent_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for windows in filter(len, map(windows_of, slices(batches, "text"))):
+        for windows in filter(len, map(windows_of, slices(batches, "text", limit=slice_bytes))):
             records = outbound(windows)
             by_signature = (records["signature"] % buckets).astype(np.int64)
             yield from _blocks(records, np.where(records["holders"] > 0, by_signature, ~records["home"])).to_batches()
