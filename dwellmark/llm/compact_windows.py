@@ -6,6 +6,7 @@ narrow for a passage are not grown, which leaves about two windows per passage l
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,24 @@ LOW_HALF = 0xFFFFFFFF
 TIE_BREAKER = 0x9E3779B1
 
 
+class Ranges(NamedTuple):
+    """Groups of shortest passages with one signature each: those that begin at the words from a first to a last."""
+
+    signatures: np.ndarray
+    firsts: np.ndarray
+    lasts: np.ndarray
+
+    def overlaps(self, other: Self) -> Self:
+        """The same passages, grouped by their signatures in both."""
+        firsts, lasts = np.union1d(self.firsts, other.firsts), np.union1d(self.lasts, other.lasts)
+        return Ranges(scrambled(self.signatures_at(firsts), seed=0) ^ other.signatures_at(firsts), firsts, lasts)
+
+    def signatures_at(self, words: np.ndarray) -> np.ndarray:
+        """The signatures of the passages that begin at some words."""
+        order = np.argsort(self.firsts)
+        return self.signatures[order[np.searchsorted(self.firsts, words, "right", order) - 1]]
+
+
 def cartesian_nodes(
     hashes: np.ndarray, places: np.ndarray, lefts: np.ndarray, rights: np.ndarray, width: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -37,25 +56,35 @@ def cartesian_nodes(
 
 def min_hash_windows(docs: pa.RecordBatch, min_words: int, shingle_words: int, hashes: int) -> np.ndarray:
     """The compact windows of a slice of documents under each of several hash functions."""
-    words, width = Words(docs["text"]), min_words - shingle_words + 1
-    shingles = run_hashes(words.hashes(), shingle_words)
+    words = Words(docs["text"])
+    by_hash = _min_hash_ranges(words, min_words, shingle_words, range(hashes))
+    return np.concatenate([np.empty(0, WINDOW), *(_windows(docs, words, *ranges, min_words) for ranges in by_hash)])
+
+
+def specific_windows(regions: pa.RecordBatch, min_words: int, shingle_words: int, seeds: range) -> np.ndarray:
+    """Windows for a slice of regions, with signatures that a common shingle is not enough to share.
+
+    Every shortest passage gets one with a hash of all its words, which its verbatim repeats have too. For near repeats,
+    the hash functions of the `seeds` are taken in pairs, and where their windows overlap both min-hashes sign together.
+    """
+    words = Words(regions["text"])
+    firsts = words.run_starts(min_words)
+    verbatim = Ranges(scrambled(run_hashes(words.hashes(), min_words)[firsts], seed=0), firsts, firsts)
+    by_hash = _min_hash_ranges(words, min_words, shingle_words, seeds)
+    paired = map(Ranges.overlaps, by_hash, by_hash)
+    return np.concatenate([_windows(regions, words, *ranges, min_words) for ranges in (verbatim, *paired)])
+
+
+def _min_hash_ranges(words: Words, min_words: int, shingle_words: int, seeds: range) -> Iterator[Ranges]:
+    """Per hash function, all shortest passages by their min-hash; nothing if no text is long enough for one."""
+    shingles, width = run_hashes(words.hashes(), shingle_words), min_words - shingle_words + 1
     places = np.arange(len(shingles)) - words.bounds[words.docs]
-    found = [np.empty(0, WINDOW)]
-    for seed in range(hashes):
+    for seed in seeds:
         values = scrambled(shingles, seed)
         if nodes := list(cartesian_nodes(values, places, words.bounds[:-1], words.bounds[1:] - shingle_words, width)):
             lefts, centres, rights = map(np.concatenate, zip(*nodes))
             firsts, lasts = np.maximum(lefts, centres - width + 1), np.minimum(centres, rights - width + 1)
-            found.append(_windows(docs, words, values[centres], firsts, lasts, min_words))
-    return np.concatenate(found)
-
-
-def verbatim_windows(regions: pa.RecordBatch, min_words: int) -> np.ndarray:
-    """One window for every shortest passage in a slice of regions, with a hash of all its words as the signature."""
-    words = Words(regions["text"])
-    firsts = words.run_starts(min_words)
-    signatures = scrambled(run_hashes(words.hashes(), min_words)[firsts], seed=0)
-    return _windows(regions, words, signatures, firsts, firsts, min_words)
+            yield Ranges(values[centres], firsts, lasts)
 
 
 def _windows(

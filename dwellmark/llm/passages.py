@@ -7,8 +7,9 @@
 4. Both sides are cut from their texts and aligned (`alignment`), and only what is long and similar enough is reported.
 
 A signature that more than two windows hold is crowded: its first holder may lack a passage that two later ones share.
-Passages with too many crowded signatures for step 3 to be sure are also matched by a hash of all their words. So every
-verbatim repeat is found. A near repeat is found if enough of its min-hashes are first held by its source.
+The larger the corpus, the more are crowded. Passages with too many for step 3 to be sure are therefore matched again,
+by signatures that unrelated texts do not share: a hash of all their words, and pairs of min-hashes. So every verbatim
+repeat is found. A near repeat is found if its source is the first to hold enough of its min-hashes, or one pair.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from dwellmark.functions.sql_text import quoted
 from dwellmark.llm.alignment import PASSAGE_SCHEMA, verified_passages
 from dwellmark.llm.batches import slices
-from dwellmark.llm.compact_windows import min_hash_windows, verbatim_windows
+from dwellmark.llm.compact_windows import min_hash_windows, specific_windows
 from dwellmark.llm.shuffles import Steps, with_group_value
 from dwellmark.llm.window_join import shared_regions
 from dwellmark.sources.workspace import materialize
@@ -30,6 +31,9 @@ from dwellmark.sources.workspace import materialize
 # A document that many others repeat is copied once for this many candidates, so that they spread over the tasks.
 CANDIDATES_PER_COPY = 64
 
+# A near repeat has few votes to spare, so a passage is matched again as soon as this many are crowded.
+CROWDED_VOTES = 2
+
 # A low estimate, from which buckets are sized. It changes no result.
 BYTES_PER_WORD = 5
 
@@ -40,7 +44,8 @@ class PassageRules:
 
     A passage has at least `min_words` words, and its shingles of `shingle_words` words reach a Jaccard `similarity`
     with its source's. It becomes a candidate if `votes` of `hashes` min-hashes agree. With the defaults, 98% of the
-    shortest and least similar passages do, and longer or closer ones almost always.
+    shortest and least similar passages do, and longer or closer ones almost always. Where its shingles are common, it
+    is enough that one of `hash_pairs` further pairs of min-hashes agrees, which by default is just as likely.
     """
 
     min_words: int = 50
@@ -48,9 +53,11 @@ class PassageRules:
     similarity: float = 0.8
     hashes: int = 6
     votes: int = 3
+    hash_pairs: int = 4
 
     def __post_init__(self):
-        if not (0 < self.shingle_words < self.min_words and 0 < self.similarity <= 1 and 0 < self.votes <= self.hashes):
+        can_match = 0 < self.shingle_words < self.min_words and 0 < self.similarity <= 1
+        if not (can_match and 0 < self.votes <= self.hashes and self.hash_pairs >= 0):
             raise ValueError(f"Impossible rules: {self}")
 
 
@@ -67,6 +74,7 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).dropna()
     sizes = {"min_words": rules.min_words, "shingle_words": rules.shingle_words}
+    windows_per_word = 2 / (rules.min_words - rules.shingle_words + 2)
 
     def verified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", "source_text"):
@@ -77,9 +85,9 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
             texts.withColumn("start", F.lit(0)),
             partial(min_hash_windows, **sizes, hashes=rules.hashes),
             text_bytes=_total(texts, F.length("text")),
-            windows_per_byte=2 * rules.hashes / (rules.min_words - rules.shingle_words + 2) / BYTES_PER_WORD,
+            windows_per_byte=rules.hashes * windows_per_word / BYTES_PER_WORD,
             votes=rules.votes,
-            crowded_votes=rules.hashes - rules.votes + 1,
+            crowded_votes=min(CROWDED_VOTES, rules.hashes - rules.votes + 1),
         )
         regions = steps.table(regions)
         ids = regions.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
@@ -88,9 +96,9 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
         crowded = regions.where("source_id = doc_id")
         exact = shared_regions(
             _with_own_text(crowded, involved).select("doc_id", "start", "text"),
-            partial(verbatim_windows, min_words=rules.min_words),
+            partial(specific_windows, **sizes, seeds=range(rules.hashes, rules.hashes + 2 * rules.hash_pairs)),
             text_bytes=_total(crowded, F.col("stop") - F.col("start")),
-            windows_per_byte=1 / BYTES_PER_WORD,
+            windows_per_byte=(1 + 2 * rules.hash_pairs * windows_per_word) / BYTES_PER_WORD,
             votes=1,
         )
         candidates = steps.table(regions.where("source_id != doc_id").union(exact).distinct())

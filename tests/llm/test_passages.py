@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dwellmark.llm.alignment import verified_passages
-from dwellmark.llm.compact_windows import cartesian_nodes, min_hash_windows
+from dwellmark.llm.compact_windows import Ranges, cartesian_nodes, min_hash_windows
 from dwellmark.llm.inputs import read_documents
 from dwellmark.llm.passages import PassageRules, find_repeated_passages, remove_passages
 from dwellmark.llm.queries import repeated_passages
@@ -57,6 +57,14 @@ def test_windows_hold_every_long_subsequence_once_under_its_least_hash(values, w
     assert sorted(grouped) == [(first, last, min(values[first : last + 1])) for first, last in spans]
 
 
+def test_paired_windows_share_a_signature_only_where_both_min_hashes_agree():
+    one = Ranges(np.array([7, 7, 8], np.uint64), np.array([20, 0, 3]), np.array([24, 2, 5]))
+    other = Ranges(np.array([1, 2, 1], np.uint64), np.array([0, 2, 20]), np.array([1, 5, 24]))
+    signatures, firsts, lasts = one.overlaps(other)
+    assert list(zip(firsts, lasts)) == [(0, 1), (2, 2), (3, 5), (20, 24)]
+    assert signatures[0] == signatures[3] and len(set(signatures)) == 3
+
+
 def test_a_slice_sends_one_window_per_signature_however_many_copies_it_holds():
     copies = pa.record_batch({"doc_id": range(500), "text": [prose(200, 1).encode()] * 500, "start": [0] * 500})
     windows = outbound(min_hash_windows(copies, 50, 5, hashes=2))
@@ -107,6 +115,19 @@ def test_planted_passages(spark):
     assert links - near == {(3, 2, 60), *((n, 300, 70) for n in range(301, 450))}
 
 
+def test_near_repeats_are_found_although_earlier_documents_hold_all_their_shingles(spark):
+    originals = [random_words(60, 100 + number) for number in range(100)]
+    parts = [words[start : start + 6] for words in originals for start in range(0, 56, 2)]
+    near = {(n + 1, n) for n in range(len(parts), len(parts) + 200, 2)}
+    parts += [part for words in originals for part in (words, [*words[:30], "changed", *words[31:]])]
+    rows = [(n, f"{prose(30, -n)} {n} {' '.join(part)} {n} {prose(30, 1000 + n)}") for n, part in enumerate(parts)]
+
+    passages = find_repeated_passages(documents(spark, rows)).collect()
+    assert_sound_and_complete(rows, passages, PassageRules())
+    links = {(found.doc_id, found.source_doc_id) for found in passages}
+    assert links <= near and len(links) >= 95
+
+
 def test_cutting_with_odd_rows(spark):
     first, second, monotone = prose(60, 1), prose(55, 2), "la " * 40_000
     untouched = [(0, None), (1, ""), (2, f"{first} x {second}"), (3, monotone), (None, first), (9, prose(60, 4) * 3)]
