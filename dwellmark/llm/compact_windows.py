@@ -61,18 +61,20 @@ def min_hash_windows(docs: pa.RecordBatch, min_words: int, shingle_words: int, h
     return np.concatenate([np.empty(0, WINDOW), *(_windows(docs, words, *ranges, min_words) for ranges in by_hash)])
 
 
-def specific_windows(regions: pa.RecordBatch, min_words: int, shingle_words: int, seeds: range) -> np.ndarray:
-    """Windows for a slice of regions, with signatures that a common shingle is not enough to share.
+def paired_windows(regions: pa.RecordBatch, min_words: int, shingle_words: int, seeds: range) -> np.ndarray:
+    """The overlaps of the compact windows under each pair of hash functions, with both min-hashes as the signature."""
+    words = Words(regions["text"])
+    by_hash = list(_min_hash_ranges(words, min_words, shingle_words, seeds))
+    paired = map(Ranges.overlaps, by_hash[::2], by_hash[1::2])
+    return np.concatenate([np.empty(0, WINDOW), *(_windows(regions, words, *ranges, min_words) for ranges in paired)])
 
-    Every shortest passage gets one with a hash of all its words, which its verbatim repeats have too. For near repeats,
-    the hash functions of the `seeds` are taken in pairs, and where their windows overlap both min-hashes sign together.
-    """
+
+def verbatim_windows(regions: pa.RecordBatch, min_words: int) -> np.ndarray:
+    """One window for every shortest passage in a slice of regions, with a hash of all its words as the signature."""
     words = Words(regions["text"])
     firsts = words.run_starts(min_words)
-    verbatim = Ranges(scrambled(run_hashes(words.hashes(), min_words)[firsts], seed=0), firsts, firsts)
-    by_hash = _min_hash_ranges(words, min_words, shingle_words, seeds)
-    paired = map(Ranges.overlaps, by_hash, by_hash)
-    return np.concatenate([_windows(regions, words, *ranges, min_words) for ranges in (verbatim, *paired)])
+    signatures = scrambled(run_hashes(words.hashes(), min_words)[firsts], seed=0)
+    return _windows(regions, words, signatures, firsts, firsts, min_words)
 
 
 def _min_hash_ranges(words: Words, min_words: int, shingle_words: int, seeds: range) -> Iterator[Ranges]:

@@ -12,7 +12,7 @@ by signatures that unrelated texts do not share: a hash of all their words, and
 repeat is found. A near repeat is found if its source is the first to hold enough of its min-hashes, or one pair.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from dwellmark.functions.sql_text import quoted
 from dwellmark.llm.alignment import PASSAGE_SCHEMA, verified_passages
 from dwellmark.llm.batches import slices
-from dwellmark.llm.compact_windows import min_hash_windows, specific_windows
+from dwellmark.llm.compact_windows import min_hash_windows, paired_windows, verbatim_windows
 from dwellmark.llm.shuffles import Steps, with_group_value
 from dwellmark.llm.window_join import shared_regions
 from dwellmark.sources.workspace import materialize
@@ -75,6 +75,8 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).dropna()
     sizes = {"min_words": rules.min_words, "shingle_words": rules.shingle_words}
     windows_per_word = 2 / (rules.min_words - rules.shingle_words + 2)
+    # With this many crowded signatures, even a verbatim repeat may get too few votes.
+    outvoted = rules.hashes - rules.votes + 1
 
     def verified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", "source_text"):
@@ -87,21 +89,22 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
             text_bytes=_total(texts, F.length("text")),
             windows_per_byte=rules.hashes * windows_per_word / BYTES_PER_WORD,
             votes=rules.votes,
-            crowded_votes=min(CROWDED_VOTES, rules.hashes - rules.votes + 1),
+            crowded_votes=min(CROWDED_VOTES, outvoted),
         )
         regions = steps.table(regions)
         ids = regions.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
         involved = steps.table(texts.join(ids.hint("shuffle_hash"), "doc_id", "left_semi"))
 
-        crowded = regions.where("source_id = doc_id")
-        exact = shared_regions(
-            _with_own_text(crowded, involved).select("doc_id", "start", "text"),
-            partial(specific_windows, **sizes, seeds=range(rules.hashes, rules.hashes + 2 * rules.hash_pairs)),
-            text_bytes=_total(crowded, F.col("stop") - F.col("start")),
-            windows_per_byte=(1 + 2 * rules.hash_pairs * windows_per_word) / BYTES_PER_WORD,
-            votes=1,
-        )
-        candidates = steps.table(regions.where("source_id != doc_id").union(exact).distinct())
+        def matched_again(crowded: DataFrame, windows_of: Callable, per_word: float) -> DataFrame:
+            cut = _with_own_text(crowded, involved).select("doc_id", "start", "text")
+            size = _total(crowded, F.col("stop") - F.col("start"))
+            return steps.table(shared_regions(cut, windows_of, size, per_word / BYTES_PER_WORD, votes=1))
+
+        crowded, seeds = regions.where("source_id = doc_id"), range(rules.hashes, rules.hashes + 2 * rules.hash_pairs)
+        near = matched_again(crowded, partial(paired_windows, **sizes, seeds=seeds), len(seeds) * windows_per_word)
+        unsure = crowded.where(F.col("votes") >= outvoted)
+        exact = matched_again(unsure, partial(verbatim_windows, min_words=rules.min_words), per_word=1)
+        candidates = steps.table(regions.where("source_id != doc_id").union(near).union(exact).drop("votes").distinct())
         paired = _with_own_text(_with_source_text(candidates, involved), involved)
         return materialize(_outermost(paired.mapInArrow(verified, PASSAGE_SCHEMA)))
 

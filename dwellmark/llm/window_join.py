@@ -27,7 +27,7 @@ OUTBOUND = np.dtype([*WINDOW.descr, ("home", "i4"), ("holders", "i2"), ("several
 HOMEBOUND = np.dtype([*OUTBOUND.descr, ("source_id", "i8"), ("source_start", "i4"), ("source_stop", "i4")])
 
 BLOCK_SCHEMA = "bucket long, block binary"
-REGION_SCHEMA = "doc_id long, source_id long, start int, stop int, source_start int, source_stop int"
+REGION_SCHEMA = "doc_id long, source_id long, start int, stop int, source_start int, source_stop int, votes long"
 
 # A signature with this many holders is crowded: linking each to the first no longer links each to every other.
 CROWD = 3
@@ -47,6 +47,7 @@ def shared_regions(
     """The regions in which `votes` windows over one passage have their source in the same earlier document.
 
     With `crowded_votes`, the regions where that many are crowded are returned too, with their own document as source.
+    A region's own `votes` are the most such windows that lie over any one of its passages.
     `windows_of` makes the `WINDOW` records of a slice of `texts`, which are `text_bytes` long in all.
     """
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -115,7 +116,8 @@ def interval_join(links: np.ndarray, votes: int) -> pa.Table:
     folds = {"start": np.minimum, "stop": np.maximum, "source_start": np.minimum, "source_stop": np.maximum}
     regions = {name: links[name][firsts] for name in ("doc_id", "source_id")}
     regions |= {name: fold.reduceat(links[name], firsts) for name, fold in folds.items()}
-    return pa.table(regions).filter(np.maximum.reduceat(overlapping, firsts) >= votes)
+    regions["votes"] = np.maximum.reduceat(overlapping, firsts)
+    return pa.table(regions).filter(regions["votes"] >= votes)
 
 
 def _reunited(records: np.ndarray) -> np.ndarray:
