@@ -50,8 +50,8 @@ def shared_regions(
     A region's own `votes` are the most such windows that lie over any one of its passages.
     `windows_of` makes the `WINDOW` records of a slice of `texts`, which are `text_bytes` long in all.
     """
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(math.ceil(text_bytes * windows_per_byte / WINDOWS_PER_GROUP), 4 * partitions)
+    # Every slice sends a block to every bucket, so more buckets than the windows need would only make blocks tiny.
+    buckets = max(math.ceil(text_bytes * windows_per_byte / WINDOWS_PER_GROUP), 1)
     slice_bytes = min(math.ceil(WINDOWS_PER_GROUP / windows_per_byte), SLICE_BYTES)
 
     def sent_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -87,12 +87,13 @@ def test_the_sample(spark, sample_tables):
     assert_sound_and_complete(rows, repeated_passages(spark, sample_tables).collect(), PassageRules())
 
 
-def test_a_tiny_vocabulary_crowds_every_signature_and_loses_nothing(spark):
+def test_a_tiny_vocabulary_crowds_every_signature_and_loses_nothing(spark, monkeypatch):
     generator, rules = random.Random(3), PassageRules(min_words=12, shingle_words=3)
     rows = [(n, " ".join(generator.choices("ab", k=generator.randint(0, 60)))) for n in range(80)]
     docs = documents(spark, rows)
     found = find_repeated_passages(docs, rules)
     assert_sound_and_complete(rows, found.collect(), rules)
+    monkeypatch.setattr("dwellmark.llm.window_join.WINDOWS_PER_GROUP", 50)
     assert rows_of(find_repeated_passages(docs.repartition(3), rules)) == rows_of(found) != []
 
 
