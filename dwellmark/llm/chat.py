@@ -47,9 +47,10 @@ def format_conversations(
     """One row per window of the conversations in `conv_id`, `turn`, `role` and `text`.
 
     A window's `text` holds `n_repeated` turns of context and then `n_turns` new ones, of which the first is number
-    `first_turn` of its conversation, from 0. `loss_spans` are the `start` (from 0) and `length`, in code points, of
-    the new assistant texts. `n_tokens` counts the markers and the texts, by the column that `token_count` names or else
-    approximately. A turn is never cut: one that fits no window gets its own, which is marked `over_budget`.
+    `first_turn` of its conversation, from 0, and `is_last` marks the window that ends it. `loss_spans` are the `start`
+    (from 0) and `length`, in code points, of the new assistant texts. `n_tokens` counts the markers and the texts, by
+    the column that `token_count` names or else approximately. A turn is never cut: one that fits no window gets its
+    own, which is marked `over_budget`.
 
     The system turn is a conversation's first, if that has the role `system`. Null roles and texts count as empty, and
     null ids as one conversation. Turns are ordered by `turn` with nulls last, and then by role and text. Repeated rows
@@ -58,13 +59,18 @@ def format_conversations(
     text = F.coalesce("text", F.lit(""))
     tokens = F.coalesce(token_count, F.lit(0)) if token_count else F.regexp_count(text, F.lit(APPROXIMATE_TOKEN))
     tokens = F.greatest(tokens.cast("long"), F.lit(0)) + MARKER_TOKENS
-    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")), text, tokens)
-    numbered = _numbered(rows.toDF("conv_id", "turn", "role", "text", "tokens"), budget.block_turns)
-    return _rendered(_windows(_blocks(numbered, budget)), budget)
+    part = F.struct("conv_id", F.expr(f"turn DIV {budget.block_turns}").alias("number"))
+    rows = turns.select(part, "turn", F.coalesce("role", F.lit("")), text, tokens)
+    parted = rows.toDF("part", "turn", "role", "text", "tokens")
+    offsets = _part_offsets(parted, budget.block_turns)
+    # Numbering gathers the turns of a part. That is all of most conversations, so only long ones are shuffled again.
+    short = _blocks(_numbered(parted, offsets.where("is_only_block")), budget, "part")
+    long = _blocks(_numbered(parted, offsets.where("NOT is_only_block")), budget)
+    return _rendered(_windows(short.unionByName(long)), budget)
 
 
 def read_windows(windows: DataFrame) -> DataFrame:
-    """Parse windows back: `conv_id`, `first_turn`, the new `turns` (role, text), `loss_text` and `formatted_chars`."""
+    """Parse windows back into their new `turns` (role, text), their `loss_text` and their `formatted_chars`."""
 
     def turn(piece: Column) -> Column:
         role, text = (F.split_part(piece, F.lit(AFTER_ROLE), F.lit(part)) for part in (1, 2))
@@ -76,6 +82,7 @@ def read_windows(windows: DataFrame) -> DataFrame:
     return windows.select(
         "conv_id",
         "first_turn",
+        "is_last",
         F.transform(pieces, turn).alias("turns"),
         F.array_join(masked, "").alias("loss_text"),
         F.length("text").cast("long").alias("formatted_chars"),
@@ -87,16 +94,21 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
 
     `turns_sha256` covers each turn's role and text, each followed by a line break, and `loss_sha256` all text under
     the mask. A digest cannot be computed in parts, so this check, unlike the formatting, holds a conversation whole.
+    One that fits a single window is digested where it lies, and only the others' texts are shuffled.
     """
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    part = F.struct("first_turn", F.array_join(lines, "").alias("lines"), "loss_text")
-    in_order = F.sort_array(F.collect_list(part))
-    parsed = read_windows(windows)
+    is_whole = F.col("is_last") & (F.col("first_turn") == 0)
+    in_order = F.sort_array(F.collect_list(F.when(~is_whole, F.struct("first_turn", "lines", "loss_text"))))
+
+    def digest(name: str) -> Column:
+        return F.coalesce(F.max(F.when(is_whole, F.sha2(name, 256))), F.sha2(F.array_join(in_order[name], ""), 256))
+
+    parsed = read_windows(windows).withColumn("lines", F.array_join(lines, ""))
     return parsed.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
-        F.sha2(F.array_join(in_order["lines"], ""), 256).alias("turns_sha256"),
+        digest("lines").alias("turns_sha256"),
         F.sum(F.length("loss_text")).alias("loss_chars"),
-        F.sha2(F.array_join(in_order["loss_text"], ""), 256).alias("loss_sha256"),
+        digest("loss_text").alias("loss_sha256"),
         F.sum("formatted_chars").alias("formatted_chars"),
     )
 
@@ -113,23 +125,31 @@ def _unescaped(text: Column) -> Column:
     return text
 
 
-def _numbered(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Add each turn's `position` and its conversation's `last_position`, by ranking within ranges of `turn`."""
-    parted = turns.withColumn("part", F.struct("conv_id", F.expr(f"turn DIV {part_turns}").alias("number")))
+def _part_offsets(turns: DataFrame, block_turns: int) -> DataFrame:
+    """Per `part`, the turns before it, its conversation's `last_position`, and whether it is that one's only block."""
     in_order = Window.partitionBy("part.conv_id").orderBy(F.asc_nulls_last("part.number"))
-    sizes = parted.groupBy("part").count()
-    offsets = sizes.select(
+    size, total = F.col("count"), F.sum("count").over(Window.partitionBy("part.conv_id"))
+    sizes = turns.groupBy("part").count()
+    return sizes.select(
         "part",
-        (F.sum("count").over(in_order) - F.col("count")).alias("offset"),
-        (F.sum("count").over(Window.partitionBy("part.conv_id")) - 1).alias("last_position"),
+        (F.sum(size).over(in_order) - size).alias("offset"),
+        (total - 1).alias("last_position"),
+        ((size == total) & (size <= block_turns)).alias("is_only_block"),
     )
+
+
+def _numbered(turns: DataFrame, offsets: DataFrame) -> DataFrame:
+    """The turns of the parts in `offsets`, each with its `position` in its conversation."""
     rank = F.row_number().over(Window.partitionBy("part").orderBy("turn", "role", "text", "tokens"))
-    return parted.join(offsets.hint("shuffle_hash"), "part").withColumn("position", F.col("offset") + rank - 1)
+    joined = turns.join(offsets.hint("shuffle_hash"), "part")
+    return joined.withColumns({"conv_id": F.col("part.conv_id"), "position": F.col("offset") + rank - 1})
 
 
-def _blocks(turns: DataFrame, budget: WindowBudget) -> DataFrame:
+def _blocks(turns: DataFrame, budget: WindowBudget, *partitioned_by: str) -> DataFrame:
     """One row per block, with its `turns` in order. These include the system turn and the history it may repeat.
 
+    If the turns are `partitioned_by` a column that no block straddles, they stay where they are.
+
     `before` and `after` are prefix sums of the tokens beside the system turn's, which leaves `room` in a window.
     `origin` is the prefix sum at which a window's history begins if that turn is its first new one.
     """
@@ -138,7 +158,8 @@ def _blocks(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     copies = turns.withColumn("is_system", F.expr("position = 0 AND role = 'system'")).withColumn(
         "block", F.expr(f"explode(sequence(position DIV {size}, {reach} DIV {size}))")
     )
-    in_order = Window.partitionBy("conv_id", "block").orderBy("position")
+    block = ["conv_id", "block", *partitioned_by]
+    in_order = Window.partitionBy(*block).orderBy("position")
     counted = F.expr("if(is_system, 0, tokens)")
     summed = copies.withColumns(
         {
@@ -153,12 +174,13 @@ def _blocks(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     turn = F.struct(
         *("position", "tokens", "before", "after", "room", "is_system"),
         origin.alias("origin"),
+        F.expr("position = last_position").alias("is_last"),
         F.expr(f"position DIV {size} = block").alias("is_own"),
         (F.col("role") == "assistant").alias("is_target"),
         F.concat(F.lit(OPENING), _escaped(F.col("role")), F.lit(AFTER_ROLE)).alias("head"),
         _escaped(F.col("text")).alias("body"),
     )
-    return recent.groupBy("conv_id", "block").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    return recent.groupBy(*block).agg(F.sort_array(F.collect_list(turn)).alias("turns")).select("conv_id", "turns")
 
 
 def _windows(blocks: DataFrame) -> DataFrame:
@@ -196,5 +218,6 @@ def _rendered(windows: DataFrame, budget: WindowBudget) -> DataFrame:
         F.expr("aggregate(turns, 0L, (total, turn) -> total + turn.tokens)").alias("n_tokens"),
         F.array_join(written, "").alias("text"),
         F.expr(spans).alias("loss_spans"),
+        F.element_at("turns", -1)["is_last"].alias("is_last"),
     )
     return rendered.withColumn("over_budget", F.col("n_tokens") > budget.tokens)

@@ -3,6 +3,7 @@
 import hashlib
 import html
 import random
+import re
 from itertools import groupby
 
 import pytest
@@ -98,3 +99,23 @@ def test_a_very_long_conversation_is_packed_by_many_tasks(spark):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         tasks = format_conversations(turns).groupBy(F.spark_partition_id()).sum("n_turns").collect()
     assert sum(size for _, size in tasks) == 20_000 and max(size for _, size in tasks) < 5_000
+
+
+def test_short_and_long_conversations_each_have_one_last_window(spark):
+    # With blocks of four turns: one window, several, several blocks, one crowded range of numbers, and two ranges.
+    numbers = {1: [0], 2: [0, 1, 2, 3], 3: range(9), 4: [1] * 6, 5: [3, 4]}
+    rows = [(conv_id, turn, "assistant", f"reply {turn}") for conv_id, turns in numbers.items() for turn in turns]
+    windows = format_conversations(local_table(spark, rows, SCHEMA), WindowBudget(10, 1, 5, 4))
+    ends = windows.where("is_last").selectExpr("conv_id", "first_turn + n_turns").collect()
+    assert sorted(ends) == [(conv_id, len(turns)) for conv_id, turns in numbers.items()]
+    assert read_back(windows) == digests(rows)
+
+
+@pytest.mark.parametrize("block_turns, second_shuffles", [(128, 0), (6, 1)])
+def test_only_long_conversations_are_shuffled_twice(spark, sample_tables, block_turns, second_shuffles):
+    turns = read_corpus_table(spark, sample_tables, "conversations")
+    windows = format_conversations(turns, WindowBudget(block_turns=block_turns))
+    windows.collect()
+    plan = windows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("regexp_extract_all") == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(conv_id#\w+, block#", plan)) == second_shuffles
