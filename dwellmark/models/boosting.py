@@ -16,6 +16,7 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,9 +101,14 @@ class BoostedModel:
 
 @contextmanager
 def stored_vectors(rows: DataFrame) -> Iterator[DataFrame]:
-    """Checkpoint rows that have feature `values`, and cache them with those as the vector `features`, for a block."""
+    """Checkpoint rows that have feature `values`, and cache them with those as the vector `features`, for a block.
+
+    The assembler makes a vector sparse if most of it is 0, as the prefix indicators are. That shortens the three passes
+    before each tree, in which MLlib checks every stored value.
+    """
     with checkpointed(rows.drop("features")) as stored:
-        vectors = stored.withColumn("features", array_to_vector("values")).persist()
+        dense = stored.withColumn("dense", array_to_vector("values"))
+        vectors = VectorAssembler(inputCols=["dense"], outputCol="features").transform(dense).drop("dense").persist()
         try:
             yield vectors
         finally:
