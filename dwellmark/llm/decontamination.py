@@ -47,7 +47,8 @@ class MatchRules:
 
     Templates are compared in windows of `window` tokens. A document leaks an item if matching windows cover
     `min_tokens` of the item's tokens, or all of a shorter item. Windows with changed slots count only if at least
-    `min_consistency` of the slots in their stretch agree with each other.
+    `min_consistency` of the slots in their stretch agree with each other, and if the whole stretch holds half a window
+    of fixed words, without which any list of numbers or names would match any other.
     """
 
     window: int = 8
@@ -59,7 +60,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchR
     """One row per `doc_id` and the `item_id` of a benchmark `text` that it holds, as it is or re-parameterised.
 
     `matched_tokens` of the item are found, which is its `coverage`; `changed_slots` of them have other values. Case and
-    punctuation are ignored, except that a capital marks a name. A window that is mostly slots must match literally.
+    punctuation are ignored, except that a capital marks a name.
 
     Whole texts are searched. Null and empty texts match nothing, nor do items shorter than a window, which are too
     short to be told from ordinary text. Rows that share an id, null included, are reported together, so repeated rows
@@ -80,7 +81,8 @@ def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame, rules: MatchRu
 def template_windows(texts: DataFrame, window: int) -> DataFrame:
     """Every window of each `text`: its `place` among the text's `n_tokens`, its `key`, and its `tokens` and `codes`.
 
-    A token's code is the type of its slot, or else a hash of it. The other columns are carried along.
+    A token's code is the type of its slot, or else a hash of it, and the key is a hash of the codes. A window that is
+    mostly slots is also keyed by its tokens, which match whatever their case. The other columns are carried along.
     """
     carried = [quoted(name) for name in texts.columns if name != "text"]
     split = texts.select(*carried, F.regexp_extract_all("text", F.lit(TOKEN), 0).alias("written"))
@@ -96,11 +98,14 @@ def template_windows(texts: DataFrame, window: int) -> DataFrame:
     codes = [f"codes[at + {step}]" for step in range(window)]
     slots = " + ".join(f"int({code} BETWEEN {NUMBER} AND {UNIT})" for code in codes)
     tokens = f"slice(tokens, at + 1, {window})"
-    return coded.selectExpr("*", f"explode({starts}) AS at").selectExpr(
+    template = f"xxhash64({', '.join(codes)})"
+    keys = f"if(2 * ({slots}) <= {window}, array({template}), array({template}, xxhash64({tokens})))"
+    placed = coded.selectExpr("*", f"explode({starts}) AS at")
+    return placed.selectExpr("*", f"explode({keys}) AS key").selectExpr(
         *carried,
         "n_tokens",
         "first + at AS place",
-        f"if(2 * ({slots}) <= {window}, xxhash64({', '.join(codes)}), xxhash64({tokens})) AS key",
+        "key",
         f"{tokens} AS tokens",
         f"slice(codes, at + 1, {window}) AS codes",
     )
@@ -151,7 +156,10 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFram
     )
     slots = F.filter("pairs", lambda pair: pair["type"].between(NUMBER, UNIT))
     is_consistent = _conflicts(slots) <= (1 - rules.min_consistency + 1e-9) * F.size(slots)
-    trusted = F.when(is_consistent, F.col("pairs")).otherwise(F.filter("pairs", lambda pair: pair["is_verbatim"]))
+    fixed = F.filter("pairs", lambda pair: ~pair["type"].between(NUMBER, UNIT))
+    is_worded = 2 * F.size(F.array_distinct(fixed["place"])) >= rules.window
+    verbatim = F.filter("pairs", lambda pair: pair["is_verbatim"])
+    trusted = F.when(is_worded & is_consistent, F.col("pairs")).otherwise(verbatim)
     places = stretches.select("doc_id", "item_id", "item_length", F.inline(trusted))
     found = places.groupBy("doc_id", "item_id", "place").agg(
         F.max("item_length").alias("item_length"), F.every(F.col("was") != F.col("now")).alias("is_changed")

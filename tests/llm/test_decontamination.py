@@ -81,3 +81,21 @@ def test_the_sample_against_shared_runs_of_words(spark, sample_tables):
     leaks = benchmark_leaks(spark, sample_tables)
     assert runs_no_python(leaks)
     assert set() < sharing(13) <= set(rows_of(leaks, "doc_id", "item_id")) <= sharing(8)
+
+
+def test_questions_that_are_mostly_slots_are_found_with_other_values(spark):
+    race = "{} ran {} km in {} minutes and {} ran {} {} in {} {}. Who ran faster?"
+    mean, other_numbers = "What is the mean of {}?", " ".join(map(str, range(50, 70)))
+    laps = "lap 1 62 seconds lap 2 64 seconds lap 3 61 seconds lap 4 66 seconds"
+    items = [race.format("Tom", 5, 30, "Ann", 8, "km", 40, "minutes"), mean.format(NUMBERS), laps]
+    leaking = {
+        race.format("Tom", 6, 35, "Ann", 9, "km", 45, "minutes"): (0, 18, 4),
+        race.format("Raj", 6, 35, "Kim", 9, "km", 45, "minutes"): (0, 18, 6),
+        mean.format(other_numbers): (1, 25, 20),
+        laps.title(): (2, 16, 0),
+    }
+    clean = [race.format("Raj", 6, 35, "Raj", 9, "miles", 45, "hours"), other_numbers, f"pages of {other_numbers}"]
+    docs = documents(spark, enumerate(f"{prose(30, 1)} {text} {prose(30, 2)}" for text in [*leaking, *clean]))
+    leaks = find_leaks(docs, local_table(spark, enumerate(items), "item_id long, text string"))
+    found = rows_of(leaks, "doc_id", "item_id", "matched_tokens", "changed_slots")
+    assert found == [(n, *match) for n, match in enumerate(leaking.values())]
