@@ -77,6 +77,23 @@ def verbatim_windows(regions: pa.RecordBatch, min_words: int) -> np.ndarray:
     return _windows(regions, words, signatures, firsts, firsts, min_words)
 
 
+def shingle_windows(regions: pa.RecordBatch, shingle_words: int, part: int, parts: int) -> np.ndarray:
+    """A window from each shingle to its region's `stop`, for one of several parts of all signatures."""
+    words = Words(regions["text"])
+    firsts, signatures = words.run_starts(shingle_words), shingle_signatures(words, shingle_words)
+    firsts = firsts[(signatures[firsts] >> 32) % parts == part]
+    windows, rows = np.empty(len(firsts), WINDOW), words.docs[firsts]
+    windows["signature"], windows["doc_id"] = signatures[firsts], regions["doc_id"].to_numpy()[rows]
+    windows["start"] = regions["start"].to_numpy()[rows] + words.starts[firsts]
+    windows["until"] = windows["stop"] = regions["stop"].to_numpy()[rows]
+    return windows
+
+
+def shingle_signatures(words: Words, shingle_words: int) -> np.ndarray:
+    """The signature of the shingle that each word begins. It means nothing where that passes a text's end."""
+    return scrambled(run_hashes(words.hashes(), shingle_words), seed=0)
+
+
 def _min_hash_ranges(words: Words, min_words: int, shingle_words: int, seeds: range) -> Iterator[Ranges]:
     """Per hash function, all shortest passages by their min-hash; nothing if no text is long enough for one."""
     shingles, width = run_hashes(words.hashes(), shingle_words), min_words - shingle_words + 1

@@ -9,12 +9,14 @@
 A signature that more than two windows hold is crowded: its first holder may lack a passage that two later ones share.
 The larger the corpus, the more are crowded. Passages with too many for step 3 to be sure are therefore matched again,
 by signatures that unrelated texts do not share: a hash of all their words, and pairs of min-hashes. So every verbatim
-repeat is found. A near repeat is found if its source is the first to hold enough of its min-hashes, or one pair.
+repeat is found. Where a passage circulates in edited forms, even these first holders may be too unlike it. Crowded text
+that could still be a repeat is then verified against its other holders, until one fits or none is left
+(`other_holders`).
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -23,9 +25,10 @@ from pyspark.sql import functions as F
 from dwellmark.functions.sql_text import quoted
 from dwellmark.llm.alignment import PASSAGE_SCHEMA, verified_passages
 from dwellmark.llm.batches import slices
-from dwellmark.llm.compact_windows import min_hash_windows, paired_windows, verbatim_windows
-from dwellmark.llm.shuffles import Steps, with_group_value
-from dwellmark.llm.window_join import shared_regions
+from dwellmark.llm.compact_windows import min_hash_windows, paired_windows, shingle_windows, verbatim_windows
+from dwellmark.llm.other_holders import holders_to_try, ranked_holders, with_probes
+from dwellmark.llm.shuffles import Steps, having_keys, with_group_value
+from dwellmark.llm.window_join import held_earlier, shared_regions
 from dwellmark.sources.workspace import materialize
 
 # A document that many others repeat is copied once for this many candidates, so that they spread over the tasks.
@@ -34,6 +37,12 @@ CANDIDATES_PER_COPY = 64
 # A near repeat has few votes to spare, so a passage is matched again as soon as this many are crowded.
 CROWDED_VOTES = 2
 
+# Each attempt at an unsettled passage reaches this many times as far down the list of its possible sources.
+HOLDER_GROWTH = 16
+
+# Shingles are shuffled in this many parts, one after the other, to save disk space. It changes no result.
+SHINGLE_PARTS = 2
+
 # A low estimate, from which buckets are sized. It changes no result.
 BYTES_PER_WORD = 5
 
@@ -78,10 +87,6 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     # With this many crowded signatures, even a verbatim repeat may get too few votes.
     outvoted = rules.hashes - rules.votes + 1
 
-    def verified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", "source_text"):
-            yield from verified_passages(part, **sizes, similarity=rules.similarity).to_batches()
-
     with Steps(docs.sparkSession) as steps:
         regions = shared_regions(
             texts.withColumn("start", F.lit(0)),
@@ -94,19 +99,19 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
         regions = steps.table(regions)
         ids = regions.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
         involved = steps.table(texts.join(ids.hint("shuffle_hash"), "doc_id", "left_semi"))
+        crowded = steps.table(_with_own_text(regions.where("source_id = doc_id"), involved))
 
-        def matched_again(crowded: DataFrame, windows_of: Callable, per_word: float) -> DataFrame:
-            cut = _with_own_text(crowded, involved).select("doc_id", "start", "text")
-            size = _total(crowded, F.col("stop") - F.col("start"))
+        def matched_again(cut: DataFrame, windows_of: Callable, per_word: float) -> DataFrame:
+            size = _total(cut, F.col("stop") - F.col("start"))
             return steps.table(shared_regions(cut, windows_of, size, per_word / BYTES_PER_WORD, votes=1))
 
-        crowded, seeds = regions.where("source_id = doc_id"), range(rules.hashes, rules.hashes + 2 * rules.hash_pairs)
+        seeds = range(rules.hashes, rules.hashes + 2 * rules.hash_pairs)
         near = matched_again(crowded, partial(paired_windows, **sizes, seeds=seeds), len(seeds) * windows_per_word)
         unsure = crowded.where(F.col("votes") >= outvoted)
         exact = matched_again(unsure, partial(verbatim_windows, min_words=rules.min_words), per_word=1)
         candidates = steps.table(regions.where("source_id != doc_id").union(near).union(exact).drop("votes").distinct())
-        paired = _with_own_text(_with_source_text(candidates, involved), involved)
-        return materialize(_outermost(paired.mapInArrow(verified, PASSAGE_SCHEMA)))
+        found = steps.table(_verified(candidates, involved, rules))
+        return materialize(_outermost(_with_other_holders(found, crowded, involved, rules, steps)))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame, length_column: str | None = None) -> DataFrame:
@@ -129,6 +134,42 @@ def remove_passages(docs: DataFrame, passages: DataFrame, length_column: str | N
     return kept.select(F.when(F.col("starts").isNull(), F.col("row")).otherwise(changed).alias("row")).select("row.*")
 
 
+def _verified(candidates: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    def verified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text", "source_text"):
+            yield from verified_passages(part, rules.min_words, rules.shingle_words, rules.similarity).to_batches()
+
+    return _with_own_text(_with_source_text(candidates, texts), texts).mapInArrow(verified, PASSAGE_SCHEMA)
+
+
+def _with_other_holders(
+    found: DataFrame, crowded: DataFrame, texts: DataFrame, rules: PassageRules, steps: Steps
+) -> DataFrame:
+    """Add what crowded regions repeat of any earlier one. Each is tried until it is settled or has no holder left."""
+    probing = partial(
+        with_probes, min_words=rules.min_words, shingle_words=rules.shingle_words, similarity=rules.similarity
+    )
+    probed = steps.table(probing(_with_held_shingles(crowded, rules, steps), found))
+    holders, tried = steps.table(ranked_holders(crowded, probed, rules.shingle_words)), 0
+    while True:
+        reach = max(tried, 1) * HOLDER_GROWTH
+        candidates = steps.table(holders_to_try(probed, holders.where(F.col("rank").between(tried + 1, reach))))
+        if candidates.isEmpty():
+            return found
+        ids = candidates.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
+        found = found.union(steps.table(_outermost(_verified(candidates, having_keys(texts, ids), rules))))
+        probed, tried = steps.table(probing(probed, found)), reach
+
+
+def _with_held_shingles(crowded: DataFrame, rules: PassageRules, steps: Steps) -> DataFrame:
+    size, per_byte = _total(crowded, F.col("stop") - F.col("start")), 1 / (SHINGLE_PARTS * BYTES_PER_WORD)
+    windows_of = partial(shingle_windows, shingle_words=rules.shingle_words, parts=SHINGLE_PARTS)
+    parts = (held_earlier(crowded, partial(windows_of, part=part), size, per_byte) for part in range(SHINGLE_PARTS))
+    listed = reduce(DataFrame.union, map(steps.table, parts))
+    held = listed.groupBy("doc_id", "stop").agg(F.flatten(F.collect_list("held")).alias("held"))
+    return crowded.join(held.hint("merge"), ["doc_id", "stop"])
+
+
 def _total(rows: DataFrame, size: Column) -> int:
     return rows.agg(F.sum(size)).first()[0] or 0
 

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from dwellmark.llm.batches import SLICE_BYTES, from_bytes, slices, to_bytes
 
@@ -22,16 +22,20 @@ from dwellmark.llm.batches import SLICE_BYTES, from_bytes, slices, to_bytes
 WINDOW = np.dtype([("signature", "u8"), ("doc_id", "i8"), ("start", "i4"), ("until", "i4"), ("stop", "i4")])
 
 # On its way out, a window knows its slice. The first of a signature there also knows how many `holders` that has, up
-# to `CROWD`, and whether they are in `several_docs`; the others have no holders.
+# to `MOST_HOLDERS`, and whether they are in `several_docs`; the others have no holders.
 OUTBOUND = np.dtype([*WINDOW.descr, ("home", "i4"), ("holders", "i2"), ("several_docs", "i2")])
 HOMEBOUND = np.dtype([*OUTBOUND.descr, ("source_id", "i8"), ("source_start", "i4"), ("source_stop", "i4")])
 
 BLOCK_SCHEMA = "bucket long, block binary"
 REGION_SCHEMA = "doc_id long, source_id long, start int, stop int, source_start int, source_stop int, votes long"
+HELD_SCHEMA = "doc_id long, stop int, held array<struct<start: int, holders: short>>"
 
 # A signature with this many holders is crowded: linking each to the first no longer links each to every other.
 CROWD = 3
 
+# Holders are counted as far as their field allows, to tell rare signatures from common ones.
+MOST_HOLDERS = np.iinfo(OUTBOUND["holders"]).max
+
 # Buckets and slices are sized to hold about this many windows, which a task then has in memory at once.
 WINDOWS_PER_GROUP = 200_000
 
@@ -50,6 +54,40 @@ def shared_regions(
     A region's own `votes` are the most such windows that lie over any one of its passages.
     `windows_of` makes the `WINDOW` records of a slice of `texts`, which are `text_bytes` long in all.
     """
+
+    def merged(home: pa.Table) -> pa.Table:
+        links = _reunited(_records(home, HOMEBOUND))
+        regions = [interval_join(links[links["source_id"] != links["doc_id"]], votes)]
+        if crowded_votes:
+            crowded = links[links["holders"] >= CROWD]
+            crowded["source_id"] = crowded["doc_id"]
+            regions.append(interval_join(crowded, crowded_votes))
+        return pa.concat_tables(regions)
+
+    return _linked_slices(texts, windows_of, text_bytes, windows_per_byte).applyInArrow(merged, REGION_SCHEMA)
+
+
+def held_earlier(
+    texts: DataFrame, windows_of: Callable[[pa.RecordBatch], np.ndarray], text_bytes: int, windows_per_byte: float
+) -> DataFrame:
+    """The windows whose signature an earlier document holds, as lists `held` by their document and their `stop`."""
+
+    def listed(home: pa.Table) -> pa.Table:
+        links = _reunited(_records(home, HOMEBOUND))
+        links = links.take(np.flatnonzero(links["source_id"] != links["doc_id"]))
+        links = links.take(np.lexsort([links["stop"], links["doc_id"]]))
+        firsts, names = np.union1d(_run_starts(links["doc_id"]), _run_starts(links["stop"])), ["start", "holders"]
+        windows = pa.StructArray.from_arrays([links[name].copy() for name in names], names)
+        held = pa.ListArray.from_arrays(np.append(firsts, len(links)).astype(np.int32), windows)
+        return pa.table({"doc_id": links["doc_id"][firsts], "stop": links["stop"][firsts], "held": held})
+
+    return _linked_slices(texts, windows_of, text_bytes, windows_per_byte).applyInArrow(listed, HELD_SCHEMA)
+
+
+def _linked_slices(
+    texts: DataFrame, windows_of: Callable[[pa.RecordBatch], np.ndarray], text_bytes: int, windows_per_byte: float
+) -> GroupedData:
+    """The blocks of `HOMEBOUND` records, grouped by the slice that they came from."""
     # Every slice sends a block to every bucket, so more buckets than the windows need would only make blocks tiny.
     buckets = max(math.ceil(text_bytes * windows_per_byte / WINDOWS_PER_GROUP), 1)
     slice_bytes = min(math.ceil(WINDOWS_PER_GROUP / windows_per_byte), SLICE_BYTES)
@@ -64,17 +102,8 @@ def shared_regions(
         records = with_sources(_records(bucket, OUTBOUND))
         return _blocks(records, records["home"].astype(np.int64))
 
-    def merged(home: pa.Table) -> pa.Table:
-        links = _reunited(_records(home, HOMEBOUND))
-        regions = [interval_join(links[links["source_id"] != links["doc_id"]], votes)]
-        if crowded_votes:
-            crowded = links[links["holders"] == CROWD]
-            crowded["source_id"] = crowded["doc_id"]
-            regions.append(interval_join(crowded, crowded_votes))
-        return pa.concat_tables(regions)
-
     linked = texts.mapInArrow(sent_out, BLOCK_SCHEMA).groupBy("bucket").applyInArrow(sent_home, BLOCK_SCHEMA)
-    return linked.groupBy("bucket").applyInArrow(merged, REGION_SCHEMA)
+    return linked.groupBy("bucket")
 
 
 def outbound(windows: np.ndarray) -> np.ndarray:
@@ -83,7 +112,7 @@ def outbound(windows: np.ndarray) -> np.ndarray:
     codes, _ = pd.factorize(records["signature"])
     firsts = _run_starts(np.maximum.accumulate(codes))
     records["home"] = hash((int(records["signature"].sum()), int(records["doc_id"][0]))) % 2**31
-    records["holders"][firsts] = np.minimum(np.bincount(codes), CROWD)
+    records["holders"][firsts] = np.minimum(np.bincount(codes), MOST_HOLDERS)
     records["several_docs"][firsts] = np.bincount(codes, records["doc_id"] != records["doc_id"][firsts][codes]) > 0
     return records
 
@@ -99,7 +128,7 @@ def with_sources(records: np.ndarray) -> np.ndarray:
     sources = _run_starts(np.maximum.accumulate(codes))[codes]
     for name, own in (("source_id", "doc_id"), ("source_start", "start"), ("source_stop", "stop")):
         records[name] = records[own][sources]
-    records["holders"] = np.minimum(np.bincount(codes, records["holders"]), CROWD)[codes]
+    records["holders"] = np.minimum(np.bincount(codes, records["holders"]), MOST_HOLDERS)[codes]
     elsewhere = (records["doc_id"] != records["source_id"]) | (records["several_docs"] > 0)
     return records.take(np.flatnonzero(np.bincount(codes, elsewhere)[codes]))
 

@@ -129,6 +129,31 @@ def test_near_repeats_are_found_although_earlier_documents_hold_all_their_shingl
     assert links <= near and len(links) >= 95
 
 
+def test_families_of_edited_forms_against_brute_force(spark):
+    generator, parts, repeats = random.Random(5), [], set()
+    for number, n_before in enumerate([8] * 40 + [40, 300]):
+        words = random_words(60, 100 + number)
+        places = [generator.randint(11, 48) for _ in range(n_before + 3)]
+        family = [" ".join([*words[:at], f"edit{n}", *words[at + 1 :]]) for n, at in enumerate(places)]
+        if n_before > 8:
+            # With a second edit, none of the many earlier forms is close enough to the last three.
+            family[:n_before] = [
+                " ".join([*words[:20], f"edit{n}", *words[21:40], f"edit{n}", *words[41:]]) for n in range(n_before)
+            ]
+        family.insert(n_before, " ".join(words))
+        shingles = [set(runs(form.encode(), 5)) for form in family]
+        for n, own in enumerate(shingles):
+            if any(len(own & other) / len(own | other) >= 0.8 for other in shingles[:n]):
+                repeats.add(len(parts) + n)
+        parts += family
+    rows = [(n, f"{prose(30, 5000 + n)} {n} {part} {n} {prose(30, 1000 + n)}") for n, part in enumerate(parts)]
+
+    passages = find_repeated_passages(documents(spark, rows)).collect()
+    assert_sound_and_complete(rows, passages, PassageRules())
+    whole = {found.doc_id for found in passages if found.n_words == 60}
+    assert whole == repeats, f"{len(whole & repeats)} of {len(repeats)} repeats were found"
+
+
 def test_cutting_with_odd_rows(spark):
     first, second, monotone = prose(60, 1), prose(55, 2), "la " * 40_000
     untouched = [(0, None), (1, ""), (2, f"{first} x {second}"), (3, monotone), (None, first), (9, prose(60, 4) * 3)]
