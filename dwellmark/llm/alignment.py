@@ -1,8 +1,9 @@
 """Verifying candidate passages: which stretches of one text nearly repeat stretches of another."""
 
-from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate, groupby, pairwise
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ PASSAGE_SCHEMA = (
 
 
 class Match(NamedTuple):
-    """A range of one sequence, a range of another, and how many of their items are paired in order."""
+    """A range of one sequence, a range of another, and how many of their items are paired."""
 
     start: int
     stop: int
@@ -29,7 +30,7 @@ class Match(NamedTuple):
 
     @property
     def similarity(self) -> float:
-        """Paired items over all items: the Jaccard similarity, unless items moved, when it is less."""
+        """Paired items over all items: the Jaccard similarity, or less if equal items were left unpaired."""
         return self.shared / (self.stop - self.start + self.source_stop - self.source_start - self.shared)
 
 
@@ -110,15 +111,80 @@ def similar_stretches(runs: Sequence[Match], length: int, similarity: float) ->
             left += 1
 
 
+def reordered_stretches(
+    runs: Sequence[Match], keys: np.ndarray, source_keys: np.ndarray, length: int, similarity: float
+) -> Iterator[Match]:
+    """Like `similar_stretches`, but by the plain Jaccard similarity of the items' `keys`, whatever their order."""
+    for group in _neighbourhoods(runs, length):
+        starts, stops, source_starts, source_stops, _ = np.array(group).T
+        first, source_first = starts[0], source_starts.min()
+        ours, theirs = keys[first : stops[-1]], source_keys[source_first : source_stops.max()]
+        codes, distinct = pd.factorize(np.concatenate([theirs, ours]))
+        theirs, ours = np.split(codes, [len(theirs)])
+        held, left = bounds_of(ours <= theirs.max()), 0
+        while left < len(group) and stops[-1] - starts[left] >= length:
+            start, ends = starts[left], stops[left:]
+            lows, highs = np.minimum.accumulate(source_starts[left:]), np.maximum.accumulate(source_stops[left:])
+            # Only stretches that an upper bound allows are counted, and each count bounds the shorter ones.
+            most = np.minimum(held[ends - first] - held[start - first], highs - lows) * (ends - start >= length)
+            while len(hopeful := np.flatnonzero(Match(start, ends, lows, highs, most).similarity >= similarity)):
+                last = hopeful[-1]
+                here = ours[start - first : ends[last] - first]
+                there = theirs[lows[last] - source_first : highs[last] - source_first]
+                shared = np.minimum(*(np.bincount(side, minlength=len(distinct)) for side in (here, there))).sum()
+                if (match := Match(start, ends[last], lows[last], highs[last], shared)).similarity >= similarity:
+                    yield match
+                    left += last
+                    break
+                most[: last + 1] = np.minimum(most[: last + 1], shared)
+            left += 1
+
+
+def _neighbourhoods(runs: Sequence[Match], length: int) -> Iterator[list[Match]]:
+    """The groups of runs that span `length` items and leave no gap of over half of that in either sequence."""
+
+    def split(group: Sequence[Match], span: Callable[[Match], tuple[int, int]]) -> list[list[Match]]:
+        ordered = sorted(group, key=span)
+        starts, stops = zip(*map(span, ordered))
+        gaps = (start - reached for start, reached in zip(starts[1:], accumulate(stops, max)))
+        breaks = [number for number, gap in enumerate(gaps, 1) if 2 * gap > length]
+        return [ordered[first:end] for first, end in pairwise([0, *breaks, len(ordered)])]
+
+    pending, here, there = [runs], attrgetter("start", "stop"), attrgetter("source_start", "source_stop")
+    while pending:
+        parts = [part for side in split(pending.pop(), there) for part in split(side, here)]
+        long_enough = [part for part in parts if part[-1].stop - part[0].start >= length]
+        if len(parts) == 1:
+            yield from long_enough
+        else:
+            pending += long_enough
+
+
+def _stretches(
+    runs: Sequence[Match], keys: np.ndarray, source_keys: np.ndarray, length: int, similarity: float
+) -> Iterator[Match]:
+    """The stretches that are similar in order, and the reordered ones that take in a run which those leave over."""
+    ordered = list(similar_stretches(runs, length, similarity))
+    yield from ordered
+    if all(later.source_start >= run.source_stop for run, later in pairwise(runs)):
+        return
+    edges = [edge for match in ordered for edge in (match.start, match.stop)]
+    if left_over := [run.start for run in runs if bisect_right(edges, run.start) % 2 == 0]:
+        for match in reordered_stretches(runs, keys, source_keys, length, similarity):
+            if bisect_left(left_over, match.start) < bisect_left(left_over, match.stop):
+                yield match
+
+
 def verified_passages(candidates: pa.RecordBatch, min_words: int, shingle_words: int, similarity: float) -> pa.Table:
     """The passages of each candidate's `text` that nearly or exactly repeat one in its `source_text`."""
     own = Regions(candidates["text"], candidates["start"])
     source = Regions(candidates["source_text"], candidates["source_start"])
     rows, length = own.words.docs, min_words - shingle_words + 1
+    shingles = [run_hashes(side.hashes, shingle_words) for side in (own, source)]
 
     runs = map(Match._make, equal_runs(own, source, shingle_words).tolist())
     by_row = groupby(runs, key=lambda run: rows[run.start])
-    near = [match for _, in_row in by_row for match in similar_stretches(list(in_row), length, similarity)]
+    near = [match for _, in_row in by_row for match in _stretches(list(in_row), *shingles, length, similarity)]
 
     # Short shingles can lead the runs astray in repetitive text, so exact repeats are looked for on their own. Of those
     # that begin within one passage length, the first and the last hold all the words of the others.
