@@ -154,6 +154,16 @@ def test_families_of_edited_forms_against_brute_force(spark):
     assert whole == repeats, f"{len(whole & repeats)} of {len(repeats)} repeats were found"
 
 
+def test_blocks_and_passes_over_other_holders_change_no_passage(spark, monkeypatch):
+    words = random_words(60, 7)
+    parts = [[*words[:20], f"edit{n}", *words[21:40], f"edit{n}", *words[41:]] for n in range(40)]
+    parts += [words, [*words[:30], "changed", *words[31:]]]
+    docs = documents(spark, [(n, f"{prose(30, 5000 + n)} {n} {' '.join(part)}") for n, part in enumerate(parts)])
+    monkeypatch.setattr("dwellmark.llm.other_holders.BLOCK_BYTES", 500)
+    monkeypatch.setattr("dwellmark.llm.passages.FIRST_ATTEMPTS", 1)
+    assert rows_of(find_repeated_passages(docs), "doc_id", "source_doc_id", "n_words") == [(41, 40, 60)]
+
+
 def test_cutting_with_odd_rows(spark):
     first, second, monotone = prose(60, 1), prose(55, 2), "la " * 40_000
     untouched = [(0, None), (1, ""), (2, f"{first} x {second}"), (3, monotone), (None, first), (9, prose(60, 4) * 3)]
