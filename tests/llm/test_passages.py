@@ -15,6 +15,7 @@ from dwellmark.llm.compact_windows import Ranges, cartesian_nodes, min_hash_wind
 from dwellmark.llm.inputs import read_documents
 from dwellmark.llm.passages import PassageRules, find_repeated_passages, remove_passages
 from dwellmark.llm.queries import repeated_passages
+from dwellmark.llm.shuffles import Steps
 from dwellmark.llm.window_join import outbound
 from tests.llm.corpus import documents, prose, random_words, with_clashing_columns
 from tests.support import rows_of
@@ -164,6 +165,27 @@ def test_blocks_and_passes_over_other_holders_change_no_passage(spark, monkeypat
     assert rows_of(find_repeated_passages(docs), "doc_id", "source_doc_id", "n_words") == [(41, 40, 60)]
 
 
+def test_only_documents_with_a_candidate_are_copied_whole(spark, monkeypatch):
+    # Each text is crowded by its own repeats of a shared line, which is too short to make it a candidate.
+    line, passage = prose(12, 1), prose(60, 2)
+    rows = [(n, " ".join(f"{line} {prose(20, 100 + 3 * n + part)}" for part in range(3))) for n in range(40)]
+    store, copied, verified = Steps.table, set(), set()
+
+    def recorded(steps, table):
+        stored = store(steps, table)
+        if stored.columns == ["doc_id", "text"]:
+            copied.update(doc_id for (doc_id,) in rows_of(stored, "doc_id"))
+        if "source_text" in stored.columns:
+            verified.update(*rows_of(stored, "doc_id", "source_id"))
+        return stored
+
+    monkeypatch.setattr(Steps, "table", recorded)
+    rules = PassageRules(hashes=12, votes=11, hash_pairs=0)
+    found = find_repeated_passages(documents(spark, [*rows, (40, passage), (41, passage)]), rules)
+    assert rows_of(found, "doc_id", "source_doc_id") == [(41, 40)]
+    assert copied == verified == {40, 41}
+
+
 def test_cutting_with_odd_rows(spark):
     first, second, monotone = prose(60, 1), prose(55, 2), "la " * 40_000
     untouched = [(0, None), (1, ""), (2, f"{first} x {second}"), (3, monotone), (None, first), (9, prose(60, 4) * 3)]
