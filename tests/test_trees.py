@@ -2,12 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from dwellmark import presets
 from dwellmark.errors import UnsupportedSettingError, UnusableDataError
+from dwellmark.models.boosting import boost
 from dwellmark.models.settings import DepthBoostingSettings, ForestSettings, LeafBoostingSettings, TreeSettings
-from dwellmark.models.trees import fit_trees, load_model
+from dwellmark.models.trees import fit_trees, load_model, training_set
 from dwellmark.plans import training
 from dwellmark.plans.inputs import prepare
 from dwellmark.sources.files import Folder
@@ -115,6 +117,25 @@ def test_a_model_depends_neither_on_how_its_rows_are_stored_nor_on_the_cores(spa
     assert predictions[0] == pytest.approx(predictions[1], abs=1e-12)
 
 
+@pytest.mark.parametrize(
+    "settings", [LeafBoostingSettings(trees=10, max_leaves=5), DepthBoostingSettings(2, 4, split_bins=300)]
+)
+def test_rows_that_are_binned_once_give_the_trees_of_one_mllib_fit_per_round(spark, monkeypatch, settings):
+    features = {"x": "cos(id)", "y": "id % 7", "rare": "int(id % 23 = 0) * (1 + id % 3)", "flat": "0"}
+    label = f"x * y + 2 * rare + sin(7 * id) AS {presets.LABEL}"
+    rows = spark.range(3000).selectExpr("id AS row_id", *(f"{sql} AS {name}" for name, sql in features.items()), label)
+    monkeypatch.setattr("dwellmark.models.binned.NODES_PER_PASS", 3)
+    monkeypatch.setattr("dwellmark.models.binned.MAX_TASK_ROWS", 1000)
+    monkeypatch.setattr("dwellmark.models.trees.MIN_PARTITION_ROWS", 1000)
+    with training_set(rows, list(features)) as train:
+        expected = boost(train.vectors, train.features, settings)
+        monkeypatch.setattr(RandomForestRegressor, "fit", lambda *_: pytest.fail("The rows were binned again"))
+        model = train.fit(settings)
+    assert [tree[:-1] for tree in model.trees] == [tree[:-1] for tree in expected.trees]
+    assert [tree.leaf_value for tree in model.trees] == [pytest.approx(tree.leaf_value) for tree in expected.trees]
+    assert model.gains == pytest.approx(expected.gains)
+
+
 def test_a_forest_stays_within_the_training_labels(steps):
     forest = fit_trees(steps, ["a", "b"], ForestSettings(trees=5))
     predicted = forest.predict(steps.withColumn("a", 100 * F.col("a")), "p")
