@@ -1,8 +1,11 @@
 """Helpers that compare results."""
 
+import io
 import itertools
 import math
+import re
 from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -13,6 +16,9 @@ from dwellmark.session import overridden
 
 settings = overridden
 
+# The JVM interprets a method of more bytes than this.
+LONGEST_COMPILED_METHOD = 8000
+
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the tables in `data_dir`."""
@@ -23,6 +29,14 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def longest_fused_method(table: DataFrame) -> int:
+    """The bytes of the longest method that Spark's default settings would fuse the steps of a table into."""
+    defaults = {"spark.sql.codegen.maxFields": 100, "spark.sql.adaptive.enabled": "false"}
+    with settings(table.sparkSession, defaults), redirect_stdout(io.StringIO()) as plan:
+        table.select("*").explain("codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan.getvalue())))
+
+
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a table, or some of its columns, in a fixed order."""
     return _in_order((table.select(*columns) if columns else table).collect())
