@@ -3,6 +3,7 @@
 import pytest
 
 from dwellmark.features.encoders import IndicatorModel
+from dwellmark.models.linear import fit_least_squares
 from dwellmark.operators.columns import aligned_features
 from dwellmark.sources.workspace import materialize
 from tests.support import LONGEST_COMPILED_METHOD, longest_fused_method
@@ -21,3 +22,11 @@ def test_the_features_of_a_model_are_gathered_in_short_methods(sales):
     gathered = sales.select("label", aligned_features(sales, FEATURES))
     assert longest_fused_method(gathered) <= LONGEST_COMPILED_METHOD
     assert all(values == [label == number for number in range(1, 90)] for label, values in gathered.collect())
+
+
+def test_a_linear_model_is_fitted_and_applied_in_short_methods(sales, monkeypatch):
+    sent, send = [], type(sales).mapInArrow
+    monkeypatch.setattr(type(sales), "mapInArrow", lambda rows, *given: sent.append(rows) or send(rows, *given))
+    predicted = fit_least_squares(sales, FEATURES, "label").predict(sales, "predicted").select("label", "predicted")
+    assert sent and all(longest_fused_method(rows) <= LONGEST_COMPILED_METHOD for rows in [*sent, predicted])
+    assert all(row.predicted == pytest.approx(row.label, abs=1e-9) for row in predicted.collect())
