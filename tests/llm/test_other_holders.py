@@ -10,6 +10,7 @@ from dwellmark.llm.alignment import verified_passages
 from dwellmark.llm.other_holders import KNOWN_FIELDS, holders_to_try, in_blocks
 from dwellmark.llm.screening import Screen
 from tests.llm.corpus import random_words
+from tests.support import settings
 
 KNOWN = pa.list_(pa.struct(zip(KNOWN_FIELDS, [pa.int64(), pa.int64(), pa.float64(), pa.int64()])))
 
@@ -30,6 +31,13 @@ def outermost(passages: list[tuple]) -> list[tuple]:
     return kept
 
 
+def most_rows(plan) -> int:
+    """The most rows that any operator of an executed plan has made."""
+    own, children = plan.metrics().get("numOutputRows"), plan.children()
+    below = [most_rows(children.apply(number)) for number in range(children.size())]
+    return max([own.get().value() if own.isDefined() else 0, *below])
+
+
 @pytest.mark.parametrize("vocabulary", [2, 6, 1000])
 def test_screening_loses_no_passage(vocabulary):
     generator, rules = random.Random(vocabulary), (12, 3, 0.7)
@@ -65,3 +73,13 @@ def test_a_family_is_shuffled_by_its_members_and_not_by_its_pairs(spark):
     family = spark.range(1000).selectExpr("id AS doc_id", "0 AS start", "400 AS stop", "array(7L, 8L) AS probes")
     holders = family.selectExpr("doc_id", "stop", "doc_id AS form", "1 AS attempt", "explode(probes) AS circle")
     assert holders_to_try(in_blocks(family, 400_000), holders).count() == 999
+
+
+def test_a_holder_is_copied_once_per_block_however_many_circles_it_shares(spark):
+    family = spark.range(40).selectExpr("id AS doc_id", "int(id % 4) AS block", "sequence(id % 2, 50L) AS probes")
+    holders = family.selectExpr("doc_id", "400 AS stop", "doc_id AS form", "1 AS attempt", "explode(probes) AS circle")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        wanted = holders_to_try(family, holders)
+        sent = sorted((row.doc_id, row.block) for row in wanted.collect())
+    assert sent == sorted({(holder, asker % 4) for asker in range(40) for holder in range(asker)})
+    assert most_rows(wanted._jdf.queryExecution().executedPlan()) <= holders.count()
