@@ -46,3 +46,10 @@ def test_a_search_bins_its_rows_once_per_fold_and_round(train, monkeypatch):
     monkeypatch.setattr(RandomForestRegressor, "fit", lambda *_: pytest.fail("A tree was fitted on its own"))
     (search,) = run_searches([DepthBoostingSettings], train, SearchBudget(settings=4, search_trees=1))
     assert len(binnings) == 2 and len(set(search.scores)) == 4 and min(search.scores) > 0
+
+
+def test_leaf_limited_settings_score_as_they_do_alone_when_their_trees_need_more_depth(train, monkeypatch):
+    for module in ("boosting", "shared_rounds"):
+        monkeypatch.setattr(f"dwellmark.models.{module}.EXTRA_DEPTH", 1)
+    deep = LeafBoostingSettings(1, None, feature_share=0.4, max_leaves=15, split_bins=16)
+    assert_scores_as_alone(train, [deep, LeafBoostingSettings(2, 3, row_share=0.8, max_leaves=4, split_bins=16)])
