@@ -1,7 +1,10 @@
 """Work that is done for every sale is compiled, and is not repeated in each of the many scans of a fit."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from dwellmark import presets
+from dwellmark.functions.geo import great_circle_km, nearest_anchor
 from dwellmark.operators.cleaning import Cleaning
 from dwellmark.plans.inputs import prepare, split_sales
 from tests.support import rows_of
@@ -17,3 +20,11 @@ def test_prepared_sales_are_read_without_parsing_postal_codes_again(spark, odd_t
     expected = Cleaning(split_sales(spark, odd_tables)).cleaned()
     assert set(cleaned.columns) <= set(expected.columns)
     assert rows_of(cleaned, *columns) == rows_of(expected, *columns)
+
+
+def test_the_distance_to_the_coast_needs_no_interpreted_loop(spark):
+    places = spark.range(50).selectExpr("32 + id / 5 AS latitude", "-124 + id % 9 / 1 AS longitude")
+    nearest = places.select(nearest_anchor(presets.COAST_ANCHORS)["distance_km"].alias("km"))
+    assert "transform(" not in plan_of(nearest)
+    distances = (great_circle_km(*map(F.col, places.columns), *map(F.lit, place)) for place in presets.COAST_ANCHORS)
+    assert nearest.collect() == places.select(F.least(*distances).alias("km")).collect()
