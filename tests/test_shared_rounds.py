@@ -4,7 +4,9 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
 from dwellmark import presets
+from dwellmark.models import shared_rounds
 from dwellmark.models.binned import Bins
+from dwellmark.models.boosting import boost
 from dwellmark.models.settings import DepthBoostingSettings, ForestSettings, LeafBoostingSettings
 from dwellmark.models.trees import training_set
 from dwellmark.models.tuning import SearchBudget, run_searches
@@ -53,3 +55,35 @@ def test_leaf_limited_settings_score_as_they_do_alone_when_their_trees_need_more
         monkeypatch.setattr(f"dwellmark.models.{module}.EXTRA_DEPTH", 1)
     deep = LeafBoostingSettings(1, None, feature_share=0.4, max_leaves=15, split_bins=16)
     assert_scores_as_alone(train, [deep, LeafBoostingSettings(2, 3, row_share=0.8, max_leaves=4, split_bins=16)])
+
+
+def test_a_model_of_many_rows_has_the_trees_of_one_mllib_fit_per_round(train, monkeypatch):
+    settings = LeafBoostingSettings(8, 4, row_share=0.7, feature_share=0.6, max_leaves=6, split_bins=16)
+    expected = boost(train.vectors, train.features, settings)
+    monkeypatch.setattr("dwellmark.models.trees.FEW_ROWS", 20_000)
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda *_: pytest.fail("A tree was fitted on its own"))
+    model = train.fit(settings)
+    assert [tree[:-1] for tree in model.trees] == [tree[:-1] for tree in expected.trees]
+    assert [tree.leaf_value for tree in model.trees] == [pytest.approx(tree.leaf_value) for tree in expected.trees]
+    assert model.gains == pytest.approx(expected.gains)
+
+
+def test_trees_with_many_leaves_and_small_nodes_score_as_they_do_alone(train):
+    bushy = LeafBoostingSettings(2, 9, row_share=0.6, feature_share=0.7, max_leaves=60, min_leaf_rows=30, split_bins=16)
+    assert_scores_as_alone(train, [bushy])
+
+
+def test_deep_levels_are_summed_only_where_a_leaf_may_be_kept(train, monkeypatch):
+    settings = LeafBoostingSettings(1, None, row_share=0.9, max_leaves=24, min_leaf_rows=1, split_bins=16)
+    expected, answers, asked = train.score_fold(settings, 2), shared_rounds._answers, {}
+
+    def counted(blocks, bins, requests):
+        depth = shared_rounds.SHALLOW_DEPTH
+        asked[depth] = asked.get(depth, 0) + sum(len(request.questions) for request in requests)
+        return answers(blocks, bins, requests)
+
+    monkeypatch.setattr(shared_rounds, "_answers", counted)
+    for depth in (2, 30):
+        monkeypatch.setattr(shared_rounds, "SHALLOW_DEPTH", depth)
+        assert train.score_team([settings], 2) == pytest.approx([expected], abs=1e-12)
+    assert asked[2] < asked[30]
