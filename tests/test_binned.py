@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from dwellmark import presets
+from dwellmark.errors import UnusableDataError
 from dwellmark.models.binned import Block
 from dwellmark.models.settings import DepthBoostingSettings
-from dwellmark.models.trees import training_set
+from dwellmark.models.trees import fit_trees, training_set
 
 ROWS = 5000
 PATHS = [((0, 60, False), (3, 0, True)), ((0, 60, True), (20, 0, False)), ((0, 60, True), (20, 0, True), (2, 0, True))]
@@ -48,3 +49,17 @@ def test_trees_do_not_depend_on_when_the_residuals_are_cached(spark, monkeypatch
             monkeypatch.setattr("dwellmark.models.binned.TREES_PER_CACHE", trees)
             models.append(train.fit(settings))
     assert len(models[0].trees) == 8 and models[0].trees == models[1].trees
+
+
+def test_a_single_boosted_model_stores_packed_batches_instead_of_sorted_rows(spark, monkeypatch):
+    rows = spark.range(20_000, numPartitions=4).selectExpr("id AS row_id", "cos(id) AS x", f"x * x AS {presets.LABEL}")
+    settings, stored, checkpoint = DepthBoostingSettings(trees=2, max_depth=2), [], type(rows).checkpoint
+    with training_set(rows, ["x"]) as train:
+        expected = train.fit(settings)
+    monkeypatch.setattr(type(rows), "checkpoint", lambda table: stored.append(table.count()) or checkpoint(table))
+    model = fit_trees(rows, ["x"], settings)
+    assert stored == [4]
+    assert [tree[:-1] for tree in model.trees] == [tree[:-1] for tree in expected.trees]
+    assert [tree.leaf_value for tree in model.trees] == [pytest.approx(tree.leaf_value) for tree in expected.trees]
+    with pytest.raises(UnusableDataError, match="no labelled"):
+        fit_trees(rows.limit(0), ["x"], settings)
