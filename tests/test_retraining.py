@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from dwellmark import presets
@@ -112,3 +113,14 @@ def test_training_starts_from_csv_files_alone(spark, tmp_path):
         train(202412, 202501)
     leaderboard = train(202412, 202501, 202502, 202503)
     assert rows_of(leaderboard, "first_month", "holdout_month", "rows_ingested") == [(202501, 202503, 360)] * 7
+
+
+def test_many_rows_are_trained_on_and_evaluated_without_one_mllib_forest(spark, prepared_dir, monkeypatch):
+    monkeypatch.setattr("dwellmark.models.trees.FEW_ROWS", 3000)
+    monkeypatch.setattr("dwellmark.models.trees.MIN_PARTITION_ROWS", 600)
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda *_: pytest.fail("Every node was summed everywhere"))
+    budget = SearchBudget(settings=1, search_trees=1, final_trees=3)
+    leaderboard = retraining.train_and_evaluate(spark, "", prepared_dir=prepared_dir, budget=budget)
+    scores = dict(rows_of(leaderboard, "model", "r2_log"))
+    assert set(scores) == {*presets.MODELS, *presets.BLENDS}
+    assert scores["forest"] > 0.6 and min(scores.values()) > 0
