@@ -75,3 +75,10 @@ def test_each_tree_draws_its_own_rows_and_each_node_its_own_features():
     tried = first.tried(keys, 10)
     assert set(tried.sum(axis=1)) == {3} and tried.mean(axis=0) == pytest.approx(0.3, abs=0.01)
     assert (tried & second.tried(keys, 10)).mean() == pytest.approx(0.09, abs=0.01)
+
+
+def test_deep_forests_of_a_search_share_their_bins_and_score_as_they_do_alone(train):
+    team = [DRAWING, ForestSettings(trees=1, max_depth=12, split_features="log2", bootstrap=False)]
+    assert train.teams([*team, ForestSettings()]) == [team, [ForestSettings()]]
+    scores = train.score_team(team, 2)
+    assert scores == pytest.approx([train.score_fold(settings, 2) for settings in team]) and min(scores) > 0.7
